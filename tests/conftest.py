@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests import made_up
+from tripstar.plans.warehouse import Warehouse
 from tripstar.session import build_session
 
 
@@ -43,6 +44,14 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A new warehouse, empty but for the standard codes."""
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.rebuild()
+    return warehouse
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

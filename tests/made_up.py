@@ -66,6 +66,11 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(numbered, schema)
 
 
+def meter_table(trips):
+    """Trips as a monthly file holds them, without row numbers or months."""
+    return arrow_table("trips_raw", trips).select(schemas.SOURCE_COLUMNS)
+
+
 def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
@@ -88,7 +93,7 @@ class _Dice(random.Random):
         return start + offset + timedelta(microseconds=self.mostly(0, 1, -1, 500_000))
 
     def text(self, *usual):
-        return self.mostly(self.choice(usual), None, "", "Unknown", "north ", "Café", "Café")
+        return self.mostly(self.choice(usual), None, "", "Unknown", "north ", "Café", "Cafe\u0301")
 
 
 def awkward_tables(seed=0, rows=6000):
@@ -108,6 +113,12 @@ def awkward_tables(seed=0, rows=6000):
             )
             for _ in range(60)
         ],
+        "zone_csv": [
+            {"file_name": "a", "csv_text": 'Zone,LocationID,borough,service_zone\r\n"a,""b",-1,NA,'},
+            {"file_name": "b", "csv_text": "locationid,borough,zone,service_zone\n\n1,a,b\nx,a,b,c\n"},
+            {"file_name": "c", "csv_text": "locationid,zone\n1,a\n"},
+            {"file_name": "d", "csv_text": ""},
+        ],
         "datetime_dim": [
             {
                 "datetime_id": key,

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.graph import queries as graph
 from tripstar.models import queries as models
-from tripstar.plans import load_queries, step_queries
+from tripstar.plans import load_queries as loads
+from tripstar.plans import step_queries as steps
 from tripstar.publishing import queries as publishing
 from tripstar.quality import queries as quality
 from tripstar.reports import queries as reports
+from tripstar.sources import queries as sources
 from tripstar.streaming import queries as streams
 
-_MODULES = (step_queries, load_queries, streams, quality, publishing, reports, graph, models)
+_MODULES = (sources, steps, loads, streams, quality, publishing, reports, graph, models)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

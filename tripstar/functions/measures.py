@@ -15,8 +15,13 @@ def duration_minutes() -> Column:
 
 
 def speed_mph(miles: Column, minutes: Column) -> Column:
-    """Average speed, clamped to what a cab can do. Null if no time passed."""
-    return clamp(F.try_divide(nan_to_null(miles), minutes / 60), 0.0, MAX_SPEED_MPH)
+    """Average speed. Null if no time passed."""
+    return F.try_divide(nan_to_null(miles), minutes / 60)
+
+
+def clamp_speed(speed: Column) -> Column:
+    """A speed brought within what a cab can do."""
+    return clamp(speed, 0.0, MAX_SPEED_MPH)
 
 
 def is_tipped() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstar.functions.logic import any_of
 from tripstar.schemas import TOTAL
 
 
@@ -26,14 +27,16 @@ def exact_sum(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
-def overflows(value: Column, target: T.DataType) -> Column:
-    """True if a column of the target type cannot hold the value. Null and NaN always fit."""
+def overflows(target: T.DataType, *columns: str) -> Column:
+    """True if the target type cannot hold one of the columns' values. Null and NaN always fit."""
+    values = map(F.col, columns)
     if isinstance(target, T.CharType):
-        too_large = F.length(value) > target.length
+        too_large = any_of(F.length(value) > target.length for value in values)
     elif isinstance(target, T.DecimalType):
         # The least magnitude that rounds up to one digit more than the type has.
         limit = (2 * 10**target.precision - 1) / (2 * 10**target.scale)
-        too_large = F.abs(value).between(limit, float("inf"))
+        # Magnitudes are negated because ``least`` passes over NaN, which ``greatest`` would pick.
+        too_large = F.least(F.lit(0.0), *(-F.abs(value) for value in values)) <= -limit
     else:
-        too_large = value.isNotNull() & value.try_cast(target).isNull()
+        too_large = any_of(value.isNotNull() & value.try_cast(target).isNull() for value in values)
     return too_large.eqNullSafe(True)

@@ -25,12 +25,13 @@ NON_NEGATIVE = ("fare_amount", "total_amount", "tip_amount", "tolls_amount", "ex
 # Ids without which a trip has no dimension rows.
 REQUIRED_IDS = ("vendorid", "pulocationid", "dolocationid")
 
-# Raw columns that the fact table stores in a narrower type.
+# The fact table's narrow types, and the raw columns that are stored in each.
+FLAG = T.CharType(1)
 NARROWED = {
-    "passenger_count": SHORT,
-    "trip_distance": MEASURE,
-    **dict.fromkeys(AMOUNTS, MONEY),
-    "store_and_fwd_flag": T.CharType(1),
+    SHORT: ("passenger_count",),
+    MEASURE: ("trip_distance",),
+    MONEY: AMOUNTS,
+    FLAG: ("store_and_fwd_flag",),
 }
 
 LOADED = "loaded"
@@ -71,22 +72,34 @@ def has_known_ratecode() -> Column:
     return F.col("ratecodeid").isin(*RATE_CODES)
 
 
+def fact_rules() -> dict[str, Column]:
+    return cleaning_rules() | {"ratecode": has_known_ratecode()}
+
+
 def becomes_fact() -> Column:
-    return is_accepted() & has_known_ratecode()
+    return all_of(fact_rules().values())
 
 
 def fits_fact_columns() -> Column:
-    return ~any_of(overflows(F.col(name), target) for name, target in NARROWED.items())
+    return ~any_of(overflows(target, *columns) for target, columns in NARROWED.items())
 
 
-def load_outcome() -> Column:
-    """``LOADED``, or the first reason for which a load cannot store the trip."""
+def storage_rules() -> dict[str, Column]:
+    """All that a trip must meet to be stored, by the outcome of one that does not."""
     payment = F.col("payment_type")
-    steps = {
+    return {
         REJECTED: is_accepted(),
         "missing_key": none_null(*REQUIRED_IDS),
         "bad_ratecode": has_known_ratecode(),
         "bad_payment": payment.isNull() | payment.isin(*PAYMENT_TYPES),
         "overflow": fits_fact_columns(),
     }
-    return first_failed(steps, otherwise=LOADED)
+
+
+def is_storable() -> Column:
+    return all_of(storage_rules().values())
+
+
+def load_outcome() -> Column:
+    """``LOADED``, or the first reason for which a load cannot store the trip."""
+    return first_failed(storage_rules(), otherwise=LOADED)

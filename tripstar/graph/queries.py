@@ -9,19 +9,19 @@ from tripstar.graph.pagerank import pagerank
 from tripstar.graph.paths import shortest_paths
 from tripstar.graph.regions import catchments
 from tripstar.operators.grouping import latest_per_key
+from tripstar.plans.warehouse import open_tables
 from tripstar.schemas import LONG, TOTAL
-from tripstar.sources.tables import TableFolder
 
 
 def zone_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each location's importance in the network of trips."""
-    ranked = pagerank(trip_counts(TableFolder(spark, sf_dir)))
+    ranked = pagerank(trip_counts(open_tables(spark, sf_dir)))
     return ranked.toDF("location_id", "departures", "score")
 
 
 def zone_fastest_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fastest chain of observed routes between any two locations, beside the direct time."""
-    direct = travel_times(TableFolder(spark, sf_dir))
+    direct = travel_times(open_tables(spark, sf_dir))
     hundredths = direct.withColumn("weight", (F.col("weight") * 100).cast(LONG))
     fastest = shortest_paths(hundredths).join(direct, list(ENDS), "left")
     return fastest.select(
@@ -34,13 +34,13 @@ def zone_fastest_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def zone_catchment_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Locations grouped into regions by following each one's most frequent destination."""
-    regions = catchments(trip_counts(TableFolder(spark, sf_dir)))
+    regions = catchments(trip_counts(open_tables(spark, sf_dir)))
     return regions.toDF("location_id", "main_destination_id", "region_id", "region_size")
 
 
 def zone_flow_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Service areas with many trips inside and few between, found by improving on the boroughs."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     newest = latest_per_key(source["location_dim"], ["location_id"], by="location_sk")
     boroughs = newest.select("location_id", "borough").toDF("node", "group")
     return communities(trip_counts(source), boroughs).toDF("location_id", "strength", "community_id")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.models import anomalies, forecast, ratecodes, rhythms, trip_outcomes
 from tripstar.months import Month
+from tripstar.plans.warehouse import open_tables
 from tripstar.reports.demand import hourly_pickups
-from tripstar.sources.tables import TableFolder
 
 FIRST_SCORED_MONTH = Month(2024, 12)
 FORECAST_START = datetime(2024, 12, 2)
@@ -17,33 +17,33 @@ def trip_duration_model(
     spark: SparkSession, sf_dir: str, first_scored: Month = FIRST_SCORED_MONTH
 ) -> DataFrame:
     """Predicted and actual minutes of later trips, learned from the months before them."""
-    return trip_outcomes.predict_duration(TableFolder(spark, sf_dir), first_scored)
+    return trip_outcomes.predict_duration(open_tables(spark, sf_dir), first_scored)
 
 
 def tip_propensity_model(
     spark: SparkSession, sf_dir: str, first_scored: Month = FIRST_SCORED_MONTH
 ) -> DataFrame:
     """The probability of a tip for later trips, learned from the months before them."""
-    return trip_outcomes.predict_tipping(TableFolder(spark, sf_dir), first_scored)
+    return trip_outcomes.predict_tipping(open_tables(spark, sf_dir), first_scored)
 
 
 def ratecode_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A predicted rate code for trips that lack one, so that they need not be dropped."""
-    return ratecodes.impute_ratecodes(TableFolder(spark, sf_dir)["trips_raw"])
+    return ratecodes.impute_ratecodes(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def zone_demand_forecast(
     spark: SparkSession, sf_dir: str, start: datetime = FORECAST_START
 ) -> DataFrame:
     """A week of forecast hourly pickups per location, beside what happened."""
-    return forecast.forecast_week(hourly_pickups(TableFolder(spark, sf_dir)), start)
+    return forecast.forecast_week(hourly_pickups(open_tables(spark, sf_dir)), start)
 
 
 def zone_profile_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Locations in four clusters by daily rhythm, such as homes, offices, nightlife and travel."""
-    return rhythms.cluster_profiles(rhythms.daily_profiles(TableFolder(spark, sf_dir)))
+    return rhythms.cluster_profiles(rhythms.daily_profiles(open_tables(spark, sf_dir)))
 
 
 def trip_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unusual each fact's distance, duration and charges are, and which is the most unusual."""
-    return anomalies.score_trips(TableFolder(spark, sf_dir))
+    return anomalies.score_trips(open_tables(spark, sf_dir))

@@ -2,16 +2,16 @@
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.codes import RATE_CODES
-from tripstar.functions.measures import duration_minutes
 from tripstar.functions.numbers import finite_or_null
 from tripstar.functions.rules import has_known_ratecode
 from tripstar.months import in_months, rows_per_month
 from tripstar.plans.cleaning import accepted_trips
 from tripstar.schemas import LONG
+from tripstar.sources.scratch import materialize
 
 _STANDARD_RATE = 1
 _MISSING = -1.0
@@ -21,33 +21,37 @@ def impute_ratecodes(trips: DataFrame) -> DataFrame:
     """Predict a rate code for accepted trips without one, and for all those of the latest month.
 
     The latest month is held out of training, so its known codes show how good the predictions are.
-    A tariff is a set of thresholds on fare and distance, which is what a decision tree learns.
+    A tariff is a set of thresholds on fare and distance, which is what a decision tree learns. It
+    is grown on one weighted example per distinct set of clues, not on the trips themselves.
     """
-    fare, miles = F.col("fare_amount"), F.col("trip_distance")
-    clues = {
-        **{name: F.col(name) for name in ("fare_amount", "trip_distance", "mta_tax")},
-        **{name: F.col(name) for name in ("tolls_amount", "pulocationid", "dolocationid")},
-        "fare_per_mile": fare / (miles + 1),
-        "fare_cents": F.rint(fare * 100) % 100,
-        "minutes": duration_minutes(),
-    }
-    inputs = {
-        f"clue_{name}": F.coalesce(finite_or_null(clue.cast("double")), F.lit(_MISSING))
-        for name, clue in clues.items()
-    }
+    clues = _clues()
     known = F.when(has_known_ratecode(), F.col("ratecodeid"))
-    accepted = accepted_trips(trips).withColumns({**inputs, "known_ratecode": known})
-    rows = VectorAssembler(inputCols=[*inputs], outputCol="features").transform(accepted)
-
+    rows = accepted_trips(trips).withColumns({**clues, "known_ratecode": known})
     learnable = F.isnotnull("known_ratecode") & in_months(list(rows_per_month(trips))[:-1])
-    training, scored = rows.where(learnable), rows.where(~learnable)
-    if training.isEmpty():
-        scored = scored.withColumn("prediction", F.lit(_STANDARD_RATE))
-    else:
+    examples = materialize(rows.where(learnable).groupBy(*clues, "known_ratecode").count())
+
+    scored, predicted = rows.where(~learnable), F.lit(_STANDARD_RATE)
+    if not examples.isEmpty():
         # Declaring the number of classes saves the pass that would count them.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(RATE_CODES) + 1}}
         label = F.col("known_ratecode").cast("double").alias("label", metadata=classes)
-        tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, minInstancesPerNode=3, seed=0)
-        scored = tree.fit(training.select("features", label)).transform(scored)
-    predicted = F.col("prediction").cast(LONG).alias("predicted_ratecode")
-    return scored.select("src_row", "known_ratecode", predicted)
+        assembler = VectorAssembler(inputCols=list(clues), outputCol="features")
+        tree = DecisionTreeClassifier(weightCol="count", maxDepth=8, maxBins=128, seed=0)
+        model = tree.fit(assembler.transform(examples).select("features", "count", label))
+        scored, predicted = model.transform(assembler.transform(scored)), F.col("prediction")
+    return scored.select(
+        "src_row", "known_ratecode", predicted.cast(LONG).alias("predicted_ratecode")
+    )
+
+
+def _clues() -> dict[str, Column]:
+    """Passengers, the flag and two fees are no use, as they go missing together with the code."""
+    fare, miles = F.col("fare_amount"), F.col("trip_distance")
+    clues = {
+        "fare": F.rint(10 * fare),
+        "length": F.rint(10 * F.log1p(miles)),
+        "fare_per_mile": F.rint(20 * F.log1p(fare / (miles + 1))),
+        "tax": F.rint(10 * F.col("mta_tax")),
+        "tolls": F.rint("tolls_amount"),
+    }
+    return {name: F.coalesce(finite_or_null(clue), F.lit(_MISSING)) for name, clue in clues.items()}

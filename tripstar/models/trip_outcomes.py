@@ -1,9 +1,12 @@
 """Predicting a trip's duration and whether it gets a tip, from earlier months.
 
-Both models are linear in hashed features. So no pass is needed to collect categories, and a
-location or code that training never saw needs no special care.
+Both models are linear in hashed features, so a borough or code that training never saw needs no
+special care. Trips with equal features are first merged into one weighted example. The facts are
+thus read once, and the solver's passes go over a table that stays small as they grow.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -11,12 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.functions.clock import is_weekend
+from tripstar.functions.clock import is_weekend, time_of_day
 from tripstar.functions.numbers import clamp
 from tripstar.functions.rules import DURATION_LIMITS
 from tripstar.months import Month, before_month
 from tripstar.plans.star import facts_with
-from tripstar.sources.scratch import new_folder
+from tripstar.sources.scratch import materialize, new_folder
 from tripstar.sources.tables import Tables
 
 _CONTEXT = ("pickup_datetime", "pickup_borough", "dropoff_borough")
@@ -28,78 +31,79 @@ _UNINFORMED_PROBABILITY = 0.5
 
 
 def predict_duration(tables: Tables, first_scored: Month) -> DataFrame:
-    """Predict the minutes of facts loaded from ``first_scored`` on, from what is known at pickup.
+    """Predict the minutes of facts loaded from ``first_scored`` on, from distance, time and place.
 
-    The logarithm of the duration is fitted by least squares, in a single pass. Distance, hour and
-    place then act as factors on it, and the prediction is a typical time and not a mean that a few
-    forgotten meters have pulled up.
+    The logarithm of the duration is fitted by least squares. The features then act as factors on
+    it, and the prediction is a typical time, not a mean that a few forgotten meters have pulled up.
     """
+    pickup, origin, destination = map(F.col, _CONTEXT)
     miles = F.col("trip_distance").cast("double")
-    log_miles = F.when(miles > 0, F.log(miles + 0.25))
-    flow = _category("pickup_borough", "dropoff_borough")
-    facts = _with_features(
-        facts_with(tables, *_CONTEXT),
-        log_miles=log_miles,
-        log_miles_squared=log_miles**2,
-        hour=_hour_of_week_part(),
-        flow=flow,
-        flow_without_miles=F.when(log_miles.isNull(), F.col(_CONTEXT[1]).eqNullSafe(F.col(_CONTEXT[2]))),
-        rate=_category("ratecode_id"),
-    )
+    log_miles = F.when(miles > 0, F.rint(10 * F.log(miles + 0.25)) / 10)
+    features = {
+        "log_miles": log_miles,
+        "log_miles_squared": log_miles**2,
+        "unmeasured_within_borough": F.when(log_miles.isNull(), origin.eqNullSafe(destination)),
+        "hour": _category(is_weekend(pickup), F.hour(pickup)),
+        "flow": _category(origin, destination),
+        "rate": _category(F.col("ratecode_id")),
+    }
+    earlier, later = _split(tables, first_scored, features)
     shortest, longest = (limit.total_seconds() / 60 for limit in DURATION_LIMITS)
     minutes = F.col("trip_duration_minutes")
-    learnable = before_month(first_scored) & minutes.isNotNull()
-    scored = facts.where(~before_month(first_scored))
-
-    if tables["trips_fact"].where(learnable).isEmpty():
-        predicted = F.lit(_UNINFORMED_MINUTES)
-    else:
-        training = facts.where(learnable).withColumn("label", F.log(clamp(minutes, shortest, longest)))
-        scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(scored)
+    label = F.avg(F.log(clamp(minutes, shortest, longest))).alias("label")
+    alike = earlier.where(minutes.isNotNull()).groupBy(*features)
+    examples = materialize(alike.agg(label, F.count("*").alias("count")))
+
+    predicted = F.lit(_UNINFORMED_MINUTES)
+    if not examples.isEmpty():
+        regression = LinearRegression(weightCol="count", solver="normal", regParam=1e-3)
+        later = regression.fit(_hashed(examples, features)).transform(_hashed(later, features))
         predicted = clamp(F.exp("prediction"), shortest, longest)
-    return scored.select(
+    return later.select(
         "trip_id", minutes.alias("actual_minutes"), predicted.alias("predicted_minutes")
     )
 
 
 def predict_tipping(tables: Tables, first_scored: Month) -> DataFrame:
     """Give facts loaded from ``first_scored`` on a probability of a tip, by logistic regression."""
-    facts = _with_features(
-        facts_with(tables, *_CONTEXT),
-        payment=_category("payment_type_id"),
-        rate=_category("ratecode_id"),
-        vendor=_category("vendor_id"),
-        borough=_category("pickup_borough"),
-        hour=_hour_of_week_part(),
-        log_fare=F.log1p("fare_amount"),
-    )
-    learnable = before_month(first_scored) & F.isnotnull("is_tipped")
-    scored = facts.where(~before_month(first_scored))
-
-    if tables["trips_fact"].where(learnable).isEmpty():
-        probability = F.lit(_UNINFORMED_PROBABILITY)
-    else:
-        training = facts.where(learnable).withColumn("label", F.col("is_tipped").cast("double"))
+    pickup, origin, _ = map(F.col, _CONTEXT)
+    features = {
+        "payment": _category(F.col("payment_type_id")),
+        "rate": _category(F.col("ratecode_id")),
+        "vendor": _category(F.col("vendor_id")),
+        "borough": _category(origin),
+        "occasion": _category(is_weekend(pickup), time_of_day(pickup)),
+        "fare_band": _category(F.floor(2 * F.log1p("fare_amount"))),
+    }
+    earlier, later = _split(tables, first_scored, features)
+    label = F.col("is_tipped").cast("double").alias("label")
+    examples = materialize(earlier.where(F.isnotnull("is_tipped")).groupBy(*features, label).count())
+
+    probability = F.lit(_UNINFORMED_PROBABILITY)
+    if not examples.isEmpty():
+        regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4)
         # A fitted model holds on to its session, which cannot always be sent to the executors.
         # A saved one does not.
-        path = new_folder(facts.sparkSession, "tipping_model")
-        LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training).save(path)
-        model = LogisticRegressionModel.load(path)
-        scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
-    return scored.select("trip_id", "is_tipped", probability.alias("tip_probability"))
+        path = new_folder(later.sparkSession, "tipping_model")
+        regression.fit(_hashed(examples, features)).save(path)
+        later = LogisticRegressionModel.load(path).transform(_hashed(later, features))
+        probability = vector_to_array(F.col("probability"))[1]
+    return later.select("trip_id", "is_tipped", probability.alias("tip_probability"))
 
 
-def _category(*values: Column | str) -> Column:
-    """The values as one category, in which null is a value like any other."""
-    texts = ((F.col(value) if isinstance(value, str) else value).cast("string") for value in values)
-    return F.array_join(F.array(*texts), "|", null_replacement="?")
+def _split(
+    tables: Tables, first_scored: Month, features: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts to learn from and the facts to score, both with their features."""
+    facts = facts_with(tables, *_CONTEXT).withColumns(dict(features))
+    return facts.where(before_month(first_scored)), facts.where(~before_month(first_scored))
 
 
-def _hour_of_week_part() -> Column:
-    pickup = F.col("pickup_datetime")
-    return _category(is_weekend(pickup), F.hour(pickup))
+def _category(*values: Column) -> Column:
+    """The values as one category, in which null is a value like any other."""
+    return F.concat_ws("|", *(F.coalesce(value.cast("string"), F.lit("?")) for value in values))
 
 
-def _with_features(rows: DataFrame, **features: Column) -> DataFrame:
-    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows.withColumns(features))
+def _hashed(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="features")
+    return hasher.setInputCols(list(features)).transform(rows)

@@ -38,10 +38,6 @@ class Month(NamedTuple):
         """The first instant after the month."""
         return datetime(*Month.from_number(self.number() + 1), 1)
 
-    def through(self, last: "Month") -> list["Month"]:
-        """This month and the following ones, up to and including ``last``."""
-        return list(map(Month.from_number, range(self.number(), last.number() + 1)))
-
 
 def in_months(months: Iterable[Month], columns: Sequence[str] = LOAD_MONTH) -> Column:
     """True in the given months, in a form that prunes partitions and Parquet row groups."""

@@ -80,11 +80,7 @@ class Type2:
         numbered = number_rows(compared, new_rows_first, surrogate, after=last_key)
 
         opening = numbered.where("_opens")
-        opened = (
-            opening.withColumn("valid_to", F.lead("valid_from").over(timeline))
-            .withColumn("is_current", F.isnull("valid_to"))
-            .drop("_opens", "_stored_sk")
-        )
+        opened = self.chained(opening).drop("_opens", "_stored_sk")
         closings = opening.groupBy(F.col("_stored_sk").alias(surrogate)).agg(
             F.min("valid_from").alias("_closed_at")
         )
@@ -121,6 +117,12 @@ class Type2:
             .agg(F.max(self.surrogate_key).alias(self.surrogate_key))
         )
 
+    def chained(self, history: DataFrame) -> DataFrame:
+        """The history with each version ending where the next begins, and only the last current."""
+        versions = Window.partitionBy(self.key).orderBy("valid_from", self.surrogate_key)
+        ended = history.withColumn("valid_to", F.lead("valid_from").over(versions))
+        return ended.withColumn("is_current", F.isnull("valid_to"))
+
     def timeline(self, history: DataFrame) -> DataFrame:
         """The history cut into spans that do not overlap, so that an instant matches at most one.
 

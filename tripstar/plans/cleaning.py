@@ -45,6 +45,13 @@ def fact_trips(trips: DataFrame) -> DataFrame:
     return trips.where(rules.becomes_fact())
 
 
+def unstorable_trips(trips: DataFrame) -> DataFrame:
+    """The rows that a load cannot store, unchanged, with the ``reason``."""
+    # Exploding a single value keeps Spark from working the reason out once more for the filter.
+    reason = F.explode(F.array(rules.load_outcome()))
+    return trips.withColumn("reason", reason).where(F.col("reason") != rules.LOADED)
+
+
 def without_nan(trips: DataFrame) -> DataFrame:
     doubles = [field.name for field in trips.schema if isinstance(field.dataType, T.DoubleType)]
     return trips.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
@@ -58,8 +65,12 @@ def with_defaults(trips: DataFrame) -> DataFrame:
 def with_metrics(trips: DataFrame) -> DataFrame:
     """Add the duration, the clamped average speed and the tip flag."""
     speed = measures.speed_mph(F.col("trip_distance"), F.col("trip_duration_minutes"))
-    timed = trips.withColumn("trip_duration_minutes", measures.duration_minutes())
-    return timed.withColumns({"avg_speed_mph": speed, "is_tipped": measures.is_tipped()})
+    return (
+        trips.withColumn("trip_duration_minutes", measures.duration_minutes())
+        .withColumn("avg_speed_mph", speed)
+        .withColumn("avg_speed_mph", measures.clamp_speed(F.col("avg_speed_mph")))
+        .withColumn("is_tipped", measures.is_tipped())
+    )
 
 
 def conform(trips: DataFrame) -> DataFrame:
@@ -74,6 +85,6 @@ def conform(trips: DataFrame) -> DataFrame:
         for field in TRIPS_FACT
         if isinstance(field.dataType, T.DecimalType | T.ShortType)
     }
-    flag = F.col("store_and_fwd_flag")
-    too_long = overflows(flag, rules.NARROWED["store_and_fwd_flag"])
-    return measured.withColumns({**narrowed, "store_and_fwd_flag": F.when(~too_long, flag)})
+    for name in rules.NARROWED[rules.FLAG]:
+        narrowed[name] = F.when(~overflows(rules.FLAG, name), F.col(name))
+    return measured.withColumns(narrowed)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.functions.logic import none_null
 from tripstar.months import LOAD_MONTH, Month, load_month_number, month_columns
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.operators.sequence import number_rows
@@ -60,10 +61,13 @@ def with_rising_ids(trips: DataFrame, after: int, src_rows: Mapping[Month, range
 
 
 def fact_rows(trips: DataFrame, datetimes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Turn validated trips with ids into fact rows. A key that does not resolve fails the job."""
-    keyed = resolve_keys(conform(trips), datetimes, locations)
-    required = {
-        key: F.coalesce(key, F.raise_error(f"a trip has no dimension row for {key}"))
-        for key in SURROGATE_KEYS
-    }
-    return keyed.withColumns(required).select(*TRIPS_FACT.names)
+    """Turn validated trips with ids into fact rows. A key that does not resolve fails the job.
+
+    Each task's rows are put in pickup order, so that Parquet's statistics can stand in for an index.
+    """
+    keyed = conform(resolve_keys(trips, datetimes, locations))
+    # The check is part of a written column, as Spark would drop one whose result is not used.
+    unresolved = F.raise_error("a trip's time or location has no dimension row")
+    checked_id = F.when(none_null(*SURROGATE_KEYS), F.col("trip_id")).otherwise(unresolved)
+    rows = keyed.withColumn("trip_id", checked_id).select(*TRIPS_FACT.names)
+    return rows.sortWithinPartitions(*LOAD_MONTH, "pickup_datetime_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.numbers import exact_sum
-from tripstar.functions.rules import LOADED, load_outcome
+from tripstar.functions.rules import LOADED, is_storable
 from tripstar.months import LOAD_MONTH, Month, in_months, rows_per_month
 from tripstar.plans import load
 from tripstar.plans.dimensions import SEEDS
@@ -91,10 +91,12 @@ def repeat_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A recovery drill: stop a load just before its ledger rows, restart it and total the facts."""
+    """A recovery drill: stop a load short of its first ledger row, restart, and total the facts."""
     stopped, landing = _open(spark, sf_dir)
     months = landing.months()
-    load.write_months(stopped, landing, months)
+    for month in months:
+        if load.months_loaded(load.write_months(stopped, landing, [month])):
+            break
 
     restarted = Warehouse(spark, stopped.path)
     load.load_months(restarted, landing, months)
@@ -154,7 +156,7 @@ def quarantine_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every pending month, setting unfit rows aside, and tell what became of each row."""
     warehouse, landing = _open(spark, sf_dir)
     results = load.backfill(warehouse, landing, options=LoadOptions(quarantine=True))
-    stored = landing.trips(load.months_loaded(results)).where(load_outcome() == LOADED)
+    stored = landing.trips(load.months_loaded(results)).where(is_storable())
     set_aside = warehouse.quarantine.read().select("src_row", *LOAD_MONTH, "reason")
     return stored.select("src_row", *LOAD_MONTH, F.lit(LOADED).alias("outcome")).union(set_aside)
 

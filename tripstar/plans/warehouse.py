@@ -98,6 +98,12 @@ def row_counts(tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def open_tables(spark: SparkSession, path: str) -> Tables:
+    """The tables at a path, which is either a warehouse or a folder of NAME.parquet tables."""
+    warehouse = Warehouse(spark, path)
+    return warehouse if warehouse.facts.exists() else TableFolder(spark, path)
+
+
 def working_copy(source: TableFolder) -> Warehouse:
     """A copy of a folder's warehouse tables for a job to change."""
     warehouse = Warehouse(source.spark, new_folder(source.spark, "warehouse"))

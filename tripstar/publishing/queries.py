@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.plans.star import TIMES
-from tripstar.plans.warehouse import loaded_months
+from tripstar.plans.warehouse import loaded_months, open_tables
 from tripstar.publishing.daily_summary import DailySummary
 from tripstar.publishing.database import publish, read_published
 from tripstar.publishing.export import LABELS, export_trips
 from tripstar.sources.database import Database, embedded_database
 from tripstar.sources.scratch import materialize, new_folder
-from tripstar.sources.tables import TableFolder
 
 
 def wide_trip_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the completely loaded facts as one flat table, laid out by pickup month."""
-    export = export_trips(TableFolder(spark, sf_dir), new_folder(spark, "export"))
+    export = export_trips(open_tables(spark, sf_dir), new_folder(spark, "export"))
     return export.read().select("trip_id", "pickup_month", *TIMES, *LABELS, "total_amount")
 
 
 def daily_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge each loaded month into a daily summary. Offering the last again changes nothing."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     months = list(loaded_months(source))
     summary = DailySummary(spark, new_folder(spark, "daily_summary"))
     summary.merge(source, months)
@@ -36,7 +35,7 @@ def database_publish_roundtrip(
 ) -> DataFrame:
     """Publish facts and locations to a database, an embedded one by default, and read them back."""
     with nullcontext(database) if database else embedded_database(spark) as target:
-        publish(TableFolder(spark, sf_dir), target, ["location_dim", "trips_fact"])
+        publish(open_tables(spark, sf_dir), target, ["location_dim", "trips_fact"])
         versions = read_published(target, "location_dim").select("location_sk", "zone", "valid_from")
         facts = read_published(target, "trips_fact").select(
             "trip_id",

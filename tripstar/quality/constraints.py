@@ -12,6 +12,9 @@ from tripstar.functions.numbers import overflows
 from tripstar.months import LOAD_MONTH
 from tripstar.operators.grouping import count_by_either
 from tripstar.operators.lookup import Lookup, look_up
+from tripstar.operators.scd2 import VALIDITY
+from tripstar.plans.facts import SURROGATE_KEYS
+from tripstar.plans.locations import LOCATIONS
 from tripstar.schemas import FOREIGN_KEYS
 from tripstar.sources.tables import Tables
 
@@ -96,12 +99,13 @@ def unfit_values(trips: DataFrame) -> DataFrame:
     """One row per raw value that its column in the fact table cannot hold."""
     findings = (
         F.when(
-            overflows(F.col(name), target),
+            overflows(target, name),
             F.struct(
                 F.lit(name).alias("column_name"), F.lit(target.simpleString()).alias("target_type")
             ),
         )
-        for name, target in rules.NARROWED.items()
+        for target, columns in rules.NARROWED.items()
+        for name in columns
     )
     return (
         trips.where(~rules.fits_fact_columns())
@@ -132,12 +136,26 @@ def broken_versions(tables: Tables) -> DataFrame:
         "no_current": next_start.isNull() & (current_versions == 0),
     }
     found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
+    flaws = in_context.withColumn("problem", F.explode(F.array_compact(found)))
+    return _with_fact_counts(flaws.select("location_sk", "problem", "location_id"), tables)
+
+
+def history_repairs(tables: Tables) -> DataFrame:
+    """The versions whose end or flag must change for each id to have one unbroken history.
+
+    Keys, attributes and starts stay, so no fact has to be rewritten.
+    """
+    stored = {"old_valid_to": F.col("valid_to"), "old_is_current": F.col("is_current")}
+    repaired = LOCATIONS.chained(tables["location_dim"].withColumns(stored))
+    changed = repaired.where(F.struct(*stored) != F.struct("valid_to", "is_current"))
+    return _with_fact_counts(changed.select("location_sk", "location_id", *VALIDITY, *stored), tables)
+
+
+def _with_fact_counts(versions: DataFrame, tables: Tables) -> DataFrame:
     _, fact_keys = FOREIGN_KEYS["location_dim"]
-    return (
-        in_context.withColumn("problem", F.explode(F.array_compact(found)))
-        .join(count_by_either(tables["trips_fact"], *fact_keys, "location_sk"), "location_sk", "left")
-        .select("location_sk", "problem", "location_id", F.zeroifnull("count").alias("facts"))
-    )
+    counts = count_by_either(tables["trips_fact"], *fact_keys, "location_sk")
+    counted = versions.join(counts, "location_sk", "left")
+    return counted.select(*versions.columns, F.zeroifnull("count").alias("facts"))
 
 
 def unused_members(tables: Tables) -> DataFrame:
@@ -150,3 +168,14 @@ def unused_members(tables: Tables) -> DataFrame:
         return rows.select(F.lit(dimension).alias("table_name"), F.col(key).alias("member_key"))
 
     return reduce(DataFrame.union, map(unused, FOREIGN_KEYS))
+
+
+def violation_counts(tables: Tables) -> dict[str, int]:
+    """How often the warehouse breaks each kind of constraint. All are 0 if it is sound."""
+    findings = {
+        "missing keys": (null_counts(tables["trips_fact"], SURROGATE_KEYS, "trip_id"), "violations"),
+        "orphaned keys": (orphans(tables), "orphan_facts"),
+        "repeated keys": (uniqueness(warehouse_keys(tables)), "repeated_keys"),
+        "flaws in the location history": (broken_versions(tables), F.lit(1)),
+    }
+    return {kind: rows.agg(F.sum(count)).first()[0] or 0 for kind, (rows, count) in findings.items()}

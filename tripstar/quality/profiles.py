@@ -26,16 +26,12 @@ def column_profile(trips: DataFrame) -> DataFrame:
     stacked = trips.unpivot(LOAD_MONTH, NUMERIC_COLUMNS, "column_name", "value")
     histogram = stacked.groupBy(*group, "value").count()
     number = nan_to_null(F.col("value"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return histogram.groupBy(*group).agg(
         F.sum("count").alias("row_count"),
-        rows_where(F.isnull("value")).alias("null_count"),
-        rows_where(F.isnan("value")).alias("nan_count"),
-        rows_where(number < 0).alias("negative_count"),
-        rows_where(number == 0).alias("zero_count"),
+        _rows_where(F.isnull("value")).alias("null_count"),
+        _rows_where(F.isnan("value")).alias("nan_count"),
+        _rows_where(number < 0).alias("negative_count"),
+        _rows_where(number == 0).alias("zero_count"),
         F.count(number).alias("distinct_count"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
@@ -44,14 +40,29 @@ def column_profile(trips: DataFrame) -> DataFrame:
 
 def reject_funnel(trips: DataFrame) -> DataFrame:
     """Each month's rows by the first cleaning rule they fail, or 'kept'."""
-    steps = {**rules.cleaning_rules(), "ratecode": rules.has_known_ratecode()}
+    outcome = first_failed(rules.fact_rules(), otherwise="kept")
     return (
-        trips.groupBy(*LOAD_MONTH, first_failed(steps, otherwise="kept").alias("outcome"))
+        trips.groupBy(*LOAD_MONTH, outcome.alias("outcome"))
         .agg(F.count("*").alias("trips"))
         .withColumn("share", share_of("trips", LOAD_MONTH))
     )
 
 
+def rule_impact(trips: DataFrame) -> DataFrame:
+    """Per month and rule: the rows that fail it, and those that lifting it alone would win back."""
+    fails = {name: ~rule.eqNullSafe(True) for name, rule in rules.fact_rules().items()}
+    patterns = trips.withColumns(fails).groupBy(*LOAD_MONTH, *fails).count()
+    only_one = sum(F.col(name).cast("int") for name in fails) == 1
+    by_rule = patterns.withColumn("only_one", only_one).unpivot(
+        [*LOAD_MONTH, "count", "only_one"], list(fails), "rule", "fails"
+    )
+    return by_rule.groupBy(*LOAD_MONTH, "rule").agg(
+        F.sum("count").alias("source_rows"),
+        _rows_where(F.col("fails")).alias("failing"),
+        _rows_where(F.col("fails") & F.col("only_one")).alias("failing_no_other"),
+    )
+
+
 def lateness(trips: DataFrame) -> DataFrame:
     """Each file's trips by the number of months that their pickup lies before the file's month."""
     pickup = F.col(PICKUP_TIME)
@@ -83,9 +94,10 @@ def drift(trips: DataFrame, facts: DataFrame, bins: int = 10) -> DataFrame:
     def bin_counts(values: DataFrame, group: list[str], name: str) -> DataFrame:
         value = F.col("value").cast("double")
         own_bin = sum((F.col(cut) < value).cast("int") for cut in cuts)
-        counts = F.array(*(F.count_if(F.col("bin") == index) for index in range(bins)))
-        binned = values.join(edges, "measure").withColumn("bin", own_bin)
-        return binned.groupBy(*group).agg(F.count("*").alias(name), counts.alias(f"{name}_by_bin"))
+        histogram = values.groupBy(*group, "value").count()
+        binned = histogram.join(edges, "measure").withColumn("bin", own_bin)
+        counts = F.array(*(_rows_where(F.col("bin") == index) for index in range(bins)))
+        return binned.groupBy(*group).agg(F.sum("count").alias(name), counts.alias(f"{name}_by_bin"))
 
     def share(name: str, index: int) -> Column:
         return (F.col(f"{name}_by_bin")[index] + 1) / (F.col(name) + bins)
@@ -97,3 +109,8 @@ def drift(trips: DataFrame, facts: DataFrame, bins: int = 10) -> DataFrame:
         .join(bin_counts(stored, ["measure"], "stored"), "measure")
         .select(*LOAD_MONTH, "measure", "trips", psi.alias("psi"))
     )
+
+
+def _rows_where(condition: Column) -> Column:
+    """The number of rows behind those entries of a histogram that meet the condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -7,13 +7,13 @@ from tripstar.functions.rules import REQUIRED_IDS
 from tripstar.months import LOAD_MONTH
 from tripstar.plans.cleaning import accepted_trips
 from tripstar.plans.facts import SURROGATE_KEYS
-from tripstar.quality import constraints, estimates, profiles, reconciliation, repeats
-from tripstar.sources.tables import TableFolder
+from tripstar.plans.warehouse import open_tables
+from tripstar.quality import constraints, derived, estimates, profiles, reconciliation, repeats
 
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing required keys per month, in accepted trips and in stored facts."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     incoming = constraints.null_counts(accepted_trips(source["trips_raw"]), REQUIRED_IDS, "src_row")
     stored = constraints.null_counts(source["trips_fact"], SURROGATE_KEYS, "trip_id")
     return incoming.select(F.lit("trips_raw").alias("table_name"), "*").union(
@@ -23,12 +23,12 @@ def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null and orphaned values of the fact table's seven keys, per month."""
-    return constraints.orphans(TableFolder(spark, sf_dir))
+    return constraints.orphans(open_tables(spark, sf_dir))
 
 
 def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the warehouse's keys, current versions and the zone lists' ids are unique."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     listed = source["zone_lookup"].select(*LOAD_MONTH, "locationid")
     keys = constraints.warehouse_keys(source) | {"zone_lookup.location": listed}
     return constraints.uniqueness(keys)
@@ -36,83 +36,103 @@ def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_value_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The incoming values that are too large for their column in the fact table."""
-    return constraints.unfit_values(TableFolder(spark, sf_dir)["trips_raw"])
+    return constraints.unfit_values(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def check_scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Broken versions in the location history, and the facts that depend on each."""
-    return constraints.broken_versions(TableFolder(spark, sf_dir))
+    return constraints.broken_versions(open_tables(spark, sf_dir))
+
+
+def location_history_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The changes that would close the history's gaps and overlaps, and the facts each affects."""
+    return constraints.history_repairs(open_tables(spark, sf_dir))
+
+
+def check_derived_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether stored calendar attributes and trip measures still follow from their inputs."""
+    return derived.disagreements(open_tables(spark, sf_dir))
 
 
 def unused_dimension_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dimension rows that no fact uses."""
-    return constraints.unused_members(TableFolder(spark, sf_dir))
+    return constraints.unused_members(open_tables(spark, sf_dir))
 
 
 def raw_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing, negative and zero values, range and variety of each file's numeric columns."""
-    return profiles.column_profile(TableFolder(spark, sf_dir)["trips_raw"])
+    return profiles.column_profile(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def reject_reason_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each month's rows each cleaning rule removes."""
-    return profiles.reject_funnel(TableFolder(spark, sf_dir)["trips_raw"])
+    return profiles.reject_funnel(open_tables(spark, sf_dir)["trips_raw"])
+
+
+def cleaning_rule_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows fail each rule whatever its place in the order, and how many fail no other."""
+    return profiles.rule_impact(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def out_of_period_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far trips lie outside the month of their file."""
-    return profiles.lateness(TableFolder(spark, sf_dir)["trips_raw"])
+    return profiles.lateness(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def monthly_distribution_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each incoming month's distances and amounts have drifted from the stored facts."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     return profiles.drift(source["trips_raw"], source["trips_fact"])
 
 
 def approx_datetime_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated distinct timestamps by month, for sizing the datetime dimension."""
-    return estimates.distinct_timestamps(TableFolder(spark, sf_dir)["trips_raw"])
+    return estimates.distinct_timestamps(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated middle and tails of each file's measures, for tuning the cleaning limits."""
-    return estimates.measure_quantiles(TableFolder(spark, sf_dir)["trips_raw"])
+    return estimates.measure_quantiles(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def approx_heavy_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The routes that carry a large share of all raw trips."""
-    return estimates.heavy_routes(TableFolder(spark, sf_dir)["trips_raw"])
+    return estimates.heavy_routes(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def duplicate_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trips delivered more than once, within a file or across files."""
-    return repeats.duplicates(TableFolder(spark, sf_dir)["trips_raw"])
+    return repeats.duplicates(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def match_reversed_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reversal with the charge it cancels, which would otherwise overstate revenue."""
-    return repeats.reversals(TableFolder(spark, sf_dir)["trips_raw"])
+    return repeats.reversals(open_tables(spark, sf_dir)["trips_raw"])
+
+
+def revenue_net_of_reversals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """By how much each month's loaded revenue is overstated by charges that were cancelled."""
+    return repeats.net_revenue(open_tables(spark, sf_dir)["trips_raw"])
 
 
 def ledger_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which months are loaded, pending or left half done."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     return reconciliation.ledger_states(source["trips_raw"], source)
 
 
 def redelivery_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trips that a new delivery of a loaded month adds, removes or changes."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     return reconciliation.redelivery_changes(source["trips_raw"], source)
 
 
 def fare_total_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The money in stored totals that their charges do not explain, per month and vendor."""
-    return reconciliation.unexplained_totals(TableFolder(spark, sf_dir)["trips_fact"])
+    return reconciliation.unexplained_totals(open_tables(spark, sf_dir)["trips_fact"])
 
 
 def zone_lookup_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What changed between successive zone lists, and how many trips each change touches."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     return reconciliation.zone_list_changes(source["zone_lookup"], source["trips_raw"])

@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.logic import none_null
-from tripstar.functions.numbers import nan_to_null
-from tripstar.months import load_month_number
+from tripstar.functions.numbers import exact_sum, nan_to_null
+from tripstar.months import LOAD_MONTH, load_month_number
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.operators.skew import HotKeys
 from tripstar.operators.windows import OrderedGroups, count_before
-from tripstar.plans.cleaning import without_nan
-from tripstar.schemas import SOURCE_COLUMNS, TRIP_IDENTITY
+from tripstar.plans.cleaning import conform, fact_trips, without_nan
+from tripstar.schemas import SOURCE_COLUMNS, TOTAL, TRIP_IDENTITY
 from tripstar.sources.scratch import materialize
 
 
 def duplicates(trips: DataFrame) -> DataFrame:
     """One row per trip that was delivered more than once, alike in every source column."""
-    copies = without_nan(trips).groupBy(*SOURCE_COLUMNS)
+    # Few rows repeat. Counting fingerprints first leaves only those to be grouped by all columns.
+    marked = trips.withColumn("fingerprint", F.xxhash64(*TRIP_IDENTITY))
+    shared = materialize(marked.groupBy("fingerprint").count().where(F.col("count") > 1))
+    suspects = look_up(marked, Lookup(shared, ["fingerprint"]), row_id="src_row")
+    copies = without_nan(suspects.where(F.isnotnull("count"))).groupBy(*SOURCE_COLUMNS)
     counted = copies.agg(
         F.min("src_row").alias("first_src_row"),
         F.max("src_row").alias("last_src_row"),
@@ -60,3 +64,19 @@ def reversals(trips: DataFrame) -> DataFrame:
         "charge_src_row",
         (F.col("month") - F.col("charged_in")).alias("months_apart"),
     )
+
+
+def net_revenue(trips: DataFrame) -> DataFrame:
+    """Each month's revenue as a load would store it, less the charges that any file reverses."""
+    cancelled = reversals(trips).select(F.col("charge_src_row").alias("src_row")).dropna()
+    flags = materialize(cancelled.withColumn("is_cancelled", F.lit(True)))
+    facts = look_up(conform(fact_trips(trips)), Lookup(flags, ["src_row"]), row_id="src_row")
+    total = F.col("total_amount")
+    stored, lost = exact_sum(total), exact_sum(F.when(F.col("is_cancelled"), total))
+    return facts.groupBy(*LOAD_MONTH).agg(
+        F.count("*").alias("facts"),
+        F.count("is_cancelled").alias("cancelled_facts"),
+        stored.alias("revenue"),
+        lost.alias("cancelled_revenue"),
+        (stored - lost).cast(TOTAL).alias("net_revenue"),
+    )

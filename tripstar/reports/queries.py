@@ -2,101 +2,101 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstar.plans.warehouse import open_tables
 from tripstar.reports import demand, revenue, routes, trips
-from tripstar.sources.tables import TableFolder
 
 
 def borough_time_of_day_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips, tipped trips and revenue by pickup borough and time of day, from the raw trips."""
-    source = TableFolder(spark, sf_dir)
+    source = open_tables(spark, sf_dir)
     return revenue.by_borough_and_time_of_day(source["trips_raw"], source["zone_lookup"])
 
 
 def daily_revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily revenue per borough, with 7-day and month-to-date totals and the weekly change."""
-    return revenue.daily_trend(TableFolder(spark, sf_dir))
+    return revenue.daily_trend(open_tables(spark, sf_dir))
 
 
 def monthly_zone_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pickup locations ranked by revenue in each load month, with their share and growth."""
-    return revenue.zone_growth(TableFolder(spark, sf_dir))
+    return revenue.zone_growth(open_tables(spark, sf_dir))
 
 
 def revenue_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips and revenue with every subtotal over borough, time of day and payment type."""
-    return revenue.cube(TableFolder(spark, sf_dir))
+    return revenue.cube(open_tables(spark, sf_dir))
 
 
 def revenue_restated_by_current_borough(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much past revenue moves between boroughs under today's boundaries."""
-    return revenue.restated_by_current_borough(TableFolder(spark, sf_dir))
+    return revenue.restated_by_current_borough(open_tables(spark, sf_dir))
 
 
 def tipping_by_payment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often and how much riders tip, by payment type, weekend and time of day."""
-    return revenue.tipping(TableFolder(spark, sf_dir))
+    return revenue.tipping(open_tables(spark, sf_dir))
 
 
 def vendor_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vendors month by month: market share, revenue and signs of poor meter data."""
-    return revenue.vendor_scores(TableFolder(spark, sf_dir))
+    return revenue.vendor_scores(open_tables(spark, sf_dir))
 
 
 def charges_by_ratecode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fares, tips, tolls, taxes and surcharges collected per load month and rate code."""
-    return revenue.charges(TableFolder(spark, sf_dir))
+    return revenue.charges(open_tables(spark, sf_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand profile by weekday and hour of pickup."""
-    return demand.by_weekday_and_hour(TableFolder(spark, sf_dir))
+    return demand.by_weekday_and_hour(open_tables(spark, sf_dir))
 
 
 def zone_hourly_net_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where cabs pile up or run short: hourly arrivals minus departures per location."""
-    return demand.net_flow(TableFolder(spark, sf_dir))
+    return demand.net_flow(open_tables(spark, sf_dir))
 
 
 def zone_demand_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each location's three hours with the most pickups above its usual level."""
-    return demand.spikes(TableFolder(spark, sf_dir))
+    return demand.spikes(open_tables(spark, sf_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The most trips under way at once on each day, a lower bound on the fleet in service."""
-    return demand.peak_concurrency(TableFolder(spark, sf_dir))
+    return demand.peak_concurrency(open_tables(spark, sf_dir))
 
 
 def top_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten busiest routes of each load month."""
-    return routes.busiest(TableFolder(spark, sf_dir))
+    return routes.busiest(open_tables(spark, sf_dir))
 
 
 def route_duration_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact typical and slow travel times of every route."""
-    return routes.duration_percentiles(TableFolder(spark, sf_dir))
+    return routes.duration_percentiles(open_tables(spark, sf_dir))
 
 
 def borough_flow_speeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The flows between boroughs by time of day, with the traffic speed of each."""
-    return routes.borough_flows(TableFolder(spark, sf_dir))
+    return routes.borough_flows(open_tables(spark, sf_dir))
 
 
 def next_pickup_wait(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long after each trip its vendor next picks someone up where it ended."""
-    return routes.wait_for_next_pickup(TableFolder(spark, sf_dir))
+    return routes.wait_for_next_pickup(open_tables(spark, sf_dir))
 
 
 def fare_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fares far outside the usual range for their rate code and distance."""
-    return trips.outlying_fares(TableFolder(spark, sf_dir))
+    return trips.outlying_fares(open_tables(spark, sf_dir))
 
 
 def location_as_of_pickup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The location version valid when each trip began, beside the one bound at load time."""
-    return trips.location_at_pickup_time(TableFolder(spark, sf_dir))
+    return trips.location_at_pickup_time(open_tables(spark, sf_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable, weighted one-percent sample of every load month and pickup borough."""
-    return trips.sample(TableFolder(spark, sf_dir))
+    return trips.sample(open_tables(spark, sf_dir))

@@ -70,6 +70,8 @@ ZONE_LOOKUP = schema_of(
     **dict.fromkeys(ZONE_ATTRIBUTES, TEXT),
 )
 
+ZONE_CSV = schema_of(file_name=TEXT, csv_text=TEXT)
+
 TRIPS_FACT = schema_of(
     trip_id=LONG,
     pickup_datetime_id=LONG,
@@ -120,7 +122,7 @@ LEDGER = schema_of(year=INT, month=INT, loaded_at=WALL_CLOCK)
 
 QUARANTINE = T.StructType([*TRIPS_RAW.fields, T.StructField("reason", TEXT)])
 
-INPUT_TABLES = {"trips_raw": TRIPS_RAW, "zone_lookup": ZONE_LOOKUP}
+INPUT_TABLES = {"trips_raw": TRIPS_RAW, "zone_lookup": ZONE_LOOKUP, "zone_csv": ZONE_CSV}
 
 WAREHOUSE_TABLES = {
     "trips_fact": TRIPS_FACT,

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile methods above this size, and wide stages come close to it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -15,6 +15,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _open(spark, path)
+    return filesystem.exists(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern, relative to the folder and sorted."""
     filesystem, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
@@ -28,6 +33,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def remove_when_spark_ends(spark: SparkSession, path: str) -> None:
+    """Only for a path that this application has just created."""
+    filesystem, location = _open(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def make_empty_file(spark: SparkSession, path: str) -> None:
     """Create a marker file. It is an error if it exists."""
     filesystem, location = _open(spark, path)

@@ -65,6 +65,10 @@ class ParquetTable:
                 return highest
         return 0
 
+    def folders(self) -> list[str]:
+        """The folders that hold the table now, for tools that read Parquet directly."""
+        return [f"{self.path}/{write}" for write in self._live_writes()]
+
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes, which an operator may delete while no job runs."""
         live = set(self._live_writes())
@@ -82,7 +86,7 @@ class ParquetTable:
         if not folders:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        paths = (f"{self.path}/{folder}" for folder in folders)
+        paths = (filesystem.escape_glob(f"{self.path}/{folder}") for folder in folders)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
@@ -138,6 +142,10 @@ class MonthlyTable(ParquetTable):
         """The months of this table in which ``rows`` would be stored."""
         return list(rows_per_month(self._with_month(rows), self.partition_by))
 
+    def folders(self) -> list[str]:
+        live, _ = self._month_folders()
+        return [f"{self.path}/{folder}" for folder in live]
+
     def unused_folders(self) -> list[str]:
         _, replaced = self._month_folders()
         return super().unused_folders() + [f"{self.path}/{folder}" for folder in replaced]

@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tripstar.sources.filesystem import remove_when_spark_ends
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -41,11 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read that.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the table can
-    be read column by column, and its size is known when joins with it are planned.
+    be read column by column, and its size is known when joins with it are planned. It is removed
+    when the application ends.
     """
-    path = new_folder(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    remove_when_spark_ends(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from tripstar.schemas import INPUT_TABLES, WAREHOUSE_TABLES
 from tripstar.sources.filesystem import escape_glob
@@ -35,13 +36,17 @@ class TableFolder:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's present and future files as a stream, under its declared schema."""
-        reader = self.spark.readStream.schema(_DECLARED[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(_DECLARED[name])
         # A file stream takes a single file only if it is named by a pattern.
         return reader.parquet(f"{escape_glob(self.path)}/{{{name}.parquet}}")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it does not skip files with old dates."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
     """A few constant rows. Sent as Arrow they need no Python worker and have a known size."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

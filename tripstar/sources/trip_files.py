@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from tripstar.functions.numbers import nan_to_null
 from tripstar.months import Month
-from tripstar.schemas import SOURCE_COLUMNS, TRIPS_RAW
+from tripstar.operators.lookup import Lookup, look_up
+from tripstar.schemas import LONG, SOURCE_COLUMNS, TEXT, TRIPS_RAW, schema_of
 from tripstar.sources import filesystem
-from tripstar.sources.tables import literal_rows
+from tripstar.sources.tables import file_stream, literal_rows
 
 # Name of a month's file, or folder of files. The month is written as YYYY-MM.
 FILE_NAME = "yellow_tripdata_{month}.parquet"
@@ -20,7 +21,11 @@ FILE_NAME = "yellow_tripdata_{month}.parquet"
 # Columns that older files lack. They are read as null.
 OPTIONAL_COLUMNS = ("payment_type", "mta_tax", "improvement_surcharge", "cbd_congestion_fee")
 
+_ANY_MONTH = FILE_NAME.format(month="*")
+_MONTH_IN_NAME = re.compile(FILE_NAME.format(month=r"(\d{4}-(?:0[1-9]|1[0-2]))"))
 _MAX_ROWS_PER_FILE = 2**32
+_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
+_FILE_ORDER = schema_of(file_index=LONG, file_name=TEXT)
 
 
 def month_path(folder: str, month: Month) -> str:
@@ -29,9 +34,18 @@ def month_path(folder: str, month: Month) -> str:
 
 def landed_months(spark: SparkSession, folder: str) -> list[Month]:
     """The months that have a file in the folder, oldest first."""
-    pattern = re.compile(FILE_NAME.format(month=r"(\d{4}-(?:0[1-9]|1[0-2]))"))
-    names = filesystem.find(spark, folder, FILE_NAME.format(month="*"))
-    return [Month.parse(match[1]) for match in map(pattern.fullmatch, names) if match]
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"there is no trip folder {folder}")
+    names = filesystem.find(spark, folder, _ANY_MONTH)
+    return [Month.parse(match[1]) for match in map(_MONTH_IN_NAME.fullmatch, names) if match]
+
+
+def arriving_months(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the ``month``, as YYYY-MM, of each file that arrives. No file is opened."""
+    pattern = f"{filesystem.escape_glob(folder)}/{_ANY_MONTH}"
+    files = file_stream(spark).load(pattern, format="binaryFile", schema=_FILE_ENTRY)
+    month = F.regexp_extract("path", f".*/{_MONTH_IN_NAME.pattern}", 1)
+    return files.select(month.alias("month")).where(F.col("month") != "")
 
 
 def read_months(spark: SparkSession, folder: str, months: Iterable[Month]) -> DataFrame:
@@ -47,7 +61,7 @@ def read_month(spark: SparkSession, folder: str, month: Month) -> DataFrame:
     file's doubles into another's integers.
     """
     path = month_path(folder, month)
-    if not filesystem.find(spark, folder, FILE_NAME.format(month=month)):
+    if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"no trip file for {month}: {path}")
     landed = spark.read.parquet(path)
     fields = {field.name.lower(): field for field in landed.schema}
@@ -58,7 +72,7 @@ def read_month(spark: SparkSession, folder: str, month: Month) -> DataFrame:
     columns = {field.name: _as_declared(fields.get(field.name), field) for field in TRIPS_RAW}
     columns.update(load_year=F.lit(month.year), load_month=F.lit(month.month))
     if "src_row" not in fields:
-        columns["src_row"] = _position_in_files(landed)
+        landed, columns["src_row"] = _with_row_numbers(landed), F.col("src_row")
     return landed.select([column.alias(name) for name, column in columns.items()])
 
 
@@ -76,8 +90,12 @@ def _as_declared(found: T.StructField | None, declared: T.StructField) -> Column
     return value.cast(declared.dataType)
 
 
-def _position_in_files(landed: DataFrame) -> Column:
-    """A row number that rises through the month's files in name order, however they are split."""
+def _with_row_numbers(landed: DataFrame) -> DataFrame:
+    """Add ``src_row``, rising through the month's files in name order however they are split."""
     names = sorted(path.rpartition("/")[2] for path in landed.inputFiles())
-    file_index = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
-    return file_index * _MAX_ROWS_PER_FILE + F.col("_metadata.row_index") + 1
+    files = literal_rows(landed.sparkSession, enumerate(names), _FILE_ORDER)
+    declared = (name for name in landed.columns if name.lower() in SOURCE_COLUMNS)
+    placed = landed.select(*declared, "_metadata.file_name", "_metadata.row_index")
+    ordered = look_up(placed, Lookup(files, ["file_name"]), row_id="row_index")
+    position = F.col("file_index") * _MAX_ROWS_PER_FILE + F.col("row_index")
+    return ordered.withColumn("src_row", position + 1)

@@ -1,16 +1,10 @@
 """Zone lists in CSV files, read by their header."""
 
-import csv
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.schemas import LONG, TEXT, ZONE_ATTRIBUTES, schema_of
-from tripstar.sources.filesystem import escape_glob
-from tripstar.sources.tables import literal_rows
+from tripstar.functions.logic import all_of
+from tripstar.schemas import LONG, ZONE_ATTRIBUTES
 
 # Texts that spreadsheets and data tools write for a missing value.
 MISSING_TOKENS = (
@@ -35,56 +29,57 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-ZONE_LINES = schema_of(
-    file_path=TEXT, line_id=LONG, locationid=LONG, **dict.fromkeys(ZONE_ATTRIBUTES, TEXT)
-)
-
-_CSV_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "mode": "DROPMALFORMED",
-    "columnPruning": False,
-}
+_COLUMNS = ("locationid", *ZONE_ATTRIBUTES)
+_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_RECORD = rf"\ufeff?({_FIELD}(?:,{_FIELD})*+)"
 
 
 def read_zone_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read one CSV file, or all that a folder or pattern names, into ``ZONE_LINES``.
+    """Read and parse one CSV file, or all that a folder or pattern names."""
+    texts = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
+    return parse_zone_files(texts.toDF("file_name", "csv_text"))
+
+
+def parse_zone_files(files: DataFrame) -> DataFrame:
+    """Turn each ``file_name`` and ``csv_text`` into zone lines, numbered by ``line_id``.
 
     The header names the columns in any case and order; a file that lacks one gives no rows. Records
     with the wrong number of fields or without an integer id are left out. Missing-value tokens
-    become null, and other text is kept as it is. ``line_id`` rises through each file.
-    """
-    parts = [literal_rows(spark, [], ZONE_LINES)]
-    for header, files in _files_by_header(spark, path).items():
-        if {"locationid", *ZONE_ATTRIBUTES} <= set(header):
-            parts.append(_read_alike(spark, files, header))
-    return reduce(DataFrame.union, parts)
+    become null, and other text is kept as it is.
 
+    Records go through ``from_csv`` because ``spark.read.csv`` applies one column order to all
+    files, and loses rows from a file that has both quoted line breaks and mixed line ends.
+    """
+    records = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
+    split, header = files.withColumn("records", records), F.get("records", 0)
+    width = split.agg(F.max(_field_count(header))).first()[0] or 1
+    lines = (
+        split.withColumn("header", _fields(F.lower(header), width))
+        .where(all_of(F.array_contains("header", name) for name in _COLUMNS))
+        .select("file_name", "header", F.posexplode("records").alias("line_id", "record"))
+        .withColumn("fields", _fields(F.col("record"), width))
+        .where((F.col("line_id") > 0) & (F.size("fields") == F.size("header")))
+    )
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Spark's CSV reader matches columns by position, so each column order needs its own read."""
-    first_line = F.regexp_extract("value", "^﻿?([^\r\n]*)", 1)
-    headers = spark.read.text(path, wholetext=True).select("_metadata.file_path", first_line)
-    files = defaultdict(list)
-    for file_uri, line in headers.collect():
-        header = tuple(next(csv.reader([line.lower()])))
-        files[header].append(escape_glob(unquote(file_uri)))
-    return files
+    identifier, *attributes = (
+        F.get("fields", F.array_position("header", name) - 1) for name in _COLUMNS
+    )
+    typed = lines.select(
+        "file_name",
+        F.col("line_id").cast(LONG),
+        F.when(identifier.rlike(r"\A-?[0-9]+\z"), identifier.try_cast(LONG)),
+        *(F.when(~text.isin(*MISSING_TOKENS), text) for text in attributes),
+    )
+    return typed.toDF("file_name", "line_id", *_COLUMNS).where(F.isnotnull("locationid"))
 
 
-def _read_alike(spark: SparkSession, files: list[str], header: tuple[str, ...]) -> DataFrame:
-    by_position = schema_of(**{f"field_{position}": TEXT for position in range(len(header))})
-    records = spark.read.schema(by_position).options(**_CSV_OPTIONS).csv(files)
+def _field_count(record: Column) -> Column:
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
 
-    def field(name: str) -> Column:
-        return F.col(f"field_{header.index(name)}")
 
-    identifier = field("locationid")
-    lines = records.select(
-        "_metadata.file_path",
-        F.monotonically_increasing_id(),
-        F.when(identifier.rlike(r"\A-?[0-9]+\z"), identifier.try_cast(LONG)),
-        *(F.when(~field(name).isin(*MISSING_TOKENS), field(name)) for name in ZONE_ATTRIBUTES),
-    )
-    return lines.toDF(*ZONE_LINES.names).where(F.isnotnull("locationid"))
+def _fields(record: Column, width: int) -> Column:
+    """A record's fields as an array. One more than ``width`` is kept, to show a record too long."""
+    names = [f"field_{position}" for position in range(width + 1)]
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    padded = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+    return F.slice(padded, 1, _field_count(record))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripstar.codes import UNKNOWN
-from tripstar.months import load_month_end
-from tripstar.plans.load import LoadOptions, backfill
+from tripstar.months import Month, load_month_end
+from tripstar.plans.load import LoadOptions, backfill, load_months
 from tripstar.plans.locations import LOCATIONS, zone_listings
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schemas import BOOLEAN, LONG, TEXT, WALL_CLOCK, ZONE_ATTRIBUTES, schema_of
-from tripstar.sources.landing import LandedTables
+from tripstar.sources.landing import LandedFiles, LandedTables
 from tripstar.sources.parquet_table import ParquetTable
 from tripstar.sources.scratch import materialize
+from tripstar.sources.trip_files import arriving_months
 from tripstar.streaming.running import for_each_batch
 
 # A late line can put a version between two others, so versions have no surrogate key here.
@@ -38,7 +39,24 @@ def star_loader(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         backfill(warehouse, LandedTables(batch, zone_lines), options=options)
 
-    return for_each_batch(trips, f"{warehouse.path}/stream", load_batch)
+    return for_each_batch(trips, f"{warehouse.path}/trip_stream", load_batch)
+
+
+def file_loader(
+    warehouse: Warehouse, landing: LandedFiles, options: LoadOptions = LoadOptions()
+) -> DataStreamWriter:
+    """Loads each monthly file as it is moved into the landing folder.
+
+    A stream has one schema, while these files drift. So only their names are streamed, and each
+    month is then read with its own types.
+    """
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        months = [Month.parse(month) for (month,) in batch.distinct().collect()]
+        load_months(warehouse, landing, months, options)
+
+    arrivals = arriving_months(warehouse.spark, landing.trip_folder)
+    return for_each_batch(arrivals, f"{warehouse.path}/file_stream", load_batch)
 
 
 class ZoneHistory:
