@@ -69,7 +69,7 @@ def large_folder():
 
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
-    """Made-up tables full of odd values, in which a third of the rows are copies of one trip."""
+    """Made-up tables full of odd values, in which one key holds a third of the rows or more."""
     return made_up.write_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 

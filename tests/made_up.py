@@ -14,7 +14,11 @@ from tripstar import schemas
 from tripstar.schemas import LONG, TEXT, WALL_CLOCK, schema_of
 
 ORDERS = schema_of(
-    o_orderkey=LONG, o_custkey=LONG, o_orderstatus=TEXT, o_orderdate=WALL_CLOCK, o_orderpriority=TEXT
+    o_orderkey=LONG,
+    o_custkey=LONG,
+    o_orderstatus=TEXT,
+    o_orderdate=WALL_CLOCK,
+    o_orderpriority=TEXT,
 )
 SCHEMAS = {**schemas.INPUT_TABLES, **schemas.WAREHOUSE_TABLES, "orders": ORDERS}
 
@@ -114,10 +118,7 @@ def awkward_tables(seed=0, rows=6000):
             for _ in range(60)
         ],
         "zone_csv": [
-            {"file_name": "a", "csv_text": 'Zone,LocationID,borough,service_zone\r\n"a,""b",-1,NA,'},
-            {"file_name": "b", "csv_text": "locationid,borough,zone,service_zone\n\n1,a,b\nx,a,b,c\n"},
-            {"file_name": "c", "csv_text": "locationid,zone\n1,a\n"},
-            {"file_name": "d", "csv_text": ""},
+            {"file_name": f"{number}.csv", "csv_text": text} for number, text in enumerate(_CSVS)
         ],
         "datetime_dim": [
             {
@@ -160,14 +161,17 @@ def awkward_tables(seed=0, rows=6000):
 
 
 def _awkward_trips(dice, count):
+    odd_seconds = (None, -60, 0, 59.999999, 60, 18000, 18001)
+    odd_miles = (None, nan, inf, -inf, 0.0, -0.0, 0.004, 1000.0, 1000.01)
+
     def ordinary():
         row = trip(
             pickup=dice.mostly(dice.moment(), None),
-            seconds=dice.mostly(300 * dice.randint(1, 9), None, -60, 0, 59.999999, 60, 18000, 18001),
+            seconds=dice.mostly(300 * dice.randint(1, 9), *odd_seconds),
             month=dice.randint(1, 4),
             vendorid=dice.mostly(dice.randint(1, 3), -1, 2**40),
             passenger_count=dice.mostly(1, None, 0, -1, 32767),
-            trip_distance=dice.mostly(2.01, None, nan, inf, -inf, 0.0, -0.0, 0.004, 1000.0, 1000.01),
+            trip_distance=dice.mostly(2.01, *odd_miles),
             ratecodeid=dice.mostly(dice.randint(1, 6), None, 0, 99),
             store_and_fwd_flag=dice.mostly("N", None, "", " ", "Y", "y", "🚕"),
             pulocationid=dice.mostly(dice.randint(1, 13), -3, 2**40),
@@ -193,6 +197,13 @@ def _awkward_trips(dice, count):
     return [{**row, "src_row": number} for row, number in zip(rows, numbers)]
 
 
+_CSVS = [
+    'Zone,LocationID,borough,service_zone\r\n"a,""b",-1,NA,',
+    "locationid,borough,zone,service_zone\n\n1,a,b\nx,a,b,c\n",
+    "locationid,zone\n1,a\n",
+    "",
+]
+
 _UNFIT_CHANGES = [
     {"vendorid": None},
     {"pulocationid": None},

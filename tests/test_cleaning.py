@@ -5,7 +5,6 @@ from decimal import Decimal
 from math import inf, nan
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.made_up import SKIPPED_HOUR, frame, trip
 from tripstar.functions import rules

@@ -43,7 +43,8 @@ def test_quantiles_are_values_near_their_rank(spark, folder):
         folder,
         """SELECT load_year, load_month, measure, list_sort(list(cell))
            FROM (SELECT *, trip_duration_minutes AS duration_minutes FROM $measured_trips)
-           UNPIVOT (cell FOR measure IN (trip_distance, fare_amount, total_amount, duration_minutes))
+           UNPIVOT (cell FOR measure IN (
+               trip_distance, fare_amount, total_amount, duration_minutes))
            WHERE NOT isnan(cell) AND NOT isinf(cell) GROUP BY ALL""",
     )
     rows = approx_measure_quantiles(spark, folder).collect()
@@ -61,7 +62,8 @@ def test_quantiles_are_values_near_their_rank(spark, folder):
 def test_sample_takes_an_even_hundredth_of_every_stratum(spark, folder):
     strata = lists_by_key(
         folder,
-        """SELECT load_year, load_month, coalesce(pickup_borough, 'Unknown'), list_sort(list(trip_id))
+        """SELECT load_year, load_month, coalesce(pickup_borough, 'Unknown'),
+                  list_sort(list(trip_id))
            FROM $joined_facts GROUP BY ALL""",
     )
     rows = stratified_trip_sample(spark, folder).collect()

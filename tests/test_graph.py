@@ -14,7 +14,8 @@ from tripstar.graph.regions import catchments
 from tripstar.schemas import LONG, schema_of
 from tripstar.sources.tables import literal_rows
 
-TRIP_COUNTS = "SELECT pickup_location_id, dropoff_location_id, count(*) FROM $routed_facts GROUP BY ALL"
+TRIP_COUNTS = """
+    SELECT pickup_location_id, dropoff_location_id, count(*) FROM $routed_facts GROUP BY ALL"""
 MEDIAN_TIMES = """
     SELECT pickup_location_id, dropoff_location_id,
            list_sort(list(trip_duration_minutes))[(count(*) + 1) // 2]
@@ -107,7 +108,8 @@ def test_catchments_follow_long_chains_into_long_cycles(spark):
 
 @pytest.mark.parametrize("folder", ["small", "medium", "awkward"], indirect=True)
 def test_no_move_or_merge_improves_the_communities(spark, folder):
-    nodes, one_way = as_matrix([edge for edge in rows_of(folder, TRIP_COUNTS) if edge[0] != edge[1]])
+    edges = rows_of(folder, TRIP_COUNTS)
+    nodes, one_way = as_matrix([edge for edge in edges if edge[0] != edge[1]])
     weights = one_way + one_way.T
     rows = sorted(queries.zone_flow_communities(spark, folder).collect())
     assert [row[:2] for row in rows] == list(zip(nodes, weights.sum(axis=1)))

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import run_sql
+from tests.made_up import trip, write_folder
 from tripstar.models import anomalies, forecast, queries, rhythms, trip_outcomes
 from tripstar.months import before_month
 from tripstar.sources.tables import TableFolder
 
+HOURLY = "location_id bigint, hour_start timestamp_ntz, pickups bigint"
 LATER_FACTS = "SELECT trip_id FROM trips_fact WHERE load_year * 100 + load_month >= 202412"
 
 realistic = pytest.mark.parametrize("folder", ["medium", "large"], indirect=True)
@@ -31,10 +33,8 @@ def with_facts_changed(spark, folder, columns):
 @realistic
 def test_duration_model_beats_the_training_median(spark, folder):
     rows = queries.trip_duration_model(spark, folder).toPandas().dropna()
-    median = scalar(
-        folder,
-        f"SELECT median(trip_duration_minutes) FROM trips_fact WHERE trip_id NOT IN ({LATER_FACTS})",
-    )
+    training = f"trips_fact WHERE trip_id NOT IN ({LATER_FACTS})"
+    median = scalar(folder, f"SELECT median(trip_duration_minutes) FROM {training}")
     actual = rows.actual_minutes.astype(float)
     error = (rows.predicted_minutes - actual).abs().mean()
     assert error <= 0.6 * (actual - float(median)).abs().mean()
@@ -73,6 +73,18 @@ def test_outcomes_of_scored_facts_do_not_reach_the_model(spark, small_folder, pr
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in seeing])
 
 
+def test_models_can_be_trained_on_a_single_row(spark, tmp_path):
+    fact = {"trip_duration_minutes": Decimal(7), "is_tipped": True, "load_year": 2024}
+    folder = write_folder(
+        tmp_path,
+        trips_fact=[{**fact, "load_month": month} for month in (11, 12)],
+        trips_raw=[trip(ratecodeid=3), trip(month=2, ratecodeid=None)],
+    )
+    assert queries.trip_duration_model(spark, folder).collect() == [(2, 7, pytest.approx(7))]
+    assert queries.tip_propensity_model(spark, folder).collect() == [(2, True, 1.0)]
+    assert queries.ratecode_imputation(spark, folder).collect() == [(2, None, 3)]
+
+
 @realistic
 def test_imputation_halves_the_errors_of_the_commonest_code(spark, folder):
     rows = queries.ratecode_imputation(spark, folder).toPandas().dropna()
@@ -118,14 +130,19 @@ def test_forecast_covers_every_known_location_and_hour(spark, folder):
 def test_forecast_continues_a_steady_pattern_and_ignores_the_future(spark):
     start = datetime(2025, 2, 3)
     past = [(1, start - timedelta(weeks=weeks) + timedelta(hours=9), 10) for weeks in (1, 2, 3)]
-    hourly = spark.createDataFrame(
-        [*past, (1, start, 999), (2, start, 5)],
-        "location_id bigint, hour_start timestamp_ntz, pickups bigint",
-    )
+    hourly = spark.createDataFrame([*past, (1, start, 999), (2, start, 5)], HOURLY)
     busy = forecast.forecast_week(hourly, start).where("forecast_pickups > 0").collect()
     assert busy == [(1, start + timedelta(hours=9), 0, 10, pytest.approx(10))]
 
 
+def test_forecast_does_not_repeat_a_pile_from_a_reset_clock(spark):
+    start = datetime(2025, 2, 3)
+    past = [(1, start - timedelta(hours=age), 10**6 if age == 48 else 5) for age in range(1, 505)]
+    hourly = spark.createDataFrame(past, HOURLY)
+    predicted = forecast.forecast_week(hourly, start).toPandas().forecast_pickups
+    assert predicted.between(4, 8).all()
+
+
 @pytest.mark.parametrize(
     ("folder", "spread_left"),
     [("small", 0.95), ("medium", 0.95), ("awkward", 0.95), ("large", 0.7)],
@@ -176,7 +193,8 @@ def test_planted_anomalies_score_high_for_the_right_reason(spark, medium_folder)
     rows = scores.toPandas().set_index("trip_id")
 
     found = rows.loc[[slow, dear, padded]]
-    assert list(found.main_reason) == ["duration_for_distance", "fare_for_distance", "total_for_fare"]
+    reasons = ["duration_for_distance", "fare_for_distance", "total_for_fare"]
+    assert list(found.main_reason) == reasons
     assert found.anomaly_score.min() > rows.anomaly_score.quantile(0.99)
     assert 1 < rows.anomaly_score.median() < 3
 

@@ -33,8 +33,9 @@ def test_hot_keys_include_null_and_nothing_ordinary(skewed):
     assert not HotKeys.find(skewed.limit(0), ["key"])
 
 
-def test_a_shuffled_lookup_is_whole_and_spreads_hot_keys(spark, skewed):
-    table = spark.range(1000).selectExpr("id AS key", "-id AS label")
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_shuffled_lookup_is_whole_and_spreads_hot_keys(spark, skewed, key_type):
+    table = spark.range(1000).selectExpr(f"{key_type}(id) AS key", "-id AS label")
     joined = look_up(skewed, Lookup(table, ["key"]), row_id="id")
     plain = skewed.join(table, "key", "left").select(joined.columns)
     assert sorted(joined.collect()) == sorted(plain.collect())
@@ -62,11 +63,11 @@ def test_running_total_crosses_slices(skewed):
 
 
 def test_a_cut_scan_equals_a_plain_window(skewed):
-    rows, groups, value = skewed.fillna({"key": -1}), OrderedGroups(["key"], ["id"]), F.col("value")
+    rows, groups, value = skewed, OrderedGroups(["key"], ["id"]), F.col("value")
     cut = groups.cut(rows, HotKeys.find(rows, ["key"]))
     assert largest_share(cut, F.struct("key", SLICE)) < 1 / 8
 
-    scanned = groups.scan(cut, n=count_before(), high=greatest_before(value), low=least_after(value))
+    found = groups.scan(cut, n=count_before(), high=greatest_before(value), low=least_after(value))
     earlier, later = (
         Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         for order in (F.asc("id"), F.desc("id"))
@@ -74,7 +75,7 @@ def test_a_cut_scan_equals_a_plain_window(skewed):
     plain = rows.select(
         "id", F.count("*").over(earlier), F.max(value).over(earlier), F.min(value).over(later)
     )
-    assert sorted(scanned.select("id", "n", "high", "low").collect()) == sorted(plain.collect())
+    assert sorted(found.select("id", "n", "high", "low").collect()) == sorted(plain.collect())
 
 
 def test_quantiles_take_the_value_at_the_rounded_up_position(spark):

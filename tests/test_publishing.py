@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.made_up import SKIPPED_HOUR, frame
+from tests.made_up import SKIPPED_HOUR, frame, trip, zone_line
+from tripstar.plans.load import LoadOptions, backfill
 from tripstar.plans.warehouse import loaded_months
 from tripstar.publishing.daily_summary import DailySummary
-from tripstar.publishing.database import PRIMARY_KEYS, publish, read_published
+from tripstar.publishing.database import PRIMARY_KEYS, publish, read_published, synchronize
 from tripstar.publishing.export import export_trips
 from tripstar.schemas import AMOUNTS
 from tripstar.sources.database import Database, embedded_database
+from tripstar.sources.landing import LandedTables
 from tripstar.sources.tables import TableFolder
 from tripstar.statements import statement
 
@@ -58,6 +60,21 @@ def test_all_tables_come_back_from_the_database_unchanged(source, database):
         assert sorted(read_published(database, name).collect()) == sorted(source[name].collect())
 
 
+def test_database_and_summary_follow_a_reload(spark, warehouse, database, tmp_path):
+    summary = DailySummary(spark, str(tmp_path / "summary"))
+    for zone, totals in {"Park": [1.0, 2.0], "Garden": [5.0]}.items():
+        trips = frame(spark, "trips_raw", [trip(total_amount=total) for total in totals])
+        landing = LandedTables(trips, frame(spark, "zone_lookup", [zone_line(1, zone)]))
+        backfill(warehouse, landing, options=LoadOptions(reload=True))
+        synchronize(warehouse, database)
+        summary.merge(warehouse, warehouse.ledger())
+
+    assert summary.read().select("trips", "revenue").collect() == [(1, 5)]
+    assert warehouse["location_dim"].where("NOT is_current").count() == 1
+    for name in PRIMARY_KEYS:
+        assert sorted(read_published(database, name).collect()) == sorted(warehouse[name].collect())
+
+
 def test_long_text_and_microseconds_survive(spark, database):
     moment = SKIPPED_HOUR + timedelta(microseconds=1)
     versions = frame(spark, "location_dim", [{"zone": " é" * 20000, "valid_from": moment}])

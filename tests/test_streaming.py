@@ -121,6 +121,6 @@ def test_months_may_arrive_in_any_order(source, arrivals):
     warehouse = working_copy(source)
     for trips in arrivals("trips_raw", by_month):
         run_with_replay(partial(star_loader, warehouse, trips, source["zone_lookup"]))
-    totals_by_month = warehouse["trips_fact"].groupBy("load_year", "load_month").sum("total_amount")
+    revenue = warehouse["trips_fact"].groupBy("load_year", "load_month").sum("total_amount")
     expected = "SELECT load_year, load_month, revenue FROM $resume_stopped_load"
-    assert_matches_sql(totals_by_month.toDF("load_year", "load_month", "revenue"), source.path, expected)
+    assert_matches_sql(revenue.toDF("load_year", "load_month", "revenue"), source.path, expected)

@@ -13,7 +13,7 @@ from tripstar.plans import load
 from tripstar.plans.load import LoadOptions, LoadResult
 from tripstar.plans.warehouse import Warehouse, open_tables
 from tripstar.publishing.daily_summary import DailySummary
-from tripstar.publishing.database import publish
+from tripstar.publishing.database import synchronize
 from tripstar.publishing.export import export_trips
 from tripstar.quality.constraints import violation_counts
 from tripstar.session import build_session
@@ -85,8 +85,8 @@ def _summarize(args: Namespace) -> None:
 
 
 def _publish(args: Namespace) -> None:
-    """Append new facts and dimension rows to a relational database."""
-    publish(_warehouse(args), Database(_spark(), args.url))
+    """Bring a relational database up to date with the warehouse."""
+    synchronize(_warehouse(args), Database(_spark(), args.url))
 
 
 def _unused(args: Namespace) -> None:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.graph.network import ENDS, nodes_of, without_loops
@@ -32,16 +32,13 @@ def communities(edges: DataFrame, start: DataFrame, tolerance: float = 1e-4) ->
     both_ways = _summed(one_way.union(one_way.select("target", "source", "weight")))
     links, sums = materialize_and_measure(both_ways, strength=F.sum("weight"))
     total_strength = float(sums["strength"] or 1)
-    nodes = materialize(
-        nodes_of(links)
-        .join(start, "node", "left")
-        .select("node", F.col("out_weight").alias("strength"), F.xxhash64("group").alias("community"))
-    )
+    placed = nodes_of(links).withColumnRenamed("out_weight", "strength").join(start, "node", "left")
+    nodes = materialize(placed.select("node", "strength", F.xxhash64("group").alias("community")))
 
     while True:
         nodes, _ = _climb(links, nodes, total_strength, tolerance)
         # Merging two communities is a move in the graph that has the communities as its nodes.
-        groups, merged = _climb(*_contracted(links, nodes), total_strength, _NOISE)
+        groups, merged = _climb(*_community_graph(links, nodes), total_strength, _NOISE)
         if not merged:
             break
         nodes = materialize(_renamed(nodes, groups.select("node", "community")))
@@ -59,12 +56,12 @@ def _climb(
     first = grouping = _assess(links, nodes, total_strength, tolerance)
     movers = grouping.willing_to_move
     while movers:
-        willing = grouping.nodes.where(F.col("gain") > tolerance)
+        moves = F.col("gain") > tolerance
         if movers < grouping.willing_to_move:
-            willing = willing.orderBy(F.desc("gain"), "node").limit(movers)
-        moved = grouping.nodes.drop("best", "gain").join(willing.select("node", "best"), "node", "left")
-        moved = moved.select("node", "strength", F.coalesce("best", "community").alias("community"))
-        attempt = _assess(links, materialize(moved), total_strength, tolerance)
+            moves = _among_keenest(grouping.nodes, movers)
+        community = F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community")
+        moved = grouping.nodes.select("node", "strength", community)
+        attempt = _assess(links, moved, total_strength, tolerance)
         if movers == 1 or attempt.modularity > grouping.modularity + _NOISE:
             grouping, movers = attempt, attempt.willing_to_move
         else:
@@ -72,7 +69,16 @@ def _climb(
     return grouping.nodes.select("node", "strength", "community"), grouping is not first
 
 
-def _assess(links: DataFrame, nodes: DataFrame, total_strength: float, tolerance: float) -> _Grouping:
+def _among_keenest(nodes: DataFrame, count: int) -> Column:
+    """True for exactly ``count`` nodes, those with the highest gains."""
+    keenness = F.struct("gain", "node")
+    last = nodes.orderBy(keenness.desc()).offset(count - 1).first()
+    return keenness >= F.struct(F.lit(last.gain).alias("gain"), F.lit(last.node).alias("node"))
+
+
+def _assess(
+    links: DataFrame, nodes: DataFrame, total_strength: float, tolerance: float
+) -> _Grouping:
     """Work out the modularity of a grouping and every node's best move."""
     theirs = nodes.select("node", "community").toDF("target", "candidate")
     neighbours = links.join(theirs, "target").select("source", "candidate", "weight")
@@ -82,7 +88,7 @@ def _assess(links: DataFrame, nodes: DataFrame, total_strength: float, tolerance
         .groupBy(F.col("source").alias("node"), "candidate")
         .agg(F.sum("weight").alias("weight"))
     )
-    sizes = nodes.groupBy(F.col("community").alias("candidate")).agg(F.sum("strength").alias("size"))
+    sizes = nodes.groupBy("community").sum("strength").toDF("candidate", "size")
     options = look_up(ties, Lookup(sizes, ["candidate"]), row_id="node").join(nodes, "node")
 
     # A node's affinity to a community is its weight there less what chance would give it.
@@ -102,7 +108,7 @@ def _assess(links: DataFrame, nodes: DataFrame, total_strength: float, tolerance
     return _Grouping(assessed, sums["modularity"], sums["willing"])
 
 
-def _contracted(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _community_graph(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links and nodes of the graph of communities, each starting as a community of its own."""
     for end in ENDS:
         membership = nodes.select(F.col("node").alias(end), "community")

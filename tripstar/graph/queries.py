@@ -43,4 +43,5 @@ def zone_flow_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = open_tables(spark, sf_dir)
     newest = latest_per_key(source["location_dim"], ["location_id"], by="location_sk")
     boroughs = newest.select("location_id", "borough").toDF("node", "group")
-    return communities(trip_counts(source), boroughs).toDF("location_id", "strength", "community_id")
+    areas = communities(trip_counts(source), start=boroughs)
+    return areas.toDF("location_id", "strength", "community_id")

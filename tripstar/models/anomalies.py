@@ -1,8 +1,6 @@
 """Scoring trips by how far they are from comparable ones."""
 
-from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,99 +13,97 @@ from tripstar.plans.star import ROUTE, facts_with
 from tripstar.sources.scratch import materialize
 from tripstar.sources.tables import Tables
 
+_BOROUGHS = ("pickup_borough", "dropoff_borough")
+
+# What a trip's peers share with it in each aspect: close peers, and wider ones if those are few.
+ASPECTS = {
+    "distance_for_route": (ROUTE, _BOROUGHS),
+    "duration_for_distance": (("length_band", "time_of_day", "is_weekend"), ()),
+    "fare_for_distance": (("length_band", "ratecode_id"), ()),
+    "total_for_fare": (("fare_band", "payment_type_id"), ()),
+}
+
 _MIN_PEERS = 15
 
-# Flat fares do not vary at all, so a spread counts as at least 5%.
-_MIN_SPREAD = 0.05
+# Measures are logarithms in steps of one percent. Flat fares do not vary, so spreads have a floor.
+_MIN_SPREAD = 5.0
 
 # Standard deviations between the 10th and 90th percentile of a normal distribution.
 _DECILE_RANGE = 2.563
 
 
-class Aspect(NamedTuple):
-    """A logarithmic measure of a trip, and its close and its wider group of comparable trips."""
-
-    value: Column
-    peer_groups: tuple[Sequence[Column | str], Sequence[Column | str]]
-
-
-def _aspects() -> dict[str, Aspect]:
-    miles, minutes, fare, total = (
-        F.log1p(F.abs(name))
-        for name in ("trip_distance", "trip_duration_minutes", "fare_amount", "total_amount")
-    )
-    length_band, fare_band = F.floor(3 * miles), F.floor(2 * fare)
-    pickup = F.col("pickup_datetime")
-    traffic = [length_band, time_of_day(pickup), is_weekend(pickup)]
-    return {
-        "distance_for_route": Aspect(miles, (ROUTE, ["pickup_borough", "dropoff_borough"])),
-        "duration_for_distance": Aspect(minutes - miles, (traffic, [])),
-        "fare_for_distance": Aspect(fare - miles, (["ratecode_id", length_band], [])),
-        "total_for_fare": Aspect(total - fare, (["payment_type_id", fare_band], [])),
-    }
-
-
 def score_trips(tables: Tables) -> DataFrame:
     """Give every fact an ``anomaly_score`` and the ``main_reason`` for it.
 
     Each aspect gets a column that says by how many robust standard deviations the trip is above or
-    below its peers, null if it cannot be judged. The score is the length of these deviations taken
+    below its peers, null if that cannot be told. The score is the length of these deviations taken
     together: about 2 for an ordinary trip. Medians and percentiles are used, so that the anomalies
     do not shift what counts as usual.
     """
-    aspects = _aspects()
-    groups = {
-        (name, f"{name}_peers_{level}"): _group_id(f"{name} {level}", peers)
-        for name, aspect in aspects.items()
-        for level, peers in enumerate(aspect.peer_groups)
-    }
-    facts = facts_with(tables, "pickup_datetime", "pickup_borough", "dropoff_borough", *ROUTE)
-    measured = facts.select(
-        "trip_id",
-        *LOAD_MONTH,
-        *(aspect.value.alias(name) for name, aspect in aspects.items()),
-        *(group_id.alias(group) for (_, group), group_id in groups.items()),
+    groups = {aspect: _peer_groups(aspect) for aspect in ASPECTS}
+    group_ids = {name: group_id for levels in groups.values() for name, group_id in levels.items()}
+    trips = materialize(_measures(tables)).withColumns(group_ids)
+
+    memberships = (
+        F.struct(F.col(group).alias("group"), F.col(aspect).alias("value"))
+        for aspect in ASPECTS
+        for group in groups[aspect]
     )
-    usual = _usual_ranges(measured, list(groups))
-    lookups = (Lookup(usual.toDF(group, f"{group}_usual"), [group]) for _, group in groups)
-    compared = look_up(measured, *lookups, row_id="trip_id")
-
-    def deviation(name: str) -> Column:
-        closest = F.coalesce(*(f"{group}_usual" for aspect, group in groups if aspect == name))
-        return (F.col(name) - closest["median"]) / closest["spread"]
-
-    largest = F.greatest(
-        *(
-            F.when(F.isnotnull(name), F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")))
-            for name in aspects
-        )
-    )
-    return compared.withColumns({name: deviation(name) for name in aspects}).select(
+    usual = materialize(_usual_ranges(trips.select(F.inline(F.array(*memberships)))))
+    lookups = (Lookup(usual.toDF(group, f"usual_{group}"), [group]) for group in group_ids)
+    compared = look_up(trips, *lookups, row_id="trip_id")
+
+    def deviation(aspect: str) -> Column:
+        closest = F.coalesce(*(f"usual_{group}" for group in groups[aspect]))
+        return (F.col(aspect) - closest["median"]) / closest["spread"]
+
+    def sized(aspect: str) -> Column:
+        size_and_name = F.struct(F.abs(aspect).alias("size"), F.lit(aspect).alias("name"))
+        return F.when(F.isnotnull(aspect), size_and_name)
+
+    return compared.withColumns({aspect: deviation(aspect) for aspect in ASPECTS}).select(
         "trip_id",
         *LOAD_MONTH,
-        F.sqrt(sum(F.zeroifnull(name) ** 2 for name in aspects)).alias("anomaly_score"),
-        largest["name"].alias("main_reason"),
-        *aspects,
+        F.sqrt(sum(F.zeroifnull(aspect) ** 2 for aspect in ASPECTS)).alias("anomaly_score"),
+        F.greatest(*map(sized, ASPECTS))["name"].alias("main_reason"),
+        *ASPECTS,
     )
 
 
-def _group_id(kind: str, peers: Sequence[Column | str]) -> Column:
-    # The hash skips nulls, so their positions are hashed too.
-    return F.xxhash64(F.lit(kind), *peers, *map(F.isnull, peers))
+def _measures(tables: Tables) -> DataFrame:
+    """Each fact's value in every aspect, and the columns that decide its peers."""
+    miles, minutes, fare, total = (
+        F.rint(100 * F.log1p(F.abs(name))).cast("int")
+        for name in ("trip_distance", "trip_duration_minutes", "fare_amount", "total_amount")
+    )
+    pickup = F.col("pickup_datetime")
+    derived = {
+        "distance_for_route": miles,
+        "duration_for_distance": minutes - miles,
+        "fare_for_distance": fare - miles,
+        "total_for_fare": total - fare,
+        "length_band": F.floor(miles / 33),
+        "fare_band": F.floor(fare / 50),
+        "time_of_day": time_of_day(pickup),
+        "is_weekend": is_weekend(pickup),
+    }
+    facts = facts_with(tables, "pickup_datetime", *ROUTE, *_BOROUGHS).withColumns(derived)
+    codes = ("ratecode_id", "payment_type_id")
+    return facts.select("trip_id", *LOAD_MONTH, *ROUTE, *_BOROUGHS, *codes, *derived)
 
 
-def _usual_ranges(measured: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """The median and spread of every large enough group, for pairs of value and group columns."""
-    pairs = (
-        F.struct(F.col(value).alias("value"), F.col(group).alias("group")) for value, group in columns
-    )
-    values = measured.select(F.inline(F.array(*pairs)))
-    # Steps of one percent keep each group's histogram to at most a few thousand rows.
-    steps = values.withColumn("value", F.rint(F.col("value") * 100) / 100)
+def _peer_groups(aspect: str) -> dict[str, Column]:
+    """Ids of a trip's close and wider peer group. Hashes skip nulls, so those are marked."""
+    return {
+        f"{aspect}_{level}": F.xxhash64(F.lit(f"{aspect} {level}"), *shared, *map(F.isnull, shared))
+        for level, shared in zip(("close", "wide"), ASPECTS[aspect])
+    }
+
+
+def _usual_ranges(values: DataFrame) -> DataFrame:
+    """The median and spread of ``value`` in each ``group`` that is large enough."""
     wanted = {"low": Fraction(1, 10), "median": Fraction(1, 2), "high": Fraction(9, 10)}
-    ranges = exact_quantiles(steps, ["group"], "value", wanted)
+    ranges = exact_quantiles(values, ["group"], "value", wanted)
     spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
     large_enough = ranges.where(F.col("value_count") >= _MIN_PEERS)
-    return materialize(
-        large_enough.select("group", F.struct("median", spread.alias("spread")).alias("usual"))
-    )
+    return large_enough.select("group", F.struct("median", spread.alias("spread")).alias("usual"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.clock import instant, seconds_between
@@ -23,21 +23,23 @@ def forecast_week(hourly: DataFrame, start: datetime) -> DataFrame:
     ``hourly`` has ``pickups`` by ``location_id`` and ``hour_start``; only earlier hours are learned
     from. The forecast is the city's recent weekly volume, times the location's share of it, times
     its rhythm over the week. Most locations have too few trips to show a rhythm, so each one's is
-    blended with the city's. Older weeks count less, which also discounts misdated trips.
+    blended with the city's. Older weeks count less, which also discounts misdated trips, and a
+    one-off pile of pickups counts as no more than a very busy hour.
     """
     hours_in = F.floor(seconds_between(instant(start), F.col("hour_start")) / 3600)
     week, pickups = F.col("week"), F.col("pickups")
     history = materialize(
-        hourly.withColumns(
-            {"week": F.floor(hours_in / HOURS_PER_WEEK), "slot": F.pmod(hours_in, HOURS_PER_WEEK)}
-        ).where(week <= 0)
+        hourly.withColumn("week", F.floor(hours_in / HOURS_PER_WEEK))
+        .withColumn("slot", F.pmod(hours_in, HOURS_PER_WEEK))
+        .where(week <= 0)
+        .withColumn("usual", _without_piles(F.when(week < 0, pickups)))
     )
-    evidence = F.sum(F.when(week < 0, pickups * F.pow(2.0, week / _HALF_LIFE_WEEKS)))
+    evidence = F.sum(F.col("usual") * F.pow(2.0, week / _HALF_LIFE_WEEKS))
 
     city = dict(history.where(week < 0).groupBy("slot").agg(evidence).collect())
     city_evidence = sum(city.values()) or 1.0
     city_rhythm = [city.get(slot, 0.0) / city_evidence for slot in range(HOURS_PER_WEEK)]
-    recent = history.where(week.between(-_RECENT_WEEKS, -1)).groupBy(week).agg(F.sum(pickups))
+    recent = history.where(week.between(-_RECENT_WEEKS, -1)).groupBy(week).sum("usual")
     volumes = [volume for _, volume in recent.collect()]
     weekly_volume = sum(volumes) / (len(volumes) or 1)
 
@@ -63,3 +65,14 @@ def forecast_week(hourly: DataFrame, start: datetime) -> DataFrame:
             (weekly_volume * own_evidence / city_evidence * rhythm).alias("forecast_pickups"),
         )
     )
+
+
+def _without_piles(pickups: Column) -> Column:
+    """Hourly pickups, held to twice those of the location's third busiest hour, plus noise."""
+    busiest_first = (
+        Window.partitionBy("location_id")
+        .orderBy(pickups.desc())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    ceiling = 2 * F.nth_value(pickups, 3).over(busiest_first) + 2
+    return F.when(pickups > ceiling, ceiling).otherwise(pickups)

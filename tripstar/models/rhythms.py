@@ -62,7 +62,7 @@ def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
     """The tightest of several fits from different starts, among those with no empty cluster."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, tol=0.0, maxIter=500).fit(points)
+        return KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=500).fit(points)
 
     for first_seed in count(step=_STARTS):
         jobs = (partial(fit, first_seed + start) for start in range(_STARTS))

@@ -77,7 +77,8 @@ def predict_tipping(tables: Tables, first_scored: Month) -> DataFrame:
     }
     earlier, later = _split(tables, first_scored, features)
     label = F.col("is_tipped").cast("double").alias("label")
-    examples = materialize(earlier.where(F.isnotnull("is_tipped")).groupBy(*features, label).count())
+    alike = earlier.where(F.isnotnull("is_tipped")).groupBy(*features, label)
+    examples = materialize(alike.count())
 
     probability = F.lit(_UNINFORMED_PROBABILITY)
     if not examples.isEmpty():

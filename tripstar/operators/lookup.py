@@ -54,7 +54,7 @@ def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
 class _EveryKey:
     """A stream cannot be sampled ahead, so all of its keys count as hot."""
 
-    def mark(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def mark(self, rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
         return rows.withColumn(PIECES, F.lit(_STREAM_PIECES))
 
 
@@ -64,7 +64,9 @@ def _salted_join(
     pieces = F.col(PIECES)
     spread = hot.mark(rows, lookup.on).withColumn(_SALT, F.pmod(F.hash(row_id), pieces))
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copied = hot.mark(lookup.table, lookup.on).withColumn(_SALT, every_salt)
+    # Equal numbers of different types have different hashes, and both sides must agree on pieces.
+    table_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in lookup.on]
+    copied = hot.mark(lookup.table, table_key).withColumn(_SALT, every_salt)
     salted = Lookup(copied.drop(PIECES), [*lookup.on, _SALT], lookup.where)
     return _join(spread.drop(PIECES), salted).drop(_SALT)
 

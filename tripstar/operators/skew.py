@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.schemas import INT, LONG, schema_of
@@ -50,8 +50,8 @@ class HotKeys:
         pieces = {key: count * all_pieces // total for key, count in counts.items()}
         return cls({key: count for key, count in pieces.items() if count > 1})
 
-    def mark(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the column ``PIECES``, which is 1 unless the row's key is hot."""
+    def mark(self, rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+        """Add ``PIECES``, 1 unless the key is hot. The key must have the types it was found in."""
         schema = schema_of(**{_HASH: LONG, PIECES: INT})
         hot = literal_rows(rows.sparkSession, self.pieces.items(), schema)
         return (

@@ -42,7 +42,7 @@ def least_after(value: Column) -> Running:
 
 
 class OrderedGroups:
-    """Groups with non-null keys, each with an ``order`` that has no ties."""
+    """Groups of rows, each with an ``order`` that has no ties."""
 
     def __init__(self, group: Sequence[str], order: Sequence[str]):
         self.group = list(group)
@@ -80,12 +80,14 @@ class OrderedGroups:
             for name, run in columns.items()
         }
         # Hot groups and slices are both bounded by the number of shuffle partitions.
-        carries = F.broadcast(summaries.withColumns(from_other_slices))
+        carries = F.broadcast(
+            summaries.withColumns({**from_other_slices, "_into": F.struct(*piece)}).drop(*piece)
+        )
         return (
             rows.withColumns(within_slice)
-            .join(carries, piece, "left")
+            .join(carries, F.struct(*piece) == F.col("_into"), "left")
             .withColumns(combined)
-            .drop(*carried)
+            .drop("_into", *carried)
         )
 
 

@@ -63,7 +63,7 @@ def with_rising_ids(trips: DataFrame, after: int, src_rows: Mapping[Month, range
 def fact_rows(trips: DataFrame, datetimes: DataFrame, locations: DataFrame) -> DataFrame:
     """Turn validated trips with ids into fact rows. A key that does not resolve fails the job.
 
-    Each task's rows are put in pickup order, so that Parquet's statistics can stand in for an index.
+    Each task's rows are put in pickup order, so that Parquet's statistics stand in for an index.
     """
     keyed = conform(resolve_keys(trips, datetimes, locations))
     # The check is part of a written column, as Spark would drop one whose result is not used.

@@ -38,11 +38,10 @@ def stage_locations(trips: DataFrame, zone_lines: DataFrame) -> DataFrame:
     """
     either_end = F.explode(F.array("pulocationid", "dolocationid")).alias("location_id")
     used = trips.select(*month_columns(trips), either_end).where(F.isnotnull("location_id"))
-    listings = zone_listings(zone_lines).withColumn("in_lookup", F.lit(True))
+    listings = zone_listings(zone_lines)
     described = used.distinct().join(listings, [*month_columns(listings), "location_id"], "left")
-    return described.select(
-        *used.columns, *map(or_unknown, ZONE_ATTRIBUTES), F.isnotnull("in_lookup").alias("in_lookup")
-    )
+    in_lookup = F.isnotnull("line_id").alias("in_lookup")
+    return described.select(*used.columns, *map(or_unknown, ZONE_ATTRIBUTES), in_lookup)
 
 
 def merge_locations(table: ParquetTable, stage: DataFrame) -> Merge:

@@ -158,7 +158,8 @@ def assign_trip_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = TableFolder(spark, sf_dir)
     pending = source["trips_raw"].where(~in_months(loaded_months(source)))
     last_id = source["trips_fact"].agg(F.max("trip_id")).first()[0] or 0
-    return facts.with_dense_ids(cleaning.fact_trips(pending).select("src_row", *LOAD_MONTH), last_id)
+    new_facts = cleaning.fact_trips(pending).select("src_row", *LOAD_MONTH)
+    return facts.with_dense_ids(new_facts, after=last_id)
 
 
 def _copy_of(source: TableFolder, name: str) -> ParquetTable:

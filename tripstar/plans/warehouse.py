@@ -38,6 +38,8 @@ class Warehouse:
         }
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise KeyError(f"{name} is not a warehouse table; use a folder that holds it")
         return self.tables[name].read()
 
     def require_set_up(self) -> None:
@@ -48,7 +50,7 @@ class Warehouse:
 
     def rebuild(self) -> None:
         """Create every table anew: empty, but for the standard payment and rate codes."""
-        # The ledger goes first, so that a rebuild which stops leaves no month claiming to be loaded.
+        # The ledger goes first, so a rebuild that stops leaves no month claiming to be loaded.
         self.tables["etl_metadata"].clear()
         jobs = [
             partial(table.replace, code_rows(table, SEEDS[name])) if name in SEEDS else table.clear
@@ -69,24 +71,30 @@ class Warehouse:
         """Enter months in the ledger. A month that is there already keeps one row."""
         table, stored = self.tables["etl_metadata"], self.ledger()
         if stored.keys() & times.keys():
-            table.replace(self._ledger_rows({**stored, **times}))
+            table.replace(ledger_rows(self.spark, {**stored, **times}))
         else:
-            table.append(self._ledger_rows(times))
+            table.append(ledger_rows(self.spark, times))
 
     def unused_folders(self) -> list[str]:
         """Folders that later writes have replaced. No job deletes them."""
         tables = (*self.tables.values(), self.quarantine)
         return [folder for table in tables for folder in table.unused_folders()]
 
-    def _ledger_rows(self, times: Mapping[Month, datetime]) -> DataFrame:
-        rows = [(*month, loaded_at) for month, loaded_at in times.items()]
-        return literal_rows(self.spark, rows, schemas.LEDGER).coalesce(1)
+
+def ledger_rows(spark: SparkSession, times: Mapping[Month, datetime]) -> DataFrame:
+    rows = [(*month, loaded_at) for month, loaded_at in times.items()]
+    return literal_rows(spark, rows, schemas.LEDGER).coalesce(1)
+
+
+def ledger_entries(rows: DataFrame) -> dict[Month, datetime]:
+    """The opposite of ``ledger_rows``, oldest month first. One row per month is collected."""
+    entries = rows.select(*schemas.LEDGER.names).collect()
+    return {Month(year, month): loaded_at for year, month, loaded_at in sorted(entries)}
 
 
 def loaded_months(tables: Tables) -> dict[Month, datetime]:
     """The ledger: when each completely loaded month was loaded, oldest month first."""
-    entries = tables["etl_metadata"].select(*schemas.LEDGER.names).collect()
-    return {Month(year, month): loaded_at for year, month, loaded_at in sorted(entries)}
+    return ledger_entries(tables["etl_metadata"])
 
 
 def row_counts(tables: Tables) -> DataFrame:

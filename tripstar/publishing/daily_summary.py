@@ -8,17 +8,17 @@ from pyspark.sql import types as T
 
 from tripstar.months import LOAD_MONTH, Month, in_months
 from tripstar.plans.star import resolved_facts
+from tripstar.plans.warehouse import ledger_entries, ledger_rows, loaded_months
 from tripstar.reports.revenue import trips_and_revenue
-from tripstar.schemas import DATE, INT, LONG, TOTAL, schema_of
+from tripstar.schemas import DATE, INT, LEDGER, LONG, TOTAL, schema_of
 from tripstar.sources.parquet_table import MonthlyTable, ParquetTable
 from tripstar.sources.scratch import materialize
-from tripstar.sources.tables import Tables, literal_rows
+from tripstar.sources.tables import Tables
 
 _KEY = ["pickup_date", "location_id"]
 _SUMMARY = schema_of(
     pickup_date=DATE, location_id=LONG, trips=LONG, revenue=TOTAL, counted_months=T.ArrayType(INT)
 )
-_MERGED_MONTHS = schema_of(load_year=INT, load_month=INT)
 
 
 class DailySummary:
@@ -31,18 +31,28 @@ class DailySummary:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.days = MonthlyTable(spark, f"{path}/days", _SUMMARY, dated_by="pickup_date")
-        self.merged = ParquetTable(spark, f"{path}/merged_months", _MERGED_MONTHS)
+        self.merged = ParquetTable(spark, f"{path}/merged_months", LEDGER)
 
     def read(self) -> DataFrame:
         load_months = F.size("counted_months").cast(LONG).alias("load_months")
         return self.days.read().select(*_KEY, "trips", "revenue", load_months)
 
     def merge(self, tables: Tables, months: Iterable[Month]) -> list[Month]:
-        """Merge the facts of those load months that are not merged yet, and return the months."""
-        new = sorted(set(months) - {Month(*row) for row in self.merged.read().collect()})
+        """Merge those of the months that are loaded and not merged yet, and return them.
+
+        If a merged month has been reloaded since, the summary is made again from the start.
+        """
+        loaded, merged = loaded_months(tables), ledger_entries(self.merged.read())
+        wanted = loaded.keys() & {*months, *merged}
+        if not merged.items() <= loaded.items():
+            self.days.clear()
+            self.merged.clear()
+            merged = {}
+        new = sorted(wanted - merged.keys())
         if not new:
             return []
-        facts = resolved_facts(tables, "pickup_datetime", "pickup_location_id", where=in_months(new))
+        pickup = ("pickup_datetime", "pickup_location_id")
+        facts = resolved_facts(tables, *pickup, where=in_months(new))
         totals = materialize(
             facts.groupBy(
                 *LOAD_MONTH,
@@ -52,7 +62,7 @@ class DailySummary:
         )
         for month in new:
             self._merge_month(totals.where(in_months([month])), month)
-        self.merged.append(literal_rows(self.spark, new, _MERGED_MONTHS).coalesce(1))
+        self.merged.append(ledger_rows(self.spark, {month: loaded[month] for month in new}))
         return new
 
     def _merge_month(self, totals: DataFrame, month: Month) -> None:

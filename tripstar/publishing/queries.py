@@ -3,6 +3,7 @@
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.plans.star import TIMES
@@ -13,6 +14,9 @@ from tripstar.publishing.export import LABELS, export_trips
 from tripstar.sources.database import Database, embedded_database
 from tripstar.sources.scratch import materialize, new_folder
 
+# Session setting with the JDBC URL for the round trip. Only a local session can do without.
+DATABASE_URL_SETTING = "spark.tripstar.database.url"
+
 
 def wide_trip_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the completely loaded facts as one flat table, laid out by pickup month."""
@@ -30,13 +34,12 @@ def daily_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summary.read()
 
 
-def database_publish_roundtrip(
-    spark: SparkSession, sf_dir: str, database: Database | None = None
-) -> DataFrame:
+def database_publish_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish facts and locations to a database, an embedded one by default, and read them back."""
-    with nullcontext(database) if database else embedded_database(spark) as target:
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as target:
         publish(open_tables(spark, sf_dir), target, ["location_dim", "trips_fact"])
-        versions = read_published(target, "location_dim").select("location_sk", "zone", "valid_from")
+        versions = read_published(target, "location_dim")
         facts = read_published(target, "trips_fact").select(
             "trip_id",
             "pickup_datetime_id",
@@ -48,6 +51,8 @@ def database_publish_roundtrip(
             "store_and_fwd_flag",
         )
         facts, versions = materialize(facts), materialize(versions)
-    pickups = versions.toDF("pickup_location_sk", "pickup_zone", "pickup_valid_from")
+    pickups = versions.select(
+        [F.col(name).alias(f"pickup_{name}") for name in ("location_sk", "zone", "valid_from")]
+    )
     joined = look_up(facts, Lookup(pickups, ["pickup_location_sk"]), row_id="trip_id")
     return joined.drop("pickup_location_sk")

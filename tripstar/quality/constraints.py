@@ -39,7 +39,8 @@ def orphans(tables: Tables) -> DataFrame:
 
     def matched(dimension: str) -> DataFrame:
         primary_key, fact_keys = FOREIGN_KEYS[dimension]
-        keys = tables["trips_fact"].unpivot(["trip_id", *LOAD_MONTH], fact_keys, "column_name", "key")
+        facts = tables["trips_fact"]
+        keys = facts.unpivot(["trip_id", *LOAD_MONTH], fact_keys, "column_name", "key")
         members = tables[dimension].select(F.col(primary_key).alias("key"), F.lit(1).alias("found"))
         return look_up(keys, Lookup(members, ["key"]), row_id="trip_id")
 
@@ -148,7 +149,8 @@ def history_repairs(tables: Tables) -> DataFrame:
     stored = {"old_valid_to": F.col("valid_to"), "old_is_current": F.col("is_current")}
     repaired = LOCATIONS.chained(tables["location_dim"].withColumns(stored))
     changed = repaired.where(F.struct(*stored) != F.struct("valid_to", "is_current"))
-    return _with_fact_counts(changed.select("location_sk", "location_id", *VALIDITY, *stored), tables)
+    repairs = changed.select("location_sk", "location_id", *VALIDITY, *stored)
+    return _with_fact_counts(repairs, tables)
 
 
 def _with_fact_counts(versions: DataFrame, tables: Tables) -> DataFrame:
@@ -172,10 +174,11 @@ def unused_members(tables: Tables) -> DataFrame:
 
 def violation_counts(tables: Tables) -> dict[str, int]:
     """How often the warehouse breaks each kind of constraint. All are 0 if it is sound."""
-    findings = {
-        "missing keys": (null_counts(tables["trips_fact"], SURROGATE_KEYS, "trip_id"), "violations"),
+    facts = tables["trips_fact"]
+    checks = {
+        "missing keys": (null_counts(facts, SURROGATE_KEYS, "trip_id"), "violations"),
         "orphaned keys": (orphans(tables), "orphan_facts"),
         "repeated keys": (uniqueness(warehouse_keys(tables)), "repeated_keys"),
         "flaws in the location history": (broken_versions(tables), F.lit(1)),
     }
-    return {kind: rows.agg(F.sum(count)).first()[0] or 0 for kind, (rows, count) in findings.items()}
+    return {kind: rows.agg(F.sum(count)).first()[0] or 0 for kind, (rows, count) in checks.items()}

@@ -73,6 +73,7 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
     sketch would be. They are used in its place, which makes the estimate exact.
     """
     route = ("pulocationid", "dolocationid")
-    counts = trips.where(none_null(*route)).groupBy(*route).agg(F.count("*").alias("trips_estimate"))
+    routed = trips.where(none_null(*route))
+    counts = routed.groupBy(*route).agg(F.count("*").alias("trips_estimate"))
     with_total = counts.withColumn("total_trips", counts.agg(F.sum("trips_estimate")).scalar())
     return with_total.where(F.col("trips_estimate") >= min_share * F.col("total_trips"))

@@ -97,7 +97,9 @@ def drift(trips: DataFrame, facts: DataFrame, bins: int = 10) -> DataFrame:
         histogram = values.groupBy(*group, "value").count()
         binned = histogram.join(edges, "measure").withColumn("bin", own_bin)
         counts = F.array(*(_rows_where(F.col("bin") == index) for index in range(bins)))
-        return binned.groupBy(*group).agg(F.sum("count").alias(name), counts.alias(f"{name}_by_bin"))
+        return binned.groupBy(*group).agg(
+            F.sum("count").alias(name), counts.alias(f"{name}_by_bin")
+        )
 
     def share(name: str, index: int) -> Column:
         return (F.col(f"{name}_by_bin")[index] + 1) / (F.col(name) + bins)

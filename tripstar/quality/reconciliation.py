@@ -24,7 +24,7 @@ def ledger_states(trips: DataFrame, tables: Tables) -> DataFrame:
     ledger = tables["etl_metadata"].withColumnsRenamed({"year": "load_year", "month": "load_month"})
     months = (
         delivered.join(stored, list(LOAD_MONTH), "full")
-        .join(ledger.distinct(), list(LOAD_MONTH), "full")
+        .join(ledger, list(LOAD_MONTH), "full")
         .fillna(0, ["source_rows", "stored_facts"])
     )
     in_ledger, has_facts = F.isnotnull("loaded_at"), F.col("stored_facts") > 0

@@ -53,7 +53,8 @@ def reversals(trips: DataFrame) -> DataFrame:
     involved = materialize(flagged.where(is_reversal | F.col("is_reversed")))
 
     sides = OrderedGroups([*alike, "is_reversal"], ["src_row"])
-    ranked = sides.scan(sides.cut(involved, HotKeys.find(involved, sides.group)), turn=count_before())
+    cut = sides.cut(involved, HotKeys.find(involved, sides.group))
+    ranked = sides.scan(cut, turn=count_before())
     charges = ranked.where(~is_reversal).select(
         *alike, "turn", F.col("src_row").alias("charge_src_row"), F.col("month").alias("charged_in")
     )

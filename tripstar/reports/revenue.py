@@ -128,7 +128,8 @@ def tipping(tables: Tables) -> DataFrame:
     return (
         facts_with(tables, "pickup_datetime", "pickup_is_weekend", "pickup_time_of_day")
         .where(F.isnotnull("pickup_datetime"))
-        .withColumnsRenamed({"pickup_is_weekend": "is_weekend", "pickup_time_of_day": "time_of_day"})
+        .withColumnRenamed("pickup_is_weekend", "is_weekend")
+        .withColumnRenamed("pickup_time_of_day", "time_of_day")
         .groupBy(*group)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .join(tables["payment_dim"], "payment_type_id", "left")
@@ -144,9 +145,9 @@ def vendor_scores(tables: Tables) -> DataFrame:
         "no_passengers": F.col("passenger_count") == 0,
     }
     counts = (F.count_if(sign).alias(name) for name, sign in warning_signs.items())
-    monthly = tables["trips_fact"].groupBy(*LOAD_MONTH, "vendor_id")
-    named = monthly.agg(*trips_and_revenue(), *counts).join(tables["vendor_dim"], "vendor_id", "left")
-    return named.select(
+    by_vendor = tables["trips_fact"].groupBy(*LOAD_MONTH, "vendor_id")
+    monthly = by_vendor.agg(*trips_and_revenue(), *counts)
+    return monthly.join(tables["vendor_dim"], "vendor_id", "left").select(
         *LOAD_MONTH,
         "vendor_id",
         or_unknown("vendor_name"),

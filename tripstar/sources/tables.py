@@ -34,17 +34,21 @@ class TableFolder:
             reader = reader.schema(_DECLARED[name])
         return reader.parquet(f"{self.path}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's present and future files as a stream, under its declared schema."""
-        reader = file_stream(self.spark, files_per_batch).schema(_DECLARED[name])
+    def stream(self, name: str, bytes_per_batch: int | None = 2**40) -> DataFrame:
+        """The table's present and future files as a stream, under its declared schema.
+
+        A backlog is worked off in batches of the given size, so that a stop loses only one of them.
+        """
+        reader = file_stream(self.spark).schema(_DECLARED[name])
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A file stream takes a single file only if it is named by a pattern.
         return reader.parquet(f"{escape_glob(self.path)}/{{{name}.parquet}}")
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files. Unlike Spark's default, it does not skip files with old dates."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:

@@ -25,10 +25,10 @@ class TripRouter:
 
     def __init__(self, folder: str, trips: DataFrame, zone_lines: DataFrame):
         good = cleaning.with_defaults(cleaning.without_nan(cleaning.fact_trips(trips)))
-        placed = with_pickup_attribute(cleaning.with_metrics(good), zone_listings(zone_lines), "zone")
+        placed = with_pickup_attribute(good, zone_listings(zone_lines), "zone")
         self.folder = folder
         self.routes = {
-            "clean": placed.withColumnRenamed("zone", "pickup_zone"),
+            "clean": cleaning.with_metrics(placed).withColumnRenamed("zone", "pickup_zone"),
             "rejected": trips.where(~becomes_fact().eqNullSafe(True)),
         }
 

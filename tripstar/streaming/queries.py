@@ -69,7 +69,9 @@ def stream_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = TableFolder(spark, sf_dir)
     warehouse = working_copy(source)
     loaded_before = warehouse.ledger()
-    catch_up(star_loader(warehouse, source.stream("trips_raw"), source["zone_lookup"]))
+    # A limit on the batch size could cut a month in two.
+    trips = source.stream("trips_raw", bytes_per_batch=None)
+    catch_up(star_loader(warehouse, trips, source["zone_lookup"]))
     newly_loaded = in_months(month for month in warehouse.ledger() if month not in loaded_before)
     return (
         facts_with(warehouse, "pickup_borough", where=newly_loaded)

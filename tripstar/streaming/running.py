@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that keeps its progress in ``folder``. After a stop, a batch may be handled again."""
+    """A writer that keeps its progress in ``folder``. After a stop, a batch may come again."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return writer.option("checkpointLocation", f"{folder}/progress")
 
@@ -19,8 +19,10 @@ def catch_up(*writers: DataStreamWriter) -> None:
 
     To keep a job running instead, give its writer a trigger of your own and start it.
     """
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
+    queries = []
     try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstar.functions.logic import none_null
 from tripstar.schemas import LONG, PICKUP_TIME, WALL_CLOCK, schema_of
 from tripstar.sources.parquet_table import ParquetTable
 from tripstar.streaming.running import for_each_batch
@@ -34,7 +33,7 @@ class BusySpells:
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         pickups = trips.select(F.col("pulocationid").alias("location_id"), PICKUP_TIME)
-        return for_each_batch(pickups.where(none_null(*pickups.columns)), self.folder, self.add_batch)
+        return for_each_batch(pickups.dropna(), self.folder, self.add_batch)
 
     def add_batch(self, pickups: DataFrame, batch_id: int) -> None:
         # The spells are stored with the number of batches they include, so none is added twice.
