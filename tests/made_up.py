@@ -192,7 +192,8 @@ def _awkward_trips(dice, count):
         return trip(SKIPPED_HOUR, month=dice.choice([1, 3]), total_amount=total)
 
     rows = [hot() if number % 2 else ordinary() for number in range(count)]
-    rows += [{**row, "load_month": 2, "load_year": 2025} for row in dice.sample(rows, 100)]
+    rows += [{**row, "load_month": 2, "load_year": 2025} for row in rows[::59]]
+    rows.append(trip(pickup=None, seconds=None, load_year=2024, month=10))
     numbers = dice.sample(range(-(10**12), 10**12), len(rows))
     return [{**row, "src_row": number} for row, number in zip(rows, numbers)]
 

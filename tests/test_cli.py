@@ -50,7 +50,7 @@ def test_check_fails_on_a_broken_warehouse(spark, awkward_folder, tmp_path, caps
     assert ": 0\n" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("argv", [["setup"], ["load", "2025-01", "--warehouse", "somewhere"]])
-def test_a_missing_setting_is_an_error(argv):
+@pytest.mark.parametrize("argv", [["setup"], ["check", "--warehouse", "nowhere"]])
+def test_a_missing_setting_or_warehouse_is_an_error(spark, argv):
     with pytest.raises(SystemExit, match="2"):
         main(argv)

@@ -26,11 +26,15 @@ DATABASE_URL = "TRIPSTAR_DATABASE_URL"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a month failed or a check found something."""
-    args = _parser().parse_args(argv)
+    """Run a command. Exits with 1 if a month failed or a check found something, 2 on bad input."""
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripstar").setLevel(logging.INFO)
-    return args.run(args) or 0
+    try:
+        return args.run(args) or 0
+    except (FileNotFoundError, ValueError) as error:
+        parser.error(str(error))
 
 
 def _setup(args: Namespace) -> None:

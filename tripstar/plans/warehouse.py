@@ -39,7 +39,7 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise KeyError(f"{name} is not a warehouse table; use a folder that holds it")
+            raise FileNotFoundError(f"{self.path} is a warehouse, which has no table {name}")
         return self.tables[name].read()
 
     def require_set_up(self) -> None:
