@@ -160,6 +160,23 @@ def test_quarantine_keeps_unfit_rows_until_their_month_is_reloaded(spark, wareho
     assert warehouse.quarantine.read().isEmpty()
 
 
+def test_a_withdrawn_month_can_be_loaded_again_under_new_ids(spark, warehouse):
+    load.backfill(warehouse, landed(spark))
+    warehouse.withdraw([MARCH])
+    assert list(warehouse.ledger()) == [JANUARY, FEBRUARY]
+    assert warehouse["trips_fact"].count() == 3
+    assert load.months_loaded(load.backfill(warehouse, landed(spark))) == [MARCH]
+    assert [fact.trip_id for fact in sorted(warehouse["trips_fact"].collect())] == [1, 2, 3, 5]
+
+
+def test_a_delivery_that_changes_during_its_load_is_not_recorded(spark, warehouse, monkeypatch):
+    as_first_seen = load.inspect(frame(spark, "trips_raw", TRIPS[:1]), [JANUARY])
+    monkeypatch.setattr(load, "inspect", lambda trips, months: as_first_seen)
+    with pytest.raises(RuntimeError, match="changed during its load"):
+        load.load_month(warehouse, landed(spark), 2025, 1)
+    assert warehouse.ledger() == {}
+
+
 def test_a_rebuild_keeps_schemas_and_leaves_only_the_seeds(spark, warehouse):
     load.backfill(warehouse, landed(spark), last=JANUARY)
     warehouse.rebuild()

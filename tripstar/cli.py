@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tripstar.catalog import all_queries
 from tripstar.months import Month
 from tripstar.plans import load
-from tripstar.plans.load import LoadOptions, LoadResult
+from tripstar.plans.load import LoadOptions, LoadResult, Status
 from tripstar.plans.warehouse import Warehouse, open_tables
 from tripstar.publishing.daily_summary import DailySummary
 from tripstar.publishing.database import synchronize
@@ -68,6 +68,11 @@ def _watch(args: Namespace) -> None:
         catch_up(writer)
 
 
+def _withdraw(args: Namespace) -> None:
+    """Take a month's facts and ledger row out again, so that it counts as pending."""
+    _warehouse(args).withdraw([args.month])
+
+
 def _check(args: Namespace) -> int:
     """Check the warehouse's keys and location history."""
     violations = violation_counts(_warehouse(args))
@@ -144,6 +149,9 @@ def _parser() -> ArgumentParser:
     options = command("watch", _watch, landed)
     options.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
 
+    options = command("withdraw", _withdraw, stored)
+    options.add_argument("month", type=Month.parse, metavar="YYYY-MM")
+
     command("check", _check, stored)
     command("export", _export, stored).add_argument("--output", required=True)
     command("summarize", _summarize, stored).add_argument("--output", required=True)
@@ -178,4 +186,4 @@ def _landing(args: Namespace) -> LandedFiles:
 
 
 def _exit_status(results: Sequence[LoadResult]) -> int:
-    return int(any(result.status == load.FAILED for result in results))
+    return int(any(result.status == Status.FAILED for result in results))

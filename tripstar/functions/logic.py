@@ -1,4 +1,4 @@
-"""Combining conditions."""
+"""Combining conditions and choosing labels."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripstar.codes import UNKNOWN
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
@@ -26,7 +28,11 @@ def first_failed(rules: Mapping[str, Column], otherwise: str) -> Column:
     return F.coalesce(*failures, F.lit(otherwise))
 
 
-def decode(code: Column, labels: Mapping[int, str], otherwise: str) -> Column:
-    """The label of a code, or ``otherwise`` if it has none."""
+def decode(code: Column, labels: Mapping[int, str]) -> Column:
+    """The label of a code, or 'Unknown' if it has none."""
     matches = (F.when(code == known, label) for known, label in labels.items())
-    return F.coalesce(*matches, F.lit(otherwise))
+    return F.coalesce(*matches, F.lit(UNKNOWN))
+
+
+def or_unknown(name: str) -> Column:
+    return F.coalesce(name, F.lit(UNKNOWN)).alias(name)

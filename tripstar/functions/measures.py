@@ -1,16 +1,17 @@
-"""Measures derived from a raw trip. Nothing is rounded here."""
+"""Measures of trips. Nothing is rounded here."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripstar.functions.clock import seconds_between
-from tripstar.functions.numbers import clamp, nan_to_null
+from tripstar.functions.numbers import clamp, exact_sum, nan_to_null
 from tripstar.schemas import DROPOFF_TIME, PICKUP_TIME
 
 MAX_SPEED_MPH = 120.0
 
 
 def duration_minutes() -> Column:
+    """A raw trip's wall-clock dropoff minus pickup, which may be zero or negative."""
     return seconds_between(F.col(PICKUP_TIME), F.col(DROPOFF_TIME)) / 60
 
 
@@ -25,4 +26,10 @@ def clamp_speed(speed: Column) -> Column:
 
 
 def is_tipped() -> Column:
+    """Whether a raw trip has a tip above 0. Never null."""
     return (nan_to_null(F.col("tip_amount")) > 0).eqNullSafe(True)
+
+
+def trips_and_revenue() -> tuple[Column, Column]:
+    """The two aggregates of facts that most reports start from."""
+    return F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue")

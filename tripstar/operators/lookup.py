@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tripstar.operators.skew import PIECES, HotKeys
 
 _SALT = "_salt"
-_STREAM_PIECES = 16
+
+# A stream cannot be sampled ahead, so all of its keys count as hot.
+_EVERY_KEY = HotKeys({}, other_keys=16)
 
 
 class Lookup(NamedTuple):
@@ -43,7 +45,7 @@ def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
     # Shuffles come first, so that they do not carry the columns that broadcasts add.
     if large:
         keys = [lookup.on for lookup in large]
-        hot = _EveryKey() if rows.isStreaming else HotKeys.find(rows, *keys)
+        hot = _EVERY_KEY if rows.isStreaming else HotKeys.find(rows, *keys)
         for lookup in large:
             rows = _salted_join(rows, lookup, hot, row_id) if hot else _join(rows, lookup)
     for lookup in small:
@@ -51,16 +53,7 @@ def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
     return rows
 
 
-class _EveryKey:
-    """A stream cannot be sampled ahead, so all of its keys count as hot."""
-
-    def mark(self, rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
-        return rows.withColumn(PIECES, F.lit(_STREAM_PIECES))
-
-
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, hot: HotKeys | _EveryKey, row_id: str
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, row_id: str) -> DataFrame:
     pieces = F.col(PIECES)
     spread = hot.mark(rows, lookup.on).withColumn(_SALT, F.pmod(F.hash(row_id), pieces))
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))

@@ -38,7 +38,8 @@ def number_rows(
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), _POSITION: position}))
-    number = _total_of_earlier_slices(sliced, F.count("*")) + F.col(_POSITION) + after
+    offsets = _totals_before(sliced, F.count("*"))
+    number = F.lit(offsets)[F.col(SLICE)] + F.col(_POSITION) + after
     return sliced.withColumn(name, number).drop(SLICE, _POSITION)
 
 
@@ -46,12 +47,14 @@ def running_total(rows: DataFrame, value: str, order: Sequence[str], name: str)
     """Sum the non-null whole numbers in ``value`` along an ``order`` without ties."""
     sliced = cut_into_slices(rows, order)
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = _total_of_earlier_slices(sliced, F.sum(value)) + F.sum(value).over(so_far)
-    return sliced.withColumn(name, total).drop(SLICE)
+    offsets = _totals_before(sliced, F.sum(value))
+    total = F.lit(offsets)[F.col(SLICE)] + F.sum(value).over(so_far)
+    # Hashing the slice number would give some tasks several slices and others none.
+    return sliced.repartitionById(len(offsets), SLICE).withColumn(name, total).drop(SLICE)
 
 
-def _total_of_earlier_slices(sliced: DataFrame, total: Column) -> Column:
-    """One number per slice is collected, and there is at most one slice per shuffle partition."""
+def _totals_before(sliced: DataFrame, total: Column) -> list[int]:
+    """For each slice, the total of all earlier ones. There is at most a slice per partition."""
     totals = dict(sliced.groupBy(SLICE).agg(total).collect())
     in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    return F.lit(list(accumulate(in_order, initial=0)))[F.col(SLICE)]
+    return list(accumulate(in_order, initial=0))

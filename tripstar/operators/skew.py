@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ _MIN_SAMPLED_ROWS = 10
 _PIECES_PER_PARTITION = 8
 
 
+@dataclass(frozen=True)
 class HotKeys:
     """Hashes of the hot keys, each with the number of pieces its rows should be split into.
 
@@ -24,11 +26,11 @@ class HotKeys:
     which can affect only how evenly work is spread and never a result.
     """
 
-    def __init__(self, pieces: dict[int, int]):
-        self.pieces = pieces
+    pieces: Mapping[int, int]
+    other_keys: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.pieces) or self.other_keys > 1
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Sequence[str]) -> "HotKeys":
@@ -56,6 +58,6 @@ class HotKeys:
         hot = literal_rows(rows.sparkSession, self.pieces.items(), schema)
         return (
             rows.join(F.broadcast(hot), F.xxhash64(*key) == F.col(_HASH), "left")
-            .withColumn(PIECES, F.coalesce(PIECES, F.lit(1)))
+            .withColumn(PIECES, F.coalesce(PIECES, F.lit(self.other_keys)))
             .drop(_HASH)
         )

@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.codes import PAYMENT_TYPES, RATE_CODES, UNKNOWN, VENDOR_NAMES
+from tripstar.codes import PAYMENT_TYPES, RATE_CODES, VENDOR_NAMES
 from tripstar.functions.clock import calendar_attributes
 from tripstar.functions.logic import decode
 from tripstar.months import Month, load_month_number
@@ -51,7 +51,7 @@ def seed_codes(table: ParquetTable, labels: Mapping[int, str]) -> DataFrame:
 
 def vendor_rows(trips: DataFrame) -> DataFrame:
     vendors = distinct_members(trips, ["vendorid"], "vendor_id")
-    return vendors.withColumn("vendor_name", decode(F.col("vendor_id"), VENDOR_NAMES, UNKNOWN))
+    return vendors.withColumn("vendor_name", decode(F.col("vendor_id"), VENDOR_NAMES))
 
 
 def extend_vendors(table: ParquetTable, trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.numbers import exact_sum
@@ -10,7 +10,7 @@ from tripstar.functions.rules import LOADED, is_storable
 from tripstar.months import LOAD_MONTH, Month, in_months, rows_per_month
 from tripstar.plans import load
 from tripstar.plans.dimensions import SEEDS
-from tripstar.plans.load import LoadOptions
+from tripstar.plans.load import LoadOptions, Status
 from tripstar.plans.star import TIMES, facts_with
 from tripstar.plans.warehouse import Warehouse, row_counts, working_copy
 from tripstar.schemas import INT, LONG, TEXT, WALL_CLOCK, schema_of
@@ -124,7 +124,7 @@ def backfill_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
             done.new_location_versions,
         )
         for done in results
-        if done.status == LOADED
+        if done.status == Status.LOADED
     ]
     return literal_rows(spark, report, _BACKFILL_REPORT)
 
@@ -135,6 +135,30 @@ def reload_redelivered_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger, facts_before = warehouse.ledger(), warehouse["trips_fact"]
     redelivered = [month for month in landing.months() if month in ledger]
     results = load.load_months(warehouse, landing, redelivered, LoadOptions(reload=True))
+    reloaded = in_months(load.months_loaded(results)).alias("reloaded")
+    return _before_and_after(facts_before, warehouse, reloaded)
+
+
+def withdraw_stopped_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take out the facts that unfinished loads left, and total each month before and after."""
+    warehouse = working_copy(TableFolder(spark, sf_dir))
+    facts_before = warehouse["trips_fact"]
+    unfinished = sorted(rows_per_month(facts_before).keys() - warehouse.ledger().keys())
+    warehouse.withdraw(unfinished)
+    return _before_and_after(facts_before, warehouse, in_months(unfinished).alias("withdrawn"))
+
+
+def quarantine_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load every pending month, setting unfit rows aside, and tell what became of each row."""
+    warehouse, landing = _open(spark, sf_dir)
+    results = load.backfill(warehouse, landing, options=LoadOptions(quarantine=True))
+    stored = landing.trips(load.months_loaded(results)).where(is_storable())
+    set_aside = warehouse.quarantine.read().select("src_row", *LOAD_MONTH, "reason")
+    return stored.select("src_row", *LOAD_MONTH, F.lit(LOADED).alias("outcome")).union(set_aside)
+
+
+def _before_and_after(facts_before: DataFrame, warehouse: Warehouse, flag: Column) -> DataFrame:
+    """One row per month that is in the ledger or has or had facts."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*LOAD_MONTH, "total_amount", F.lit(name).alias("side"))
@@ -144,7 +168,7 @@ def reload_redelivered_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     before, after = F.col("side") == "before", F.col("side") == "after"
     by_month = both.unionByName(ledger_months, allowMissingColumns=True).groupBy(*LOAD_MONTH)
     return by_month.agg(
-        in_months(load.months_loaded(results)).alias("reloaded"),
+        flag,
         F.count_if(before).alias("facts_before"),
         F.count_if(after).alias("facts_after"),
         exact_sum(F.when(before, F.col("total_amount"))).alias("revenue_before"),
@@ -152,15 +176,6 @@ def reload_redelivered_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def quarantine_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load every pending month, setting unfit rows aside, and tell what became of each row."""
-    warehouse, landing = _open(spark, sf_dir)
-    results = load.backfill(warehouse, landing, options=LoadOptions(quarantine=True))
-    stored = landing.trips(load.months_loaded(results)).where(is_storable())
-    set_aside = warehouse.quarantine.read().select("src_row", *LOAD_MONTH, "reason")
-    return stored.select("src_row", *LOAD_MONTH, F.lit(LOADED).alias("outcome")).union(set_aside)
-
-
 def _open(spark: SparkSession, folder: str) -> tuple[Warehouse, LandedTables]:
     source = TableFolder(spark, folder)
     return working_copy(source), LandedTables(source["trips_raw"], source["zone_lookup"])

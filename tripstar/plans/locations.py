@@ -1,9 +1,9 @@
 """The location dimension: zone attributes of the ids that trips use, kept as a Type 2 history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.codes import UNKNOWN
+from tripstar.functions.logic import or_unknown
 from tripstar.months import LOAD_MONTH, in_months, month_columns, rows_per_month
 from tripstar.operators.grouping import latest_per_key
 from tripstar.operators.lookup import Lookup, look_up
@@ -14,10 +14,6 @@ from tripstar.sources.parquet_table import ParquetTable
 LOCATIONS = Type2("location_id", ZONE_ATTRIBUTES, "location_sk")
 
 
-def or_unknown(name: str) -> Column:
-    return F.coalesce(name, F.lit(UNKNOWN)).alias(name)
-
-
 def zone_listings(zone_lines: DataFrame) -> DataFrame:
     """One row per ``location_id``, and per month if the lines have one. The last line wins."""
     lines = zone_lines.withColumnRenamed("locationid", "location_id")

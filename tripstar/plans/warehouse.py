@@ -1,6 +1,6 @@
 """The warehouse: a fact table, five dimensions and the ledger of loaded months, in one folder."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -75,6 +75,15 @@ class Warehouse:
         else:
             table.append(ledger_rows(self.spark, times))
 
+    def withdraw(self, months: Collection[Month]) -> None:
+        """Undo the loads of these months, finished or not. Dimension rows and their keys stay."""
+        if not months:
+            return
+        kept = {month: time for month, time in self.ledger().items() if month not in months}
+        self.tables["etl_metadata"].replace(ledger_rows(self.spark, kept))
+        for table in (self.facts, self.quarantine):
+            table.replace_months(table.read([]), months)
+
     def unused_folders(self) -> list[str]:
         """Folders that later writes have replaced. No job deletes them."""
         tables = (*self.tables.values(), self.quarantine)

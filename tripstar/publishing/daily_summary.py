@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstar.functions.measures import trips_and_revenue
 from tripstar.months import LOAD_MONTH, Month, in_months
 from tripstar.plans.star import resolved_facts
 from tripstar.plans.warehouse import ledger_entries, ledger_rows, loaded_months
-from tripstar.reports.revenue import trips_and_revenue
 from tripstar.schemas import DATE, INT, LEDGER, LONG, TOTAL, schema_of
 from tripstar.sources.parquet_table import MonthlyTable, ParquetTable
 from tripstar.sources.scratch import materialize

@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from tripstar.codes import FORWARDED
 from tripstar.functions.clock import time_of_day
-from tripstar.functions.measures import MAX_SPEED_MPH
+from tripstar.functions.logic import or_unknown
+from tripstar.functions.measures import MAX_SPEED_MPH, trips_and_revenue
 from tripstar.functions.numbers import exact_sum
 from tripstar.months import LOAD_MONTH, load_month_number
 from tripstar.operators.grouping import share_of
 from tripstar.plans import cleaning
-from tripstar.plans.locations import LOCATIONS, or_unknown, with_pickup_attribute, zone_listings
+from tripstar.plans.locations import LOCATIONS, with_pickup_attribute, zone_listings
 from tripstar.plans.star import facts_with, resolved_facts
 from tripstar.schemas import CHARGES, PICKUP_TIME, TOTAL
 from tripstar.sources.tables import Tables
 
 
-def trips_and_revenue() -> tuple[Column, Column]:
-    return F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue")
-
-
 def by_borough_and_time_of_day(trips: DataFrame, zone_lines: DataFrame) -> DataFrame:
     """Trips, tipped trips and revenue, straight from raw trips: clean, look up, aggregate."""
     facts = cleaning.conform(cleaning.fact_trips(trips))

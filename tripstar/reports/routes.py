@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.clock import seconds_between
+from tripstar.functions.logic import or_unknown
+from tripstar.functions.measures import trips_and_revenue
 from tripstar.functions.numbers import exact_sum
 from tripstar.months import LOAD_MONTH
 from tripstar.operators.grouping import exact_quantiles, top_per_group
 from tripstar.operators.skew import HotKeys
 from tripstar.operators.windows import OrderedGroups, least_after
-from tripstar.plans.locations import or_unknown
 from tripstar.plans.star import ROUTE, TIMES, facts_with, resolved_facts
-from tripstar.reports.revenue import trips_and_revenue
 from tripstar.sources.scratch import materialize
 from tripstar.sources.tables import Tables
 

@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.functions.logic import none_null
+from tripstar.functions.logic import none_null, or_unknown
 from tripstar.months import LOAD_MONTH
 from tripstar.operators.grouping import exact_quantiles
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.operators.sampling import stratified_sample
-from tripstar.plans.locations import LOCATIONS, or_unknown
+from tripstar.plans.locations import LOCATIONS
 from tripstar.plans.star import facts_with
 from tripstar.sources.scratch import materialize
 from tripstar.sources.tables import Tables

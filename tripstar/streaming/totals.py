@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripstar.functions.measures import trips_and_revenue
 from tripstar.plans import cleaning
 from tripstar.plans.locations import LOCATIONS, with_pickup_attribute
-from tripstar.reports.revenue import trips_and_revenue
 from tripstar.schemas import DROPOFF_TIME, PICKUP_TIME
 from tripstar.sources.parquet_table import MonthlyTable
 from tripstar.streaming.running import for_each_batch
