@@ -19,7 +19,8 @@ ROWS = 30000
 def skewed(spark, as_if_large):
     """A third of the rows have key 7, a third have no key, and the others have many keys."""
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 2000 END AS key"
-    return spark.range(ROWS).selectExpr("id", key, "if(id % 11 = 0, hash(id), NULL) AS value")
+    rows = spark.range(ROWS, numPartitions=4)
+    return rows.selectExpr("id", key, "if(id % 11 = 0, hash(id), NULL) AS value")
 
 
 def largest_share(rows, part):

@@ -42,6 +42,7 @@ def is_weekend(moment: Column) -> Column:
 
 
 def time_of_day(moment: Column) -> Column:
+    """The name of the part of the day."""
     by_hour = [NIGHT] * 24
     for part, (first, last) in DAY_PARTS.items():
         by_hour[first : last + 1] = [part] * (last - first + 1)

@@ -73,6 +73,7 @@ def has_known_ratecode() -> Column:
 
 
 def fact_rules() -> dict[str, Column]:
+    """All rules for becoming a fact, by name, in the order they apply."""
     return cleaning_rules() | {"ratecode": has_known_ratecode()}
 
 
@@ -81,6 +82,7 @@ def becomes_fact() -> Column:
 
 
 def fits_fact_columns() -> Column:
+    """True if no value is too large for its column in the fact table. Never null."""
     return ~any_of(overflows(target, *columns) for target, columns in NARROWED.items())
 
 

@@ -79,12 +79,14 @@ def _among_keenest(nodes: DataFrame, count: int) -> Column:
 def _assess(
     links: DataFrame, nodes: DataFrame, total_strength: float, tolerance: float
 ) -> _Grouping:
-    """Work out the modularity of a grouping and every node's best move."""
+    """Work out the modularity of a grouping and every node's best move.
+
+    Only its neighbours' communities are tried, as a node without a loop can do no better elsewhere.
+    """
     theirs = nodes.select("node", "community").toDF("target", "candidate")
     neighbours = links.join(theirs, "target").select("source", "candidate", "weight")
-    own_or_new = F.explode(F.array("community", F.xxhash64("node", "community")))
     ties = (
-        neighbours.union(nodes.select("node", own_or_new, F.lit(0)))
+        neighbours.union(nodes.select("node", "community", F.lit(0)))
         .groupBy(F.col("source").alias("node"), "candidate")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -13,6 +13,8 @@ LOAD_MONTH = ("load_year", "load_month")
 
 
 class Month(NamedTuple):
+    """A calendar month. Months compare and sort in time order."""
+
     year: int
     month: int
 

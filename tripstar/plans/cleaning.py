@@ -53,6 +53,7 @@ def unstorable_trips(trips: DataFrame) -> DataFrame:
 
 
 def without_nan(trips: DataFrame) -> DataFrame:
+    """Turn NaN into null in every double column."""
     doubles = [field.name for field in trips.schema if isinstance(field.dataType, T.DoubleType)]
     return trips.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
 

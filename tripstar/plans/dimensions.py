@@ -41,6 +41,7 @@ def append_missing(table: ParquetTable, rows: DataFrame, key: str) -> DataFrame:
 
 
 def code_rows(table: ParquetTable, labels: Mapping[int, str]) -> DataFrame:
+    """A handful of codes in the table's schema, to be written as one file."""
     return literal_rows(table.spark, labels.items(), table.schema).coalesce(1)
 
 
@@ -50,6 +51,7 @@ def seed_codes(table: ParquetTable, labels: Mapping[int, str]) -> DataFrame:
 
 
 def vendor_rows(trips: DataFrame) -> DataFrame:
+    """The trips' distinct vendors with their names."""
     vendors = distinct_members(trips, ["vendorid"], "vendor_id")
     return vendors.withColumn("vendor_name", decode(F.col("vendor_id"), VENDOR_NAMES))
 
@@ -60,6 +62,7 @@ def extend_vendors(table: ParquetTable, trips: DataFrame) -> DataFrame:
 
 
 def trip_timestamps(trips: DataFrame) -> DataFrame:
+    """The trips' distinct pickup and dropoff times, to the microsecond."""
     return distinct_members(trips, [PICKUP_TIME, DROPOFF_TIME], "full_datetime")
 
 

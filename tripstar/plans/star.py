@@ -13,6 +13,8 @@ from tripstar.sources.tables import Tables
 
 
 class Attribute(NamedTuple):
+    """A column of a dimension, and the fact column through which it is reached."""
+
     dimension: str
     fact_key: str
     column: str

@@ -91,6 +91,7 @@ class Warehouse:
 
 
 def ledger_rows(spark: SparkSession, times: Mapping[Month, datetime]) -> DataFrame:
+    """Load times as ledger rows, to be written as one file."""
     rows = [(*month, loaded_at) for month, loaded_at in times.items()]
     return literal_rows(spark, rows, schemas.LEDGER).coalesce(1)
 

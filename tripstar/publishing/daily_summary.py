@@ -34,6 +34,7 @@ class DailySummary:
         self.merged = ParquetTable(spark, f"{path}/merged_months", LEDGER)
 
     def read(self) -> DataFrame:
+        """The summary, with the number of load months that each row draws on."""
         load_months = F.size("counted_months").cast(LONG).alias("load_months")
         return self.days.read().select(*_KEY, "trips", "revenue", load_months)
 

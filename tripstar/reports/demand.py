@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tripstar.functions.clock import hour_start
 from tripstar.functions.logic import none_null
 from tripstar.operators.grouping import top_per_group
+from tripstar.operators.lookup import Lookup, look_up
 from tripstar.operators.sequence import running_total
-from tripstar.plans.star import ROUTE, TIMES, facts_with, resolved_facts
+from tripstar.plans.star import TIMES, resolved_facts
 from tripstar.sources.tables import Tables
 
 
@@ -25,16 +26,21 @@ def hourly_pickups(tables: Tables) -> DataFrame:
 
 def by_weekday_and_hour(tables: Tables) -> DataFrame:
     """Trips, passengers and mean duration for each hour of the week."""
-    pickup = F.col("pickup_datetime")
+    totals = {
+        "trips": F.count("*"),
+        "passengers": F.sum("passenger_count"),
+        "minutes": F.sum("trip_duration_minutes"),
+        "timed_trips": F.count("trip_duration_minutes"),
+    }
+    # Totals by key share their shuffle with the join, and leave a single row of any hot instant.
+    pickup = F.col("full_datetime")
     clock_hours = (
-        resolved_facts(tables, "pickup_datetime")
+        tables["trips_fact"]
+        .groupBy(F.col("pickup_datetime_id").alias("datetime_id"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .join(tables["datetime_dim"].select("datetime_id", pickup), "datetime_id")
         .groupBy(pickup.cast("date").alias("day"), F.hour(pickup).cast("smallint").alias("hour"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum("passenger_count").alias("passengers"),
-            F.sum("trip_duration_minutes").alias("minutes"),
-            F.count("trip_duration_minutes").alias("timed_trips"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
     mean_duration = F.try_divide(F.sum("minutes").cast("double"), F.sum("timed_trips"))
     return clock_hours.groupBy(F.weekday("day").cast("smallint").alias("weekday"), "hour").agg(
@@ -51,16 +57,19 @@ def net_flow(tables: Tables) -> DataFrame:
 
     def event(end: str) -> Column:
         return F.struct(
-            F.col(f"{end}_location_id").alias("location_id"),
-            hour_start(F.col(f"{end}_datetime")).alias("hour_start"),
+            F.col(f"{end}_datetime_id").alias("datetime_id"),
+            F.col(f"{end}_location_sk").alias("location_sk"),
             F.lit(end == "dropoff").alias("arrives"),
         )
 
+    # With both ends of the trips in one table, each dimension is joined once and not twice.
+    ends = F.inline(F.array(event("pickup"), event("dropoff")))
+    times = Lookup(tables["datetime_dim"].select("datetime_id", "full_datetime"), ["datetime_id"])
+    places = Lookup(tables["location_dim"].select("location_sk", "location_id"), ["location_sk"])
     hourly = (
-        facts_with(tables, *TIMES, *ROUTE)
-        .select(F.inline(F.array(event("pickup"), event("dropoff"))))
-        .where(none_null("location_id", "hour_start"))
-        .groupBy("location_id", "hour_start")
+        look_up(tables["trips_fact"].select("trip_id", ends), times, places, row_id="trip_id")
+        .where(none_null("location_id", "full_datetime"))
+        .groupBy("location_id", hour_start(F.col("full_datetime")).alias("hour_start"))
         .agg(
             F.count_if(~F.col("arrives")).alias("departures"),
             F.count_if("arrives").alias("arrivals"),

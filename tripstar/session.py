@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile methods above this size, and wide stages come close to it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default of 100, which the next would compile again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +34,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def remove_when_spark_ends(spark: SparkSession, path: str) -> None:
-    """Only for a path that this application has just created."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name in ``parent``. It is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
     filesystem, location = _open(spark, path)
+    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return path
 
 
 def make_empty_file(spark: SparkSession, path: str) -> None:

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tripstar.sources.filesystem import remove_when_spark_ends
+from tripstar.sources.filesystem import make_temporary_folder
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
@@ -35,8 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tripstar-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,9 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.parquet(path)
-    remove_when_spark_ends(spark, path)
+    path = make_temporary_folder(spark, _application_folder(spark))
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,3 +56,7 @@ def materialize_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFram
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
     return materialize(observed), observation.get
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tripstar-{spark.sparkContext.applicationId}"

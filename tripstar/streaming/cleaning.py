@@ -64,6 +64,7 @@ class FirstCopies:
         return for_each_batch(identified.select(*_FIRST_COPIES.names), self.folder, self.add_batch)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's trips that the table lacks. Copies are merged before the shuffle."""
         identity = [*TRIP_IDENTITY, "is_reversal"]
         firsts = batch.groupBy(*identity).agg(F.min("src_row").alias("src_row"))
         if self.table.exists():

@@ -49,6 +49,7 @@ class BusySpells:
         self.table.replace(spells.withColumn("batches", F.lit(batch_id + 1)))
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
+        """Merge pieces of spells that overlap or lie within the gap of each other."""
         in_order = Window.partitionBy("location_id").orderBy("first_pickup")
         busy_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
