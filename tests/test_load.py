@@ -129,6 +129,13 @@ def test_a_month_loaded_late_keeps_the_history_in_order(spark, warehouse):
     assert not any(violation_counts(warehouse).values())
 
 
+def test_a_backfill_after_a_stopped_live_load_keeps_the_history_in_order(spark, warehouse):
+    load.write_months(warehouse, landed(spark), [JANUARY], LoadOptions(load.wall_clock))
+    load.backfill(warehouse, landed(spark))
+    assert warehouse["location_dim"].count() == 5
+    assert not any(violation_counts(warehouse).values())
+
+
 def test_a_reload_replaces_only_its_month(spark, warehouse):
     load.backfill(warehouse, landed(spark))
     others = sorted(warehouse.facts.read([JANUARY, FEBRUARY]).collect())
@@ -169,6 +176,16 @@ def test_a_withdrawn_month_can_be_loaded_again_under_new_ids(spark, warehouse):
     assert [fact.trip_id for fact in sorted(warehouse["trips_fact"].collect())] == [1, 2, 3, 5]
 
 
+def test_a_withdrawn_month_may_come_back_with_other_zones(spark, warehouse):
+    load.backfill(warehouse, landed(spark))
+    warehouse.withdraw(MONTHS)
+    corrected = frame(spark, "zone_lookup", [zone_line(1, "Meadow")])
+    load.backfill(warehouse, LandedTables(landed(spark).trips_raw, corrected), last=JANUARY)
+    stored = facts_with(warehouse, "pickup_zone").collect()
+    assert {fact.pickup_zone for fact in stored} == {"Meadow"}
+    assert not any(violation_counts(warehouse).values())
+
+
 def test_a_delivery_that_changes_during_its_load_is_not_recorded(spark, warehouse, monkeypatch):
     as_first_seen = load.inspect(frame(spark, "trips_raw", TRIPS[:1]), [JANUARY])
     monkeypatch.setattr(load, "inspect", lambda trips, months: as_first_seen)

@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.made_up import SKIPPED_HOUR, frame, trip, zone_line
@@ -13,7 +15,7 @@ from tripstar.plans.warehouse import loaded_months
 from tripstar.publishing.daily_summary import DailySummary
 from tripstar.publishing.database import PRIMARY_KEYS, publish, read_published, synchronize
 from tripstar.publishing.export import export_trips
-from tripstar.schemas import AMOUNTS
+from tripstar.schemas import AMOUNTS, WAREHOUSE_TABLES
 from tripstar.sources.database import Database, embedded_database
 from tripstar.sources.landing import LandedTables
 from tripstar.sources.tables import TableFolder
@@ -75,6 +77,16 @@ def test_database_and_summary_follow_a_reload(spark, warehouse, database, tmp_pa
         assert sorted(read_published(database, name).collect()) == sorted(warehouse[name].collect())
 
 
+def test_summary_notices_new_facts_under_an_unchanged_ledger(spark, source, tmp_path):
+    months, summary = list(loaded_months(source))[-1:], DailySummary(spark, str(tmp_path))
+    summary.merge(source, months)
+    reloaded = {name: source[name] for name in WAREHOUSE_TABLES}
+    changes = {"trip_id": F.col("trip_id") + 10**6, "total_amount": F.lit(Decimal(2))}
+    reloaded["trips_fact"] = reloaded["trips_fact"].withColumns(changes)
+    assert summary.merge(reloaded, []) == months
+    assert {row.revenue / row.trips for row in summary.read().collect()} == {2}
+
+
 def test_long_text_and_microseconds_survive(spark, database):
     moment = SKIPPED_HOUR + timedelta(microseconds=1)
     versions = frame(spark, "location_dim", [{"zone": " é" * 20000, "valid_from": moment}])

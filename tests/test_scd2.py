@@ -76,9 +76,10 @@ def test_a_broken_history_is_changed_only_where_it_must_be(spark):
     ]
 
 
-def test_snapshots_that_the_history_has_moved_past_are_recognised(spark):
-    found = NAMES.already_merged(history(spark, HISTORY), stage(spark, SNAPSHOTS))
-    assert sorted(found.collect()) == [(2, "B", T1, 2), (2, "X", T2, 4), (3, "C", T1, 3)]
+def test_snapshots_that_were_merged_before_are_recognised(spark):
+    first_time = NAMES.merge(history(spark, []), stage(spark, SNAPSHOTS)).keys
+    again = NAMES.recorded_keys(history(spark, HISTORY), stage(spark, {**SNAPSHOTS, T5: {2: "X"}}))
+    assert set(again.collect()) == {*first_time.collect(), (2, "X", T5, None)}
 
 
 def test_timeline_settles_overlaps_and_keeps_gaps(spark):

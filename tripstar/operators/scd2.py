@@ -98,24 +98,24 @@ class Type2:
             keys=keys.select(*stage.columns, surrogate),
         )
 
-    def already_merged(self, history: DataFrame, stage: DataFrame) -> DataFrame:
-        """The staged rows that the history records and has since moved past, with their keys.
+    def recorded_keys(self, history: DataFrame, stage: DataFrame) -> DataFrame:
+        """Each staged row with the key of the version that was valid at its instant.
 
-        Leaving these out lets a merge of several snapshots be repeated without replaying changes.
+        The key is null unless that version has the row's attributes, so a stage without nulls has
+        been merged before.
         """
-        current_since = F.max(F.when(F.col("is_current"), F.col("valid_from")))
-        versions = history.withColumn(
-            "_current_since", current_since.over(Window.partitionBy(self.key))
-        ).withColumnRenamed("valid_from", "_since")
-        moment = F.col("valid_from")
-        return (
-            stage.join(versions, self.key)
-            .where(self._state(stage) == self._state(versions))
-            .where((F.col("_since") <= moment) & (moment < F.col("valid_to")))
-            .where(moment < F.col("_current_since"))
-            .groupBy(*(stage[name] for name in stage.columns))
-            .agg(F.max(self.surrogate_key).alias(self.surrogate_key))
+        spans = self.timeline(history).select(
+            self.key, self._state(), "valid_from", "valid_to", self.surrogate_key
         )
+        recorded = spans.toDF("_key", "_state", "_since", "_until", self.surrogate_key)
+        moment = F.col("valid_from")
+        matches = [
+            F.col(self.key) == F.col("_key"),
+            self._state() == F.col("_state"),
+            F.col("_since") <= moment,
+            F.isnull("_until") | (moment < F.col("_until")),
+        ]
+        return stage.join(recorded, matches, "left").select(*stage.columns, self.surrogate_key)
 
     def chained(self, history: DataFrame) -> DataFrame:
         """The history with each version ending where the next begins, and only the last current."""
@@ -176,5 +176,5 @@ class Type2:
             *VALIDITY,
         )
 
-    def _state(self, rows: DataFrame | None = None) -> Column:
-        return F.struct(*(name if rows is None else rows[name] for name in self.attributes))
+    def _state(self) -> Column:
+        return F.struct(*self.attributes)

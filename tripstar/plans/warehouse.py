@@ -60,7 +60,7 @@ class Warehouse:
         run_together(self.spark, *jobs, self.quarantine.clear)
 
     def import_tables(self, source: Tables) -> None:
-        """Replace the seven tables by those of ``source``, such as an export of a database."""
+        """Replace the seven tables by those of ``source``, such as a backup."""
         jobs = (partial(table.replace, source[name]) for name, table in self.tables.items())
         run_together(self.spark, *jobs)
 
@@ -71,16 +71,16 @@ class Warehouse:
         """Enter months in the ledger. A month that is there already keeps one row."""
         table, stored = self.tables["etl_metadata"], self.ledger()
         if stored.keys() & times.keys():
-            table.replace(ledger_rows(self.spark, {**stored, **times}))
+            table.replace(self._ledger_rows({**stored, **times}))
         else:
-            table.append(ledger_rows(self.spark, times))
+            table.append(self._ledger_rows(times))
 
     def withdraw(self, months: Collection[Month]) -> None:
         """Undo the loads of these months, finished or not. Dimension rows and their keys stay."""
         if not months:
             return
         kept = {month: time for month, time in self.ledger().items() if month not in months}
-        self.tables["etl_metadata"].replace(ledger_rows(self.spark, kept))
+        self.tables["etl_metadata"].replace(self._ledger_rows(kept))
         for table in (self.facts, self.quarantine):
             table.replace_months(table.read([]), months)
 
@@ -89,22 +89,16 @@ class Warehouse:
         tables = (*self.tables.values(), self.quarantine)
         return [folder for table in tables for folder in table.unused_folders()]
 
-
-def ledger_rows(spark: SparkSession, times: Mapping[Month, datetime]) -> DataFrame:
-    """Load times as ledger rows, to be written as one file."""
-    rows = [(*month, loaded_at) for month, loaded_at in times.items()]
-    return literal_rows(spark, rows, schemas.LEDGER).coalesce(1)
-
-
-def ledger_entries(rows: DataFrame) -> dict[Month, datetime]:
-    """The opposite of ``ledger_rows``, oldest month first. One row per month is collected."""
-    entries = rows.select(*schemas.LEDGER.names).collect()
-    return {Month(year, month): loaded_at for year, month, loaded_at in sorted(entries)}
+    def _ledger_rows(self, times: Mapping[Month, datetime]) -> DataFrame:
+        """One row per month, to be written as one file."""
+        rows = [(*month, loaded_at) for month, loaded_at in times.items()]
+        return literal_rows(self.spark, rows, schemas.LEDGER).coalesce(1)
 
 
 def loaded_months(tables: Tables) -> dict[Month, datetime]:
     """The ledger: when each completely loaded month was loaded, oldest month first."""
-    return ledger_entries(tables["etl_metadata"])
+    entries = tables["etl_metadata"].select(*schemas.LEDGER.names).collect()
+    return {Month(year, month): loaded_at for year, month, loaded_at in sorted(entries)}
 
 
 def row_counts(tables: Tables) -> DataFrame:

@@ -9,16 +9,17 @@ from pyspark.sql import types as T
 from tripstar.functions.measures import trips_and_revenue
 from tripstar.months import LOAD_MONTH, Month, in_months
 from tripstar.plans.star import resolved_facts
-from tripstar.plans.warehouse import ledger_entries, ledger_rows, loaded_months
-from tripstar.schemas import DATE, INT, LEDGER, LONG, TOTAL, schema_of
+from tripstar.plans.warehouse import loaded_months
+from tripstar.schemas import DATE, INT, LONG, TOTAL, schema_of
 from tripstar.sources.parquet_table import MonthlyTable, ParquetTable
 from tripstar.sources.scratch import materialize
-from tripstar.sources.tables import Tables
+from tripstar.sources.tables import Tables, literal_rows
 
 _KEY = ["pickup_date", "location_id"]
 _SUMMARY = schema_of(
     pickup_date=DATE, location_id=LONG, trips=LONG, revenue=TOTAL, counted_months=T.ArrayType(INT)
 )
+_MERGED_MONTHS = schema_of(load_year=INT, load_month=INT, last_trip_id=LONG)
 
 
 class DailySummary:
@@ -31,7 +32,7 @@ class DailySummary:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.days = MonthlyTable(spark, f"{path}/days", _SUMMARY, dated_by="pickup_date")
-        self.merged = ParquetTable(spark, f"{path}/merged_months", LEDGER)
+        self.merged = ParquetTable(spark, f"{path}/merged_months", _MERGED_MONTHS)
 
     def read(self) -> DataFrame:
         """The summary, with the number of load months that each row draws on."""
@@ -41,9 +42,12 @@ class DailySummary:
     def merge(self, tables: Tables, months: Iterable[Month]) -> list[Month]:
         """Merge those of the months that are loaded and not merged yet, and return them.
 
-        If a merged month has been reloaded since, the summary is made again from the start.
+        If a merged month has been reloaded or withdrawn since, the summary is made anew.
         """
-        loaded, merged = loaded_months(tables), ledger_entries(self.merged.read())
+        # Every load gives new trip ids, so a month's highest id tells its loads apart.
+        last_ids = _by_month(tables["trips_fact"].groupBy(*LOAD_MONTH).max("trip_id"))
+        loaded = {month: last_ids.get(month) for month in loaded_months(tables)}
+        merged = _by_month(self.merged.read())
         wanted = loaded.keys() & {*months, *merged}
         if not merged.items() <= loaded.items():
             self.days.clear()
@@ -63,7 +67,8 @@ class DailySummary:
         )
         for month in new:
             self._merge_month(totals.where(in_months([month])), month)
-        self.merged.append(ledger_rows(self.spark, {month: loaded[month] for month in new}))
+        entries = [(*month, loaded[month]) for month in new]
+        self.merged.append(literal_rows(self.spark, entries, _MERGED_MONTHS))
         return new
 
     def _merge_month(self, totals: DataFrame, month: Month) -> None:
@@ -84,3 +89,7 @@ class DailySummary:
             {name: F.when(is_due, value).otherwise(F.col(name)) for name, value in updated.items()}
         )
         self.days.replace_months(merged, touched)
+
+
+def _by_month(last_ids: DataFrame) -> dict[Month, int | None]:
+    return {Month(year, month): last_id for year, month, last_id in last_ids.collect()}
