@@ -25,6 +25,8 @@ def test_drifting_files_are_read_under_one_schema(spark, tmp_path):
     drifted = with_column(plain, "passenger_count", [2.9])
     drifted = with_column(drifted, "extra", [float("nan")])
     drifted = with_column(drifted, "tpep_pickup_datetime", [SKIPPED_HOUR.replace(tzinfo=UTC)])
+    in_nanoseconds = plain["tpep_dropoff_datetime"].combine_chunks().cast(pa.timestamp("ns"))
+    drifted = with_column(drifted, "tpep_dropoff_datetime", in_nanoseconds)
     drifted = drifted.drop_columns("mta_tax").append_column("file_name", [["undeclared"]])
     drifted = drifted.rename_columns([name.upper() for name in drifted.column_names])
     pq.write_table(plain, trip_files.month_path(tmp_path, JANUARY))

@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import assert_matches_sql, run_sql
+from tripstar.months import LOAD_MONTH
 from tripstar.plans.warehouse import working_copy
 from tripstar.sources.tables import TableFolder
 from tripstar.statements import statement
 from tripstar.streaming import totals
 from tripstar.streaming.cleaning import FirstCopies, TripRouter
 from tripstar.streaming.loading import ZoneHistory, star_loader
+from tripstar.streaming.queries import stream_scd2_zones
 from tripstar.streaming.running import catch_up
 from tripstar.streaming.spells import BusySpells
 
@@ -114,6 +116,12 @@ def test_zone_lines_may_arrive_in_any_order(spark, source, output, arrivals):
     assert_matches_sql(history, source.path, statement("stream_scd2_zones"))
 
 
+def test_a_table_in_month_folders_can_be_streamed(spark, source, tmp_path):
+    source["zone_lookup"].write.parquet(f"{tmp_path}/zone_lookup.parquet", partitionBy=LOAD_MONTH)
+    history = stream_scd2_zones(spark, str(tmp_path))
+    assert_matches_sql(history, source.path, statement("stream_scd2_zones"))
+
+
 def test_months_may_arrive_in_any_order(source, arrivals):
     def by_month(rows):
         return [rows.filter(pc.field("load_month").isin(months)) for months in ([3, 12], [2, 1])]

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Without this, trip files with timestamps in nanoseconds cannot be read at all.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # The JVM does not compile methods above this size, and wide stages come close to it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load generates more classes than the default of 100, which the next would compile again.

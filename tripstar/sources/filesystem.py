@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _open(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern, relative to the folder and sorted."""
     filesystem, location = _open(spark, f"{escape_glob(folder)}/{pattern}")

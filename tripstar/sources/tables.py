@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from tripstar.schemas import INPUT_TABLES, WAREHOUSE_TABLES
-from tripstar.sources.filesystem import escape_glob
+from tripstar.sources.filesystem import escape_glob, is_folder
 
 _DECLARED = INPUT_TABLES | WAREHOUSE_TABLES
 
@@ -42,6 +42,9 @@ class TableFolder:
         reader = file_stream(self.spark).schema(_DECLARED[name])
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        path = f"{self.path}/{name}.parquet"
+        if is_folder(self.spark, path):
+            return reader.parquet(path)
         # A file stream takes a single file only if it is named by a pattern.
         return reader.parquet(f"{escape_glob(self.path)}/{{{name}.parquet}}")
 

@@ -2,16 +2,18 @@
 
 import re
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstar.functions.clock import instant
 from tripstar.functions.numbers import nan_to_null
 from tripstar.months import Month
 from tripstar.operators.lookup import Lookup, look_up
-from tripstar.schemas import LONG, SOURCE_COLUMNS, TEXT, TRIPS_RAW, schema_of
+from tripstar.schemas import LONG, SOURCE_COLUMNS, TEXT, TRIPS_RAW, WALL_CLOCK, schema_of
 from tripstar.sources import filesystem
 from tripstar.sources.tables import file_stream, literal_rows
 
@@ -87,6 +89,10 @@ def _as_declared(found: T.StructField | None, declared: T.StructField) -> Column
     elif isinstance(found.dataType, T.TimestampType):
         # The file holds wall-clock times marked as UTC; undo the shift to the session's zone.
         value = F.convert_timezone(None, F.lit("UTC"), value)
+    elif found.dataType == LONG and declared.dataType == WALL_CLOCK:
+        # Spark has no type for nanosecond timestamps, and gives them as counts since 1970.
+        microseconds = F.call_function("div", value, F.lit(1000))
+        value = F.timestamp_add("MICROSECOND", microseconds, instant(datetime(1970, 1, 1)))
     return value.cast(declared.dataType)
 
 
