@@ -28,9 +28,9 @@ def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:
 
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
-    pairs = zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist())
-    for found, wanted in pairs:
-        if found != wanted:
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns != expected.columns:
+        for found, wanted in zip(actual.to_pylist(), expected.to_pylist()):
             assert all(map(_close, found.values(), wanted.values())), f"{found} != {wanted}"
 
 
