@@ -76,7 +76,7 @@ def test_months_loaded_together_equal_months_loaded_one_by_one(spark, warehouse,
 def test_a_load_stopped_at_any_write_is_finished_by_a_restart(
     spark, warehouse, undisturbed, monkeypatch, table
 ):
-    commit = filesystem.make_empty_file
+    commit = filesystem.make_file
 
     def stop_before_commit(spark, path):
         if f"/{table}/" in path:
@@ -84,7 +84,7 @@ def test_a_load_stopped_at_any_write_is_finished_by_a_restart(
         commit(spark, path)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(filesystem, "make_empty_file", stop_before_commit)
+        patch.setattr(filesystem, "make_file", stop_before_commit)
         load.backfill(warehouse, landed(spark))
     assert warehouse.ledger() == {}
     keys_so_far = set(warehouse["datetime_dim"].collect())

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +49,8 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def make_empty_file(spark: SparkSession, path: str) -> None:
-    """Create a marker file. It is an error if it exists."""
+def make_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, or a marker. It is an error if it exists."""
     filesystem, location = _open(spark, path)
-    filesystem.create(location, False).close()
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)

@@ -99,7 +99,7 @@ class ParquetTable:
         return folder
 
     def _commit(self, folder: str) -> None:
-        filesystem.make_empty_file(self.spark, f"{folder}/{_MARKER}")
+        filesystem.make_file(self.spark, f"{folder}/{_MARKER}")
 
 
 class MonthlyTable(ParquetTable):

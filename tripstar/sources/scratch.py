@@ -4,7 +4,6 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing uses yet. It goes when the application ends."""
+    return f"{make_temporary_folder(spark, _application_folder(spark))}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
