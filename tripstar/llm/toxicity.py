@@ -1,10 +1,11 @@
 """Scoring toxicity with a classifier learnt from confirmed examples and unlabelled text.
 
 Training minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning with
-Non-Negative Risk Estimator" (2017), so no text has to be confirmed as clean. Features are runs of
-five bytes within a word, which lets one inflection of an insult stand for the others.
+Non-Negative Risk Estimator" (2017), so no text has to be confirmed as clean. Features are *stems*,
+the first four to ten bytes of a word, which lets one inflection of an insult stand for the others.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,14 +21,14 @@ from tripstar.llm.words import MULTIPLIER
 from tripstar.llm.workers import Batches, apply_in_pieces, map_batches, pieces
 from tripstar.sources.scratch import materialize_and_measure
 
-_GRAM_BYTES = 5
-_GRAM_BITS = 8 * _GRAM_BYTES
+_STEM_LENGTHS = range(4, 11)
+_STEM_BITS = 40
 _SPACE = ord(" ")
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)], np.uint8)
-_SCREEN_BITS = 18
+_SCREEN_MASK = 2**18 - 1
 
-# A gram is a feature only if a G-test rules out chance at a level of 0.001.
-_MIN_G = 10.83
+# A stem is a feature only if a G-test rules out chance at a level of 0.01.
+_MIN_G = 6.63
 # Longer texts have their counts scaled down to this many bytes.
 _USUAL_LENGTH = 2000
 
@@ -38,9 +39,9 @@ _WEIGHT_DECAY = 1e-5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model with one weight for each of the sorted ``grams``."""
+    """A logistic model with one weight for each of the sorted ``stems``."""
 
-    grams: np.ndarray
+    stems: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -57,30 +58,30 @@ class ToxicityModel:
 
         ``prior`` is the share of all documents believed to be toxic. Two uniform samples of at most
         ``max_examples`` ids each are used: confirmed ones, and any. Rows without an id are in
-        neither, and of rows that share an id one is taken. Without a confirmed example every text
-        scores 0.
+        neither, and of rows that share an id one is taken. With a prior of 1 every text scores 1.
+        With a prior of 0, or without a confirmed example, every text scores 0.
         """
         if not 0 <= prior <= 1:
             raise ValueError("the prior is a share from 0 to 1")
         examples, sizes = _examples(docs, toxic_ids, max_examples)
-        if not all(sizes.values()):
-            return cls(np.empty(0, np.int64), np.empty(0), -np.inf)
-        grams = _telling_grams(examples, sizes, max_features)
+        if prior in (0, 1) or not all(sizes.values()):
+            return cls(np.empty(0, np.int64), np.empty(0), np.inf if prior == 1 else -np.inf)
+        stems = _telling_stems(examples, sizes, max_features)
 
         schema = "columns array<short>, values array<float>"
-        features = apply_in_pieces(partial(_feature_lists, grams), F.col("text"), schema)
+        features = apply_in_pieces(partial(_feature_lists, stems), F.col("text"), schema)
         rows = examples.select("doc_id", "positive", "unlabelled", features.alias("features"))
         table = rows.toArrow().sort_by("doc_id").flatten().combine_chunks()
         columns, values = (Ragged.of_lists(lists.chunk(0)) for lists in table.columns[3:])
         roles = table["positive"].to_numpy(), table["unlabelled"].to_numpy()
-        return cls(grams, *minimise_risk(columns, values.values, len(grams), *roles, prior))
+        return cls(stems, *minimise_risk(columns, values.values, len(stems), *roles, prior))
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, for a whole text. A null or empty one scores as any without a feature."""
         return apply_in_pieces(self._scores, whole_text(text), "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        columns, values = _features(self.grams, texts)
+        columns, values = _features(self.stems, texts)
         return pa.array(_sigmoid(_margins(columns, values, self.weights, self.bias)))
 
 
@@ -102,6 +103,7 @@ def minimise_risk(
     as_clean = unlabelled / unlabelled.sum() - as_toxic
     owners = columns.owners()
     parameters, mean, square = np.zeros((3, width + 1))
+    parameters[-1] = np.log(prior / (1 - prior))
     for step in range(1, _STEPS + 1):
         margins = _margins(columns, values, parameters[:-1], parameters[-1])
         scores = _sigmoid(margins)
@@ -130,10 +132,10 @@ def _examples(docs: DataFrame, toxic_ids: DataFrame, limit: int) -> tuple[DataFr
     )
 
 
-def _telling_grams(examples: DataFrame, sizes: dict[str, int], limit: int) -> np.ndarray:
-    """The grams that most clearly are in more of the positive texts than of the unlabelled."""
-    parts = map_batches(examples, _count_holders, "gram long, positive long, unlabelled long")
-    holders = parts.groupBy("gram").agg(*(F.sum(role).alias(role) for role in sizes))
+def _telling_stems(examples: DataFrame, sizes: dict[str, int], limit: int) -> np.ndarray:
+    """The stems that most clearly are in more of the positive texts than of the unlabelled."""
+    parts = map_batches(examples, _count_holders, "stem long, positive long, unlabelled long")
+    holders = parts.groupBy("stem").agg(*(F.sum(role).alias(role) for role in sizes))
     pooled = (F.col("positive") + F.col("unlabelled")) / sum(sizes.values())
 
     def term(seen: Column, expected: Column) -> Column:
@@ -144,55 +146,54 @@ def _telling_grams(examples: DataFrame, sizes: dict[str, int], limit: int) -> np
         for role, size in sizes.items()
     )
     telling = holders.where((F.col("positive") > sizes["positive"] * pooled) & (g >= _MIN_G))
-    return np.sort(telling.orderBy(g.desc(), "gram").limit(limit).toArrow()["gram"].to_numpy())
+    return np.sort(telling.orderBy(g.desc(), "stem").limit(limit).toArrow()["stem"].to_numpy())
 
 
 def _count_holders(batches: Batches) -> Batches:
     for batch in batches:
         for piece in pieces(batch["text"]):
             rows = batch[piece]
-            grams = _grams(rows["text"])
-            held, _ = np.unique_counts(grams.owners() << _GRAM_BITS | grams.values)
-            roles = rows.select(["positive", "unlabelled"]).take(held >> _GRAM_BITS)
-            table = pa.table(roles.append_column("gram", pa.array(held % 2**_GRAM_BITS)))
+            held, _ = _count_in_each_text(_stems(rows["text"]))
+            roles = rows.select(["positive", "unlabelled"]).take(held >> _STEM_BITS)
+            table = pa.table(roles.append_column("stem", pa.array(held % 2**_STEM_BITS)))
             sums = [(role, "sum") for role in roles.schema.names]
-            counted = table.group_by("gram", use_threads=False).aggregate(sums)
-            columns = [counted[name] for name in ("gram", "positive_sum", "unlabelled_sum")]
+            counted = table.group_by("stem", use_threads=False).aggregate(sums)
+            columns = [counted[name] for name in ("stem", "positive_sum", "unlabelled_sum")]
             longs = [column.cast(pa.int64()) for column in columns]
-            yield from pa.table(longs, ["gram", "positive", "unlabelled"]).to_batches()
+            yield from pa.table(longs, ["stem", "positive", "unlabelled"]).to_batches()
 
 
-def _grams(texts: pa.Array) -> Ragged:
-    """As numbers, the runs of five bytes in lower-case words that have a space at each end."""
+def _stems(texts: pa.Array) -> Iterator[Ragged]:
+    """For each length, hashes of the beginnings of lower-case words. A word's end counts as a byte."""
     space = pa.scalar(" ", texts.type)
     padded = Ragged.of_bytes(pc.binary_join_element_wise(space, space, pc.utf8_lower(texts)))
     letters = _WORD_BYTES[padded.values]
-    grams = letters.astype(np.int64)
-    inside = np.arange(len(letters)) <= len(letters) - _GRAM_BYTES
-    for step in range(1, _GRAM_BYTES):
-        grams <<= 8
-        grams[:-step] |= letters[step:]
-        if step < _GRAM_BYTES - 1:
-            inside[:-step] &= letters[step:] != _SPACE
-    return padded.holding(grams).where(inside)
+    starts = np.flatnonzero((letters[1:] != _SPACE) & (letters[:-1] == _SPACE)) + 1
+    words = Ragged(starts, np.searchsorted(starts, padded.bounds))
+    hashes = np.zeros(len(starts), np.uint64)
+    for length in range(1, _STEM_LENGTHS.stop):
+        last = letters[words.values + (length - 1)]
+        hashes = (hashes + last) * MULTIPLIER
+        if length in _STEM_LENGTHS:
+            yield words.holding((hashes >> (64 - _STEM_BITS)).view(np.int64))
+        words, hashes = words.where(last != _SPACE), hashes[last != _SPACE]
 
 
 def _features(chosen: np.ndarray, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """A sparse matrix: the chosen grams that each text has, and a value for each of them."""
-    grams = _grams(texts)
-    screen = np.zeros(2**_SCREEN_BITS, bool)
-    screen[_screen_places(chosen)] = True
-    grams = grams.where(screen[_screen_places(grams.values)])
-    columns = index_in(grams.values, chosen)
-    width = max(len(chosen), 1)
-    cells, counts = np.unique_counts((grams.owners() * width + columns)[columns >= 0])
-    owners, columns = np.divmod(cells, width)
+    """A sparse matrix: the chosen stems that each text has, and a value for each of them."""
+    screen = np.zeros(_SCREEN_MASK + 1, bool)
+    screen[chosen & _SCREEN_MASK] = True
+    likely = (stems.where(screen[stems.values & _SCREEN_MASK]) for stems in _stems(texts))
+    cells, counts = _count_in_each_text(likely)
+    columns = index_in(cells % 2**_STEM_BITS, chosen)
+    owners, columns, counts = np.stack([cells >> _STEM_BITS, columns, counts])[:, columns >= 0]
     lengths = np.maximum(pc.binary_length(texts).to_numpy() / _USUAL_LENGTH, 1)
     return Ragged.by_owner(columns, owners, len(texts)), np.log1p(counts / lengths[owners])
 
 
-def _screen_places(grams: np.ndarray) -> np.ndarray:
-    return (grams.view(np.uint64) * MULTIPLIER >> (64 - _SCREEN_BITS)).view(np.int64)
+def _count_in_each_text(found: Iterable[Ragged]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a stem, each packed in one long, and their counts."""
+    return np.unique_counts(np.hstack([some.owners() << _STEM_BITS | some.values for some in found]))
 
 
 def _feature_lists(chosen: np.ndarray, texts: pa.Array) -> pa.Array:
