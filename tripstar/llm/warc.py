@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripstar.llm.warc_filters import can_decide, decide
 from tripstar.llm.warc_records import Record, WarcError, encode_record, read_records
-from tripstar.llm.workers import Batches, ship_library
+from tripstar.llm.workers import Batches, prepare_workers
 
 # The columns that hold one header field each, with the field's name in the standard.
 FIELDS = {
@@ -64,16 +64,20 @@ def read_warc(
 ) -> DataFrame:
     """The records that meet ``where``, in a file or in the ``.warc`` and ``.warc.gz`` of a folder.
 
-    Conditions on header columns are decided before a record's block is decoded, and no block is
-    decoded unless ``columns`` has ``http_head`` or ``payload``. Absent fields are null. A folder
-    without archives has no records. A damaged archive is an error that names it.
+    The parts of ``where`` on header columns are decided before a record's block is decoded, and no
+    block is decoded unless ``columns`` has ``http_head`` or ``payload``. Absent fields are null. A
+    folder without archives has no records. A damaged archive is an error that names it.
     """
     _register(spark)
     largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format(WarcSource.name()).schema(_schema(columns))
     reader.options(maxPartitionBytes=largest, minPartitions=spark.sparkContext.defaultParallelism)
-    records = reader.load(path)
-    return records if where is None else records.where(where)
+    if where is None:
+        return reader.load(path)
+    # Spark 4.1 keeps one set of pushed filters for all queries on a loaded Python source. So only
+    # this condition may reach it, and a filter that Spark cannot move holds later ones back.
+    records = reader.option("pushFilters", True).load(path)
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, max_file_bytes: int = 2**30) -> None:
@@ -125,10 +129,11 @@ class WarcReader(source.DataSourceReader):
         self._filesystem, self._path = _locate(options["path"])
         self._max_bytes = int(options.get("maxPartitionBytes", 2**27))
         self._min_partitions = int(options.get("minPartitions", 1))
+        self._filterable = _FILTERABLE if options.get("pushFilters") == "true" else ()
 
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
-        self.filters = [condition for condition in filters if can_decide(condition, _FILTERABLE)]
-        return [condition for condition in filters if not can_decide(condition, _FILTERABLE)]
+        self.filters = [each for each in filters if can_decide(each, self._filterable)]
+        return [each for each in filters if not can_decide(each, self._filterable)]
 
     def partitions(self) -> list[Spans]:
         """Small files are packed together. Large ones are cut if they come with split points."""
@@ -239,7 +244,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
 
 def _register(spark: SparkSession) -> None:
-    ship_library(spark)
+    prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 

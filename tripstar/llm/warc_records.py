@@ -82,24 +82,33 @@ def read_records(file: BinaryIO, start: int = 0, stop: int | None = None) -> Ite
         lead = file.read(_LEAD_BYTES)
         file.seek(offset)
         if len(lead) == _LEAD_BYTES and lead.startswith(_GZIP_WITH_LENGTHS):
-            record = _next_record(_inflate(file), offset)
-            end = offset + _TWO_NUMBERS.unpack_from(lead, len(_GZIP_WITH_LENGTHS))[0]
+            length, _ = _TWO_NUMBERS.unpack_from(lead, len(_GZIP_WITH_LENGTHS))
+            end = _checked_end(offset, offset + length, size)
+            stream = _inflate(file)
+            if record := _next_record(stream, offset):
+                yield record
+                if not record.unread:
+                    # Reaching the member's end verifies its checksum.
+                    stream.read()
+            file.seek(end)
         elif lead.startswith(_GZIP_MAGIC):
             stream = _inflate(file)
             while record := _next_record(stream, offset):
                 yield record
                 record.discard()
-            continue
         elif blanks := len(lead) - len(lead.lstrip(b"\r\n")):
-            record, end = None, offset + blanks
+            file.seek(offset + blanks)
         else:
             record = _next_record(file, offset)
-            end = file.tell() + record.length
-        if not offset < end <= size:
-            raise WarcError(f"the record at byte {offset} is cut short")
-        if record:
+            end = _checked_end(offset, file.tell() + record.length, size)
             yield record
-        file.seek(end)
+            file.seek(end)
+
+
+def _checked_end(offset: int, end: int, size: int) -> int:
+    if not offset < end <= size:
+        raise WarcError(f"the record at byte {offset} is cut short")
+    return end
 
 
 def _next_record(stream: BinaryIO, offset: int) -> Record | None:

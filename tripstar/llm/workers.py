@@ -18,12 +18,18 @@ from tripstar.sources.scratch import new_folder
 type Batches = Iterable[pa.RecordBatch]
 
 _PIECE_SIZE = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parent.parent
 _ARCHIVE = "tripstar-library.zip"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and keep their Arrow batches small.
+
+    A batch size that the session has chosen itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _PIECE_SIZE)
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE) for path in context.listFiles):
         return
@@ -38,7 +44,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def apply_in_pieces(work: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """A column computed by ``work`` from texts, bytes or lists, one bounded piece at a time."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_pieces(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(batch[piece]) for piece in pieces(batch)])
@@ -48,7 +54,7 @@ def apply_in_pieces(work: Callable[[pa.Array], pa.Array], values: Column, return
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
