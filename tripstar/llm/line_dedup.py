@@ -8,13 +8,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.arrays import Ragged
 from tripstar.llm.documents import DOCUMENT, identity
 from tripstar.llm.patience import common_blocks
-from tripstar.llm.workers import Batches, apply_in_pieces, map_batches
+from tripstar.llm.workers import Batches, map_batches
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def repeated_blocks(
     Rows with a null id or text take no part. Rows with equal ids are not aligned with each other,
     and repeated rows count once.
     """
-    trimmed = F.transform(_lines(docs), lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
     outlines = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     outlines = outlines.select(identity(docs).alias(DOCUMENT), "doc_id", trimmed.alias("lines"))
     outlines = outlines.select(
@@ -49,9 +49,8 @@ def repeated_blocks(
     )
     outlines = materialize(outlines.distinct())
 
-    pairs = materialize(_overlapping_pairs(outlines, rare_holders))
     earlier = outlines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier"))
-    with_later = materialize(pairs.join(outlines, "doc_id"))
+    with_later = materialize(_overlapping_pairs(outlines, rare_holders).join(outlines, "doc_id"))
     both = look_up(with_later, Lookup(earlier, ["earlier_id"]), row_id="doc_id")
     schema = f"{both.select(DOCUMENT, 'earlier_id').schema.toDDL()}, start int, length int"
     return map_batches(both, partial(_align_pairs, min_block_chars), schema)
@@ -70,39 +69,23 @@ def remove_repeated_lines(
     only one series goes. ``count_as`` names a column, new or replaced, for the lines deleted.
     """
     blocks = repeated_blocks(docs, min_block_chars, rare_holders)
-    spans = blocks.groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
-    cuts = materialize(spans.select(DOCUMENT, _line_marks(F.col("spans")).alias("marks")))
-
-    def stays(_: Column, place: Column) -> Column:
-        return cuts["marks"].substr(place + 1, F.lit(1)) != F.lit(b"x")
-
-    shortened = F.array_join(F.filter(_lines(docs), stays), "\n")
-    changes = {"text": F.when(cuts["marks"].isNull(), docs["text"]).otherwise(shortened)}
+    start = F.col("start")
+    places = blocks.select(DOCUMENT, F.explode(F.sequence(start, start + F.col("length") - 1)))
+    cuts = materialize(places.groupBy(DOCUMENT).agg(F.collect_set("col").alias("deleted")))
+
+    # The caller's columns travel in a struct, where no name can clash with those used here.
+    rows = docs.select(identity(docs).alias(DOCUMENT), F.struct("*").alias("row"))
+    row, lines, deleted = F.col("row"), F.col("lines"), F.col("deleted")
+    rows = rows.join(cuts, DOCUMENT, "left")
+    rows = rows.withColumn("lines", F.when(deleted.isNotNull(), F.split(row["text"], "\n")))
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), deleted)
+    shortened = F.array_join(F.transform(staying, lambda place: lines[place]), "\n")
+
+    columns = {name: row[name] for name in docs.columns}
+    columns["text"] = F.coalesce(shortened, row["text"])
     if count_as:
-        deleted = F.length(F.replace(cuts["marks"].cast("string"), F.lit("-")))
-        changes[count_as] = F.zeroifnull(deleted)
-    columns = {name: docs[f"`{name}`"] for name in docs.columns} | changes
-    joined = docs.join(cuts, identity(docs) == cuts[DOCUMENT], "left")
-    return joined.select([column.alias(name) for name, column in columns.items()])
-
-
-def _lines(docs: DataFrame) -> Column:
-    return F.split(docs["text"], "\n")
-
-
-def _line_marks(spans: Column) -> Column:
-    """A byte for each line up to the last deleted one: ``x`` if a span covers it, or else ``-``."""
-
-    def mark(lists: pa.Array) -> pa.Array:
-        found = []
-        for own in lists.to_pylist():
-            marks = bytearray(b"-" * max(span["start"] + span["length"] for span in own))
-            for span in own:
-                marks[span["start"] : span["start"] + span["length"]] = b"x" * span["length"]
-            found.append(bytes(marks))
-        return pa.array(found, pa.binary())
-
-    return apply_in_pieces(mark, spans, "binary")
+        columns[count_as] = F.zeroifnull(F.array_size(deleted))
+    return rows.select([column.alias(name) for name, column in columns.items()])
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
@@ -113,10 +96,10 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     held = materialize(look_up(held, shared, row_id="doc_id").where(F.col("holders") > 1))
 
     is_rare = F.col("holders") <= rare_holders
-    partners = held.where(is_rare | (F.col("doc_id") == F.col("first"))).groupBy("line")
-    partners = materialize(partners.agg(F.collect_set("doc_id").alias("partners")))
-    pairs = look_up(held, Lookup(partners, ["line"]), row_id="doc_id")
-    pairs = pairs.select("doc_id", F.explode("partners").alias("earlier_id"))
+    holders = held.where(is_rare).groupBy("line").agg(F.collect_set("doc_id").alias("ids"))
+    by_rare_lines = holders.select(F.explode("ids").alias("doc_id"), "ids")
+    by_rare_lines = by_rare_lines.select("doc_id", F.explode("ids").alias("earlier_id"))
+    pairs = by_rare_lines.union(held.where(~is_rare).select("doc_id", "first"))
     return pairs.where(F.col("earlier_id") < F.col("doc_id")).distinct()
 
 
