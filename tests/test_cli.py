@@ -1,11 +1,14 @@
 """The commands, from an empty folder to a report."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.made_up import meter_table, trip
 from tripstar.cli import main
 from tripstar.months import Month
+from tripstar.plans.load import wall_clock
 from tripstar.plans.star import facts_with
 from tripstar.plans.warehouse import Warehouse
 from tripstar.sources.trip_files import month_path
@@ -38,10 +41,46 @@ def test_from_setup_to_report(spark, tmp_path, capsys):
     assert main(["query", "top_routes", "--tables", warehouse.path, "--output", report]) == 0
     assert spark.read.parquet(report).count() == 3
 
-    for command, rows in {"export": 3, "summarize": 1}.items():
-        capsys.readouterr()
-        assert main([command, *stored, "--output", str(tmp_path / command)]) == 0
-        assert spark.read.parquet(*capsys.readouterr().out.split()).count() == rows
+    assert main(["export", *stored, "--output", str(tmp_path / "export")]) == 0
+    assert spark.read.parquet(str(tmp_path / "export")).count() == 3
+    capsys.readouterr()
+    assert main(["summarize", *stored, "--output", str(tmp_path / "summary")]) == 0
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1
+
+    land(4, trip())
+    assert main(["load", "2025-04", *landed, "--piece", "1"]) == 1
+    assert main(["load", "2025-04", *landed, "--piece", "0", "--last"]) == 0
+    assert main(["rollback", *stored, warehouse.ledger()[2025, 3].isoformat()]) == 0
+    assert main(["archive", *stored, "--to", str(tmp_path / "archive"), "--keep", "1"]) == 0
+    assert [fact.load_month for fact in warehouse["trips_fact"].collect()] == [3]
+    assert main(["unused", warehouse.path]) == 0
+    assert sorted(capsys.readouterr().out.split()) == sorted(warehouse.unused_folders())
+
+
+def test_watch_reports_failed_months_and_loads_their_corrections(spark, warehouse, tmp_path):
+    zones = tmp_path / "zones.csv"
+    zones.write_text("LocationID,Borough,Zone,service_zone\n1,North,Park,N/A\n")
+    landed = ["--trips", str(tmp_path), "--zones", str(zones)]
+    watch = ["watch", "--warehouse", warehouse.path, *landed]
+
+    def land(month, passengers):
+        rows = meter_table([trip()]).drop_columns("passenger_count")
+        rows = rows.append_column("passenger_count", [[passengers]])
+        pq.write_table(rows, month_path(tmp_path, Month(2025, month)))
+
+    began = wall_clock()
+    land(1, 2.5)
+    land(2, 1e19)
+    # A file that is corrupt on purpose.
+    Path(month_path(tmp_path, Month(2025, 3))).write_text("this is not Parquet")
+    assert main(watch) == 1
+    assert list(warehouse.ledger()) == [(2025, 1)]
+
+    land(2, 1.0)
+    land(3, 0.5)
+    assert main(watch) == 0
+    assert [fact.passenger_count for fact in sorted(warehouse["trips_fact"].collect())] == [3, 1, 1]
+    assert all(began < loaded_at < wall_clock() for loaded_at in warehouse.ledger().values())
 
 
 def test_check_fails_on_a_broken_warehouse(spark, awkward_folder, tmp_path, capsys):

@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.made_up import MONDAY, frame, trip, zone_line
-from tripstar.months import LOAD_MONTH, Month
+from tripstar.months import Month
 from tripstar.plans import facts, load
-from tripstar.plans.load import LoadOptions
-from tripstar.plans.star import TIMES, facts_with
+from tripstar.plans.archive import archive_months
+from tripstar.plans.load import LoadOptions, TripIds
+from tripstar.plans.pieces import load_piece
+from tripstar.plans.rollback import roll_back
+from tripstar.plans.star import TIMES, facts_with, of_months
 from tripstar.plans.warehouse import Warehouse, row_counts
 from tripstar.quality.constraints import violation_counts
 from tripstar.schemas import WAREHOUSE_TABLES
@@ -194,6 +197,79 @@ def test_a_delivery_that_changes_during_its_load_is_not_recorded(spark, warehous
     assert warehouse.ledger() == {}
 
 
+def test_a_reload_that_fails_its_count_leaves_the_old_facts(spark, warehouse, monkeypatch):
+    load.backfill(warehouse, landed(spark), last=JANUARY)
+    before = sorted(warehouse["trips_fact"].collect())
+    as_first_seen = load.inspect(frame(spark, "trips_raw", TRIPS[:1]), [JANUARY])
+    monkeypatch.setattr(load, "inspect", lambda trips, months: as_first_seen)
+    changed = landed(spark, [trip(), trip(payment_type=9)])
+    with pytest.raises(RuntimeError, match="changed during its load"):
+        load.backfill(warehouse, changed, options=LoadOptions(reload=True))
+    assert sorted(warehouse["trips_fact"].collect()) == before
+
+
+def test_a_load_frees_its_scratch_and_is_read_back_without_the_history(spark, warehouse):
+    load.backfill(warehouse, landed(spark), last=JANUARY)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("*/*"))
+    results = load.backfill(warehouse, landed(spark, [trip(datetime(2025, 3, 3), month=3)]))
+    assert set(shared.glob("*/*")) == scratch
+
+    read_back = facts_with(load.newly_loaded(warehouse, results), *TIMES)
+    datetime_files = [path for path in read_back.inputFiles() if "/datetime_dim/" in path]
+    assert datetime_files and all("/calendar_month=3/" in path for path in datetime_files)
+    assert of_months(warehouse, [MARCH])["datetime_dim"].count() == 2
+
+
+def test_a_month_in_pieces_equals_one_loaded_whole(spark, warehouse, undisturbed):
+    def offer(piece, *trips, is_last=False):
+        restarted, options = Warehouse(spark, warehouse.path), LoadOptions()
+        return load_piece(restarted, landed(spark, trips), JANUARY, piece, is_last, options).status
+
+    assert offer(0, trip()) == "loaded"
+    assert [offer(1, trip(vendorid=None)), offer(2, is_last=True)] == ["failed", "failed"]
+    assert [offer(1, trip()), offer(1, trip()), offer(0, trip())] == ["loaded", *["skipped"] * 2]
+    assert warehouse.ledger() == {} and offer(2, is_last=True) == "loaded"
+    load.backfill(warehouse, landed(spark))
+    assert contents(warehouse) == undisturbed
+
+
+def test_rolled_back_months_load_again_under_new_keys(spark, warehouse):
+    load.backfill(warehouse, landed(spark))
+    for _ in range(2):
+        roll_back(warehouse, cutoff=JANUARY.end())
+    assert list(warehouse.ledger()) == [JANUARY]
+    assert [version.is_current for version in warehouse["location_dim"].collect()] == [True, True]
+
+    for table in warehouse.tables.values():
+        table.free_own_writes()
+    load.backfill(warehouse, landed(spark))
+    keys = warehouse["trips_fact"].select("trip_id", "pickup_location_sk")
+    assert sorted(keys.collect()) == [(1, 1), (2, 1), (5, 6), (6, 7)]
+    assert not any(violation_counts(warehouse).values())
+
+
+def test_archiving_can_be_stopped_repeated_and_continued(spark, warehouse, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    load.backfill(warehouse, landed(spark))
+    everything = sorted(facts_with(warehouse, *TIMES, "pickup_zone").collect())
+    archive = Warehouse(spark, str(tmp_path / "archive"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(warehouse.facts, "replace_months", stop)
+        archive_months(warehouse, archive, keep=2)
+    for keep, live_datetimes in [(2, 4), (0, 0), (0, 0)]:
+        archive_months(warehouse, archive, keep)
+        assert warehouse["datetime_dim"].count() == live_datetimes
+
+    assert sorted(facts_with(archive, *TIMES, "pickup_zone").collect()) == everything
+    assert not list(Path(warehouse.facts.path).rglob("*.parquet"))
+    later = load.backfill(warehouse, landed(spark, [*TRIPS, trip(month=4)]))
+    assert load.months_loaded(later) == [(2025, 4)]
+    assert warehouse["trips_fact"].select("trip_id", "pickup_datetime_id").collect() == [(5, 5)]
+
+
 def test_a_rebuild_keeps_schemas_and_leaves_only_the_seeds(spark, warehouse):
     load.backfill(warehouse, landed(spark), last=JANUARY)
     warehouse.rebuild()
@@ -217,10 +293,20 @@ def test_a_key_that_does_not_resolve_fails_the_write(spark):
 
 
 @pytest.mark.parametrize(
-    ("first", "last", "ids"), [(5, 7, [11, 13, 14, 16]), (-(2**63), 2**63 - 1, [11, 12, 13, 14])]
+    ("first", "last", "scheme", "ids"),
+    [
+        (5, 7, TripIds.GAPS, [1, 3, 4, 6]),
+        (5, 7, TripIds.DENSE, [1, 2, 3, 4]),
+        (-(2**63), 2**63 - 1, TripIds.GAPS_IF_THEY_FIT, [1, 2, 3, 4]),
+    ],
 )
-def test_ids_rise_in_file_order_whatever_the_row_numbers(spark, first, last, ids):
-    rows = [trip(month=month, src_row=row) for month in (1, 2) for row in (first, last)]
-    src_rows = dict.fromkeys([JANUARY, FEBRUARY], range(first, last + 1))
-    numbered = facts.with_rising_ids(frame(spark, "trips_raw", rows), 10, src_rows)
-    assert [row.trip_id for row in numbered.orderBy(*LOAD_MONTH, "src_row").collect()] == ids
+def test_ids_rise_in_file_order_for_any_row_numbers(spark, warehouse, first, last, scheme, ids):
+    places = [(month, row) for month in (1, 2) for row in (first, last)]
+    rows = [trip(month=month, src_row=row, extra=at) for at, (month, row) in enumerate(places)]
+    load.backfill(warehouse, landed(spark, rows), options=LoadOptions(trip_ids=scheme))
+    assert [row.trip_id for row in warehouse["trips_fact"].orderBy("extra").collect()] == ids
+
+
+def test_ids_with_gaps_are_refused_for_absurd_row_numbers(spark):
+    with pytest.raises(ValueError, match="too sparse"):
+        facts.with_rising_ids(frame(spark, "trips_raw", []), 0, {JANUARY: range(2**63)})

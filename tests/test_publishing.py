@@ -1,20 +1,20 @@
 """Exports, summaries and databases, when their jobs are repeated or stopped."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.made_up import SKIPPED_HOUR, frame, trip, zone_line
 from tripstar.plans.load import LoadOptions, backfill
-from tripstar.plans.warehouse import loaded_months
+from tripstar.plans.warehouse import loaded_months, working_copy
 from tripstar.publishing.daily_summary import DailySummary
 from tripstar.publishing.database import PRIMARY_KEYS, publish, read_published, synchronize
-from tripstar.publishing.export import export_trips
+from tripstar.publishing.export import export_trips, replaced_exports
 from tripstar.schemas import AMOUNTS, WAREHOUSE_TABLES
 from tripstar.sources.database import Database, embedded_database
 from tripstar.sources.landing import LandedTables
@@ -33,27 +33,97 @@ def database(spark):
         yield replace(database, batch_size=700)
 
 
-def test_a_second_export_replaces_the_first(source, tmp_path):
-    first = export_trips(source, str(tmp_path)).read().count()
-    export = export_trips(source, str(tmp_path))
-    assert export.read().count() == first
-    assert {*AMOUNTS, "trip_distance", "avg_speed_mph"} <= set(export.read().columns)
+def delivery(spark, *trips, zone="Park"):
+    zones = frame(spark, "zone_lookup", [zone_line(1, zone)])
+    return LandedTables(frame(spark, "trips_raw", trips), zones)
 
-    (folder,) = export.folders()
-    months = {path.name for path in Path(folder).iterdir()}
+
+def assert_published(warehouse, database):
+    for name in PRIMARY_KEYS:
+        assert sorted(read_published(database, name).collect()) == sorted(warehouse[name].collect())
+
+
+def test_a_second_export_replaces_the_first_for_any_reader(spark, source, tmp_path):
+    first = export_trips(source, str(tmp_path))
+    assert {*AMOUNTS, "trip_distance", "avg_speed_mph"} <= set(first.columns)
+    months = {path.name for path in tmp_path.iterdir()}
     assert {"pickup_month=2025-03-01", "pickup_month=__HIVE_DEFAULT_PARTITION__"} <= months
 
+    march = [row.trip_id for row in first.where("pickup_month = '2025-03-01'").collect()]
+    fewer = {name: source[name] for name in WAREHOUSE_TABLES}
+    fewer["trips_fact"] = fewer["trips_fact"].where(F.col("trip_id").isin(march))
+    export_trips(fewer, str(tmp_path))
+    plain_read = spark.read.parquet(str(tmp_path))
+    assert sorted(row.trip_id for row in plain_read.collect()) == sorted(march)
+    assert pq.read_table(tmp_path).num_rows == len(march)
+    assert len(replaced_exports(spark, str(tmp_path))) == 1
+
 
 def test_a_month_merged_but_not_recorded_does_not_count_twice(spark, source, tmp_path, monkeypatch):
     months, summary = list(loaded_months(source)), DailySummary(spark, str(tmp_path))
     with monkeypatch.context() as patch:
-        patch.setattr(summary.merged, "append", lambda rows: None)
+        patch.setattr(summary.merged, "replace", lambda rows: None)
         summary.merge(source, months[:2])
     assert summary.merge(source, months) == months
-    assert summary.merge(source, months) == []
+    # With nothing to do, a merge needs no table but the ledger.
+    assert summary.merge({"etl_metadata": source["etl_metadata"]}, months) == []
     assert_matches_sql(summary.read(), source.path, statement("daily_summary_upsert"))
 
 
+def test_a_reload_rewrites_only_the_summary_months_that_it_touches(spark, warehouse, tmp_path):
+    april, may = datetime(2025, 4, 1), datetime(2025, 5, 1)
+    backfill(warehouse, delivery(spark, trip(), trip(april, month=5)))
+    summary = DailySummary(spark, str(tmp_path / "summary"))
+    summary.merge(warehouse, warehouse.ledger())
+    before = set(summary.days.folders())
+
+    backfill(warehouse, delivery(spark, trip(may, month=5)), options=LoadOptions(reload=True))
+    assert summary.merge(warehouse, []) == [(2025, 5)]
+    assert sorted(folder[-1] for folder in set(summary.days.folders()) - before) == ["4", "5"]
+    assert sorted(row.pickup_date.month for row in summary.read().collect()) == [1, 5]
+
+
+def test_copies_follow_a_withdrawal_a_clean_up_and_a_corrected_load(
+    spark, warehouse, database, tmp_path
+):
+    summary = DailySummary(spark, str(tmp_path / "summary"))
+    for total, ids in {1.5: [1, 2], 15.0: [3, 4]}.items():
+        backfill(warehouse, delivery(spark, *[trip(total_amount=total)] * 2))
+        assert sorted(row.trip_id for row in warehouse["trips_fact"].collect()) == ids
+        summary.merge(warehouse, warehouse.ledger())
+        assert summary.read().select("revenue").collect() == [(2 * total,)]
+        synchronize(warehouse, database)
+        assert_published(warehouse, database)
+
+        warehouse.withdraw(warehouse.ledger())
+        for table in warehouse.tables.values():
+            table.free_own_writes()
+
+    synchronize(warehouse, database)
+    assert_published(warehouse, database)
+    assert summary.merge(warehouse, []) == [(2025, 1)] and summary.read().isEmpty()
+
+
+def test_the_published_ledger_names_only_complete_months(spark, warehouse, database, monkeypatch):
+    backfill(warehouse, delivery(spark, trip(), trip(month=2)))
+    synchronize(warehouse, database)
+    backfill(warehouse, delivery(spark, trip(month=2)), options=LoadOptions(reload=True))
+
+    def stop(*_, **__):
+        raise InterruptedError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Database, "append", stop)
+        synchronize(warehouse, database)
+    assert [row.month for row in read_published(database, "etl_metadata").collect()] == [1]
+
+    synchronize(warehouse, database)
+    for change in ("update", "delete", "delete_where"):
+        monkeypatch.setattr(Database, change, stop)
+    synchronize(warehouse, database)
+    assert_published(warehouse, database)
+
+
 def test_all_tables_come_back_from_the_database_unchanged(source, database):
     some_facts = source["trips_fact"].where("load_month = 8")
     publish({"trips_fact": some_facts}, database, ["trips_fact"])
@@ -78,12 +148,12 @@ def test_database_and_summary_follow_a_reload(spark, warehouse, database, tmp_pa
 
 
 def test_summary_notices_new_facts_under_an_unchanged_ledger(spark, source, tmp_path):
-    months, summary = list(loaded_months(source))[-1:], DailySummary(spark, str(tmp_path))
-    summary.merge(source, months)
-    reloaded = {name: source[name] for name in WAREHOUSE_TABLES}
+    warehouse = working_copy(source)
+    months, summary = list(warehouse.ledger())[-1:], DailySummary(spark, str(tmp_path))
+    summary.merge(warehouse, months)
     changes = {"trip_id": F.col("trip_id") + 10**6, "total_amount": F.lit(Decimal(2))}
-    reloaded["trips_fact"] = reloaded["trips_fact"].withColumns(changes)
-    assert summary.merge(reloaded, []) == months
+    warehouse.facts.replace_months(warehouse.facts.read(months).withColumns(changes), months)
+    assert summary.merge(warehouse, []) == months
     assert {row.revenue / row.trips for row in summary.read().collect()} == {2}
 
 
@@ -95,14 +165,14 @@ def test_long_text_and_microseconds_survive(spark, database):
     assert read_published(database, "location_dim").collect() == versions.collect()
 
 
-def test_rows_inserted_twice_by_a_retried_task_are_repaired(source, database, monkeypatch):
+def test_rows_sent_twice_by_a_retried_task_are_stored_once(source, database, monkeypatch):
     versions, append = source["location_dim"], Database.append
-    retried = [versions.where("location_sk <= 5")]
+    retried = [versions.where("location_sk <= 5")] * 2
 
     def append_with_retry(self, rows, table):
-        append(self, rows, table)
-        if retried and not rows.isEmpty():
+        while retried:
             append(self, retried.pop(), table)
+        append(self, rows, table)
 
     monkeypatch.setattr(Database, "append", append_with_retry)
     publish(source, database, ["location_dim"])

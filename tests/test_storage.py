@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tripstar.months import Month
 from tripstar.schemas import DATE, LONG, schema_of
+from tripstar.session import run_together
 from tripstar.sources import scratch
-from tripstar.sources.parquet_table import MonthlyTable
+from tripstar.sources.parquet_table import MonthlyTable, unused_folders_in
 from tripstar.sources.tables import literal_rows
 
 SCHEMA = schema_of(id=LONG, day=DATE)
@@ -28,8 +29,8 @@ def ids_of(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path / "a [table]"), SCHEMA, dated_by="day")
-    assert not table.exists() and table.read().isEmpty() and table.last_key("id") == 0
+    table = MonthlyTable(spark, str(tmp_path / "a [table]"), SCHEMA, dated_by="day", key="id")
+    assert not table.exists() and table.read().isEmpty() and table.last_key() == 0
     table.append(rows_in(spark, JANUARY, 1).union(rows_in(spark, NOVEMBER, 2)))
     table.append(rows_in(spark, JANUARY, 3))
     return table
@@ -51,11 +52,35 @@ def test_a_table_can_be_replaced_from_itself(table):
 def test_a_month_can_be_replaced_by_nothing_without_freeing_its_keys(spark, table):
     table.replace_months(rows_in(spark, JANUARY), [JANUARY])
     assert ids_of(table.read()) == [2] and ids_of(table.read([JANUARY])) == []
-    assert table.last_key("id") == 3
+    assert table.last_key() == 3
     assert len(table.unused_folders()) == 2
     assert not set(table.unused_folders()) & set(table.folders())
 
 
+def test_the_last_key_outlives_the_folders_that_held_it(spark, table):
+    table.replace_months(rows_in(spark, JANUARY), [JANUARY, NOVEMBER])
+    assert unused_folders_in(spark, str(Path(table.path).parent)) == table.unused_folders()
+
+    later_job = MonthlyTable(spark, table.path, SCHEMA, dated_by="day", key="id")
+    later_job.free_own_writes()
+    assert len(table.unused_folders()) == 3
+    table.free_own_writes()
+    assert not list(Path(table.path).rglob("*.parquet")) and later_job.last_key() == 3
+
+
+def test_a_block_frees_its_own_scratch_tables_and_no_others(spark):
+    def folders():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+
+    def in_two_threads():
+        parts = run_together(spark, *[lambda: scratch.materialize(outer)] * 2)
+        return parts[0].union(parts[1])
+
+    outer, before = scratch.materialize(spark.range(3)), folders()
+    result = scratch.materialize_result(spark, in_two_threads)
+    assert len(folders() - before) == 1 and (outer.count(), result.count()) == (3, 6)
+
+
 def test_upsert_updates_and_inserts(spark, table):
     table.upsert(rows_in(spark, JANUARY, 3, 4, day=9), ["id"])
     assert {row.id: row.day.day for row in table.read().collect()} == {1: 1, 2: 1, 3: 9, 4: 9}

@@ -1,5 +1,7 @@
 """Streams fed piece by piece and out of order, with stops, against the SQL for the whole input."""
 
+import shutil
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import assert_matches_sql, run_sql
-from tripstar.months import LOAD_MONTH
+from tests.made_up import MONDAY, arrow_table, frame, trip
+from tripstar.months import LOAD_MONTH, Month, rows_per_month
 from tripstar.plans.warehouse import working_copy
 from tripstar.sources.tables import TableFolder
 from tripstar.statements import statement
 from tripstar.streaming import totals
 from tripstar.streaming.cleaning import FirstCopies, TripRouter
-from tripstar.streaming.loading import ZoneHistory, star_loader
+from tripstar.streaming.loading import StarLoader, ZoneHistory
 from tripstar.streaming.queries import stream_scd2_zones
 from tripstar.streaming.running import catch_up
 from tripstar.streaming.spells import BusySpells
@@ -122,13 +125,58 @@ def test_a_table_in_month_folders_can_be_streamed(spark, source, tmp_path):
     assert_matches_sql(history, source.path, statement("stream_scd2_zones"))
 
 
-def test_months_may_arrive_in_any_order(source, arrivals):
+def test_months_may_arrive_in_any_order(spark, source, arrivals, tmp_path):
     def by_month(rows):
         return [rows.filter(pc.field("load_month").isin(months)) for months in ([3, 12], [2, 1])]
 
     warehouse = working_copy(source)
     for trips in arrivals("trips_raw", by_month):
-        run_with_replay(partial(star_loader, warehouse, trips, source["zone_lookup"]))
+        shutil.copy(f"{source.path}/zone_lookup.parquet", tmp_path / "landing")
+        loader = StarLoader(warehouse, TableFolder(spark, str(tmp_path / "landing")))
+        run_with_replay(partial(loader.writer, trips))
     revenue = warehouse["trips_fact"].groupBy("load_year", "load_month").sum("total_amount")
     expected = "SELECT load_year, load_month, revenue FROM $resume_stopped_load"
     assert_matches_sql(revenue.toDF("load_year", "load_month", "revenue"), source.path, expected)
+
+
+def test_no_batch_size_cuts_a_month(spark, warehouse, tmp_path):
+    (tmp_path / "trips_raw.parquet").mkdir()
+    pq.write_table(arrow_table("zone_lookup", []), tmp_path / "zone_lookup.parquet")
+    for number, own in enumerate([trip(), trip(), trip(month=2), trip(month=2, vendorid=None)]):
+        rows = arrow_table("trips_raw", [{**own, "src_row": number}])
+        pq.write_table(rows, tmp_path / "trips_raw.parquet" / f"{number}.parquet")
+
+    source = TableFolder(spark, str(tmp_path))
+    loader = StarLoader(warehouse, source)
+    run_with_replay(partial(loader.writer, source.stream("trips_raw", bytes_per_batch=1)))
+    assert rows_per_month(warehouse["trips_fact"]) == {Month(2025, 1): 2}
+    assert loader.results[Month(2025, 2)].status == "failed"
+
+
+def test_a_late_pickup_rewrites_only_its_month_and_bridges_the_turn_of_it(spark, output):
+    def pickups(*times):
+        rows = frame(spark, "trips_raw", [trip(time) for time in times])
+        return rows.selectExpr("pulocationid AS location_id", "tpep_pickup_datetime")
+
+    turn, gap = datetime(2025, 2, 1), timedelta(minutes=10)
+    spells = BusySpells(spark, output, gap)
+    spells.add_batch(pickups(MONDAY, turn - gap, turn + gap), 0)
+    assert spells.read().count() == 3
+    before = set(spells.table.folders())
+
+    spells.add_batch(pickups(turn), 1)
+    assert [folder[-7:] for folder in set(spells.table.folders()) - before] == ["month=2"]
+    expected = [(1, MONDAY, MONDAY, 1), (1, turn - gap, turn + gap, 3)]
+    assert sorted(spells.read().collect()) == expected
+
+
+def test_first_copies_make_few_files_and_a_stray_trip_reads_one_day(
+    spark, output, as_if_large, configure
+):
+    configure("spark.sql.shuffle.partitions", "16")
+    year = [trip(datetime(2025, 1, 1) + timedelta(hours=4 * step)) for step in range(365 * 6)]
+    trips = frame(spark, "trips_raw", year).selectExpr("*", "false AS is_reversal")
+    copies = FirstCopies(spark, output)
+    copies.add_batch(trips, 0)
+    assert len(copies.table.read().inputFiles()) < 16 + 12
+    assert copies.seen_on_days_of(trips.where("src_row = 100")).count() == 6

@@ -2,25 +2,29 @@
 
 import logging
 import os
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from tripstar.catalog import all_queries
 from tripstar.months import Month
 from tripstar.plans import load
-from tripstar.plans.load import LoadOptions, LoadResult, Status
+from tripstar.plans.archive import archive_months
+from tripstar.plans.load import LoadOptions, LoadResult, Status, TripIds
+from tripstar.plans.pieces import load_piece
+from tripstar.plans.rollback import roll_back
 from tripstar.plans.warehouse import Warehouse, open_tables
 from tripstar.publishing.daily_summary import DailySummary
 from tripstar.publishing.database import synchronize
-from tripstar.publishing.export import export_trips
+from tripstar.publishing.export import export_trips, replaced_exports
 from tripstar.quality.constraints import violation_counts
 from tripstar.session import build_session
 from tripstar.sources.database import Database
 from tripstar.sources.landing import LandedFiles
-from tripstar.streaming.loading import file_loader
-from tripstar.streaming.running import catch_up
+from tripstar.sources.parquet_table import unused_folders_in
 
 DATABASE_URL = "TRIPSTAR_DATABASE_URL"
 
@@ -47,25 +51,26 @@ def _setup(args: Namespace) -> None:
 
 
 def _load(args: Namespace) -> int:
-    """Load one month's file. A month that is loaded already is skipped."""
-    options = LoadOptions(load.wall_clock, reload=args.reload, quarantine=args.quarantine)
-    return _exit_status([load.load_month(_warehouse(args), _landing(args), *args.month, options)])
+    """Load one month's file, or one piece of a month. What is loaded already is skipped."""
+    stores, options = (_warehouse(args), _landing(args)), _options(args, args.reload)
+    if args.piece is None:
+        return _exit_status([load.load_month(*stores, *args.month, options)])
+    return _exit_status([load_piece(*stores, args.month, args.piece, args.last, options)])
 
 
 def _backfill(args: Namespace) -> int:
     """Load all landed months that are pending, or a range of them."""
-    options = LoadOptions(quarantine=args.quarantine)
-    results = load.backfill(_warehouse(args), _landing(args), args.first, args.last, options)
+    results = load.backfill(_warehouse(args), _landing(args), args.first, args.last, _options(args))
     return _exit_status(results)
 
 
-def _watch(args: Namespace) -> None:
-    """Load monthly files as they arrive."""
-    writer = file_loader(_warehouse(args), _landing(args), LoadOptions(quarantine=args.quarantine))
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+def _watch(args: Namespace) -> int:
+    """Load the landed months that the ledger lacks, including those that failed before."""
+    while True:
+        results = load.watch(_warehouse(args), _landing(args), _options(args))
+        if not args.every:
+            return _exit_status(results)
+        time.sleep(args.every)
 
 
 def _withdraw(args: Namespace) -> None:
@@ -73,6 +78,16 @@ def _withdraw(args: Namespace) -> None:
     _warehouse(args).withdraw([args.month])
 
 
+def _rollback(args: Namespace) -> None:
+    """Undo every load after an instant, and every unfinished one."""
+    roll_back(_warehouse(args), args.cutoff)
+
+
+def _archive(args: Namespace) -> None:
+    """Move the facts of all but the latest months to another warehouse."""
+    archive_months(_warehouse(args), Warehouse(_spark(), args.to), args.keep)
+
+
 def _check(args: Namespace) -> int:
     """Check the warehouse's keys and location history."""
     violations = violation_counts(_warehouse(args))
@@ -82,8 +97,8 @@ def _check(args: Namespace) -> int:
 
 
 def _export(args: Namespace) -> None:
-    """Export the facts as one flat table, and print the folder that holds it."""
-    print(*export_trips(_warehouse(args), args.output).folders(), sep="\n")
+    """Export the facts as one flat Parquet table, in place of an earlier export."""
+    export_trips(_warehouse(args), args.output)
 
 
 def _summarize(args: Namespace) -> None:
@@ -99,8 +114,9 @@ def _publish(args: Namespace) -> None:
 
 
 def _unused(args: Namespace) -> None:
-    """Print the warehouse's replaced folders, which may be deleted while no job runs."""
-    for folder in _warehouse(args).unused_folders():
+    """Print the replaced folders of a warehouse or other output. Delete them while no job runs."""
+    spark = _spark()
+    for folder in (*unused_folders_in(spark, args.folder), *replaced_exports(spark, args.folder)):
         print(folder)
 
 
@@ -126,6 +142,10 @@ def _parser() -> ArgumentParser:
     landed.add_argument("--trips", required=True, help="folder of the monthly trip files")
     landed.add_argument("--zones", required=True, help="CSV file that lists the zones")
     landed.add_argument("--quarantine", action="store_true", help="set unfit rows aside and go on")
+    landed.add_argument(
+        "--month-end-times", action="store_true", help="stamp a month with its end, and not now"
+    )
+    landed.add_argument("--trip-ids", type=TripIds, choices=TripIds, default=LoadOptions.trip_ids)
 
     parser = ArgumentParser(prog="tripstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -141,17 +161,26 @@ def _parser() -> ArgumentParser:
     options = command("load", _load, landed)
     options.add_argument("month", type=Month.parse, metavar="YYYY-MM")
     options.add_argument("--reload", action="store_true", help="replace the month if it is loaded")
+    options.add_argument("--piece", type=int, help="the file is this piece of the month, from 0")
+    options.add_argument("--last", action="store_true", help="this piece completes the month")
 
     options = command("backfill", _backfill, landed)
     options.add_argument("--first", type=Month.parse, metavar="YYYY-MM")
     options.add_argument("--last", type=Month.parse, metavar="YYYY-MM")
 
     options = command("watch", _watch, landed)
-    options.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
+    options.add_argument("--every", type=float, metavar="SECONDS", help="keep looking this often")
 
     options = command("withdraw", _withdraw, stored)
     options.add_argument("month", type=Month.parse, metavar="YYYY-MM")
 
+    options = command("rollback", _rollback, stored)
+    options.add_argument("cutoff", type=datetime.fromisoformat, help="such as 2025-03-01T12:00")
+
+    options = command("archive", _archive, stored)
+    options.add_argument("--to", required=True, help="folder of the archive")
+    options.add_argument("--keep", type=int, required=True, help="number of months that stay")
+
     command("check", _check, stored)
     command("export", _export, stored).add_argument("--output", required=True)
     command("summarize", _summarize, stored).add_argument("--output", required=True)
@@ -161,7 +190,7 @@ def _parser() -> ArgumentParser:
         "--url", default=os.environ.get(DATABASE_URL), help=f"JDBC URL; by default ${DATABASE_URL}"
     )
 
-    command("unused", _unused, stored)
+    command("unused", _unused).add_argument("folder")
     command("list", _list)
 
     options = command("query", _query)
@@ -185,5 +214,10 @@ def _landing(args: Namespace) -> LandedFiles:
     return LandedFiles(_spark(), args.trips, args.zones)
 
 
+def _options(args: Namespace, reload: bool = False) -> LoadOptions:
+    clock = None if args.month_end_times else load.wall_clock
+    return LoadOptions(clock, reload, args.quarantine, args.trip_ids)
+
+
 def _exit_status(results: Sequence[LoadResult]) -> int:
     return int(any(result.status == Status.FAILED for result in results))

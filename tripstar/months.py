@@ -1,6 +1,6 @@
 """Load months. A row's month names the file it came in, whatever its timestamps say."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -73,6 +73,15 @@ def rows_per_month(rows: DataFrame, columns: Sequence[str] = LOAD_MONTH) -> dict
     return {Month(year, month): count for year, month, count in sorted(counts)}
 
 
+def month_counters(months: Iterable[Month], number: Column) -> dict[str, Column]:
+    """Aggregates that count rows by month during a write. ``counted_months`` reads their values."""
+    return {f"rows_{month.number()}": F.count_if(number == month.number()) for month in months}
+
+
+def counted_months(totals: Mapping[str, int]) -> dict[Month, int]:
+    return {Month.from_number(int(name.removeprefix("rows_"))): totals[name] for name in totals}
+
+
 def month_columns(rows: DataFrame) -> list[str]:
     """The load month columns if ``rows`` has them. Rows without them hold for every month."""
     return [name for name in LOAD_MONTH if name in rows.columns]

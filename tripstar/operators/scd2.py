@@ -55,12 +55,12 @@ class Type2:
             self.key, "current_sk", action.alias("action"), changed.alias("changed_columns")
         )
 
-    def merge(self, history: DataFrame, stage: DataFrame) -> Merge:
+    def merge(self, history: DataFrame, stage: DataFrame, last_key: int | None = None) -> Merge:
         """Apply snapshots of keys and attributes, each taken at the instant in ``valid_from``.
 
         The stage has one row per key and snapshot. The outcome equals that of merging the snapshots
         one by one. Keys that are not staged stay as they are, and new surrogate keys count on from
-        the highest stored one, by instant and key.
+        ``last_key``, by default the highest stored one, by instant and key.
         """
         key, surrogate = self.key, self.surrogate_key
         timeline = Window.partitionBy(key).orderBy(F.asc_nulls_first("valid_from"))
@@ -75,7 +75,8 @@ class Type2:
             .withColumns({"_opens": opens, "_stored_sk": F.first("_stored_sk").over(timeline)})
             .where(F.isnotnull("valid_from"))
         )
-        last_key = history.agg(F.max(surrogate)).first()[0] or 0
+        if last_key is None:
+            last_key = history.agg(F.max(surrogate)).first()[0] or 0
         new_rows_first = [F.desc("_opens"), "valid_from", key]
         numbered = number_rows(compared, new_rows_first, surrogate, after=last_key)
 

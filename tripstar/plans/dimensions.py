@@ -15,7 +15,6 @@ from tripstar.months import Month, load_month_number
 from tripstar.operators.sequence import number_rows
 from tripstar.schemas import DROPOFF_TIME, PICKUP_TIME
 from tripstar.sources.parquet_table import MonthlyTable, ParquetTable
-from tripstar.sources.scratch import materialize
 from tripstar.sources.tables import literal_rows
 
 SEEDS = {"payment_dim": PAYMENT_TYPES, "ratecode_dim": RATE_CODES}
@@ -32,14 +31,6 @@ def distinct_members(trips: DataFrame, columns: Sequence[str], name: str) -> Dat
     return stacked.where(F.isnotnull(name)).groupBy(name).agg(F.min(FIRST_MONTH).alias(FIRST_MONTH))
 
 
-def append_missing(table: ParquetTable, rows: DataFrame, key: str) -> DataFrame:
-    """Append and return the rows whose key is not stored. Nothing is written if there are none."""
-    missing = materialize(rows.join(table.read(), key, "left_anti"))
-    if not missing.isEmpty():
-        table.append(missing)
-    return missing
-
-
 def code_rows(table: ParquetTable, labels: Mapping[int, str]) -> DataFrame:
     """A handful of codes in the table's schema, to be written as one file."""
     return literal_rows(table.spark, labels.items(), table.schema).coalesce(1)
@@ -47,7 +38,12 @@ def code_rows(table: ParquetTable, labels: Mapping[int, str]) -> DataFrame:
 
 def seed_codes(table: ParquetTable, labels: Mapping[int, str]) -> DataFrame:
     """Append and return the standard codes that a code table lacks."""
-    return append_missing(table, code_rows(table, labels), key=table.schema.names[0])
+    code = F.col(table.schema.names[0])
+    stored = {row[0] for row in table.read().where(code.isin(*labels)).collect()}
+    missing = code_rows(table, {key: label for key, label in labels.items() if key not in stored})
+    if len(stored) < len(labels):
+        table.append(missing)
+    return missing
 
 
 def vendor_rows(trips: DataFrame) -> DataFrame:
@@ -56,9 +52,9 @@ def vendor_rows(trips: DataFrame) -> DataFrame:
     return vendors.withColumn("vendor_name", decode(F.col("vendor_id"), VENDOR_NAMES))
 
 
-def extend_vendors(table: ParquetTable, trips: DataFrame) -> DataFrame:
-    """Append and return the trips' vendors that are not stored."""
-    return append_missing(table, vendor_rows(trips), "vendor_id")
+def new_vendors(table: ParquetTable, trips: DataFrame) -> DataFrame:
+    """The rows to append for the trips' vendors that are not stored."""
+    return vendor_rows(trips).join(table.read(), "vendor_id", "left_anti")
 
 
 def trip_timestamps(trips: DataFrame) -> DataFrame:
@@ -72,16 +68,16 @@ def datetime_rows(timestamps: DataFrame, after: int = 0) -> DataFrame:
     return keyed.withColumns(calendar_attributes(F.col("full_datetime")))
 
 
-def extend_datetimes(
+def new_datetimes(
     table: MonthlyTable, trips: DataFrame, calendar_months: Collection[Month] | None = None
 ) -> DataFrame:
-    """Append and return the trips' timestamps that are not stored.
+    """The rows to append for the trips' timestamps that are not stored, with their keys fixed.
 
-    The dimension has a row per exact timestamp and is as large as the fact table. If the calendar
-    months in which the trips lie are given, only that part of it is read.
+    The dimension has a row per exact timestamp and is as large as the fact table, so only the
+    calendar months in which the trips lie are read. Giving those saves a pass to find them.
     """
+    if calendar_months is None:
+        times = F.explode(F.array_compact(F.array(PICKUP_TIME, DROPOFF_TIME)))
+        calendar_months = table.months_of(trips.select(times.alias("full_datetime")))
     unseen = trip_timestamps(trips).join(table.read(calendar_months), "full_datetime", "left_anti")
-    added = datetime_rows(unseen, after=table.last_key("datetime_id"))
-    if not added.isEmpty():
-        table.append(added)
-    return added
+    return datetime_rows(unseen, after=table.last_key())

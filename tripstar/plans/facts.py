@@ -42,32 +42,33 @@ def with_dense_ids(trips: DataFrame, after: int) -> DataFrame:
     return number_rows(trips, [*LOAD_MONTH, "src_row"], "trip_id", after)
 
 
+def gaps_fit(after: int, src_rows: Mapping[Month, range]) -> bool:
+    """Whether the row numbers are close enough together for ``with_rising_ids``."""
+    return after + sum(rows.stop - rows.start for rows in src_rows.values()) <= _LAST_ID_WITH_GAPS
+
+
 def with_rising_ids(trips: DataFrame, after: int, src_rows: Mapping[Month, range]) -> DataFrame:
     """Add ``trip_id``, rising from ``after`` in file order, without a shuffle.
 
     Each month gets a block of ids as long as the range of its row numbers, so a rejected row leaves
-    a gap. Row numbers too sparse for that fall back on dense ids.
+    a gap.
     """
+    if not gaps_fit(after, src_rows):
+        raise ValueError("the row numbers are too sparse for trip ids with gaps; use dense ones")
     blocks, last = [], after
     for month, rows in sorted(src_rows.items()):
         block = F.array(F.lit(rows.start), F.lit(last + 1)).cast("array<bigint>")
         blocks += [F.lit(month.number()), block]
         last += rows.stop - rows.start
-        if last > _LAST_ID_WITH_GAPS:
-            return with_dense_ids(trips, after)
     own_block = F.create_map(blocks)[load_month_number()]
     first_row, first_id = own_block[0], own_block[1]
     return trips.withColumn("trip_id", F.col("src_row") - first_row + first_id)
 
 
 def fact_rows(trips: DataFrame, datetimes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Turn validated trips with ids into fact rows. A key that does not resolve fails the job.
-
-    Each task's rows are put in pickup order, so that Parquet's statistics stand in for an index.
-    """
+    """Turn validated trips with ids into fact rows. A key that does not resolve fails the job."""
     keyed = conform(resolve_keys(trips, datetimes, locations))
     # The check is part of a written column, as Spark would drop one whose result is not used.
     unresolved = F.raise_error("a trip's time or location has no dimension row")
     checked_id = F.when(none_null(*SURROGATE_KEYS), F.col("trip_id")).otherwise(unresolved)
-    rows = keyed.withColumn("trip_id", checked_id).select(*TRIPS_FACT.names)
-    return rows.sortWithinPartitions(*LOAD_MONTH, "pickup_datetime_id")
+    return keyed.withColumn("trip_id", checked_id).select(*TRIPS_FACT.names)

@@ -1,14 +1,16 @@
 """Whole loads, each run on its own copy of a folder's warehouse and reported as a table."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.numbers import exact_sum
-from tripstar.functions.rules import LOADED, is_storable
+from tripstar.functions.rules import LOADED
 from tripstar.months import LOAD_MONTH, Month, in_months, rows_per_month
-from tripstar.plans import load
+from tripstar.plans import load, rollback
+from tripstar.plans.archive import archive_months
 from tripstar.plans.dimensions import SEEDS
 from tripstar.plans.load import LoadOptions, Status
 from tripstar.plans.star import TIMES, facts_with
@@ -59,7 +61,7 @@ def monthly_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, landing = _open(spark, sf_dir)
     results = load.backfill(warehouse, landing)
     places = ("pickup_location_id", "pickup_zone", "dropoff_location_id", "dropoff_zone")
-    new_facts = facts_with(warehouse, *TIMES, *places, where=in_months(load.months_loaded(results)))
+    new_facts = facts_with(load.newly_loaded(warehouse, results), *TIMES, *places)
     return new_facts.select(
         "trip_id",
         *LOAD_MONTH,
@@ -152,9 +154,40 @@ def quarantine_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every pending month, setting unfit rows aside, and tell what became of each row."""
     warehouse, landing = _open(spark, sf_dir)
     results = load.backfill(warehouse, landing, options=LoadOptions(quarantine=True))
-    stored = landing.trips(load.months_loaded(results)).where(is_storable())
-    set_aside = warehouse.quarantine.read().select("src_row", *LOAD_MONTH, "reason")
-    return stored.select("src_row", *LOAD_MONTH, F.lit(LOADED).alias("outcome")).union(set_aside)
+    set_aside = warehouse.quarantine.read().select("src_row", "reason")
+    delivered = landing.trips(load.months_loaded(results)).join(set_aside, "src_row", "left")
+    outcome = F.coalesce("reason", F.lit(LOADED))
+    return delivered.select("src_row", *LOAD_MONTH, outcome.alias("outcome"))
+
+
+def rollback_loads(
+    spark: SparkSession, sf_dir: str, cutoff: datetime = datetime(2024, 11, 15)
+) -> DataFrame:
+    """Undo the loads after an instant, and show what that did to each location version."""
+    warehouse = working_copy(TableFolder(spark, sf_dir))
+    before = {name: warehouse[name] for name in warehouse.tables}
+    rollback.roll_back(warehouse, cutoff)
+    return rollback.version_changes(before, warehouse)
+
+
+def archive_old_months(spark: SparkSession, sf_dir: str, keep: int = 3) -> DataFrame:
+    """Move all but the latest months to an archive, and total the tables of both stores."""
+    live = working_copy(TableFolder(spark, sf_dir))
+    archive = Warehouse(spark, new_folder(spark, "archive"))
+    archive_months(live, archive, keep)
+
+    def totals(store: str, rows: DataFrame, name: str) -> DataFrame:
+        key = rows["year"] * 100 + rows["month"] if name == "etl_metadata" else rows[0]
+        return rows.agg(
+            F.lit(store).alias("store"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(key.cast("decimal(38,0)"))).alias("key_sum"),
+        )
+
+    stores = {"live": live, "archive": archive}
+    each = (totals(store, stores[store][name], name) for store in stores for name in live.tables)
+    return reduce(DataFrame.union, each)
 
 
 def _before_and_after(facts_before: DataFrame, warehouse: Warehouse, flag: Column) -> DataFrame:

@@ -45,7 +45,7 @@ def merge_locations(table: ParquetTable, stage: DataFrame) -> Merge:
 
     Closed and opened versions take effect in one write. Nothing is written if nothing changed.
     """
-    merge = LOCATIONS.merge(table.read(), stage)
+    merge = LOCATIONS.merge(table.read(), stage, table.last_key() if table.key else None)
     if not merge.opened.isEmpty():
         table.replace(merge.history)
     return merge

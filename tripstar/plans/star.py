@@ -1,12 +1,14 @@
 """Reading facts together with attributes of their dimensions."""
 
 from collections import defaultdict
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.functions.logic import none_null
+from tripstar.functions.logic import any_of, none_null
+from tripstar.months import Month, in_months
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.schemas import FOREIGN_KEYS, ZONE_ATTRIBUTES
 from tripstar.sources.tables import Tables
@@ -46,6 +48,8 @@ ATTRIBUTES = {
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 TIMES = ("pickup_datetime", "dropoff_datetime")
 
+_KEY_RANGES = 32
+
 
 def with_attributes(facts: DataFrame, tables: Tables, *attributes: str) -> DataFrame:
     """Add the named ``ATTRIBUTES`` to facts.
@@ -74,3 +78,29 @@ def facts_with(tables: Tables, *attributes: str, where: Column | None = None) ->
 def resolved_facts(tables: Tables, *attributes: str, where: Column | None = None) -> DataFrame:
     """Like ``facts_with``, but only the facts for which all the attributes are known."""
     return facts_with(tables, *attributes, where=where).where(none_null(*attributes))
+
+
+def of_months(
+    tables: Tables, months: Collection[Month], datetimes: DataFrame | None = None
+) -> Tables:
+    """The facts of some load months and their dimensions, at a cost that no history adds to.
+
+    The datetime dimension grows with all facts ever loaded. Unless the part to use is given, it is
+    cut to a few ranges around the keys that these facts name, which lets the scan skip the rest.
+    """
+    facts = tables["trips_fact"].where(in_months(months))
+    if datetimes is None:
+        datetimes = tables["datetime_dim"].where(_near_named_datetimes(facts))
+    small = {name: tables[name] for name in FOREIGN_KEYS if name != "datetime_dim"}
+    return {**small, "trips_fact": facts, "datetime_dim": datetimes}
+
+
+def _near_named_datetimes(facts: DataFrame) -> Column:
+    key, columns = FOREIGN_KEYS["datetime_dim"]
+    named = facts.select(F.explode(F.array(*columns)).alias(key)).dropna()
+    lowest, highest = named.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.floor(F.col(key) / ((highest - lowest) / _KEY_RANGES + 1))
+    ranges = named.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return any_of(F.col(key).between(first, last) for _, first, last in ranges)

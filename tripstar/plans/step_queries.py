@@ -87,7 +87,8 @@ def vendor_dim_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vendor dimension after adding the new vendors of accepted trips."""
     source = TableFolder(spark, sf_dir)
     table = _copy_of(source, "vendor_dim")
-    added = dimensions.extend_vendors(table, cleaning.accepted_trips(source["trips_raw"]))
+    added = dimensions.new_vendors(table, cleaning.accepted_trips(source["trips_raw"]))
+    table.append(added)
     return _flag_inserted(table, added)
 
 
@@ -102,7 +103,8 @@ def datetime_dim_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that accepted trips add to the stored datetime dimension."""
     source = TableFolder(spark, sf_dir)
     table = _copy_of(source, "datetime_dim")
-    added = dimensions.extend_datetimes(table, cleaning.accepted_trips(source["trips_raw"]))
+    added = dimensions.new_datetimes(table, cleaning.accepted_trips(source["trips_raw"]))
+    table.append(added)
     return added.select(*schemas.DATETIME_DIM.names)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tripstar.sources.parquet_table import MonthlyTable, ParquetTable
 from tripstar.sources.scratch import new_folder
 from tripstar.sources.tables import TableFolder, Tables, literal_rows
 
+# Marks the writes to the fact table that hold one piece of a month.
+PIECE_LABEL = "piece"
+
 
 class Warehouse:
     """The tables under ``path``. ``warehouse[name]`` reads one, so reports can run on it."""
@@ -25,16 +29,26 @@ class Warehouse:
         self.spark = spark
         self.path = path
 
-        self.facts = MonthlyTable(spark, f"{path}/trips_fact", schemas.TRIPS_FACT)
-        self.datetimes = MonthlyTable(
-            spark, f"{path}/datetime_dim", schemas.DATETIME_DIM, dated_by="full_datetime"
+        def table[Kind](kind: type[Kind], name: str, **layout: Any) -> Kind:
+            return kind(spark, f"{path}/{name}", schemas.WAREHOUSE_TABLES[name], **layout)
+
+        # Sorted files let Parquet's statistics stand in for an index.
+        self.facts = table(
+            MonthlyTable, "trips_fact", key="trip_id", sort_by=["pickup_datetime_id"]
+        )
+        self.datetimes = table(
+            MonthlyTable,
+            "datetime_dim",
+            dated_by="full_datetime",
+            key="datetime_id",
+            sort_by=["datetime_id"],
         )
         self.quarantine = MonthlyTable(spark, f"{path}/quarantine", schemas.QUARANTINE)
-
-        monthly = {"trips_fact": self.facts, "datetime_dim": self.datetimes}
         self.tables: dict[str, ParquetTable] = {
-            name: monthly.get(name) or ParquetTable(spark, f"{path}/{name}", schema)
-            for name, schema in schemas.WAREHOUSE_TABLES.items()
+            **{name: table(ParquetTable, name) for name in schemas.WAREHOUSE_TABLES},
+            "trips_fact": self.facts,
+            "datetime_dim": self.datetimes,
+            "location_dim": table(ParquetTable, "location_dim", key="location_sk"),
         }
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -48,8 +62,16 @@ class Warehouse:
         if missing:
             raise FileNotFoundError(f"{self.path} is not set up; it lacks {', '.join(missing)}")
 
+    def create_missing_tables(self) -> None:
+        """Create, empty and without codes, those of the seven tables that do not exist."""
+        missing = [table for table in self.tables.values() if not table.exists()]
+        run_together(self.spark, *(table.clear for table in missing))
+
     def rebuild(self) -> None:
-        """Create every table anew: empty, but for the standard payment and rate codes."""
+        """Create every table anew: empty, but for the standard payment and rate codes.
+
+        Keys count on from where they were, so that published copies can tell old rows from new.
+        """
         # The ledger goes first, so a rebuild that stops leaves no month claiming to be loaded.
         self.tables["etl_metadata"].clear()
         jobs = [
@@ -67,6 +89,10 @@ class Warehouse:
     def ledger(self) -> dict[Month, datetime]:
         return loaded_months(self)
 
+    def pieces_stored(self, month: Month) -> int:
+        """How many pieces of a month that is loaded in pieces are in the fact table."""
+        return sum(PIECE_LABEL in write for write in self.facts.writes_by_month().get(month, ()))
+
     def record(self, times: Mapping[Month, datetime]) -> None:
         """Enter months in the ledger. A month that is there already keeps one row."""
         table, stored = self.tables["etl_metadata"], self.ledger()
@@ -85,7 +111,7 @@ class Warehouse:
             table.replace_months(table.read([]), months)
 
     def unused_folders(self) -> list[str]:
-        """Folders that later writes have replaced. No job deletes them."""
+        """Folders that later writes have replaced. Deleting them frees space and no key."""
         tables = (*self.tables.values(), self.quarantine)
         return [folder for table in tables for folder in table.unused_folders()]
 
@@ -101,6 +127,18 @@ def loaded_months(tables: Tables) -> dict[Month, datetime]:
     return {Month(year, month): loaded_at for year, month, loaded_at in sorted(entries)}
 
 
+def load_versions(tables: Tables) -> dict[Month, str]:
+    """For each loaded month, a text that every new load of it changes. No fact is read.
+
+    Tables that are not a warehouse have only their ledger times to tell this by.
+    """
+    writes = tables.facts.writes_by_month() if isinstance(tables, Warehouse) else {}
+    return {
+        month: " ".join([loaded_at.isoformat(), *writes.get(month, ())])
+        for month, loaded_at in loaded_months(tables).items()
+    }
+
+
 def row_counts(tables: Tables) -> DataFrame:
     """The number of rows in each of the seven tables."""
     counts = (

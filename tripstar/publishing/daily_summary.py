@@ -1,95 +1,116 @@
 """A daily summary per pickup location, kept up to date one load month at a time."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstar.functions.clock import month_number
 from tripstar.functions.measures import trips_and_revenue
-from tripstar.months import LOAD_MONTH, Month, in_months
-from tripstar.plans.star import resolved_facts
-from tripstar.plans.warehouse import loaded_months
-from tripstar.schemas import DATE, INT, LONG, TOTAL, schema_of
+from tripstar.functions.numbers import exact_sum
+from tripstar.months import LOAD_MONTH, Month, load_month_number
+from tripstar.plans.star import of_months, resolved_facts
+from tripstar.plans.warehouse import load_versions
+from tripstar.schemas import DATE, INT, LONG, TEXT, TOTAL, schema_of
 from tripstar.sources.parquet_table import MonthlyTable, ParquetTable
-from tripstar.sources.scratch import materialize
+from tripstar.sources.scratch import materialize_and_measure, own_scratch
 from tripstar.sources.tables import Tables, literal_rows
 
 _KEY = ["pickup_date", "location_id"]
-_SUMMARY = schema_of(
-    pickup_date=DATE, location_id=LONG, trips=LONG, revenue=TOTAL, counted_months=T.ArrayType(INT)
-)
-_MERGED_MONTHS = schema_of(load_year=INT, load_month=INT, last_trip_id=LONG)
+_TOTALS = {"pickup_date": DATE, "location_id": LONG, "trips": LONG, "revenue": TOTAL}
+_SUMMARY = schema_of(**_TOTALS, load_months=LONG)
+_SHARES = schema_of(**_TOTALS, load_year=INT, load_month=INT)
+_MERGED = schema_of(load_year=INT, load_month=INT, version=TEXT, reach=T.ArrayType(INT))
+
+
+class _Merged(NamedTuple):
+    """The load of a month that is merged, if any, and the calendar months that its trips reach."""
+
+    version: str | None = None
+    reach: Collection[int] = ()
 
 
 class DailySummary:
     """Trips and revenue per pickup day and location. Late trips update the day they belong to.
 
-    A second table records which load months are merged. Each summary row also lists the months it
-    has counted, so that a month does not count twice if a job stops between the two writes.
+    Each load month's share is kept as well. A day is always summed anew from the shares, so nothing
+    counts twice after a stop, and a month can be swapped without reading another month's facts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.days = MonthlyTable(spark, f"{path}/days", _SUMMARY, dated_by="pickup_date")
-        self.merged = ParquetTable(spark, f"{path}/merged_months", _MERGED_MONTHS)
+        self.shares = MonthlyTable(spark, f"{path}/shares", _SHARES)
+        self.merged = ParquetTable(spark, f"{path}/merged_months", _MERGED)
 
     def read(self) -> DataFrame:
         """The summary, with the number of load months that each row draws on."""
-        load_months = F.size("counted_months").cast(LONG).alias("load_months")
-        return self.days.read().select(*_KEY, "trips", "revenue", load_months)
+        return self.days.read()
+
+    def unused_folders(self) -> list[str]:
+        tables = (self.days, self.shares, self.merged)
+        return [folder for table in tables for folder in table.unused_folders()]
 
     def merge(self, tables: Tables, months: Iterable[Month]) -> list[Month]:
-        """Merge those of the months that are loaded and not merged yet, and return them.
+        """Merge those of the months that are loaded and not merged yet, and return what changed.
 
-        If a merged month has been reloaded or withdrawn since, the summary is made anew.
+        Merged months that have been reloaded or withdrawn since are swapped or taken out. If there
+        is nothing to do, no fact is read.
         """
-        # Every load gives new trip ids, so a month's highest id tells its loads apart.
-        last_ids = _by_month(tables["trips_fact"].groupBy(*LOAD_MONTH).max("trip_id"))
-        loaded = {month: last_ids.get(month) for month in loaded_months(tables)}
-        merged = _by_month(self.merged.read())
-        wanted = loaded.keys() & {*months, *merged}
-        if not merged.items() <= loaded.items():
-            self.days.clear()
-            self.merged.clear()
-            merged = {}
-        new = sorted(wanted - merged.keys())
-        if not new:
+        versions = load_versions(tables)
+        merged = {
+            Month(year, month): _Merged(version, reach or ())
+            for year, month, version, reach in self.merged.read().collect()
+        }
+        merged |= {month: _Merged() for month in versions.keys() & set(months) - merged.keys()}
+        due = sorted(month for month in merged if merged[month].version != versions.get(month, ""))
+        if not due:
             return []
-        pickup = ("pickup_datetime", "pickup_location_id")
-        facts = resolved_facts(tables, *pickup, where=in_months(new))
-        totals = materialize(
-            facts.groupBy(
-                *LOAD_MONTH,
-                F.col("pickup_datetime").cast("date").alias("pickup_date"),
-                F.col("pickup_location_id").alias("location_id"),
-            ).agg(*trips_and_revenue())
-        )
-        for month in new:
-            self._merge_month(totals.where(in_months([month])), month)
-        entries = [(*month, loaded[month]) for month in new]
-        self.merged.append(literal_rows(self.spark, entries, _MERGED_MONTHS))
-        return new
-
-    def _merge_month(self, totals: DataFrame, month: Month) -> None:
-        """Insert new rows and add to existing ones, in the calendar months that the trips touch."""
-        touched = self.days.months_of(totals)
+
+        with own_scratch(self.spark):
+            shares, reach = _shares_of(tables, [month for month in due if month in versions])
+            # Noting first which days may change lets a job that follows a stop find all of them.
+            for month in due:
+                merged[month] = _Merged(None, {*merged[month].reach, *reach.get(month, ())})
+            self._record(merged)
+            self.shares.replace_months(shares, due)
+        for month in due:
+            self._sum_days(month, merged)
+            merged[month] = _Merged(versions.get(month), reach.get(month, ()))
+        self._record({month: state for month, state in merged.items() if state.version})
+        return due
+
+    def _sum_days(self, month: Month, merged: Mapping[Month, _Merged]) -> None:
+        """Insert, update and remove rows, in the calendar months that one load month reaches."""
+        touched = set(merged[month].reach)
         if not touched:
             return
-        added = totals.select(*_KEY, F.struct("trips", "revenue").alias("added"))
-        counted = F.coalesce("counted_months", F.array())
-        is_due = F.isnotnull("added") & ~F.array_contains(counted, month.number())
-        updated = {
-            "trips": F.zeroifnull("trips") + F.col("added.trips"),
-            "revenue": F.zeroifnull("revenue") + F.col("added.revenue"),
-            "counted_months": F.array_append(counted, month.number()),
-        }
-        joined = self.days.read(touched).join(added, _KEY, "full")
-        merged = joined.withColumns(
-            {name: F.when(is_due, value).otherwise(F.col(name)) for name, value in updated.items()}
-        )
-        self.days.replace_months(merged, touched)
+        complete = (other for other, state in merged.items() if state.version)
+        others = [other for other in complete if not touched.isdisjoint(merged[other].reach)]
+        shares = self.shares.read([month, *others])
+        days = shares.where(month_number(F.col("pickup_date")).isin(*touched)).groupBy(*_KEY)
+        sums = F.sum("trips"), exact_sum("revenue"), F.count("*")
+        summary = days.agg(*sums).toDF(*_SUMMARY.names)
+        self.days.replace_months(summary, [Month.from_number(number) for number in touched])
+
+    def _record(self, merged: Mapping[Month, _Merged]) -> None:
+        entries = [(*month, version, sorted(reach)) for month, (version, reach) in merged.items()]
+        self.merged.replace(literal_rows(self.spark, entries, _MERGED).coalesce(1))
 
 
-def _by_month(last_ids: DataFrame) -> dict[Month, int | None]:
-    return {Month(year, month): last_id for year, month, last_id in last_ids.collect()}
+def _shares_of(tables: Tables, months: list[Month]) -> tuple[DataFrame, dict[Month, list[int]]]:
+    """These load months' totals by day and location, and the calendar months that each reaches."""
+    facts = resolved_facts(of_months(tables, months), "pickup_datetime", "pickup_location_id")
+    by_day = facts.groupBy(
+        *LOAD_MONTH,
+        F.col("pickup_datetime").cast("date").alias("pickup_date"),
+        F.col("pickup_location_id").alias("location_id"),
+    )
+    pairs = F.collect_set(F.array(load_month_number(), month_number(F.col("pickup_date"))))
+    shares, found = materialize_and_measure(by_day.agg(*trips_and_revenue()), pairs=pairs)
+    reach: dict[Month, list[int]] = {}
+    for loaded_in, picked_up_in in found["pairs"]:
+        reach.setdefault(Month.from_number(loaded_in), []).append(picked_up_in)
+    return shares, reach

@@ -1,12 +1,15 @@
 """A flat copy of the facts, for tools that cannot join."""
 
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.months import in_months
 from tripstar.plans.facts import SURROGATE_KEYS
 from tripstar.plans.star import ROUTE, TIMES, facts_with, with_attributes
 from tripstar.plans.warehouse import loaded_months
-from tripstar.sources.parquet_table import ParquetTable
+from tripstar.sources import filesystem
 from tripstar.sources.tables import Tables
 
 LABELS = (
@@ -19,12 +22,21 @@ LABELS = (
     "rate_description",
 )
 
+_MONTH_FOLDERS = "pickup_month=*"
+
+# Readers of Parquet pass over names that begin with an underscore.
+_STAGING, _REPLACED = "_staging-", "_replaced-"
+
+
+def export_trips(tables: Tables, path: str) -> DataFrame:
+    """Make ``path`` a plain Parquet table of the completely loaded facts, and read it back.
 
-def export_trips(tables: Tables, path: str) -> ParquetTable:
-    """Replace the table at ``path`` by the completely loaded facts, with all keys resolved.
+    All keys are resolved. It has a folder per ``pickup_month``, and its files are in pickup order,
+    so that a date range is found without a scan. Facts without a pickup time are kept, in the
+    folder for null.
 
-    It has a folder per ``pickup_month``, and its files are in pickup order, so that a date range is
-    found without a scan. Facts without a pickup time are kept, in the folder for null.
+    The new table is written out of sight and then swapped in, month folder by month folder. An
+    earlier export is kept in a hidden folder; see ``replaced_exports``.
     """
     timed = facts_with(tables, *TIMES, where=in_months(loaded_months(tables)))
     month = F.trunc(F.col("pickup_datetime").cast("date"), "month")
@@ -33,6 +45,21 @@ def export_trips(tables: Tables, path: str) -> ParquetTable:
     ranged = timed.withColumn("pickup_month", month).repartitionByRange(*order)
     flat = with_attributes(ranged, tables, *ROUTE, *LABELS).drop(*SURROGATE_KEYS)
 
-    export = ParquetTable(flat.sparkSession, path, flat.schema, partition_by=["pickup_month"])
-    export.replace(flat.sortWithinPartitions(*order))
-    return export
+    spark, run = flat.sparkSession, uuid.uuid4().hex
+    staging = f"{path}/{_STAGING}{run}"
+    flat.sortWithinPartitions(*order).write.parquet(staging, partitionBy="pickup_month")
+    _move_months(spark, path, f"{path}/{_REPLACED}{run}")
+    _move_months(spark, staging, path)
+    filesystem.remove(spark, staging)
+    return spark.read.schema(flat.schema).parquet(filesystem.escape_glob(path))
+
+
+def replaced_exports(spark: SparkSession, path: str) -> list[str]:
+    """Earlier and unfinished exports, which an operator may delete while no export runs."""
+    names = filesystem.find(spark, path, f"{{{_STAGING},{_REPLACED}}}*")
+    return [f"{path}/{name}" for name in names]
+
+
+def _move_months(spark: SparkSession, source: str, target: str) -> None:
+    for name in filesystem.find(spark, source, _MONTH_FOLDERS):
+        filesystem.move(spark, f"{source}/{name}", f"{target}/{name}")

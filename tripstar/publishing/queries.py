@@ -1,27 +1,32 @@
 """The publishing jobs over a folder of tables, each returning what it reads back."""
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.functions.numbers import exact_sum
+from tripstar.months import LOAD_MONTH, Month
 from tripstar.operators.lookup import Lookup, look_up
+from tripstar.plans.load import LoadOptions, backfill
 from tripstar.plans.star import TIMES
-from tripstar.plans.warehouse import loaded_months, open_tables
+from tripstar.plans.warehouse import loaded_months, open_tables, working_copy
 from tripstar.publishing.daily_summary import DailySummary
-from tripstar.publishing.database import publish, read_published
+from tripstar.publishing.database import publish, read_published, synchronize
 from tripstar.publishing.export import LABELS, export_trips
 from tripstar.sources.database import Database, embedded_database
+from tripstar.sources.landing import LandedTables
 from tripstar.sources.scratch import materialize, new_folder
+from tripstar.sources.tables import TableFolder
 
-# Session setting with the JDBC URL for the round trip. Only a local session can do without.
+# Session setting with the JDBC URL for the database queries. Only a local session can do without.
 DATABASE_URL_SETTING = "spark.tripstar.database.url"
 
 
 def wide_trip_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the completely loaded facts as one flat table, laid out by pickup month."""
     export = export_trips(open_tables(spark, sf_dir), new_folder(spark, "export"))
-    return export.read().select("trip_id", "pickup_month", *TIMES, *LABELS, "total_amount")
+    return export.select("trip_id", "pickup_month", *TIMES, *LABELS, "total_amount")
 
 
 def daily_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,8 +41,7 @@ def daily_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def database_publish_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish facts and locations to a database, an embedded one by default, and read them back."""
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as target:
+    with _database(spark) as target:
         publish(open_tables(spark, sf_dir), target, ["location_dim", "trips_fact"])
         versions = read_published(target, "location_dim")
         facts = read_published(target, "trips_fact").select(
@@ -56,3 +60,35 @@ def database_publish_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     joined = look_up(facts, Lookup(pickups, ["pickup_location_sk"]), row_id="trip_id")
     return joined.drop("pickup_location_sk")
+
+
+def database_synchronize(
+    spark: SparkSession, sf_dir: str, withdrawn: Month = Month(2024, 8)
+) -> DataFrame:
+    """Publish; load, reload and withdraw months; synchronize; and total the database's months."""
+    source = TableFolder(spark, sf_dir)
+    warehouse = working_copy(source)
+    with _database(spark) as target:
+        publish(warehouse, target)
+        landing = LandedTables(source["trips_raw"], source["zone_lookup"])
+        backfill(warehouse, landing, options=LoadOptions(reload=True))
+        warehouse.withdraw([withdrawn])
+        synchronize(warehouse, target)
+
+        versions = read_published(target, "location_dim").select("location_sk", "is_current")
+        pickups = materialize(versions.withColumnRenamed("location_sk", "pickup_location_sk"))
+        facts = read_published(target, "trips_fact")
+        facts = look_up(facts, Lookup(pickups, ["pickup_location_sk"]), row_id="trip_id")
+        ledger = read_published(target, "etl_metadata").select("year", "month").toDF(*LOAD_MONTH)
+        by_month = facts.unionByName(ledger, allowMissingColumns=True).groupBy(*LOAD_MONTH)
+        totals = by_month.agg(
+            F.count("trip_id").alias("facts"),
+            exact_sum("total_amount").alias("revenue"),
+            F.count_if(~F.col("is_current")).alias("superseded_pickups"),
+        )
+        return materialize(totals)
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[Database]:
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    return nullcontext(Database(spark, url)) if url else embedded_database(spark)

@@ -112,7 +112,8 @@ def match_reversed_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def revenue_net_of_reversals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """By how much each month's loaded revenue is overstated by charges that were cancelled."""
-    return repeats.net_revenue(open_tables(spark, sf_dir)["trips_raw"])
+    source = open_tables(spark, sf_dir)
+    return repeats.net_revenue(source["trips_raw"], source)
 
 
 def ledger_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

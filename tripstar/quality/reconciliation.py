@@ -9,7 +9,7 @@ from tripstar.months import LOAD_MONTH, in_months, rows_per_month
 from tripstar.operators.grouping import count_by_either
 from tripstar.plans import cleaning
 from tripstar.plans.locations import zone_listings
-from tripstar.plans.star import TIMES, facts_with
+from tripstar.plans.star import TIMES, facts_with, of_months
 from tripstar.plans.warehouse import loaded_months
 from tripstar.schemas import CHARGES, DROPOFF_TIME, INT, PICKUP_TIME, ZONE_ATTRIBUTES, schema_of
 from tripstar.sources.tables import Tables, literal_rows
@@ -39,10 +39,10 @@ def ledger_states(trips: DataFrame, tables: Tables) -> DataFrame:
 
 def redelivery_changes(trips: DataFrame, tables: Tables) -> DataFrame:
     """The trips that reloading each redelivered month would add, remove or change."""
-    redelivered = in_months(sorted(loaded_months(tables).keys() & rows_per_month(trips).keys()))
+    redelivered = sorted(loaded_months(tables).keys() & rows_per_month(trips).keys())
     identity = [*LOAD_MONTH, "vendor_id", *TIMES]
-    stored = facts_with(tables, *TIMES, where=redelivered)
-    new = cleaning.conform(cleaning.fact_trips(trips.where(redelivered)))
+    stored = facts_with(of_months(tables, redelivered), *TIMES)
+    new = cleaning.conform(cleaning.fact_trips(trips.where(in_months(redelivered))))
     new = new.withColumnsRenamed(dict(zip((PICKUP_TIME, DROPOFF_TIME), TIMES)))
 
     def side(rows: DataFrame, is_new: bool) -> DataFrame:

@@ -1,17 +1,23 @@
 """Rows that repeat or cancel other rows. The load stores repeats, and keeps cancelled charges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.logic import none_null
-from tripstar.functions.numbers import exact_sum, nan_to_null
-from tripstar.months import LOAD_MONTH, load_month_number
+from tripstar.functions.numbers import nan_to_null
+from tripstar.functions.rules import UNFIT, load_outcome
+from tripstar.months import LOAD_MONTH, Month, in_months, load_month_number
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.operators.skew import HotKeys
 from tripstar.operators.windows import OrderedGroups, count_before
-from tripstar.plans.cleaning import conform, fact_trips, without_nan
-from tripstar.schemas import SOURCE_COLUMNS, TOTAL, TRIP_IDENTITY
+from tripstar.plans.cleaning import fact_trips, without_nan
+from tripstar.plans.star import ROUTE, TIMES, facts_with
+from tripstar.plans.warehouse import loaded_months
+from tripstar.schemas import INT, MONEY, SOURCE_COLUMNS, TEXT, TOTAL, TRIP_IDENTITY, schema_of
 from tripstar.sources.scratch import materialize
+from tripstar.sources.tables import Tables, literal_rows
+
+_MONTH_STATES = schema_of(load_year=INT, load_month=INT, state=TEXT)
 
 
 def duplicates(trips: DataFrame) -> DataFrame:
@@ -67,17 +73,50 @@ def reversals(trips: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue(trips: DataFrame) -> DataFrame:
-    """Each month's revenue as a load would store it, less the charges that any file reverses."""
-    cancelled = reversals(trips).select(F.col("charge_src_row").alias("src_row")).dropna()
-    flags = materialize(cancelled.withColumn("is_cancelled", F.lit(True)))
-    facts = look_up(conform(fact_trips(trips)), Lookup(flags, ["src_row"]), row_id="src_row")
-    total = F.col("total_amount")
-    stored, lost = exact_sum(total), exact_sum(F.when(F.col("is_cancelled"), total))
-    return facts.groupBy(*LOAD_MONTH).agg(
-        F.count("*").alias("facts"),
-        F.count("is_cancelled").alias("cancelled_facts"),
-        stored.alias("revenue"),
-        lost.alias("cancelled_revenue"),
-        (stored - lost).cast(TOTAL).alias("net_revenue"),
+def net_revenue(trips: DataFrame, tables: Tables) -> DataFrame:
+    """Each month's ``state`` and revenue, less the charges that any delivered row reverses.
+
+    A 'loaded' month counts its stored facts, whatever has been delivered for it since. A 'pending'
+    one counts the facts that a load would store, and one that 'would_fail' has none. Each reversal
+    cancels one fact of the same trip and amount in cents, in the earliest month that has one left.
+    """
+    states = dict.fromkeys(loaded_months(tables), "loaded")
+    unfit = trips.where(~in_months(states)).groupBy(*LOAD_MONTH)
+    for year, month, fails in unfit.agg(F.bool_or(load_outcome().isin(*UNFIT))).collect():
+        states[Month(year, month)] = "would_fail" if fails else "pending"
+
+    def months_that_are(wanted: str) -> Column:
+        return in_months(month for month, state in states.items() if state == wanted)
+
+    alike = [*TRIP_IDENTITY, "total_amount"]
+    stored = facts_with(tables, *TIMES, *ROUTE, where=months_that_are("loaded"))
+    stored = stored.select(*LOAD_MONTH, "vendor_id", *TIMES, *ROUTE, "total_amount")
+    in_cents = F.col("total_amount").try_cast(MONEY)
+    pending = fact_trips(trips.where(months_that_are("pending")))
+    pending = pending.withColumn("total_amount", in_cents).select(*LOAD_MONTH, *alike)
+    charges = pending.union(stored).groupBy(*LOAD_MONTH, *alike).agg(F.count("*").alias("facts"))
+    negative = trips.where(F.col("total_amount") < 0).withColumn("total_amount", -in_cents)
+    reversed_charges = negative.groupBy(*alike).agg(F.count("*").alias("reversals"))
+
+    facts, total = F.col("facts"), F.col("total_amount")
+    earlier = F.sum(facts).over(Window.partitionBy(*alike).orderBy(*LOAD_MONTH)) - facts
+    cancelled = F.least(facts, F.greatest(F.zeroifnull("reversals") - earlier, F.lit(0)))
+    matched = charges.join(reversed_charges, alike, "left").withColumn("cancelled", cancelled)
+    sums = matched.groupBy(*LOAD_MONTH).agg(
+        F.sum(facts).alias("facts"),
+        F.sum("cancelled").alias("cancelled_facts"),
+        F.sum(facts * total).alias("revenue"),
+        F.sum(F.col("cancelled") * total).alias("cancelled_revenue"),
+    )
+    listed = [(*month, state) for month, state in states.items()]
+    months = literal_rows(trips.sparkSession, listed, _MONTH_STATES)
+    revenue, lost = F.zeroifnull("revenue"), F.zeroifnull("cancelled_revenue")
+    return months.join(sums, list(LOAD_MONTH), "left").withColumns(
+        {
+            "facts": F.zeroifnull("facts"),
+            "cancelled_facts": F.zeroifnull("cancelled_facts"),
+            "revenue": revenue.cast(TOTAL),
+            "cancelled_revenue": lost.cast(TOTAL),
+            "net_revenue": (revenue - lost).cast(TOTAL),
+        }
     )

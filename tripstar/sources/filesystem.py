@@ -54,3 +54,18 @@ def make_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     filesystem, location = _open(spark, path)
     with closing(filesystem.create(location, False)) as stream:
         stream.write(content)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system. The target must not exist."""
+    filesystem, location = _open(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_open(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that is in it. This is only for folders that the same job made."""
+    filesystem, location = _open(spark, path)
+    filesystem.cancelDeleteOnExit(location)
+    filesystem.delete(location, True)

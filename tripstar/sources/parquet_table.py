@@ -6,37 +6,60 @@ each write goes to a new numbered folder, which counts only once a marker file i
     trips_fact/write=000001-all/load_year=2025/load_month=1/...
     trips_fact/write=000002-months/load_year=2025/load_month=1/...
 
-So a write takes effect whole or not at all, and nothing is ever deleted. A table has one writer at
-a time.
+So a write takes effect whole or not at all, and no job deletes what another wrote. A table has one
+writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.months import LOAD_MONTH, Month, rows_per_month
 from tripstar.sources import filesystem
-from tripstar.sources.scratch import materialize
+from tripstar.sources.scratch import materialize, own_scratch
 from tripstar.sources.tables import literal_rows
 
 _MARKER = "_COMMITTED"
+_LAST_KEY = "_LAST_KEY."
 
 # What a write replaces. This ends the name of its folder.
 _ALL, _MONTHS, _NOTHING = "all", "months", "append"
 
 
+class _Staged(NamedTuple):
+    """A write that is not committed yet, and the aggregates observed while it ran."""
+
+    folder: str
+    last_key: int
+    totals: dict[str, Any]
+
+
 class ParquetTable:
-    """A table with a declared schema that can be appended to or replaced."""
+    """A table with a declared schema that can be appended to or replaced.
+
+    ``key`` names a column that each write continues. Files are put in the order of ``sort_by``.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        key: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.key = key
+        self.sort_by = tuple(sort_by)
+        self._own_writes: list[str] = []
 
     def exists(self) -> bool:
         return bool(self._live_writes())
@@ -45,25 +68,32 @@ class ParquetTable:
         """The rows as of now; later writes do not change them. Empty if nothing is written."""
         return self._read(self._live_writes())
 
-    def append(self, rows: DataFrame) -> None:
-        self._commit(self._write(rows, _NOTHING))
+    def append(self, rows: DataFrame, **totals: Column) -> dict[str, Any]:
+        """Add rows, and return aggregates of them. Adding no rows leaves no trace."""
+        staged = self._write(rows, _NOTHING, totals)
+        if staged.totals["_rows"]:
+            self._commit(staged)
+        else:
+            filesystem.remove(self.spark, staged.folder)
+        return {name: staged.totals[name] for name in totals}
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(self._write(rows, _ALL))
+        self._commit(self._write(rows, _ALL, {}))
 
     def clear(self) -> None:
         self.replace(self._read([]))
 
-    def last_key(self, column: str) -> int:
-        """The highest value of a key that each write continues, or 0.
+    def last_key(self) -> int:
+        """The highest value that ``key`` has ever had in this table, or 0.
 
-        Only the newest write with rows is read, so the cost does not grow with the history.
+        Every commit carries it on, so it outlives the rows themselves and costs no scan.
         """
-        for write in reversed(self._live_writes()):
-            highest = self._read([write]).agg(F.max(column)).first()[0]
-            if highest is not None:
-                return highest
-        return 0
+        writes = self._live_writes()
+        if not writes:
+            return 0
+        for marker in filesystem.find(self.spark, f"{self.path}/{writes[-1]}", f"{_LAST_KEY}*"):
+            return int(marker.removeprefix(_LAST_KEY))
+        return self._read(writes).agg(F.max(self.key)).first()[0] or 0
 
     def folders(self) -> list[str]:
         """The folders that hold the table now, for tools that read Parquet directly."""
@@ -75,6 +105,13 @@ class ParquetTable:
         writes = filesystem.find(self.spark, self.path, "write=*")
         return [f"{self.path}/{write}" for write in writes if write not in live]
 
+    def free_own_writes(self) -> None:
+        """Delete the unused folders that this object wrote. Earlier reads of them then fail."""
+        own = tuple(f"{folder}/" for folder in self._own_writes)
+        for folder in self.unused_folders():
+            if f"{folder}/".startswith(own):
+                filesystem.remove(self.spark, folder)
+
     def _live_writes(self) -> list[str]:
         """The finished writes since the table was last replaced, oldest first."""
         markers = filesystem.find(self.spark, self.path, f"write=*/{_MARKER}")
@@ -92,14 +129,24 @@ class ParquetTable:
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _write(self, rows: DataFrame, replaces: str) -> str:
+    def _write(self, rows: DataFrame, ending: str, totals: dict[str, Column]) -> _Staged:
         last = max(map(_number, filesystem.find(self.spark, self.path, "write=*")), default=0)
-        folder = f"{self.path}/write={last + 1:06d}-{replaces}"
-        self._stored_columns(rows).write.parquet(folder, partitionBy=self.partition_by or None)
-        return folder
-
-    def _commit(self, folder: str) -> None:
-        filesystem.make_file(self.spark, f"{folder}/{_MARKER}")
+        folder = f"{self.path}/write={last + 1:06d}-{ending}"
+        totals = {**totals, "_rows": F.count("*"), "_key": F.max(self.key or F.lit(0))}
+        seen = Observation()
+        observed = rows.observe(seen, *(total.alias(name) for name, total in totals.items()))
+        stored = self._stored_columns(observed)
+        if self.sort_by:
+            stored = stored.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        stored.write.parquet(folder, partitionBy=self.partition_by or None)
+        self._own_writes.append(folder)
+        return _Staged(folder, seen.get["_key"] or 0, seen.get)
+
+    def _commit(self, staged: _Staged) -> None:
+        if self.key:
+            last_key = max(self.last_key(), staged.last_key)
+            filesystem.make_file(self.spark, f"{staged.folder}/{_LAST_KEY}{last_key}")
+        filesystem.make_file(self.spark, f"{staged.folder}/{_MARKER}")
 
 
 class MonthlyTable(ParquetTable):
@@ -109,10 +156,16 @@ class MonthlyTable(ParquetTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, dated_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        dated_by: str | None = None,
+        key: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         partition_by = ("calendar_year", "calendar_month") if dated_by else LOAD_MONTH
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, partition_by, key, sort_by)
         self.dated_by = dated_by
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
@@ -123,20 +176,48 @@ class MonthlyTable(ParquetTable):
             folders = [folder for folder in folders if folder.endswith(wanted)]
         return self._read(folders)
 
+    def writes_by_month(self) -> dict[Month, list[str]]:
+        """The names of the writes that make up each month, newest first. They tell its version."""
+        writes: dict[Month, list[str]] = {}
+        for folder in self._month_folders()[0]:
+            write, *parts = folder.split("/")
+            month = Month(*(int(part.partition("=")[2]) for part in parts))
+            writes.setdefault(month, []).append(write)
+        return writes
+
     def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
         """Replace these months by ``rows``, which lie in them. A month without rows is emptied."""
-        folder = self._write(rows, _MONTHS)
+        with self.staging(rows, months, replace=True):
+            pass
+
+    @contextmanager
+    def staging(
+        self,
+        rows: DataFrame,
+        months: Collection[Month],
+        replace: bool,
+        label: str = "",
+        **totals: Column,
+    ) -> Iterator[dict[str, Any]]:
+        """Replace these months or add to them, in a write whose name holds ``label``.
+
+        The block gets the ``totals`` of the written rows, which count only if it ends without
+        error.
+        """
+        ending = "-".join(filter(None, [label, _MONTHS if replace else _NOTHING]))
+        staged = self._write(rows, ending, totals)
+        yield {name: staged.totals[name] for name in totals}
         for month in months:
-            filesystem.make_folder(self.spark, f"{folder}/{self._folder_name(month)}")
-        self._commit(folder)
+            filesystem.make_folder(self.spark, f"{staged.folder}/{self._folder_name(month)}")
+        self._commit(staged)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key. Only their months are rewritten."""
-        rows = materialize(rows)
-        months = self.months_of(rows)
-        if months:
-            kept = self.read(months).join(rows, list(key), "left_anti")
-            self.replace_months(kept.unionByName(rows), months)
+        with own_scratch(self.spark):
+            rows = materialize(rows)
+            if months := self.months_of(rows):
+                kept = self.read(months).join(rows, list(key), "left_anti")
+                self.replace_months(kept.unionByName(rows), months)
 
     def months_of(self, rows: DataFrame) -> list[Month]:
         """The months of this table in which ``rows`` would be stored."""
@@ -153,9 +234,8 @@ class MonthlyTable(ParquetTable):
     def _month_folders(self) -> tuple[list[str], list[str]]:
         """The month folders that count, and those that a later write has replaced."""
         live, replaced, replaced_names = [], [], set()
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
         for write in reversed(self._live_writes()):
-            names = filesystem.find(self.spark, f"{self.path}/{write}", pattern)
+            names = filesystem.find(self.spark, f"{self.path}/{write}", "*_year=*/*_month=*")
             for name in names:
                 (replaced if name in replaced_names else live).append(f"{write}/{name}")
             if write.endswith(_MONTHS):
@@ -175,5 +255,13 @@ class MonthlyTable(ParquetTable):
         return self._with_month(super()._stored_columns(rows))
 
 
+def unused_folders_in(spark: SparkSession, folder: str) -> list[str]:
+    """The unused folders of all tables in a folder, such as a warehouse or a stream's output."""
+    names = sorted({path.split("/")[0] for path in filesystem.find(spark, folder, "*/write=*")})
+    # Only the names of folders are needed, so the tables' columns do not matter.
+    tables = (MonthlyTable(spark, f"{folder}/{name}", T.StructType()) for name in names)
+    return [unused for table in tables for unused in table.unused_folders()]
+
+
 def _number(write: str) -> int:
     return int(write.removeprefix("write=").partition("-")[0])

@@ -4,14 +4,18 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tripstar.sources.filesystem import make_temporary_folder
+from tripstar.sources.filesystem import make_temporary_folder, remove
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
+_tables_to_free: ContextVar[list[str] | None] = ContextVar("tables_to_free", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,12 +46,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the table can
     be read column by column, and its size is known when joins with it are planned. It is removed
-    when the application ends.
+    at the end of the enclosing ``own_scratch``, or else when the application ends.
     """
-    spark = rows.sparkSession
-    path = make_temporary_folder(spark, _application_folder(spark))
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _new_table_folder(rows.sparkSession))
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that are materialized in this block when it ends."""
+    made: list[str] = []
+    outer = _tables_to_free.set(made)
+    try:
+        yield
+    finally:
+        _tables_to_free.reset(outer)
+        for path in made:
+            remove(spark, path)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the tables that it needed on the way."""
+    path = _new_table_folder(spark)
+    with own_scratch(spark):
+        return _write(compute(), path)
 
 
 def materialize_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,5 +78,17 @@ def materialize_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFram
     return materialize(observed), observation.get
 
 
+def _new_table_folder(spark: SparkSession) -> str:
+    path = make_temporary_folder(spark, _application_folder(spark))
+    if (made := _tables_to_free.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tripstar-{spark.sparkContext.applicationId}"

@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from tripstar.functions.clock import instant
 from tripstar.functions.numbers import nan_to_null
+from tripstar.functions.rules import REQUIRED_IDS
 from tripstar.months import Month
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.schemas import LONG, SOURCE_COLUMNS, TEXT, TRIPS_RAW, WALL_CLOCK, schema_of
 from tripstar.sources import filesystem
-from tripstar.sources.tables import file_stream, literal_rows
+from tripstar.sources.tables import literal_rows
 
 # Name of a month's file, or folder of files. The month is written as YYYY-MM.
 FILE_NAME = "yellow_tripdata_{month}.parquet"
@@ -26,7 +27,7 @@ OPTIONAL_COLUMNS = ("payment_type", "mta_tax", "improvement_surcharge", "cbd_con
 _ANY_MONTH = FILE_NAME.format(month="*")
 _MONTH_IN_NAME = re.compile(FILE_NAME.format(month=r"(\d{4}-(?:0[1-9]|1[0-2]))"))
 _MAX_ROWS_PER_FILE = 2**32
-_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
+_LARGEST_LONG = 2**63 - 1
 _FILE_ORDER = schema_of(file_index=LONG, file_name=TEXT)
 
 
@@ -42,14 +43,6 @@ def landed_months(spark: SparkSession, folder: str) -> list[Month]:
     return [Month.parse(match[1]) for match in map(_MONTH_IN_NAME.fullmatch, names) if match]
 
 
-def arriving_months(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with the ``month``, as YYYY-MM, of each file that arrives. No file is opened."""
-    pattern = f"{filesystem.escape_glob(folder)}/{_ANY_MONTH}"
-    files = file_stream(spark).load(pattern, format="binaryFile", schema=_FILE_ENTRY)
-    month = F.regexp_extract("path", f".*/{_MONTH_IN_NAME.pattern}", 1)
-    return files.select(month.alias("month")).where(F.col("month") != "")
-
-
 def read_months(spark: SparkSession, folder: str, months: Iterable[Month]) -> DataFrame:
     """The files of several months as one table of raw trips."""
     nothing = literal_rows(spark, [], TRIPS_RAW)
@@ -84,9 +77,9 @@ def _as_declared(found: T.StructField | None, declared: T.StructField) -> Column
     value = F.col(found.name)
     if isinstance(found.dataType, T.FloatType | T.DoubleType):
         value = nan_to_null(value)
-        if isinstance(declared.dataType, T.IntegralType):
-            value = F.rint(value)
-    elif isinstance(found.dataType, T.TimestampType):
+    if isinstance(found.dataType, T.FractionalType) and declared.dataType == LONG:
+        return _as_whole_number(value, declared.name)
+    if isinstance(found.dataType, T.TimestampType):
         # The file holds wall-clock times marked as UTC; undo the shift to the session's zone.
         value = F.convert_timezone(None, F.lit("UTC"), value)
     elif found.dataType == LONG and declared.dataType == WALL_CLOCK:
@@ -96,6 +89,14 @@ def _as_declared(found: T.StructField | None, declared: T.StructField) -> Column
     return value.cast(declared.dataType)
 
 
+def _as_whole_number(value: Column, name: str) -> Column:
+    """Round half away from zero. A value beyond any long becomes one that validation refuses."""
+    whole = F.round(value).try_cast(LONG)
+    if name in REQUIRED_IDS:
+        return whole
+    return F.coalesce(whole, F.when(value.isNotNull(), _LARGEST_LONG))
+
+
 def _with_row_numbers(landed: DataFrame) -> DataFrame:
     """Add ``src_row``, rising through the month's files in name order however they are split."""
     names = sorted(path.rpartition("/")[2] for path in landed.inputFiles())

@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstar.functions.logic import none_null
+from tripstar.functions.logic import any_of, none_null
 from tripstar.functions.rules import becomes_fact
+from tripstar.months import Month
 from tripstar.plans import cleaning
 from tripstar.plans.locations import with_pickup_attribute, zone_listings
-from tripstar.schemas import BOOLEAN, LONG, PICKUP_TIME, TRIP_IDENTITY, TRIPS_RAW, schema_of
+from tripstar.schemas import (
+    BOOLEAN,
+    LONG,
+    PICKUP_TIME,
+    TRIP_IDENTITY,
+    TRIPS_RAW,
+    WALL_CLOCK,
+    schema_of,
+)
 from tripstar.sources.parquet_table import MonthlyTable
 from tripstar.streaming.running import for_each_batch
 
@@ -51,12 +60,14 @@ class FirstCopies:
 
     A reversal is not a copy of the charge it cancels. The output table is itself the memory of what
     has been seen, because a state store would have to hold every trip for ever. A batch reads only
-    the pickup months that it has trips in, and a batch that is handled again finds nothing new.
+    the pickup days that it has trips on, and a batch that is handled again finds nothing new.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = MonthlyTable(spark, f"{folder}/trips", _FIRST_COPIES, dated_by=PICKUP_TIME)
+        self.table = MonthlyTable(
+            spark, f"{folder}/trips", _FIRST_COPIES, dated_by=PICKUP_TIME, sort_by=[PICKUP_TIME]
+        )
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         is_reversal = (F.col("total_amount") < 0).eqNullSafe(True)
@@ -68,6 +79,16 @@ class FirstCopies:
         identity = [*TRIP_IDENTITY, "is_reversal"]
         firsts = batch.groupBy(*identity).agg(F.min("src_row").alias("src_row"))
         if self.table.exists():
-            seen = self.table.read(self.table.months_of(batch))
-            firsts = firsts.join(seen, identity, "left_anti")
-        self.table.append(firsts)
+            firsts = firsts.join(self.seen_on_days_of(batch), identity, "left_anti")
+        # Ranges of time give each task one or two months, and each file a few days.
+        self.table.append(firsts.repartitionByRange(PICKUP_TIME, "src_row"))
+
+    def seen_on_days_of(self, batch: DataFrame) -> DataFrame:
+        """Stored trips from the batch's first to its last pickup day in each month that it has."""
+        day = F.col(PICKUP_TIME).cast("date")
+        spans = batch.groupBy(F.trunc(day, "month")).agg(F.min(day), F.max(day) + 1).collect()
+        months = [Month(first.year, first.month) for _, first, _ in spans]
+        bounds = ([F.lit(day).cast(WALL_CLOCK) for day in span[1:]] for span in spans)
+        pickup = F.col(PICKUP_TIME)
+        on_these_days = any_of((pickup >= start) & (pickup < end) for start, end in bounds)
+        return self.table.read(months).where(on_these_days)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripstar.codes import UNKNOWN
-from tripstar.months import Month, load_month_end
-from tripstar.plans.load import LoadOptions, backfill, load_months
+from tripstar.months import LOAD_MONTH, Month, load_month_end, rows_per_month
+from tripstar.plans.load import LoadOptions, LoadResult, Status, load_months
 from tripstar.plans.locations import LOCATIONS, zone_listings
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schemas import BOOLEAN, LONG, TEXT, WALL_CLOCK, ZONE_ATTRIBUTES, schema_of
-from tripstar.sources.landing import LandedFiles, LandedTables
+from tripstar.sources.landing import LandedTables
 from tripstar.sources.parquet_table import ParquetTable
 from tripstar.sources.scratch import materialize
-from tripstar.sources.trip_files import arriving_months
+from tripstar.sources.tables import TableFolder
 from tripstar.streaming.running import for_each_batch
 
 # A late line can put a version between two others, so versions have no surrogate key here.
@@ -25,38 +25,32 @@ _ZONE_VERSIONS = schema_of(
 )
 
 
-def star_loader(
-    warehouse: Warehouse,
-    trips: DataFrame,
-    zone_lines: DataFrame,
-    options: LoadOptions = LoadOptions(),
-) -> DataStreamWriter:
-    """Loads each batch of a stream of trips in which every month arrives whole.
+class StarLoader:
+    """Loads the months of a folder's ``trips_raw`` as they arrive, each with all its files at once.
 
-    All state is in the warehouse. The ledger makes a batch that is handled again add nothing.
+    Only the months' names are streamed. Their trips are read from the whole table, so it does not
+    matter where a batch ends. All state is in the warehouse, whose ledger makes a batch that is
+    handled again add nothing. ``results`` tells what became of each month, failed ones included.
     """
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        backfill(warehouse, LandedTables(batch, zone_lines), options=options)
-
-    return for_each_batch(trips, f"{warehouse.path}/trip_stream", load_batch)
-
-
-def file_loader(
-    warehouse: Warehouse, landing: LandedFiles, options: LoadOptions = LoadOptions()
-) -> DataStreamWriter:
-    """Loads each monthly file as it is moved into the landing folder.
-
-    A stream has one schema, while these files drift. So only their names are streamed, and each
-    month is then read with its own types.
-    """
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        months = [Month.parse(month) for (month,) in batch.distinct().collect()]
-        load_months(warehouse, landing, months, options)
-
-    arrivals = arriving_months(warehouse.spark, landing.trip_folder)
-    return for_each_batch(arrivals, f"{warehouse.path}/file_stream", load_batch)
+    def __init__(
+        self, warehouse: Warehouse, source: TableFolder, options: LoadOptions = LoadOptions()
+    ):
+        self.warehouse = warehouse
+        self.source = source
+        self.options = options
+        self.results: dict[Month, LoadResult] = {}
+
+    def writer(self, trips: DataFrame) -> DataStreamWriter:
+        """``trips`` is a stream of the source's ``trips_raw``, in batches of any size."""
+        folder = f"{self.warehouse.path}/trip_stream"
+        return for_each_batch(trips.select(*LOAD_MONTH), folder, self.load_batch)
+
+    def load_batch(self, months: DataFrame, batch_id: int) -> None:
+        landing = LandedTables(self.source["trips_raw"], self.source["zone_lookup"])
+        for result in load_months(self.warehouse, landing, rows_per_month(months), self.options):
+            if result.status != Status.SKIPPED:
+                self.results[result.month] = result
 
 
 class ZoneHistory:

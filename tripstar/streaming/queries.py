@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.numbers import exact_sum
-from tripstar.months import LOAD_MONTH, in_months
+from tripstar.months import LOAD_MONTH
+from tripstar.plans.load import newly_loaded
 from tripstar.plans.star import facts_with
 from tripstar.plans.warehouse import working_copy
 from tripstar.sources.scratch import new_folder
 from tripstar.sources.tables import TableFolder
 from tripstar.streaming import totals
 from tripstar.streaming.cleaning import FirstCopies, TripRouter
-from tripstar.streaming.loading import ZoneHistory, star_loader
+from tripstar.streaming.loading import StarLoader, ZoneHistory
 from tripstar.streaming.running import catch_up
 from tripstar.streaming.spells import BusySpells
 
@@ -67,14 +68,10 @@ def stream_scd2_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Facts and revenue by month and borough, after streaming the pending months in."""
     source = TableFolder(spark, sf_dir)
-    warehouse = working_copy(source)
-    loaded_before = warehouse.ledger()
-    # A limit on the batch size could cut a month in two.
-    trips = source.stream("trips_raw", bytes_per_batch=None)
-    catch_up(star_loader(warehouse, trips, source["zone_lookup"]))
-    newly_loaded = in_months(month for month in warehouse.ledger() if month not in loaded_before)
+    loader = StarLoader(working_copy(source), source)
+    catch_up(loader.writer(source.stream("trips_raw")))
     return (
-        facts_with(warehouse, "pickup_borough", where=newly_loaded)
+        facts_with(newly_loaded(loader.warehouse, [*loader.results.values()]), "pickup_borough")
         .groupBy(*LOAD_MONTH, F.col("pickup_borough").alias("borough"))
         .agg(F.count("*").alias("facts"), exact_sum("total_amount").alias("revenue"))
     )

@@ -5,12 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripstar.sources.scratch import own_scratch
+
 
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that keeps its progress in ``folder``. After a stop, a batch may come again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with own_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     return writer.option("checkpointLocation", f"{folder}/progress")
 
 

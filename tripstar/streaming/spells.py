@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripstar.functions.clock import month_number
 from tripstar.schemas import LONG, PICKUP_TIME, WALL_CLOCK, schema_of
-from tripstar.sources.parquet_table import ParquetTable
+from tripstar.sources.parquet_table import MonthlyTable
+from tripstar.sources.scratch import materialize
 from tripstar.streaming.running import for_each_batch
 
 _SPELLS = schema_of(
@@ -21,15 +23,22 @@ class BusySpells:
     Each batch is first reduced to cells as long as the gap, inside which no spell can break. So the
     busiest location costs one row per cell, however many trips it has. The cells are then merged
     with the stored spells, which lets a late trip bridge two of them.
+
+    Spells are stored cut at the ends of calendar months, so a batch reads and writes only the
+    months of its own pickups. Reading joins up the few that lie near a month's end.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=10)):
         self.folder = folder
         self.gap = gap
-        self.table = ParquetTable(spark, f"{folder}/spells", _SPELLS)
+        self.table = MonthlyTable(spark, f"{folder}/spells", _SPELLS, "first_pickup", key="batches")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batches")
+        pieces = self.table.read().drop("batches")
+        reach = F.col("first_pickup") - self.gap, F.col("last_pickup") + self.gap
+        is_whole = month_number(reach[0]) == month_number(reach[1])
+        joined = self._join_up(pieces.where(~is_whole), ["location_id"])
+        return pieces.where(is_whole).unionByName(joined)
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         pickups = trips.select(F.col("pulocationid").alias("location_id"), PICKUP_TIME)
@@ -37,28 +46,34 @@ class BusySpells:
 
     def add_batch(self, pickups: DataFrame, batch_id: int) -> None:
         # The spells are stored with the number of batches they include, so none is added twice.
-        if batch_id < self.table.last_key("batches"):
+        if batch_id < self.table.last_key():
             return
         cell = F.window(PICKUP_TIME, f"{self.gap // timedelta(microseconds=1)} microseconds")
-        cells = pickups.groupBy("location_id", cell).agg(
+        cells = pickups.groupBy("location_id", cell, month_number(F.col(PICKUP_TIME))).agg(
             F.min(PICKUP_TIME).alias("first_pickup"),
             F.max(PICKUP_TIME).alias("last_pickup"),
             F.count("*").alias("pickups"),
         )
-        spells = self._join_up(cells.drop("window").unionByName(self.read()))
-        self.table.replace(spells.withColumn("batches", F.lit(batch_id + 1)))
+        cells = materialize(cells.select("location_id", "first_pickup", "last_pickup", "pickups"))
+        if months := self.table.months_of(cells):
+            pieces = cells.unionByName(self.table.read(months).drop("batches"))
+            pieces = pieces.withColumn("month", month_number(F.col("first_pickup")))
+            group = ["month", "location_id"]
+            spells = self._join_up(pieces.repartitionByRange(*group), group)
+            self.table.replace_months(spells.withColumn("batches", F.lit(batch_id + 1)), months)
 
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        """Merge pieces of spells that overlap or lie within the gap of each other."""
-        in_order = Window.partitionBy("location_id").orderBy("first_pickup")
+    def _join_up(self, pieces: DataFrame, group: list[str]) -> DataFrame:
+        """Merge a group's pieces of spells that overlap or lie within the gap of each other."""
+        in_order = Window.partitionBy(*group).orderBy("first_pickup")
         busy_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             pieces.withColumn("after_break", F.col("first_pickup") - busy_until > self.gap)
             .withColumn("spell", F.count_if("after_break").over(in_order))
-            .groupBy("location_id", "spell")
+            .groupBy(*group, "spell")
             .agg(
                 F.min("first_pickup").alias("first_pickup"),
                 F.max("last_pickup").alias("last_pickup"),
                 F.sum("pickups").alias("pickups"),
             )
+            .drop("spell")
         )
