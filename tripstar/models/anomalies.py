@@ -23,8 +23,6 @@ ASPECTS = {
     "total_for_fare": (("fare_band", "payment_type_id"), ()),
 }
 
-_MIN_PEERS = 15
-
 # Measures are logarithms in steps of one percent. Flat fares do not vary, so spreads have a floor.
 _MIN_SPREAD = 5.0
 
@@ -32,13 +30,16 @@ _MIN_SPREAD = 5.0
 _DECILE_RANGE = 2.563
 
 
-def score_trips(tables: Tables) -> DataFrame:
+def score_trips(tables: Tables, min_peers: int = 15) -> DataFrame:
     """Give every fact an ``anomaly_score`` and the ``main_reason`` for it.
 
     Each aspect gets a column that says by how many robust standard deviations the trip is above or
     below its peers, null if that cannot be told. The score is the length of these deviations taken
     together: about 2 for an ordinary trip. Medians and percentiles are used, so that the anomalies
     do not shift what counts as usual.
+
+    A trip with fewer than ``min_peers`` close peers is compared with wider ones. If those are too
+    few as well, the aspect is null and adds nothing to the score. With 1, close peers always count.
     """
     groups = {aspect: _peer_groups(aspect) for aspect in ASPECTS}
     group_ids = {name: group_id for levels in groups.values() for name, group_id in levels.items()}
@@ -49,7 +50,7 @@ def score_trips(tables: Tables) -> DataFrame:
         for aspect in ASPECTS
         for group in groups[aspect]
     )
-    usual = materialize(_usual_ranges(trips.select(F.inline(F.array(*memberships)))))
+    usual = materialize(_usual_ranges(trips.select(F.inline(F.array(*memberships))), min_peers))
     lookups = (Lookup(usual.toDF(group, f"usual_{group}"), [group]) for group in group_ids)
     compared = look_up(trips, *lookups, row_id="trip_id")
 
@@ -100,10 +101,10 @@ def _peer_groups(aspect: str) -> dict[str, Column]:
     }
 
 
-def _usual_ranges(values: DataFrame) -> DataFrame:
+def _usual_ranges(values: DataFrame, min_peers: int) -> DataFrame:
     """The median and spread of ``value`` in each ``group`` that is large enough."""
     wanted = {"low": Fraction(1, 10), "median": Fraction(1, 2), "high": Fraction(9, 10)}
     ranges = exact_quantiles(values, ["group"], "value", wanted)
     spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
-    large_enough = ranges.where(F.col("value_count") >= _MIN_PEERS)
+    large_enough = ranges.where(F.col("value_count") >= min_peers)
     return large_enough.select("group", F.struct("median", spread.alias("spread")).alias("usual"))

@@ -17,14 +17,15 @@ _RECENT_WEEKS = 3
 _CITY_PRIOR_PICKUPS = 500
 
 
-def forecast_week(hourly: DataFrame, start: datetime) -> DataFrame:
+def forecast_week(hourly: DataFrame, start: datetime, pile_factor: float | None = 2) -> DataFrame:
     """Forecast the week from ``start``, a full hour, beside what happened and the week before.
 
     ``hourly`` has ``pickups`` by ``location_id`` and ``hour_start``; only earlier hours are learned
     from. The forecast is the city's recent weekly volume, times the location's share of it, times
     its rhythm over the week. Most locations have too few trips to show a rhythm, so each one's is
     blended with the city's. Older weeks count less, which also discounts misdated trips, and a
-    one-off pile of pickups counts as no more than a very busy hour.
+    one-off pile of pickups counts as no more than ``pile_factor`` times the location's third
+    busiest hour. With ``None``, every hour counts in full.
     """
     hours_in = F.floor(seconds_between(instant(start), F.col("hour_start")) / 3600)
     week, pickups = F.col("week"), F.col("pickups")
@@ -32,7 +33,7 @@ def forecast_week(hourly: DataFrame, start: datetime) -> DataFrame:
         hourly.withColumn("week", F.floor(hours_in / HOURS_PER_WEEK))
         .withColumn("slot", F.pmod(hours_in, HOURS_PER_WEEK))
         .where(week <= 0)
-        .withColumn("usual", _without_piles(F.when(week < 0, pickups)))
+        .withColumn("usual", _without_piles(F.when(week < 0, pickups), pile_factor))
     )
     evidence = F.sum(F.col("usual") * F.pow(2.0, week / _HALF_LIFE_WEEKS))
 
@@ -67,12 +68,14 @@ def forecast_week(hourly: DataFrame, start: datetime) -> DataFrame:
     )
 
 
-def _without_piles(pickups: Column) -> Column:
-    """Hourly pickups, held to twice those of the location's third busiest hour, plus noise."""
+def _without_piles(pickups: Column, factor: float | None) -> Column:
+    """Hourly pickups, held to a multiple of the location's third busiest hour, plus noise."""
+    if factor is None:
+        return pickups
     busiest_first = (
         Window.partitionBy("location_id")
         .orderBy(pickups.desc())
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    ceiling = 2 * F.nth_value(pickups, 3).over(busiest_first) + 2
+    ceiling = factor * F.nth_value(pickups, 3).over(busiest_first) + 2
     return F.when(pickups > ceiling, ceiling).otherwise(pickups)
