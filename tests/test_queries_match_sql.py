@@ -20,6 +20,7 @@ OPEN_RESULTS = {
     "approx_datetime_growth",
     "approx_measure_quantiles",
     "stratified_trip_sample",
+    "cab_trip_chains",
     "zone_pagerank",
     "zone_fastest_paths",
     "zone_flow_communities",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.graph.chains import chain_trips
 from tripstar.graph.communities import communities
 from tripstar.graph.network import ENDS, travel_times, trip_counts
 from tripstar.graph.pagerank import pagerank
@@ -45,3 +46,8 @@ def zone_flow_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     boroughs = newest.select("location_id", "borough").toDF("node", "group")
     areas = communities(trip_counts(source), start=boroughs)
     return areas.toDF("location_id", "strength", "community_id")
+
+
+def cab_trip_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fewest runs that single cabs could have driven, with the idle time before each trip."""
+    return chain_trips(open_tables(spark, sf_dir))

@@ -38,23 +38,31 @@ def number_rows(
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), _POSITION: position}))
-    offsets = _totals_before(sliced, F.count("*"))
+    (offsets,) = _totals_before(sliced, F.count("*"))
     number = F.lit(offsets)[F.col(SLICE)] + F.col(_POSITION) + after
     return sliced.withColumn(name, number).drop(SLICE, _POSITION)
 
 
 def running_total(rows: DataFrame, value: str, order: Sequence[str], name: str) -> DataFrame:
     """Sum the non-null whole numbers in ``value`` along an ``order`` without ties."""
+    return running_totals(rows, order, **{name: F.col(value)})
+
+
+def running_totals(rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
+    """Like ``running_total``, for several named values in one pass."""
     sliced = cut_into_slices(rows, order)
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = _totals_before(sliced, F.sum(value))
-    total = F.lit(offsets)[F.col(SLICE)] + F.sum(value).over(so_far)
+    offsets = _totals_before(sliced, *map(F.sum, values.values()))
+    totals = {
+        name: F.lit(before)[F.col(SLICE)] + F.sum(value).over(so_far)
+        for (name, value), before in zip(values.items(), offsets, strict=True)
+    }
     # Hashing the slice number would give some tasks several slices and others none.
-    return sliced.repartitionById(len(offsets), SLICE).withColumn(name, total).drop(SLICE)
+    return sliced.repartitionById(len(offsets[0]), SLICE).withColumns(totals).drop(SLICE)
 
 
-def _totals_before(sliced: DataFrame, total: Column) -> list[int]:
-    """For each slice, the total of all earlier ones. There is at most a slice per partition."""
-    totals = dict(sliced.groupBy(SLICE).agg(total).collect())
-    in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    return list(accumulate(in_order, initial=0))
+def _totals_before(sliced: DataFrame, *totals: Column) -> list[list[int]]:
+    """For each total and slice, its sum over all earlier slices, of which a partition has one."""
+    found = {number: own for number, *own in sliced.groupBy(SLICE).agg(*totals).collect()}
+    in_order = [found.get(number, [0] * len(totals)) for number in range(max(found, default=0))]
+    return [[*accumulate((own[at] for own in in_order), initial=0)] for at in range(len(totals))]
