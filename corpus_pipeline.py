@@ -5,6 +5,8 @@ All but the last return the columns that they were given. A null text counts as
 rows are kept or dropped together, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tripstar.llm.importance import ImportanceModel, keep_resampled
 from tripstar.llm.line_dedup import remove_repeated_lines
 from tripstar.llm.queries import BPE_FILE, tokenizer_file
 from tripstar.llm.simhash import drop_near_duplicates
-from tripstar.sources.scratch import materialize
+from tripstar.sources.scratch import materialize_result
 from tripstar.sources.tables import TableFolder
 
 
@@ -69,5 +71,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = TableFolder(spark, sf_dir)["documents"]
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
