@@ -1,12 +1,15 @@
 """Many short lists held as one flat numpy array, so that a step treats all of them at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
+# 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Ragged(NamedTuple):
     """List ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -34,6 +37,13 @@ class Ragged(NamedTuple):
         """From values and the number of the list that each is in, which must never fall."""
         return cls(values, np.searchsorted(owners, np.arange(lists + 1)))
 
+    @classmethod
+    def of_parts(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], lists: int) -> Self:
+        """From several pairs of whole numbers and their owners. Each list is within one pair."""
+        values, owners = np.hstack([np.empty((2, 0), np.int64), *map(np.stack, parts)])
+        order = np.argsort(owners, kind="stable")
+        return cls.by_owner(values[order], owners[order], lists)
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds).astype(np.int64)
@@ -74,6 +84,33 @@ class Ragged(NamedTuple):
         return pa.StringArray.from_buffers(len(self.bounds) - 1, *buffers)
 
 
+class NumberMap:
+    """A fixed map from distinct, non-negative longs to longs, looked up an array at a time."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int):
+        self._bits = (4 * len(keys) + 1).bit_length()
+        order = np.argsort(self._homes(keys))
+        # Each key takes the first free slot from its home on.
+        steps = np.arange(len(keys))
+        slots = np.maximum.accumulate(self._homes(keys)[order] - steps) + steps
+        self._keys = np.full(max(2**self._bits, slots.max(initial=0) + 2), -1)
+        self._values = np.full(len(self._keys), missing)
+        self._keys[slots], self._values[slots] = keys[order], values[order]
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        slots = self._homes(wanted)
+        held = self._keys[slots]
+        searching = np.flatnonzero((held != wanted) & (held >= 0))
+        while len(searching):
+            slots[searching] += 1
+            held = self._keys[slots[searching]]
+            searching = searching[(held != wanted[searching]) & (held >= 0)]
+        return self._values[slots]
+
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * MULTIPLIER >> (64 - self._bits)).view(np.int64)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

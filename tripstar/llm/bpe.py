@@ -1,13 +1,11 @@
 """Encoding texts to token ids and back, with the results of the ``tokenizers`` library.
 
-That library only normalises and splits the distinct words of a batch, so that its Unicode tables
-apply. The tokens come from ``Merges``. Nothing is shuffled.
+Texts are cut before their spaces, and only the distinct chunks that a task has not met before are
+split into words and given to ``Merges``. Nothing is shuffled.
 """
 
 import json
 import re
-from array import array
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +18,12 @@ from tokenizers import Tokenizer
 from tripstar.llm.arrays import Ragged
 from tripstar.llm.documents import whole_text
 from tripstar.llm.merges import Merges
+from tripstar.llm.pre_tokenizer import PreTokenizer, bytes_of_characters
 from tripstar.llm.words import WordCache, split_before_spaces
 from tripstar.llm.workers import apply_in_pieces
 
 _UNSUPPORTED_MODEL_SETTINGS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_SPECIAL_SETTINGS = ("single_word", "lstrip", "rstrip", "normalized")
-_PROBE_WORDS = ("It's", "  12", " o'clock,", " my", " dear", " \n!")
 
 
 class BytePairCodec:
@@ -45,7 +43,7 @@ class BytePairCodec:
         return apply_in_pieces(lambda texts: encoder.value(texts), whole_text(text), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of ids, special ones included. Null and unknown ids, or no list, give nothing."""
+        """The text of ids, special ones included. Nulls and unknown ids give nothing."""
         decoder = self._decoder
         lists = F.coalesce(ids, F.array().cast("array<int>"))
         return apply_in_pieces(lambda piece: decoder.value(piece), lists, "string")
@@ -65,51 +63,60 @@ class Encoder:
     """Turns Arrow texts into lists of ids."""
 
     def __init__(self, definition: str):
-        settings, library = json.loads(definition), Tokenizer.from_str(definition)
+        settings = json.loads(definition)
         model, specials = settings["model"], settings["added_tokens"]
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         if (
             model["type"] != "BPE"
-            or "ByteLevel" not in json.dumps(settings["pre_tokenizer"])
             or any(map(model.get, _UNSUPPORTED_MODEL_SETTINGS))
             or any(any(map(token.get, _UNSUPPORTED_SPECIAL_SETTINGS)) for token in specials)
             or any(" " in token["content"] for token in specials)
-            or self._split("".join(_PROBE_WORDS)) != [*chain(*map(self._split, _PROBE_WORDS))]
         ):
-            raise ValueError("only plain byte-level BPE that splits before spaces is supported")
-
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = Merges(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
+            raise ValueError("only plain byte-level BPE with plain special tokens is supported")
+        self._pre_tokenize = PreTokenizer(settings, Tokenizer.from_str(definition))
+
+        ids, byte_of = model["vocab"], bytes_of_characters()
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        steps = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merges = Merges(steps, max(ids.values()) + 1)
+        self._inner_letters, self._final_letters = (
+            np.array([ids[character + ending] for character in sorted(byte_of, key=byte_of.get)])
+            for ending in ("", model.get("end_of_word_suffix") or "")
+        )
         self._specials = {token["content"]: token["id"] for token in specials}
-        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
-        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._cache = WordCache[bytes]()
+        longest_first = sorted(self._specials, key=len, reverse=True)
+        self._special_pattern = f"({'|'.join(map(re.escape, longest_first))})"
+        self._cache = WordCache(pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         spellings, chunks = split_before_spaces(texts)
-        packed = pa.array(self._cache.results(spellings, self._encode_chunks), pa.large_binary())
+        packed = self._cache.results(spellings, self._encode_chunks)
         spelt_out = Ragged.of_bytes(packed.take(chunks.values))
         ids = spelt_out.values.view(np.int32)
         return Ragged(ids, spelt_out.bounds[chunks.bounds] // ids.itemsize).to_arrow()
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        units = [self._units(chunk) for chunk in chunks]
-        words = [unit for unit in set(chain.from_iterable(units)) if isinstance(unit, str)]
-        ids = dict(zip(words, self._merges.encode(words), strict=True))
-        ids |= {special: [special] for special in self._specials.values()}
-        return [array("i", chain.from_iterable(map(ids.get, own))).tobytes() for own in units]
-
-    def _units(self, chunk: str) -> list[str | int]:
-        """The words to encode, with the id of each special token in its place."""
-        units = []
-        for part in self._special.split(chunk):
-            units += [self._specials[part]] if part in self._specials else self._split(part)
-        return units
-
-    def _split(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids as bytes. The few that hold special tokens are done again, in parts."""
+        packed = self._encode_plain(chunks)
+        has_special = pc.match_substring_regex(chunks, self._special_pattern)
+        if not self._specials or not has_special.true_count:
+            return packed
+        mixed = chunks.filter(has_special).to_pylist()
+        parts = [re.split(self._special_pattern, chunk) for chunk in mixed]
+        plain = list({part for own in parts for part in own[::2]})
+        ids = dict(zip(plain, self._encode_plain(pa.array(plain)).to_pylist()))
+        ids |= {special: np.int32(number).tobytes() for special, number in self._specials.items()}
+        mended = pa.array([b"".join(map(ids.get, own)) for own in parts])
+        return pc.replace_with_mask(packed, has_special, mended)
+
+    def _encode_plain(self, texts: pa.Array) -> pa.Array:
+        words = self._pre_tokenize(texts)
+        spelt = Ragged.of_bytes(words.flatten())
+        letters, ends = self._inner_letters[spelt.values], spelt.bounds[1:] - 1
+        letters[ends] = self._final_letters[spelt.values[ends]]
+        tokens = self._merges.encode(spelt.holding(letters))
+        ids = tokens.values.astype(np.int32)
+        bounds = tokens.bounds[words.offsets.to_numpy()] * ids.itemsize
+        return Ragged(ids.view(np.uint8), bounds).to_texts().view(pa.binary())
 
 
 class Decoder:
@@ -123,7 +130,7 @@ class Decoder:
             self._between = b" "
             pieces = {number: token.encode() for number, token in spelling.items()}
         elif settings["decoder"]["type"] == "ByteLevel":
-            self._between, byte_of = b"", _bytes_of_characters()
+            self._between, byte_of = b"", bytes_of_characters()
             plain = spelling.keys() - specials.keys()
             pieces = {number: bytes(map(byte_of.get, spelling[number])) for number in plain}
         else:
@@ -138,10 +145,3 @@ class Decoder:
         pieces = pa.ListArray.from_arrays(ids.bounds, self._pieces.take(ids.values))
         joined = pc.binary_join(pieces, self._between).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
-
-
-def _bytes_of_characters() -> dict[str, int]:
-    """Byte-level files write visible Latin-1 bytes as themselves, and the rest from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    visible = {chr(byte): byte for byte in range(256) if byte not in hidden}
-    return visible | {chr(256 + place): byte for place, byte in enumerate(hidden)}

@@ -19,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import Ragged
+from tripstar.llm.arrays import MULTIPLIER, Ragged
 from tripstar.llm.documents import is_among, sample_ids, whole_text
-from tripstar.llm.words import MULTIPLIER, hash_windows, hash_words, split_words
+from tripstar.llm.words import hash_windows, hash_words, split_words
 from tripstar.llm.workers import Batches, apply_in_pieces, map_batches, pieces
 from tripstar.operators.sequence import number_rows
 from tripstar.sources.scratch import materialize_and_measure
@@ -58,8 +58,8 @@ class ImportanceModel:
         """Count all of ``docs`` as raw text, and as target those with a ``doc_id`` in the other.
 
         At most ``max_targets`` target ids are used, a uniform sample. Both models get the same
-        ``prior_count`` per bucket, at the target's size, so a rarely seen n-gram counts for neither.
-        Without any target text all weights are 1.
+        ``prior_count`` per bucket, at the target's size, so a rarely seen n-gram counts for
+        neither. Without any target text all weights are 1.
         """
         texts = docs.select("doc_id", whole_text().alias("text"))
         texts = is_among(texts, sample_ids(target_ids, max_targets), "is_target").drop("doc_id")

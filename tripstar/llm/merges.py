@@ -6,71 +6,73 @@ checked for all words together, and only the words that fail are merged step by
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
-from itertools import chain, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
-from tripstar.llm.arrays import Ragged, index_in
+from tripstar.llm.arrays import NumberMap, Ragged
+
+# Longer words are merged one at a time, as merging in step takes a round for each distinct merge.
+_LONGEST_IN_STEP = 256
 
 
 class Merges:
-    """A vocabulary and its ranked merges. A word's last token ends in ``word_end``, if any."""
+    """Ranked merges, each of a left and a right token into a third, among ids below ``size``.
 
-    def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""):
-        steps = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
-        self._steps = {(left, right): (rank, made) for rank, (left, right, made) in enumerate(steps)}
-        left, right, made = np.array(steps, np.int64).reshape(-1, 3).T
-        ranks = np.arange(len(steps))
+    Words are given as lists of *letters*: the tokens that no merge makes.
+    """
 
-        self._size = max(ids.values()) + 1
-        self._left, self._right, self._rank = np.full((3, self._size), -1)
-        self._left[made], self._right[made], self._rank[made] = left, right, ranks
+    def __init__(self, steps: Sequence[tuple[int, int, int]], size: int):
+        left, right, self._made = np.array(steps, np.int64).reshape(-1, 3).T
+        ranks = np.arange(len(steps))
+        self._size, self._never = size, len(steps)
+        self._left, self._right, self._rank = np.full((3, size), -1)
+        self._left[self._made], self._right[self._made], self._rank[self._made] = left, right, ranks
         latest_part = np.maximum(self._rank[left], self._rank[right])
-        if (self._rank[made] != ranks).any() or (latest_part >= ranks).any():
+        if (self._rank[self._made] != ranks).any() or (latest_part >= ranks).any():
             raise ValueError("each token must have one merge, ranked after those of its parts")
-        self._pair_ranks = np.argsort(left * self._size + right)
-        self._pairs = (left * self._size + right)[self._pair_ranks]
-
-        # A token that is not the encoding of its own text can be in no encoding.
-        reachable = np.ones(self._size, bool)
-        for step, holds in zip(steps, self.compatible(left, right, ranks), strict=True):
-            reachable[step[2]] = holds and reachable[step[0]] and reachable[step[1]]
-        self._inner, self._final = {}, {}
-        for token, number in ids.items():
-            text = token.removesuffix(word_end)
-            if reachable[number] and (len(text) == 1 or self._rank[number] >= 0):
-                if text == token:
-                    self._inner[text] = number
-                if token.endswith(word_end):
-                    self._final[text] = number
-        self._longest_final = max(map(len, self._final))
-        self._best_prefix = _longest_token_of_each_prefix(self._inner)
-
-    def encode(self, words: Sequence[str]) -> list[list[int]]:
-        """The tokens of each word. Words are not empty and hold only known characters."""
-        encodings = [self.propose(word) for word in words]
-        bounds = np.cumsum([0, *map(len, encodings)])
-        tokens = Ragged(np.fromiter(chain.from_iterable(encodings), np.int64), bounds)
-        places = np.flatnonzero(tokens.remaining())
-        never = np.full(len(places), len(self._steps))
-        verified = self.compatible(tokens.values[places], tokens.values[places + 1], never)
-        for failed in np.unique(tokens.owners()[places[~verified]]).tolist():
-            encodings[failed] = self.merge_exactly(words[failed])
-        return encodings
-
-    def propose(self, word: str) -> list[int]:
+        self._pair_ranks = NumberMap(left * size + right, ranks, missing=self._never)
+        self._steps = {step[:2]: (rank, step[2]) for rank, step in enumerate(steps)}
+
+        # A token that is not the encoding of its own text is in no encoding, so is not proposed.
+        spellings = {letter: (letter,) for letter in np.flatnonzero(self._rank < 0).tolist()}
+        for (first, second, made), holds in zip(steps, self.compatible(left, right, ranks)):
+            if holds and first in spellings and second in spellings:
+                spellings[made] = spellings[first] + spellings[second]
+        self._trie = _trie_of(spellings, size)
+
+    def encode(self, words: Ragged) -> Ragged:
+        """The tokens of each word. No word may be empty."""
+        proposal = self.propose(words)
+        tokens, owners = proposal.values, proposal.owners()
+        seams = np.flatnonzero(proposal.remaining())
+        holds = self.compatible(tokens[seams], tokens[seams + 1], np.full(len(seams), self._never))
+        failed = np.bincount(owners[seams[~holds]], minlength=len(words.sizes)) > 0
+
+        merged = self.merge_exactly(words.where(np.repeat(failed, words.sizes)))
+        verified = ~failed[owners]
+        parts = [(tokens[verified], owners[verified]), (merged.values, merged.owners())]
+        return Ragged.of_parts(parts, len(failed))
+
+    def propose(self, words: Ragged) -> Ragged:
         """Take the longest token that fits, from left to right."""
-        tokens, start, last, prefixes = [], 0, len(word) - 1, self._best_prefix
-        while last - start >= self._longest_final or word[start:] not in self._final:
-            stop = start + 1
-            while stop < last and word[start : stop + 1] in prefixes:
-                stop += 1
-            token, length = prefixes[word[start:stop]]
-            tokens.append(token)
-            start += length
-        tokens.append(self._final[word[start:]])
-        return tokens
+        letters, remaining = words.values, words.remaining()
+        longest, lengths = letters.copy(), np.ones(len(letters), np.int64)
+        places, depth = np.flatnonzero(remaining), 1
+        nodes = letters[places]
+        while len(places):
+            nodes, depth = self._trie[nodes * self._size + letters[places + depth]], depth + 1
+            whole = np.flatnonzero((nodes >= 0) & (nodes < self._size))
+            longest[places[whole]], lengths[places[whole]] = nodes[whole], depth
+            going = np.flatnonzero((nodes >= 0) & (remaining[places] >= depth))
+            places, nodes = places[going], nodes[going]
+
+        is_taken, starts = np.zeros(len(letters), bool), words.bounds[:-1]
+        while len(starts):
+            is_taken[starts] = True
+            starts = (starts + lengths[starts])[lengths[starts] <= remaining[starts]]
+        return words.holding(longest).where(is_taken)
 
     def compatible(self, first: np.ndarray, second: np.ndarray, until: np.ndarray) -> np.ndarray:
         """For each pair of tokens, whether no merge ranked before ``until`` would cross their seam.
@@ -79,12 +81,12 @@ class Merges:
         seam must have no merge that precedes the one just undone. Equal merges go left to right.
         """
         holds, pending = np.ones(len(first), bool), np.arange(len(first))
-        while len(pending) and len(self._pairs):
-            places = index_in(first * self._size + second, self._pairs)
-            crosses = (places >= 0) & (self._pair_ranks[places] < until)
+        while len(pending):
+            crosses = self._pair_ranks[first * self._size + second] < until
             holds[pending[crosses]] = False
-            go_on = ~crosses & (np.maximum(self._rank[first], self._rank[second]) >= 0)
-            pending, first, second = pending[go_on], first[go_on], second[go_on]
+            is_merged = np.maximum(self._rank[first], self._rank[second]) >= 0
+            going = np.flatnonzero(~crosses & is_merged)
+            pending, first, second = pending[going], first[going], second[going]
 
             first_is_later = self._rank[first] > self._rank[second]
             until = np.where(first_is_later, self._rank[first], self._rank[second] + 1)
@@ -92,13 +94,40 @@ class Merges:
             second = np.where(first_is_later, second, self._left[second])
         return holds
 
-    def merge_exactly(self, word: str) -> list[int]:
-        """Apply the best-ranked merge, leftmost first, until none applies."""
-        tokens = [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]], None]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        steps = self._steps
-        queue = [(steps[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in steps]
-        heapq.heapify(queue)
+    def merge_exactly(self, words: Ragged) -> Ragged:
+        """In each word apply the best-ranked merge, leftmost first, until none applies."""
+        is_long = words.sizes > _LONGEST_IN_STEP
+        parts = self._merge_in_step(words.where(np.repeat(~is_long, words.sizes)))
+        for word in np.flatnonzero(is_long):
+            tokens = self._merge_alone(words.values[words.bounds[word] : words.bounds[word + 1]])
+            parts.append((np.array(tokens), np.full(len(tokens), word)))
+        return Ragged.of_parts(parts, len(is_long))
+
+    def _merge_in_step(self, words: Ragged) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each round applies every word's best merge. Finished words leave, with their numbers."""
+        tokens, owners, finished = words.values, words.owners(), []
+        while len(tokens):
+            ranks = self._pair_ranks[tokens * self._size + np.roll(tokens, -1)]
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            ranks[starts - 1] = self._never
+            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ranks)))
+            stays = best < self._never
+            finished.append((tokens[~stays], owners[~stays]))
+
+            # In a run of one token the pairs overlap, and every second one merges.
+            places = np.flatnonzero(stays & (ranks == best))
+            run_starts = np.maximum.accumulate(places * (np.diff(places, prepend=-2) > 1))
+            places = places[(places - run_starts) % 2 == 0]
+            tokens[places], stays[places + 1] = self._made[ranks[places]], False
+            tokens, owners = tokens[stays], owners[stays]
+        return finished
+
+    def _merge_alone(self, letters: np.ndarray) -> list[int]:
+        """A queue of merges over a linked list. The final ``None`` serves both of its ends."""
+        tokens, steps = [*letters.tolist(), None], self._steps
+        before, after = list(range(-1, len(letters))), list(range(1, len(letters) + 2))
+        pairs = enumerate(pairwise(tokens))
+        queue = sorted((steps[pair], at) for at, pair in pairs if pair in steps)
         while queue:
             step, at = heapq.heappop(queue)
             if steps.get((tokens[at], tokens[after[at]])) != step:
@@ -113,11 +142,11 @@ class Merges:
         return [token for token in tokens if token is not None]
 
 
-def _longest_token_of_each_prefix(ids: Mapping[str, int]) -> dict[str, tuple[int, int]]:
-    """For every start of a token: the id and length of the longest token that it begins with."""
-    best = {}
-    for token in ids:
-        for stop in range(1, len(token) + 1):
-            prefix = token[:stop]
-            best[prefix] = (ids[prefix], stop) if prefix in ids else best[prefix[:-1]]
-    return best
+def _trie_of(spellings: dict[int, tuple[int, ...]], size: int) -> NumberMap:
+    """From ``node * size + letter`` to the next node. A node that is a token has the token's id."""
+    nodes = {spelling: token for token, spelling in spellings.items()}
+    for spelling in spellings.values():
+        for stop in range(2, len(spelling)):
+            nodes.setdefault(spelling[:stop], size + len(nodes))
+    edges = {nodes[path[:-1]] * size + path[-1]: node for path, node in nodes.items() if path[1:]}
+    return NumberMap(np.array([*edges], np.int64), np.array([*edges.values()]), missing=-1)

@@ -39,8 +39,8 @@ class UnigramCounter:
         normalize: Callable[[str], str] = str,
     ):
         scores = {piece.replace(_SPACE_MARK, " "): score for piece, score in scores.items()}
-        if any(re.search("[^ ] ", piece) for piece in scores):
-            raise ValueError("pieces may have spaces only at their start")
+        if " " not in scores or any(re.search("[^ ] ", piece) for piece in scores):
+            raise ValueError("a space must be a piece, and may be in others only at their start")
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, False))
@@ -49,7 +49,7 @@ class UnigramCounter:
         self._unknown = 1, min(scores.values()) - _UNKNOWN_PENALTY, True
         self._byte_fallback = byte_fallback
         self._normalize = normalize
-        self._cache = WordCache[int]()
+        self._cache = WordCache(pa.int64(), capacity=2**19)
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "UnigramCounter":
@@ -67,7 +67,8 @@ class UnigramCounter:
     def count(self, text: Column | str) -> Column:
         """The tokens in a whole text, as a long; 0 if it is null or empty.
 
-        Each row is treated by itself, so repeated rows, other columns and empty tables need no care.
+        Each row is treated by itself, so repeated rows, other columns and empty tables need no
+        care.
         """
         counter = SparkSession.active().sparkContext.broadcast(self)
         return apply_in_pieces(lambda texts: counter.value(texts), whole_text(text), "long")
@@ -76,14 +77,18 @@ class UnigramCounter:
         normal = pa.array([self._normalize(text) for text in texts.to_pylist()], pa.string())
         # No piece reaches across these cuts, so the best path is made of each word's best path.
         spellings, words = split_before_spaces(pc.replace_substring(normal, _SPACE_MARK, " "))
-        counts = self._cache.results(spellings, lambda new: [*map(self._count_word, new)])
-        return pa.array(words.holding(np.array(counts)[words.values]).sums().astype(np.int64))
+        counts = self._cache.results(spellings, self._count_words).to_numpy()
+        return pa.array(words.holding(counts[words.values]).sums().astype(np.int64))
+
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self._count_word, words.to_numpy(zero_copy_only=False)), pa.int64())
 
     def _count_word(self, word: str) -> int:
         # Matches come in the order of their ends, and longest first for each end.
         matches = self._automaton.iter(word)
         if not self._characters.issuperset(word):
-            unknown = [(at, self._unknown) for at, c in enumerate(word) if c not in self._characters]
+            known = self._characters
+            unknown = [(at, self._unknown) for at, letter in enumerate(word) if letter not in known]
             matches = sorted([*matches, *unknown], key=itemgetter(0))
 
         # Entry i is for the path through character i. The last entry, at -1, is the empty path.

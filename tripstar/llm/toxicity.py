@@ -15,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import Ragged, index_in, struct_of
+from tripstar.llm.arrays import MULTIPLIER, Ragged, index_in, struct_of
 from tripstar.llm.documents import is_among, sample_ids, whole_text
-from tripstar.llm.words import MULTIPLIER
 from tripstar.llm.workers import Batches, apply_in_pieces, map_batches, pieces
 from tripstar.sources.scratch import materialize_and_measure
 
@@ -164,7 +163,7 @@ def _count_holders(batches: Batches) -> Batches:
 
 
 def _stems(texts: pa.Array) -> Iterator[Ragged]:
-    """For each length, hashes of the beginnings of lower-case words. A word's end counts as a byte."""
+    """For each length, hashes of the starts of lower-case words. A word's end counts as a byte."""
     space = pa.scalar(" ", texts.type)
     padded = Ragged.of_bytes(pc.binary_join_element_wise(space, space, pc.utf8_lower(texts)))
     letters = _WORD_BYTES[padded.values]
@@ -192,8 +191,9 @@ def _features(chosen: np.ndarray, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 
 
 def _count_in_each_text(found: Iterable[Ragged]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a stem, each packed in one long, and their counts."""
-    return np.unique_counts(np.hstack([some.owners() << _STEM_BITS | some.values for some in found]))
+    """The distinct pairs of a text's number and a stem, each packed in a long, and their counts."""
+    pairs = [stems.owners() << _STEM_BITS | stems.values for stems in found]
+    return np.unique_counts(np.hstack(pairs))
 
 
 def _feature_lists(chosen: np.ndarray, texts: pa.Array) -> pa.Array:

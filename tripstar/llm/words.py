@@ -1,17 +1,13 @@
 """Cutting texts into words, and hashing words and runs of words."""
 
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tripstar.llm.arrays import Ragged
-
-# 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from tripstar.llm.arrays import MULTIPLIER, Ragged
 
 # The bytes in which a white-space character can end. The last such character is U+3000.
 _ENDS_SPACE = np.isin(range(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()])
@@ -55,29 +51,26 @@ def hash_windows(hashes: Ragged, width: int) -> Ragged:
     return hashes.holding(windows).where(hashes.remaining() >= width - 1)
 
 
-class WordCache[Result]:
+class WordCache:
     """Results for words met before, of bounded size.
 
     When it is full the newer half goes, because common words tend to be met first.
     """
 
-    def __init__(self, capacity: int = 2**19, longest_word: int = 40):
-        self._results: dict[str, Result] = {}
+    def __init__(self, result_type: pa.DataType, capacity: int = 2**18, longest_word: int = 40):
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
         self._capacity = capacity
         self._longest_word = longest_word
 
-    def results(
-        self, distinct_words: pa.Array, compute: Callable[[list[str]], Sequence[Result]]
-    ) -> list[Result]:
+    def results(self, distinct: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """A result for each word. ``compute`` gets all the new ones in a single call."""
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._results.get, words))
-        missing = [place for place, result in enumerate(found) if result is None]
-        computed = compute([words[place] for place in missing])
-        for place, result in zip(missing, computed, strict=True):
-            found[place] = result
-            if len(words[place]) <= self._longest_word:
-                self._results[words[place]] = result
-        if len(self._results) > self._capacity:
-            self._results = dict(islice(self._results.items(), self._capacity // 2))
-        return found
+        places = np.array(pc.index_in(distinct, self._words).fill_null(-1))
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        words = pa.concat_arrays([self._words, new])
+        results = pa.concat_arrays([self._results, compute(new)])
+
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= self._longest_word)
+        kept = kept[: self._capacity // 2] if len(kept) > self._capacity else kept
+        self._words, self._results = words.take(kept), results.take(kept)
+        return results.take(places)
