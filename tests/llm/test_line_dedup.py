@@ -79,7 +79,7 @@ def test_odd_rows(spark):
     found = remove_repeated_lines(docs, count_as="count")
     assert found.columns == docs.columns
     assert counted(found, "doc_id", "text", "count") == Counter(
-        [*((*row, 0) for row in spared), (200, "", 1), (200, "", 1), (201, "", 1), (203, "", 30_000)]
+        [(*row, 0) for row in spared] + [(200, "", 1)] * 2 + [(201, "", 1), (203, "", 30_000)]
     )
 
 

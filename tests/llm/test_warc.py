@@ -19,7 +19,8 @@ from tripstar.llm.web_archive import archive_pages, archived_pages
 
 # Two records as another tool might write them, made up for the test.
 FOREIGN = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: folded\r\n\tline\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: folded\r\n\tline\r\nContent-Length: 2\r\n"
+    b"\r\nhi\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: 31\r\n"
     b"\r\nHTTP/1.1 200 OK\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\n",
 ]
@@ -70,7 +71,8 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
 
 
 def test_pushed_conditions_mean_what_they_do_in_spark(spark, tmp_path):
-    table = records([b"", b"a", b"bb", None], target_uri=["http://a/x", "http://b/é", None, "ftp://c"])
+    uris = ["http://a/x", "http://b/é", None, "ftp://c"]
+    table = records([b"", b"a", b"bb", None], target_uri=uris)
     write_warc(spark.createDataFrame(table).coalesce(1), str(tmp_path))
     stored = spark.createDataFrame(read_warc(spark, str(tmp_path)).toArrow())
     for condition in (
@@ -128,7 +130,8 @@ def test_odd_pages_come_back(spark, tmp_path, as_if_large):
     for page_id, _, html, original in pages:
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected[page_id, len(payload), digest, "revisit" if original else "response", original] += 1
+        kind = "revisit" if original else "response"
+        expected[page_id, len(payload), digest, kind, original] += 1
     assert counted(archived_pages(spark, str(tmp_path)).drop("url"), "*") == expected
 
 

@@ -26,7 +26,7 @@ _SMOOTHING_STRENGTHS = 2.0 ** np.arange(4, 21)
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Contexts, oldest symbol first, each listed after its suffix and with a row of probabilities."""
+    """Contexts, oldest symbol first, each listed after its suffix and with its probabilities."""
 
     contexts: list[Context]
     next_symbol: np.ndarray
@@ -43,7 +43,8 @@ class SuffixTree:
         """Learn from all lists in the column ``symbols``, with one counting job for each depth.
 
         A context is retained if its share of positions, times the Kullback-Leibler divergence of
-        its next symbol from that of its suffix, is at least ``min_divergence``. So are its suffixes.
+        its next symbol from that of its suffix, is at least ``min_divergence``. So are its
+        suffixes.
         """
         counts = _count_followers(sequences, [()], 1, alphabet_size)
         positions = counts.sum()
@@ -86,7 +87,7 @@ def _smooth(followers: np.ndarray, of_suffix: np.ndarray) -> tuple[np.ndarray, f
 
 
 def _links(contexts: list[Context], alphabet_size: int) -> np.ndarray:
-    """For each context and older symbol, the number of the longer context, or 0 if there is none."""
+    """For each context and older symbol, the number of the longer context, or 0 for none."""
     numbers = {context: number for number, context in enumerate(contexts)}
     longer = np.zeros((len(contexts), alphabet_size), np.int32)
     for context in contexts[1:]:
@@ -95,7 +96,7 @@ def _links(contexts: list[Context], alphabet_size: int) -> np.ndarray:
 
 
 def _states(longer: np.ndarray, sequences: Ragged) -> np.ndarray:
-    """Each position's longest context. One list's ``END`` marks the start of the next, in a ring."""
+    """Each position's longest context. One list's ``END`` starts the next, as in a ring."""
     symbols = sequences.values
     states = np.zeros(len(symbols), np.int64)
     growing, depth = np.arange(len(symbols)), 1

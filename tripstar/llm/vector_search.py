@@ -40,11 +40,11 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and a ``vector`` of whole numbers, and may be of any size. Ties go to
-    the smaller id, and a query never finds its own id. With fewer candidates, all are returned.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers, and may be of any size. Ties go
+    to the smaller id, and a query never finds its own id. With fewer candidates, all are returned.
     Rows with a null id, vector or component take no part. Of rows that share an id, the greatest
-    vector counts. A shorter vector, even an empty one, is continued with zeros. It is an error if
-    a score could overflow a long. ``cell_bits`` and ``block_rows`` affect only the work done.
+    vector counts. A shorter vector, even an empty one, is continued with zeros. It is an error if a
+    score could overflow a long. ``cell_bits`` and ``block_rows`` affect only the work done.
     """
     if k < 1 or not 1 <= cell_bits <= 8:
         raise ValueError("k must be positive, and a cell takes 1 to 8 bits")
@@ -88,7 +88,7 @@ def _meet(cells: DataFrame, queries: DataFrame) -> DataFrame:
         return blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
 
     side = math.isqrt(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Which rows form a block depends on the task, so the blocks are fixed before they are dealt out.
+    # Which rows form a block depends on the task, so blocks are fixed before they are dealt out.
     packed = materialize(map_batches(queries, pack, "query_ids array<long>, queries array<long>"))
     across, down = place(materialize(cells), "ids", "x", "y"), place(packed, "query_ids", "y", "x")
     return across.join(down, ["x", "y"]).drop("x", "y")

@@ -139,7 +139,8 @@ class WarcReader(source.DataSourceReader):
         """Small files are packed together. Large ones are cut if they come with split points."""
         sizes = self._file_sizes()
         archives = sorted(path for path in sizes if self._is_archive(path))
-        even_share = sum(sizes[path] + _OPEN_COST_BYTES for path in archives) // self._min_partitions
+        total = sum(sizes[path] + _OPEN_COST_BYTES for path in archives)
+        even_share = total // self._min_partitions
         target = max(min(self._max_bytes, even_share), 1)
 
         partitions, filled = [Spans([])], 0

@@ -24,9 +24,10 @@ def archive_pages(
     """Write a record for each row of ``page_id``, ``url`` and ``html``. Other columns are ignored.
 
     The payload is the html in UTF-8, or empty for null. Of pages with equal payloads of at least
-    ``min_revisit_bytes``, that with the largest id is a response and the others revisit it. Repeated
-    rows give equal records. A page without an id is a response that nothing refers to. Control
-    characters are dropped from a URL, and a page without one is filed under ``about:blank``.
+    ``min_revisit_bytes``, that with the largest id is a response and the others revisit it.
+    Repeated rows give equal records. A page without an id is a response that nothing refers to.
+    Control characters are dropped from a URL, and a page without one is filed under
+    ``about:blank``.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select("page_id", "url", payload.alias("payload"))
