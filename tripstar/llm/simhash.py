@@ -105,7 +105,7 @@ def links(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
         buckets = keyed.groupBy("mask", "key").agg(F.collect_list("fingerprint").alias("members"))
         shared = buckets.where(F.size("members") > 1).select("members")
         found.append(map_batches(shared, partial(_link_members, radius), EDGES))
-    return reduce(DataFrame.union, found)
+    return materialize(reduce(DataFrame.union, found))
 
 
 def _into_finer_buckets(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
