@@ -109,13 +109,13 @@ def links(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
 
 
 def _into_finer_buckets(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    added = np.array([covering_masks(~mask, radius) for mask in masks], np.uint64).view(np.int64)
-    table = members.sparkSession.createDataFrame(pa.table({"mask": masks, "added": list(added)}))
-    # The number of masks depends on the radius and the level, and not on the data.
-    each = members.join(F.broadcast(table), "mask").withColumn("added", F.explode("added"))
-    mask = F.col("mask").bitwiseOR(F.col("added"))
-    key = mask.bitwiseAND(F.col("fingerprint"))
-    return each.select("fingerprint", mask.alias("mask"), key.alias("key"))
+    """Put each member in a bucket for every mask that covers the bits which its own leaves free."""
+    finer = []
+    for mask in masks:
+        added = np.array(covering_masks(~mask, radius), np.uint64).view(np.int64)
+        finer += [F.lit(mask).cast("long"), F.lit(added | mask)]
+    each = members.withColumn("mask", F.explode(F.create_map(finer)[F.col("mask")]))
+    return each.withColumn("key", F.col("mask").bitwiseAND(F.col("fingerprint")))
 
 
 def _link_members(radius: int, batches: Batches) -> Batches:
