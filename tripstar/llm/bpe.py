@@ -15,13 +15,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripstar.llm.arrays import Ragged
+from tripstar.llm.arrays import Ragged, struct_of
 from tripstar.llm.documents import whole_text
 from tripstar.llm.merges import Merges
 from tripstar.llm.pre_tokenizer import PreTokenizer, bytes_of_characters
 from tripstar.llm.words import WordCache, split_before_spaces
 from tripstar.llm.workers import apply_in_pieces
 
+_PACKED_ID = np.dtype("<i4")
 _UNSUPPORTED_MODEL_SETTINGS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_SPECIAL_SETTINGS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -48,15 +49,21 @@ class BytePairCodec:
         lists = F.coalesce(ids, F.array().cast("array<int>"))
         return apply_in_pieces(lambda piece: decoder.value(piece), lists, "string")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids``, those ``packed`` as bytes, and those ``decoded``.
 
-def packed_ids(ids: Column | str) -> Column:
-    """Ids without nulls as little-endian unsigned 32-bit integers, the form of training shards."""
+        Packed ids are little-endian unsigned 32-bit integers. This takes one Python process for
+        each task, where ``encode`` followed by ``decode`` takes two.
+        """
+        encoder, decoder = self._encoder, self._decoder
 
-    def pack(lists: pa.Array) -> pa.Array:
-        each = Ragged.of_lists(lists).each()
-        return pa.array([own.astype("<u4").tobytes() for own in each], pa.binary())
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encoder.value(texts)
+            packed = _packed(Ragged.of_lists(ids))
+            return struct_of(ids=ids, packed=packed, decoded=decoder.value(ids))
 
-    return apply_in_pieces(pack, ids, "binary")
+        returns = "ids array<int>, packed binary, decoded string"
+        return apply_in_pieces(both_ways, whole_text(text), returns)
 
 
 class Encoder:
@@ -91,7 +98,7 @@ class Encoder:
         spellings, chunks = split_before_spaces(texts)
         packed = self._cache.results(spellings, self._encode_chunks)
         spelt_out = Ragged.of_bytes(packed.take(chunks.values))
-        ids = spelt_out.values.view(np.int32)
+        ids = spelt_out.values.view(_PACKED_ID)
         return Ragged(ids, spelt_out.bounds[chunks.bounds] // ids.itemsize).to_arrow()
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
@@ -104,7 +111,7 @@ class Encoder:
         parts = [re.split(self._special_pattern, chunk) for chunk in mixed]
         plain = list({part for own in parts for part in own[::2]})
         ids = dict(zip(plain, self._encode_plain(pa.array(plain)).to_pylist()))
-        ids |= {special: np.int32(number).tobytes() for special, number in self._specials.items()}
+        ids |= {special: _PACKED_ID.type(own).tobytes() for special, own in self._specials.items()}
         mended = pa.array([b"".join(map(ids.get, own)) for own in parts])
         return pc.replace_with_mask(packed, has_special, mended)
 
@@ -114,9 +121,7 @@ class Encoder:
         letters, ends = self._inner_letters[spelt.values], spelt.bounds[1:] - 1
         letters[ends] = self._final_letters[spelt.values[ends]]
         tokens = self._merges.encode(spelt.holding(letters))
-        ids = tokens.values.astype(np.int32)
-        bounds = tokens.bounds[words.offsets.to_numpy()] * ids.itemsize
-        return Ragged(ids.view(np.uint8), bounds).to_texts().view(pa.binary())
+        return _packed(Ragged(tokens.values, tokens.bounds[words.offsets.to_numpy()]))
 
 
 class Decoder:
@@ -145,3 +150,8 @@ class Decoder:
         pieces = pa.ListArray.from_arrays(ids.bounds, self._pieces.take(ids.values))
         joined = pc.binary_join(pieces, self._between).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
+def _packed(ids: Ragged) -> pa.Array:
+    raw = ids.values.astype(_PACKED_ID).view(np.uint8)
+    return Ragged(raw, ids.bounds * _PACKED_ID.itemsize).to_texts().view(pa.binary())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm import decontamination, importance, line_dedup, vector_search, web_archive
-from tripstar.llm.bpe import BytePairCodec, packed_ids
+from tripstar.llm.bpe import BytePairCodec
 from tripstar.llm.language_model import score_documents
 from tripstar.llm.simhash import near_duplicate_groups
 from tripstar.llm.token_counts import UnigramCounter
@@ -40,11 +40,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of each text's BPE tokens, and digests of their ids and of their decoding."""
     codec = BytePairCodec(spark, tokenizer_file(BPE_FILE))
     docs = TableFolder(spark, sf_dir)["documents"]
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2("coded.packed", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -47,7 +47,9 @@ def apply_in_pieces(work: Callable[[pa.Array], pa.Array], values: Column, return
     prepare_workers(SparkSession.active())
 
     def in_pieces(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(batch[piece]) for piece in pieces(batch)])
+        results = pa.concat_arrays([work(batch[piece]) for piece in pieces(batch)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(in_pieces, returns)(values)
 
