@@ -50,11 +50,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and a digest of the ids decoded."""
     codec = BytePairCodec(spark, tokenizer_file(BPE_FILE))
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(codec.decode("token_ids"), 256),
-        }
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
+        "doc_id",
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
