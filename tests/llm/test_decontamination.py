@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm import samples
 from tests.llm.samples import counted, documents, prose
-from tripstar.llm import queries
+from tripstar.llm import decontamination, queries
 from tripstar.llm.decontamination import contamination, drop_contaminated, find_leaks
 from tripstar.llm.tiling import greedy_tiles
 
@@ -79,6 +79,21 @@ def test_a_reordered_and_restyled_item_is_found_and_a_quotation_is_not(spark):
     ]
 
 
+def test_a_stock_phrase_pairs_no_documents_with_items(spark, monkeypatch):
+    phrase, sizes = prose("phrase", 12), []
+    items = {number: f"{phrase} {prose(number, 20)}" for number in range(50)}
+    texts = {number: f"{prose(number, 20)} {phrase}" for number in range(50, 99)} | {1: items[7]}
+    shared_seeds = decontamination._shared_seeds
+
+    def counting(pairs, *others):
+        sizes.append(pairs.count())
+        return shared_seeds(pairs, *others)
+
+    monkeypatch.setattr(decontamination, "_shared_seeds", counting)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert sizes == [1] and counted(leaks, "doc_id", "item_id", "coverage") == {(1, 7, 1.0): 1}
+
+
 def test_odd_rows_on_both_sides(spark):
     docs = samples.with_clashing_columns(documents(spark, samples.odd_rows()))
     repeated, second, nameless = (prose(seed, 30) for seed in ("repeated", "second", "nameless"))

@@ -52,9 +52,8 @@ def find_leaks(
     items = _distinct_items(benchmark, min_match)
     hits = _possible_hits(docs, _seed_filter(items), min_match)
 
-    telling = _telling_seeds(items, min_match, min_coverage)
-    pairs = hits.select(DOCUMENT, "seed").distinct().join(telling, "seed")
-    pairs = materialize(pairs.select(DOCUMENT, "item").distinct())
+    telling = _telling_seeds(items, hits, min_match, min_coverage)
+    pairs = materialize(hits.join(telling, "seed").select(DOCUMENT, "item").distinct())
 
     item_words = Lookup(items.select("item", "item_id", "words"), ["item"])
     shared = look_up(_shared_seeds(pairs, items, hits), item_words, row_id=DOCUMENT)
@@ -137,27 +136,33 @@ def _possible_hits(docs: DataFrame, seed_filter: Broadcast, min_match: int) -> D
     return materialize(docs.select(identity(docs).alias(DOCUMENT), F.inline(hits)))
 
 
-def _telling_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _telling_seeds(
+    items: DataFrame, hits: DataFrame, min_match: int, min_coverage: float
+) -> DataFrame:
     """For each item, seeds of which every leak must hold one.
 
-    The seeds that most items share are left out for as long as together they cover too little of
-    the item. A stock phrase thus does not pair all its documents with all its items.
+    The seeds that would make the most pairs are left out for as long as together they cover too
+    little of the item. A stock phrase thus does not pair all its documents with all its items, and
+    an item of which the whole corpus holds too little makes no pair.
     """
     places = items.select(
         "item", F.size("words").alias("size"), F.posexplode(F.arrays_zip("words", "seeds"))
     ).select("item", "size", "pos", F.col("col.seeds").alias("seed"))
-    uses = materialize(places.dropna(subset="seed").groupBy("seed").count())
-    places = look_up(places, Lookup(uses, ["seed"]), row_id="item")
+    in_items = items.select(F.explode("seeds").alias("seed"), F.lit(True).alias("in_item"))
+    uses = in_items.union(hits.select("seed", F.lit(False))).groupBy("seed")
+    uses = uses.agg((F.count_if("in_item") * F.count_if(~F.col("in_item"))).alias("pairs"))
+    shared = Lookup(materialize(uses.where(F.col("pairs") > 0)), ["seed"])
+    places = look_up(places, shared, row_id="item")
 
     item = Window.partitionBy("item")
-    commonest_over_word = F.max("count").over(item.orderBy("pos").rowsBetween(1 - min_match, 0))
+    commonest_over_word = F.max("pairs").over(item.orderBy("pos").rowsBetween(1 - min_match, 0))
     covered = F.row_number().over(item.orderBy(F.desc("commonest"))) / F.col("size")
     needed = F.max(F.when(F.col("covered") >= min_coverage, F.col("commonest"))).over(item)
     return (
         places.withColumn("commonest", commonest_over_word)
         .withColumn("covered", covered)
         .withColumn("needed", needed)
-        .where(F.col("count") <= F.col("needed"))
+        .where(F.col("pairs") <= F.col("needed"))
         .select("item", "seed")
         .distinct()
         .transform(materialize)
