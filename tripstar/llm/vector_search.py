@@ -22,7 +22,10 @@ from tripstar.sources.scratch import materialize, materialize_and_measure
 
 _QUERIES_PER_BLOCK = 1024
 _SCORES_AT_ONCE = 2**20
+_QUERY_BLOCK = ["query_ids", "floors", "queries"]
+_GROWTH = 8
 _EXCLUDED = np.iinfo(np.int64).min
+_CANDIDATES = "query_id long, vec_id long, floor long, bound long"
 
 
 def integer_vectors(rows: DataFrame, vector: str, scale: float) -> DataFrame:
@@ -53,10 +56,8 @@ def top_k(
     vectors = top_per_group(_one_per_id(vectors), ["vector"], ["vec_id"], k + 1, "copy")
     vectors = materialize(vectors.drop("copy"))
 
-    cells = approximation_file(vectors, cell_bits, block_rows)
-    scan = partial(_scan_blocks, k, cell_bits)
-    candidates = map_batches(_meet(cells, queries), scan, "query_id long, vec_id long, bound long")
-    return _read_until_certain(materialize(candidates), vectors, queries, k)
+    candidates = _scan(approximation_file(vectors, cell_bits, block_rows), queries, k, cell_bits)
+    return _read_until_certain(candidates, vectors, queries, k)
 
 
 def approximation_file(vectors: DataFrame, cell_bits: int, block_rows: int) -> DataFrame:
@@ -75,22 +76,47 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return by_id.agg(F.max("vector").cast("array<long>").alias("vector"))
 
 
+def _scan(cells: DataFrame, queries: DataFrame, k: int, cell_bits: int) -> DataFrame:
+    """The pairs of a query and a vector that the cells cannot rule out, with both bounds.
+
+    The file is scanned in waves, each about eight times as large as the last. A query enters a wave
+    with the ``floor`` that k vectors are already sure to reach, so it gains about equally many
+    candidates from each wave, and not from each block.
+    """
+    cells, found = materialize_and_measure(cells, blocks=F.count("*"))
+    waves = max(math.ceil(math.log(max(found["blocks"], 1), _GROWTH)), 1)
+    ticket = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(_GROWTH ** (waves - 1)))
+    asking, candidates = queries.withColumn("floor", F.lit(_EXCLUDED)), None
+    scan_blocks = partial(_scan_blocks, k, cell_bits)
+    for wave in range(waves):
+        if candidates is not None:
+            surest = top_per_group(candidates, ["query_id"], [F.desc("floor")], k, "rank")
+            floors = surest.where(F.col("rank") == k).select("query_id", "floor")
+            asking = queries.join(floors, "query_id", "left")
+        blocks = cells.where(ticket.between(_GROWTH**wave // _GROWTH, _GROWTH**wave - 1))
+        scanned = materialize(map_batches(_meet(blocks, asking), scan_blocks, _CANDIDATES))
+        candidates = scanned if candidates is None else candidates.union(scanned)
+    return candidates.drop("floor")
+
+
 def _meet(cells: DataFrame, queries: DataFrame) -> DataFrame:
     """Each block of cells beside each block of queries, spread over a square grid of tasks."""
 
     def pack(batches: Batches) -> Batches:
         for batch in gather(batches, _QUERIES_PER_BLOCK):
             ids, matrix = batch["query_id"].to_numpy(), _as_matrix(batch["query"])
-            yield pa.record_batch({"query_ids": [ids], "queries": [matrix.ravel()]})
+            floors = batch["floor"].fill_null(_EXCLUDED).to_numpy()
+            yield pa.record_batch([[ids], [floors], [matrix.ravel()]], _QUERY_BLOCK)
 
     def place(blocks: DataFrame, ids: str, own: str, other: str) -> DataFrame:
         blocks = blocks.withColumn(own, F.pmod(F.hash(ids), F.lit(side)))
         return blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
 
     side = math.isqrt(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = ", ".join(f"{name} array<long>" for name in _QUERY_BLOCK)
     # Which rows form a block depends on the task, so blocks are fixed before they are dealt out.
-    packed = materialize(map_batches(queries, pack, "query_ids array<long>, queries array<long>"))
-    across, down = place(materialize(cells), "ids", "x", "y"), place(packed, "query_ids", "y", "x")
+    packed = materialize(map_batches(queries, pack, schema))
+    across, down = place(cells, "ids", "x", "y"), place(packed, "query_ids", "y", "x")
     return across.join(down, ["x", "y"]).drop("x", "y")
 
 
@@ -115,7 +141,7 @@ def _read_until_certain(
         unread, left = materialize_and_measure(unread, count=F.count("*"))
         if not left["count"]:
             return best.select("query_id", "rank", "vec_id", "score")
-        reads *= 8
+        reads *= _GROWTH
 
 
 def _merit(score: str) -> Column:
@@ -153,9 +179,8 @@ def _approximate(cell_bits: int, block_rows: int, batches: Batches) -> Batches:
 def _scan_blocks(k: int, cell_bits: int, batches: Batches) -> Batches:
     for batch in batches:
         for row in batch.to_struct_array():
-            ids, lows, highs, query_ids, queries = (
-                row[name].values.to_numpy()
-                for name in ("ids", "lows", "highs", "query_ids", "queries")
+            ids, lows, highs, query_ids, floors, queries = (
+                row[name].values.to_numpy() for name in ("ids", "lows", "highs", *_QUERY_BLOCK)
             )
             dimensions = len(lows) >> cell_bits
             packed = np.frombuffer(row["cells"].as_buffer(), np.uint8)
@@ -163,18 +188,19 @@ def _scan_blocks(k: int, cell_bits: int, batches: Batches) -> Batches:
             cells = np.packbits(bits.reshape(len(ids), dimensions, -1), axis=2, bitorder="little")
             queries = queries.reshape(len(query_ids), -1)[:, :dimensions]
             places = (cells[:, :, 0] + (np.arange(dimensions) << cell_bits))[:, : queries.shape[1]]
-            yield from _candidates(k, query_ids, queries, ids, lows[places], highs[places])
+            yield from _candidates(k, query_ids, floors, queries, ids, lows[places], highs[places])
 
 
 def _candidates(
     k: int,
     query_ids: np.ndarray,
+    floors: np.ndarray,
     queries: np.ndarray,
     ids: np.ndarray,
     lows: np.ndarray,
     highs: np.ndarray,
 ) -> Batches:
-    """The vectors of a block, in order of id, that k others in it are not sure to beat."""
+    """The vectors of a block, in order of id, that k others are not sure to beat."""
     largest = max(-float(lows.min()), float(highs.max()))
     reach = 4 * largest * max(np.abs(queries.astype(float)).sum(axis=1).max(), 1)
     if reach >= 2**63:
@@ -195,7 +221,6 @@ def _candidates(
         assured = np.partition(lower, place, axis=1)[:, [place]]
         ahead_on_ties = np.cumsum(lower >= assured, axis=1) - (lower >= assured)
         hopeful = (upper > assured) | ((upper == assured) & (ahead_on_ties < k))
-        rows, columns = np.nonzero(hopeful & ~is_own)
-        yield pa.record_batch(
-            {"query_id": asking[rows], "vec_id": ids[columns], "bound": upper[rows, columns]}
-        )
+        pairs = np.nonzero(hopeful & ~is_own & (upper >= floors[start : start + step, None]))
+        columns = [asking[pairs[0]], ids[pairs[1]], lower[pairs], upper[pairs]]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "floor", "bound"])
