@@ -22,6 +22,7 @@ from tripstar.sources.scratch import materialize, materialize_and_measure
 
 _BITS = 64
 _SHINGLE_SEED = 42
+_VOTES_AT_ONCE = 2**16
 _MEMBERS_AT_ONCE = 2**14
 
 
@@ -137,6 +138,8 @@ def _fingerprints(width: int, texts: pa.Array) -> pa.Array:
         words = text.lower().split()
         shingles = map(b" ".join, zip(*(words[start:] for start in range(min(width, len(words))))))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SHINGLE_SEED)), np.uint64)
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+        parts = np.array_split(hashes, len(hashes) // _VOTES_AT_ONCE + 1)
+        bits = (np.unpackbits(part.view(np.uint8)).reshape(-1, _BITS) for part in parts)
+        ones = sum(part.sum(axis=0, dtype=np.uint32) for part in bits)
         majority[row] = ones > len(hashes) // 2
     return pa.array(np.packbits(majority).view(np.int64))
