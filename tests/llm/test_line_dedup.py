@@ -6,13 +6,16 @@ from hypothesis import strategies as st
 
 from tests.llm import samples
 from tests.llm.samples import counted, documents, prose
-from tripstar.llm import queries
+from tripstar.llm import patience, queries
 from tripstar.llm.line_dedup import remove_repeated_lines
-from tripstar.llm.patience import common_blocks
 
 A, B, C, D, E = (prose(name, 12) for name in "ABCDE")
 
 
+def common_blocks(earlier, later):
+    return patience.common_blocks(patience.Lines(earlier), patience.Lines(later))
+
+
 def shortened(spark, texts, **settings):
     docs = documents(spark, {number: "\n".join(lines) for number, lines in texts.items()})
     found = remove_repeated_lines(docs, **settings).collect()
@@ -53,6 +56,13 @@ def test_a_line_in_most_documents_stays_only_in_the_first(spark, as_if_large):
     assert shortened(spark, texts) == expected
 
 
+def test_a_long_document_that_overlaps_thousands_of_short_ones(spark):
+    posts = {number: [prose(str(number), 12), ""] for number in range(-2000, 2000) if number}
+    digest = [line for post in posts.values() for line in post]
+    emptied = {number: lines if number < 0 else [] for number, lines in posts.items()}
+    assert shortened(spark, posts | {0: digest}) == emptied | {0: digest[4000:]}
+
+
 def test_equals_aligning_every_pair_while_all_lines_are_rare(spark, as_if_large):
     draw = random.Random(5)
     lines = [prose(number, draw.randint(1, 9)) for number in range(25)] + [""]

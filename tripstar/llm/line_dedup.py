@@ -5,15 +5,16 @@ blocks. Only hashes of lines are aligned; texts move once, to have their lines d
 """
 
 from functools import partial
+from operator import attrgetter
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import Ragged
 from tripstar.llm.documents import DOCUMENT, identity
-from tripstar.llm.patience import common_blocks
+from tripstar.llm.patience import Lines, common_blocks
 from tripstar.llm.workers import Batches, map_batches
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.sources.scratch import materialize
@@ -21,6 +22,8 @@ from tripstar.sources.scratch import materialize
 MIN_BLOCK_CHARS = 40
 RARE_HOLDERS = 8
 
+_BATCH_LINES = 2**11
+
 
 def repeated_blocks(
     docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
@@ -49,11 +52,17 @@ def repeated_blocks(
     )
     outlines = materialize(outlines.distinct())
 
-    earlier = outlines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier"))
-    with_later = materialize(_overlapping_pairs(outlines, rare_holders).join(outlines, "doc_id"))
-    both = look_up(with_later, Lookup(earlier, ["earlier_id"]), row_id="doc_id")
-    schema = f"{both.select(DOCUMENT, 'earlier_id').schema.toDDL()}, start int, length int"
-    return map_batches(both, partial(_align_pairs, min_block_chars), schema)
+    def side(name: str) -> Lookup:
+        outline = F.struct(DOCUMENT, "hashes", "sizes")
+        return Lookup(outlines.select("doc_id", outline).toDF(f"{name}_id", name), [f"{name}_id"])
+
+    # The shorter document of a pair goes to the longer, whose lines are indexed once per batch.
+    pairs = _in_batches(materialize(_overlapping_pairs(outlines, rare_holders)))
+    visitors = look_up(pairs, side("shorter"), row_id="longer_id").groupBy("longer_id", "batch")
+    visitors = materialize(visitors.agg(F.collect_list("shorter").alias("shorter")))
+    both = look_up(visitors, side("longer"), row_id="batch").select("longer", "shorter")
+    schema = outlines.select(DOCUMENT, F.col("doc_id").alias("earlier_id")).schema.toDDL()
+    return map_batches(both, partial(_align, min_block_chars), f"{schema}, start int, length int")
 
 
 def remove_repeated_lines(
@@ -89,29 +98,62 @@ def remove_repeated_lines(
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
-    held = outlines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line"))
+    """Each pair once: ``shorter_id``, ``longer_id``, and the ``lines`` of the shorter."""
+    line = F.explode(F.array_distinct("hashes")).alias("line")
+    held = outlines.select("doc_id", F.size("hashes").alias("lines"), line)
     held = held.where(F.col("line") != F.xxhash64(F.lit("")))
-    lines = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first"))
-    shared = Lookup(materialize(lines.where(F.col("holders") > 1)), ["line"])
+    shared = held.groupBy("line").agg(
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("first_id"),
+        F.min_by("lines", "doc_id").alias("first_lines"),
+    )
+    shared = Lookup(materialize(shared.where(F.col("holders") > 1)), ["line"])
     held = materialize(look_up(held, shared, row_id="doc_id").where(F.col("holders") > 1))
 
-    is_rare = F.col("holders") <= rare_holders
-    holders = held.where(is_rare).groupBy("line").agg(F.collect_set("doc_id").alias("ids"))
-    by_rare_lines = holders.select(F.explode("ids").alias("doc_id"), "ids")
-    by_rare_lines = by_rare_lines.select("doc_id", F.explode("ids").alias("earlier_id"))
-    pairs = by_rare_lines.union(held.where(~is_rare).select("doc_id", "first"))
-    return pairs.where(F.col("earlier_id") < F.col("doc_id")).distinct()
+    is_rare, holder = F.col("holders") <= rare_holders, F.array("lines", "doc_id")
+    rare = held.where(is_rare).groupBy("line").agg(F.collect_set(holder).alias("all"))
+    rare = rare.select(F.explode("all").alias("one"), "all").select("one", F.explode("all"))
+    common = held.where(~is_rare).select(holder, F.array("first_lines", "first_id"))
+    shorter, longer = F.least("one", "other"), F.greatest("one", "other")
+    pairs = rare.union(common).toDF("one", "other").where(shorter[1] != longer[1])
+    pairs = pairs.select(shorter[1], longer[1], shorter[0]).toDF("shorter_id", "longer_id", "lines")
+    return pairs.distinct()
+
+
+def _in_batches(pairs: DataFrame) -> DataFrame:
+    """Split each longer document's partners into batches of about ``_BATCH_LINES`` lines."""
+    needs = pairs.groupBy("longer_id").agg(F.ceil(F.sum("lines") / _BATCH_LINES).alias("batches"))
+    busy = Lookup(materialize(needs.where(F.col("batches") > 1)), ["longer_id"])
+    batch = F.zeroifnull(F.pmod(F.xxhash64("shorter_id"), "batches"))
+    batched = look_up(pairs, busy, row_id="shorter_id")
+    return batched.select("shorter_id", "longer_id", batch.alias("batch"))
+
+
+class _Outline(NamedTuple):
+    doc_id: int
+    document: dict[str, int]
+    lines: Lines
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, stored: pa.StructScalar) -> Self:
+        document, hashes, sizes = stored[DOCUMENT].as_py(), stored["hashes"], stored["sizes"]
+        lines = Lines(hashes.values.to_numpy().tolist())
+        return cls(document["doc_id"], document, lines, sizes.values.to_numpy())
 
 
-def _align_pairs(min_block_chars: int, batches: Batches) -> Batches:
+def _align(min_block_chars: int, batches: Batches) -> Batches:
     for batch in batches:
-        columns = (Ragged.of_lists(batch[name]).each() for name in ("earlier", "hashes", "sizes"))
-        found = [
-            (row, start, length)
-            for row, (earlier, later, sizes) in enumerate(zip(*columns, strict=True))
-            for _, start, length in common_blocks(earlier.tolist(), later.tolist())
-            if sizes[start : start + length].sum() >= min_block_chars
-        ]
-        rows, starts, lengths = map(pa.array, np.array(found, np.int32).reshape(-1, 3).T)
-        pairs = batch.select([DOCUMENT, "earlier_id"]).take(rows)
-        yield pairs.append_column("start", starts).append_column("length", lengths)
+        found = []
+        for longer, partners in zip(map(_Outline.of, batch["longer"]), batch["shorter"]):
+            for shorter in map(_Outline.of, partners.values):
+                earlier, later = sorted([longer, shorter], key=attrgetter("doc_id"))
+                found += [
+                    (later.document, earlier.doc_id, start, length)
+                    for _, start, length in common_blocks(earlier.lines, later.lines)
+                    if later.sizes[start : start + length].sum() >= min_block_chars
+                ]
+        document = batch["longer"].type.field(DOCUMENT).type
+        types = document, document.field("doc_id").type, pa.int32(), pa.int32()
+        block = pa.struct(zip((DOCUMENT, "earlier_id", "start", "length"), types))
+        yield pa.RecordBatch.from_struct_array(pa.array(found, block))

@@ -1,7 +1,8 @@
 """Patience diff: aligning two lists of lines on the lines that are unique in both."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterable
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -14,7 +15,23 @@ class Block(NamedTuple):
     length: int
 
 
-def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[Block]:
+class Lines(list[Hashable]):
+    """Lines with an index of their places, so that aligning costs as much as the shorter list."""
+
+    def __init__(self, lines: Iterable[Hashable]):
+        super().__init__(lines)
+        self._places = defaultdict(list)
+        for place, line in enumerate(self):
+            self._places[line].append(place)
+
+    def only_place(self, line: Hashable, part: range) -> int | None:
+        """Where a line is in a part of the list, if it is there exactly once."""
+        places = self._places.get(line, ())
+        first = bisect_left(places, part.start)
+        return places[first] if bisect_left(places, part.stop) == first + 1 else None
+
+
+def common_blocks(earlier: Lines, later: Lines) -> list[Block]:
     """The aligned blocks, in the order that they have in both lists.
 
     The longest series of unique common lines that keeps its order is matched first, and then the
@@ -37,17 +54,12 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
 
 
 def _unique_in_both(
-    earlier: Sequence[Hashable], left: range, later: Sequence[Hashable], right: range
+    earlier: Lines, left: range, later: Lines, right: range
 ) -> list[tuple[int, int]]:
-    in_earlier, in_later = _unique_places(earlier, left), _unique_places(later, right)
-    return [(place, in_later[line]) for line, place in in_earlier.items() if line in in_later]
-
-
-def _unique_places(lines: Sequence[Hashable], part: range) -> dict[Hashable, int]:
-    places = {}
-    for place in part:
-        places[lines[place]] = None if lines[place] in places else place
-    return {line: place for line, place in places.items() if place is not None}
+    lines, part = (earlier, left) if len(left) < len(right) else (later, right)
+    distinct = set(lines[part.start : part.stop])
+    pairs = ((earlier.only_place(line, left), later.only_place(line, right)) for line in distinct)
+    return sorted(pair for pair in pairs if None not in pair)
 
 
 def _longest_in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -64,9 +76,7 @@ def _longest_in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return series[::-1]
 
 
-def _equal_ends(
-    earlier: Sequence[Hashable], left: range, later: Sequence[Hashable], right: range
-) -> list[tuple[int, int]]:
+def _equal_ends(earlier: Lines, left: range, later: Lines, right: range) -> list[tuple[int, int]]:
     def while_equal(first: range, second: range) -> list[tuple[int, int]]:
         return list(takewhile(lambda at: earlier[at[0]] == later[at[1]], zip(first, second)))
 
