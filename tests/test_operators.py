@@ -1,5 +1,6 @@
 """The skew-proof operators, against the plain joins and windows that they replace."""
 
+import threading
 from fractions import Fraction
 
 import pytest
@@ -11,6 +12,7 @@ from tripstar.operators.lookup import Lookup, fits_broadcast, look_up
 from tripstar.operators.sequence import SLICE, number_rows, running_total
 from tripstar.operators.skew import PIECES, HotKeys
 from tripstar.operators.windows import OrderedGroups, count_before, greatest_before, least_after
+from tripstar.session import run_together
 
 ROWS = 30000
 
@@ -89,3 +91,14 @@ def test_quantiles_take_the_value_at_the_rounded_up_position(spark):
 def test_a_row_with_one_value_at_both_ends_counts_once(spark):
     rows = spark.createDataFrame([(1, 1), (1, 2), (None, 2), (None, None)], "a int, b int")
     assert dict(count_by_either(rows, "a", "b", "value").collect()) == {1: 2, 2: 2}
+
+
+def test_jobs_run_together_do_not_share_spark_properties(spark):
+    both_set = threading.Barrier(2)
+
+    def set_and_read(value):
+        spark.sparkContext.setLocalProperty("tripstar.test", value)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("tripstar.test")
+
+    assert run_together(spark, lambda: set_and_read("a"), lambda: set_and_read("b")) == ["a", "b"]

@@ -34,6 +34,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor() as pool:
-        inheriting = map(inheritable_thread_target(spark), jobs)
+        # Each call copies the caller's Spark properties, which threads must not share.
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
         running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
