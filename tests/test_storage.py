@@ -67,6 +67,10 @@ def test_the_last_key_outlives_the_folders_that_held_it(spark, table):
     table.free_own_writes()
     assert not list(Path(table.path).rglob("*.parquet")) and later_job.last_key() == 3
 
+    backup = MonthlyTable(spark, f"{table.path} copy", SCHEMA, dated_by="day", key="id")
+    backup.copy_from(table)
+    assert backup.last_key() == 3
+
 
 def test_a_block_frees_its_own_scratch_tables_and_no_others(spark):
     def folders():

@@ -83,7 +83,11 @@ class Warehouse:
 
     def import_tables(self, source: Tables) -> None:
         """Replace the seven tables by those of ``source``, such as a backup."""
-        jobs = (partial(table.replace, source[name]) for name, table in self.tables.items())
+        tables = self.tables.items()
+        if isinstance(source, Warehouse):
+            jobs = (partial(own.copy_from, source.tables[name]) for name, own in tables)
+        else:
+            jobs = (partial(own.replace, source[name]) for name, own in tables)
         run_together(self.spark, *jobs)
 
     def ledger(self) -> dict[Month, datetime]:

@@ -10,6 +10,7 @@ So a write takes effect whole or not at all, and no job deletes what another wro
 writer at a time.
 """
 
+import json
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -34,7 +35,7 @@ class _Staged(NamedTuple):
     """A write that is not committed yet, and the aggregates observed while it ran."""
 
     folder: str
-    last_key: int
+    last_key: int | None
     totals: dict[str, Any]
 
 
@@ -80,6 +81,11 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         self._commit(self._write(rows, _ALL, {}))
 
+    def copy_from(self, other: "ParquetTable") -> None:
+        """Take on another table's rows, and also the keys that it has used up."""
+        staged = self._write(other.read(), _ALL, {})
+        self._commit(staged._replace(last_key=other._highest_key()) if self.key else staged)
+
     def clear(self) -> None:
         self.replace(self._read([]))
 
@@ -88,12 +94,7 @@ class ParquetTable:
 
         Every commit carries it on, so it outlives the rows themselves and costs no scan.
         """
-        writes = self._live_writes()
-        if not writes:
-            return 0
-        for marker in filesystem.find(self.spark, f"{self.path}/{writes[-1]}", f"{_LAST_KEY}*"):
-            return int(marker.removeprefix(_LAST_KEY))
-        return self._read(writes).agg(F.max(self.key)).first()[0] or 0
+        return self._highest_key() or 0
 
     def folders(self) -> list[str]:
         """The folders that hold the table now, for tools that read Parquet directly."""
@@ -112,6 +113,14 @@ class ParquetTable:
             if f"{folder}/".startswith(own):
                 filesystem.remove(self.spark, folder)
 
+    def _highest_key(self) -> int | None:
+        writes = self._live_writes()
+        if not writes:
+            return None
+        if markers := filesystem.find(self.spark, f"{self.path}/{writes[-1]}", f"{_LAST_KEY}*"):
+            return json.loads(markers[0].removeprefix(_LAST_KEY))
+        return self._read(writes).agg(F.max(self.key)).first()[0]
+
     def _live_writes(self) -> list[str]:
         """The finished writes since the table was last replaced, oldest first."""
         markers = filesystem.find(self.spark, self.path, f"write=*/{_MARKER}")
@@ -140,11 +149,12 @@ class ParquetTable:
             stored = stored.sortWithinPartitions(*self.partition_by, *self.sort_by)
         stored.write.parquet(folder, partitionBy=self.partition_by or None)
         self._own_writes.append(folder)
-        return _Staged(folder, seen.get["_key"] or 0, seen.get)
+        return _Staged(folder, seen.get["_key"], seen.get)
 
     def _commit(self, staged: _Staged) -> None:
         if self.key:
-            last_key = max(self.last_key(), staged.last_key)
+            known = {self._highest_key(), staged.last_key} - {None}
+            last_key = json.dumps(max(known, default=None))
             filesystem.make_file(self.spark, f"{staged.folder}/{_LAST_KEY}{last_key}")
         filesystem.make_file(self.spark, f"{staged.folder}/{_MARKER}")
 
