@@ -141,6 +141,8 @@ def test_forecast_does_not_repeat_a_pile_from_a_reset_clock(spark):
     hourly = spark.createDataFrame(past, HOURLY)
     predicted = forecast.forecast_week(hourly, start).toPandas().forecast_pickups
     assert predicted.between(4, 8).all()
+    unclipped = forecast.forecast_week(hourly, start, pile_factor=None)
+    assert unclipped.toPandas().forecast_pickups.max() > 1000
 
 
 @pytest.mark.parametrize(
