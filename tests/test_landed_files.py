@@ -66,9 +66,9 @@ def test_missing_files_columns_and_settings_are_errors(spark, tmp_path):
     with pytest.raises(ValueError, match="lists no zones"):
         landing.zones()
     with pytest.raises(FileNotFoundError, match="elsewhere"):
-        LandedFiles(spark, str(tmp_path / "elsewhere"), landing.zone_file).months()
+        LandedFiles(spark, str(tmp_path / "elsewhere"), landing.zone_source).months()
     with pytest.raises(ValueError, match="must be set"):
-        LandedFiles(spark, "", landing.zone_file)
+        LandedFiles(spark, "", landing.zone_source)
 
 
 def zones_in(spark, folder, **files):
