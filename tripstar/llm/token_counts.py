@@ -55,7 +55,7 @@ class UnigramCounter:
     def from_sentencepiece(cls, path: str) -> "UnigramCounter":
         """Use the pieces, scores and normaliser of a SentencePiece file as a unigram model.
 
-        If the file was trained as BPE, these counts are close to its own but not the same.
+        A file that was trained as BPE segments by other rules, so its own counts differ from these.
         """
         model = SentencePieceProcessor(model_file=path)
         numbers = range(model.get_piece_size())
