@@ -44,6 +44,12 @@ def test_equals_the_plain_search_with_ties_coarse_cells_and_large_numbers(
     assert counted(found, "*") == plain_top_k(rows, rows[::20], 3)
 
 
+def test_a_crowd_that_shares_all_its_cells_is_read_to_the_end(spark):
+    rows = [(n, [n]) for n in range(3000)]
+    found = top_k(table(spark, rows), table(spark, rows[1:2]), k=5, cell_bits=1)
+    assert counted(found, "*") == plain_top_k(rows, rows[1:2], 5)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (4, [-1, 5, 0, 7])]
     rows = [*usable, usable[0], (4, [-2]), (None, [9, 9]), (5, None), (6, [1, None])]

@@ -24,6 +24,7 @@ _QUERIES_PER_BLOCK = 1024
 _SCORES_AT_ONCE = 2**20
 _QUERY_BLOCK = ["query_ids", "floors", "queries"]
 _GROWTH = 8
+_MOST_RANKED_IN_PLACE = 1000
 _EXCLUDED = np.iinfo(np.int64).min
 _CANDIDATES = "query_id long, vec_id long, floor long, bound long"
 
@@ -123,11 +124,17 @@ def _meet(cells: DataFrame, queries: DataFrame) -> DataFrame:
 def _read_until_certain(
     unread: DataFrame, vectors: DataFrame, queries: DataFrame, k: int
 ) -> DataFrame:
-    """Each round reads a query's most promising candidates, eight times as many as the last."""
+    """Each round reads a query's most promising candidates, eight times as many as the last.
+
+    Once that is more than Spark ranks without gathering a query's candidates, all the rest are
+    read.
+    """
     exact = Lookup(vectors, ["vec_id"]), Lookup(queries, ["query_id"])
     best, reads = None, 4 * k
     while True:
-        turn = top_per_group(unread, ["query_id"], [F.desc("bound"), "vec_id"], reads, "place")
+        turn = unread
+        if reads <= _MOST_RANKED_IN_PLACE:
+            turn = top_per_group(unread, ["query_id"], [F.desc("bound"), "vec_id"], reads, "place")
         turn = materialize(turn.select("query_id", "vec_id"))
         scored = look_up(turn, *exact, row_id="query_id")
         scored = scored.select("query_id", "vec_id", _inner_product().alias("score"))
