@@ -57,8 +57,8 @@ def test_any_merges_give_the_library_result_and_exact_compatibility(seed):
     reachable = [token for token in ids if expected(token) == [ids[token]]]
     neighbours = list(product(reachable, repeat=2))
     first, second = np.array([(ids[left], ids[right]) for left, right in neighbours]).T
-    verdicts = merges.compatible(first, second, np.full(len(first), len(pairs)))
-    assert list(verdicts) == [expected(a + b) == [ids[a], ids[b]] for a, b in neighbours]
+    compatible = merges.compatible(first, second, np.full(len(first), len(pairs)))
+    assert list(compatible) == [expected(a + b) == [ids[a], ids[b]] for a, b in neighbours]
 
 
 def test_only_words_whose_proposal_fails_are_merged(monkeypatch):
