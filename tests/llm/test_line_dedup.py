@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.llm import samples
 from tests.llm.samples import counted, documents, prose
 from tripstar.llm import patience, queries
-from tripstar.llm.line_dedup import remove_repeated_lines
+from tripstar.llm.line_dedup import remove_repeated_lines, repeated_blocks
 
 A, B, C, D, E = (prose(name, 12) for name in "ABCDE")
 
@@ -16,6 +16,10 @@ def common_blocks(earlier, later):
     return patience.common_blocks(patience.Lines(earlier), patience.Lines(later))
 
 
+def moved_blocks(earlier, later, aligned):
+    return patience.moved_blocks(patience.Lines(earlier), patience.Lines(later), aligned)
+
+
 def shortened(spark, texts, **settings):
     docs = documents(spark, {number: "\n".join(lines) for number, lines in texts.items()})
     found = remove_repeated_lines(docs, **settings).collect()
@@ -40,6 +44,37 @@ def test_blocks_are_equal_in_order_and_maximal(earlier, later):
         end = left + length, right + length
 
 
+@settings(deadline=None, database=None)
+@given(st.text("abcdefgh", max_size=25), st.text("abcdefgh", max_size=25))
+def test_moved_blocks_are_equal_overlap_nothing_and_miss_no_common_line(earlier, later):
+    aligned = common_blocks(earlier, later)
+    blocks = aligned + moved_blocks(earlier, later, aligned)
+    for left, right, length in blocks:
+        assert earlier[left : left + length] == later[right : right + length]
+    places = patience.later_places(blocks)
+    assert len(places) == sum(block.length for block in blocks)
+    assert {later[place] for place in places} == set(earlier) & set(later)
+
+
+def test_blocks_that_changed_places_or_occur_twice_go_too(spark):
+    verse, chorus = ([f"{name}, line {n}" for n in range(4)] for name in ("verse", "chorus"))
+    own = [prose(number, 12) for number in range(9)]
+    texts = {
+        1: [*verse, *chorus, own[0], A, own[1], A, own[2]],
+        2: [*chorus, own[3], *verse],
+        3: [own[4], A, own[5]],
+        4: [own[6], A, A, own[7], A, own[8], verse[0]],
+    }
+    expected = {1: texts[1], 2: [own[3]], 3: own[4:6], 4: [*own[6:], verse[0]]}
+    assert shortened(spark, texts) == expected
+
+
+def test_a_digest_does_not_list_each_footer_for_every_post(spark):
+    posts = {number: f"{prose(number, 12)}\n{A}" for number in range(1500)}
+    docs = documents(spark, posts | {1500: "\n".join(posts.values())})
+    assert repeated_blocks(docs).count() < 5 * len(posts)
+
+
 def test_the_later_document_loses_the_block_with_its_short_and_blank_lines(spark):
     texts = {
         1: [A, "", "}", B, C],
@@ -64,18 +99,20 @@ def test_a_long_document_that_overlaps_thousands_of_short_ones(spark):
 
 
 def test_equals_aligning_every_pair_while_all_lines_are_rare(spark, as_if_large):
+    def long_ones(later, blocks):
+        return [b for b in blocks if len("".join(later[b.later_start :][: b.length])) >= 40]
+
     draw = random.Random(5)
     lines = [prose(number, draw.randint(1, 9)) for number in range(25)] + [""]
     texts = {number: [*draw.choices(lines, k=8), f"end {number}"] for number in range(40)}
     expected = {}
     for number, later in texts.items():
-        deleted = {
-            place
-            for earlier in range(number)
-            for _, start, length in common_blocks(texts[earlier], later)
-            if len("".join(later[start : start + length])) >= 40
-            for place in range(start, start + length)
-        }
+        deleted = set()
+        for earlier in map(texts.get, range(number)):
+            aligned = long_ones(later, common_blocks(earlier, later))
+            moved = long_ones(later, moved_blocks(earlier, later, aligned))
+            deleted |= patience.later_places(aligned + moved)
+            deleted |= {at for at, line in enumerate(later) if len(line) >= 40 and line in earlier}
         expected[number] = [line for place, line in enumerate(later) if place not in deleted]
     assert expected != texts
     assert shortened(spark, texts, rare_holders=len(texts)) == expected
@@ -93,13 +130,15 @@ def test_odd_rows(spark):
     )
 
 
-def test_query_empties_copies_and_loses_no_line_altogether(spark, medium_folder):
+def test_query_empties_copies_and_keeps_each_long_line_in_its_first_holder_only(spark, medium_folder):
     before = dict(sorted(samples.read_rows(medium_folder, "documents", "doc_id", "text")))
     found = queries.deduplicated_lines(spark, medium_folder).select("doc_id", "text")
     after, texts, lines = dict(found.collect()), set(), set()
     for number, text in before.items():
         own = {line.strip() for line in text.split("\n")}
-        assert own - lines <= {line.strip() for line in after[number].split("\n")}
+        kept = {line.strip() for line in after[number].split("\n")}
+        assert own - lines <= kept
+        assert all(len(line) < 40 for line in kept & lines)
         assert text not in texts or len(text) < 60 or after[number] == ""
         texts.add(text)
         lines |= own

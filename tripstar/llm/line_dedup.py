@@ -1,7 +1,8 @@
 """Removing blocks of lines that an earlier document has too, by aligning pairs of documents.
 
 Documents that share a rare line are aligned by patience diff, and the later one loses the common
-blocks. Only hashes of lines are aligned; texts move once, to have their lines deleted.
+blocks, including those that the alignment passes over because they have moved. Only hashes of lines
+are aligned; texts move once, to have their lines deleted.
 """
 
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.documents import DOCUMENT, identity
-from tripstar.llm.patience import Lines, common_blocks
+from tripstar.llm.patience import Block, Lines, common_blocks, later_places, moved_blocks
 from tripstar.llm.workers import Batches, map_batches
 from tripstar.operators.lookup import Lookup, look_up
 from tripstar.sources.scratch import materialize
@@ -74,8 +75,8 @@ def remove_repeated_lines(
     """All rows and columns of ``docs``, with the ``repeated_blocks`` deleted from ``text``.
 
     A whole copy is left with an empty text, and a null text stays null. The first holder of a line
-    always keeps it. An alignment keeps the order of lines, so of blocks that have changed places
-    only one series goes. ``count_as`` names a column, new or replaced, for the lines deleted.
+    always keeps it. A line of ``min_block_chars`` stays in no later document, wherever and however
+    often it stands there. ``count_as`` names a column, new or replaced, for the lines deleted.
     """
     blocks = repeated_blocks(docs, min_block_chars, rare_holders)
     start = F.col("start")
@@ -133,25 +134,52 @@ class _Outline(NamedTuple):
     doc_id: int
     document: dict[str, int]
     lines: Lines
-    sizes: np.ndarray
+    sizes: list[int]
+    unmatched_long_lines: set[int]
 
     @classmethod
-    def of(cls, stored: pa.StructScalar) -> Self:
-        document, hashes, sizes = stored[DOCUMENT].as_py(), stored["hashes"], stored["sizes"]
-        lines = Lines(hashes.values.to_numpy().tolist())
-        return cls(document["doc_id"], document, lines, sizes.values.to_numpy())
+    def of(cls, min_block_chars: int, stored: pa.StructScalar) -> Self:
+        document = stored[DOCUMENT].as_py()
+        hashes, sizes = (stored[name].values.to_numpy().tolist() for name in ("hashes", "sizes"))
+        long_lines = {line for line, size in zip(hashes, sizes) if size >= min_block_chars}
+        return cls(document["doc_id"], document, Lines(hashes), sizes, long_lines)
+
+
+def _shared_blocks(earlier: _Outline, later: _Outline, min_block_chars: int) -> list[Block]:
+    """The aligned blocks, the moved ones, and any further copies of the long lines in common.
+
+    Those copies are listed for only one partner of an outline. Otherwise a digest of many posts
+    would list each of its footers once for every post.
+    """
+
+    def is_long(block: Block) -> bool:
+        _, start, length = block
+        return sum(later.sizes[start : start + length]) >= min_block_chars
+
+    blocks = list(filter(is_long, common_blocks(earlier.lines, later.lines)))
+    blocks += filter(is_long, moved_blocks(earlier.lines, later.lines, blocks))
+
+    taken = later_places(blocks)
+    long_lines = earlier.lines.places.keys() & later.unmatched_long_lines
+    later.unmatched_long_lines.difference_update(long_lines)
+    return blocks + [
+        Block(earlier.lines.places[line][0], place, 1)
+        for line in long_lines
+        for place in later.lines.places[line]
+        if place not in taken
+    ]
 
 
 def _align(min_block_chars: int, batches: Batches) -> Batches:
+    outline, by_id = partial(_Outline.of, min_block_chars), attrgetter("doc_id")
     for batch in batches:
         found = []
-        for longer, partners in zip(map(_Outline.of, batch["longer"]), batch["shorter"]):
-            for shorter in map(_Outline.of, partners.values):
-                earlier, later = sorted([longer, shorter], key=attrgetter("doc_id"))
+        for longer, partners in zip(map(outline, batch["longer"]), batch["shorter"]):
+            for shorter in sorted(map(outline, partners.values), key=by_id):
+                earlier, later = sorted([longer, shorter], key=by_id)
                 found += [
                     (later.document, earlier.doc_id, start, length)
-                    for _, start, length in common_blocks(earlier.lines, later.lines)
-                    if later.sizes[start : start + length].sum() >= min_block_chars
+                    for _, start, length in _shared_blocks(earlier, later, min_block_chars)
                 ]
         document = batch["longer"].type.field(DOCUMENT).type
         types = document, document.field("doc_id").type, pa.int32(), pa.int32()

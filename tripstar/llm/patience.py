@@ -1,7 +1,6 @@
 """Patience diff: aligning two lists of lines on the lines that are unique in both."""
 
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Hashable, Iterable
 from itertools import takewhile
 from typing import NamedTuple
@@ -20,13 +19,13 @@ class Lines(list[Hashable]):
 
     def __init__(self, lines: Iterable[Hashable]):
         super().__init__(lines)
-        self._places = defaultdict(list)
+        self.places: dict[Hashable, list[int]] = {}
         for place, line in enumerate(self):
-            self._places[line].append(place)
+            self.places.setdefault(line, []).append(place)
 
     def only_place(self, line: Hashable, part: range) -> int | None:
         """Where a line is in a part of the list, if it is there exactly once."""
-        places = self._places.get(line, ())
+        places = self.places.get(line, ())
         first = bisect_left(places, part.start)
         return places[first] if bisect_left(places, part.stop) == first + 1 else None
 
@@ -53,6 +52,38 @@ def common_blocks(earlier: Lines, later: Lines) -> list[Block]:
     return _join_neighbours(sorted(matched))
 
 
+def moved_blocks(earlier: Lines, later: Lines, aligned: Iterable[Block]) -> list[Block]:
+    """Common blocks in the parts of the later list that are not ``aligned``, in any order.
+
+    The n-th place of a line in one list is paired with its n-th in the other. Each pair, those of
+    the rarest lines first, grows both ways over equal lines that are in no block yet.
+    """
+    taken, blocks = later_places(aligned), []
+    seeds = sorted(
+        (len(earlier.places[line]) + len(later.places[line]), right, left)
+        for line in earlier.places.keys() & later.places.keys()
+        for left, right in zip(earlier.places[line], later.places[line])
+        if right not in taken
+    )
+
+    def run(left: range, right: range) -> int:
+        pairs = zip(left, right)
+        free = takewhile(lambda at: at[1] not in taken and earlier[at[0]] == later[at[1]], pairs)
+        return sum(1 for _ in free)
+
+    for _, right, left in seeds:
+        if ahead := run(range(left, len(earlier)), range(right, len(later))):
+            behind = run(range(left)[::-1], range(right)[::-1])
+            blocks.append(Block(left - behind, right - behind, behind + ahead))
+            taken.update(range(right - behind, right + ahead))
+    return blocks
+
+
+def later_places(blocks: Iterable[Block]) -> set[int]:
+    """The places in the later list that the blocks hold."""
+    return {place for _, start, length in blocks for place in range(start, start + length)}
+
+
 def _unique_in_both(
     earlier: Lines, left: range, later: Lines, right: range
 ) -> list[tuple[int, int]]:
