@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm import samples
 from tests.llm.samples import counted, documents, prose
-from tripstar.llm import queries
+from tripstar.llm import queries, toxicity
 from tripstar.llm.arrays import Ragged
 from tripstar.llm.importance import ImportanceModel, keep_resampled, resample
 from tripstar.llm.toxicity import ToxicityModel, minimise_risk
@@ -39,6 +39,31 @@ def test_unconfirmed_toxic_texts_are_not_taken_for_clean_ones(spark):
     assert inflected >= 0.7 and 0 < null == empty < 0.3
 
 
+def test_a_crowd_of_copies_of_one_toxic_text_hides_no_other(spark, tmp_path):
+    # "Grobnik" and "snarvnik" are insults made up for the test.
+    texts = {n: prose(n, 40) + " grobnik" * (n % 5 == 0) for n in range(1500)}
+    copies = dict.fromkeys(range(1500, 3000), f"{prose('copied', 1500)} snarvnik")
+    docs = documents(spark, texts | copies)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = docs.selectExpr("doc_id", "1 AS quality", "int(text LIKE '%nik') AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    rows = queries.toxicity_scores(spark, str(tmp_path)).where("held_out AND doc_id < 1500")
+    outcomes = Counter((row.doc_id % 5 == 0, row.predicted) for row in rows.collect())
+    assert outcomes.keys() == {(True, 1), (False, 0)}
+
+
+def test_every_telling_stem_is_learnt_wherever_gradients_are_summed(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_STEPS", 5)
+    words = " ".join(f"x{number}" for number in range(10_000, 30_000))
+    docs = documents(spark, {n: f"{words} {n}" if n < 10 else prose(n, 20) for n in range(100)})
+    confirmed = docs.where("doc_id < 10")
+    collected = ToxicityModel.fit(docs, confirmed, prior=0.1)
+    assert len(collected.stems) > 40_000 and (collected.weights > 0).all()
+    spread = ToxicityModel.fit(docs, confirmed, prior=0.1, collect_cells=0)
+    assert np.allclose([*spread.weights, spread.bias], [*collected.weights, collected.bias])
+
+
 def test_the_risk_correction_keeps_the_model_from_memorising():
     # Each of 200 rows has a feature of its own, so the plain estimate could fall without end.
     columns, positive = Ragged(np.arange(200), np.arange(201)), np.arange(200) < 20

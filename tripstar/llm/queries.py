@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm import decontamination, importance, line_dedup, vector_search, web_archive
 from tripstar.llm.bpe import BytePairCodec
+from tripstar.llm.documents import whole_text
 from tripstar.llm.language_model import score_documents
 from tripstar.llm.simhash import near_duplicate_groups
 from tripstar.llm.token_counts import UnigramCounter
@@ -81,12 +82,15 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text's toxicity, learnt from the confirmed cases among two thirds of the documents.
 
-    Labels that say a document is clean serve only to estimate how common toxic ones are.
+    Labels that say a document is clean serve only to estimate how common toxic ones are. Equal
+    texts count once there too.
     """
     tables, held_out = TableFolder(spark, sf_dir), _fold(3).eqNullSafe(1)
     docs, labels = tables["documents"], tables["labels"].where(~held_out)
     is_toxic = F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0
+    hashes = docs.select("doc_id", F.xxhash64(whole_text()).alias("hash"))
+    texts = labels.join(hashes, "doc_id").groupBy("hash").agg(F.max("toxic").alias("toxic"))
+    prior = texts.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0
     model = ToxicityModel.fit(docs.where(~held_out), labels.where(is_toxic), prior)
     scores = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -5,7 +5,7 @@ Non-Negative Risk Estimator" (2017), so no text has to be confirmed as clean. Fe
 the first four to ten bytes of a word, which lets one inflection of an insult stand for the others.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripstar.llm.arrays import MULTIPLIER, Ragged, index_in, struct_of
 from tripstar.llm.documents import is_among, sample_ids, whole_text
 from tripstar.llm.workers import Batches, apply_in_pieces, map_batches, pieces
-from tripstar.sources.scratch import materialize_and_measure
+from tripstar.sources.scratch import materialize, materialize_and_measure
 
 _STEM_LENGTHS = range(4, 11)
 _STEM_BITS = 40
@@ -51,29 +51,35 @@ class ToxicityModel:
         toxic_ids: DataFrame,
         prior: float,
         max_examples: int = 20_000,
-        max_features: int = 1024,
+        collect_cells: int = 2**23,
     ) -> "ToxicityModel":
         """Learn from ``docs``, of which those with a ``doc_id`` in ``toxic_ids`` are confirmed.
 
-        ``prior`` is the share of all documents believed to be toxic. Two uniform samples of at most
-        ``max_examples`` ids each are used: confirmed ones, and any. Rows without an id are in
-        neither, and of rows that share an id one is taken. With a prior of 1 every text scores 1.
-        With a prior of 0, or without a confirmed example, every text scores 0.
+        Equal texts count once, and ``prior`` is the share of distinct texts believed to be toxic.
+        Two uniform samples of at most ``max_examples`` texts each are used: confirmed ones, and
+        any. Rows without an id are in neither. With a prior of 1 every text scores 1. With a prior
+        of 0, or without a confirmed example, every text scores 0.
+
+        Every stem that passes the G-test is a feature. A matrix of up to ``collect_cells`` entries
+        is collected. A larger one stays on the executors, which sum the same gradients.
         """
         if not 0 <= prior <= 1:
             raise ValueError("the prior is a share from 0 to 1")
         examples, sizes = _examples(docs, toxic_ids, max_examples)
         if prior in (0, 1) or not all(sizes.values()):
             return cls(np.empty(0, np.int64), np.empty(0), np.inf if prior == 1 else -np.inf)
-        stems = _telling_stems(examples, sizes, max_features)
+        stems = _telling_stems(examples, sizes)
 
-        schema = "columns array<short>, values array<float>"
+        schema = "columns array<int>, values array<float>"
         features = apply_in_pieces(partial(_feature_lists, stems), F.col("text"), schema)
-        rows = examples.select("doc_id", "positive", "unlabelled", features.alias("features"))
-        table = rows.toArrow().sort_by("doc_id").flatten().combine_chunks()
-        columns, values = (Ragged.of_lists(lists.chunk(0)) for lists in table.columns[3:])
-        roles = table["positive"].to_numpy(), table["unlabelled"].to_numpy()
-        return cls(stems, *minimise_risk(columns, values.values, len(stems), *roles, prior))
+        rows = examples.withColumn("features", features).select("doc_id", *sizes, "features.*")
+        rows, size = materialize_and_measure(rows, cells=F.sum(F.size("columns")))
+        if size["cells"] > collect_cells:
+            terms = partial(_summed_risk_terms, rows, sizes, prior)
+            return cls(stems, *_descend(terms, len(stems), prior))
+        (batch,) = rows.toArrow().sort_by("doc_id").combine_chunks().to_batches()
+        columns, values, *roles = _matrix(batch)
+        return cls(stems, *minimise_risk(columns, values, len(stems), *roles, prior))
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, for a whole text. A null or empty one scores as any without a feature."""
@@ -98,20 +104,20 @@ def minimise_risk(
     on positive ones. When the estimate falls below zero the model has begun to memorise the
     positives, and the step goes back up that estimate instead.
     """
-    as_toxic = prior * positive / positive.sum()
-    as_clean = unlabelled / unlabelled.sum() - as_toxic
-    owners = columns.owners()
+    shares = positive / positive.sum(), unlabelled / unlabelled.sum()
+    return _descend(partial(_risk_terms, columns, values, *shares, prior), width, prior)
+
+
+def _descend(
+    risk_terms: Callable[[np.ndarray], np.ndarray], width: int, prior: float
+) -> tuple[np.ndarray, float]:
     parameters, mean, square = np.zeros((3, width + 1))
     parameters[-1] = np.log(prior / (1 - prior))
     for step in range(1, _STEPS + 1):
-        margins = _margins(columns, values, parameters[:-1], parameters[-1])
-        scores = _sigmoid(margins)
-        if (as_clean * np.logaddexp(0, margins)).sum() >= 0:
-            slopes = as_toxic * (scores - 1) + as_clean * scores
-        else:
-            slopes = -as_clean * scores
-        by_weight = np.bincount(columns.values, slopes[owners] * values, width)
-        gradient = np.append(by_weight + _WEIGHT_DECAY * parameters[:-1], slopes.sum())
+        terms = risk_terms(parameters)
+        on_toxic, on_clean = terms[1:].reshape(2, -1)
+        gradient = on_toxic + on_clean if terms[0] >= 0 else -on_clean
+        gradient[:-1] += _WEIGHT_DECAY * parameters[:-1]
 
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
@@ -120,10 +126,58 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _risk_terms(
+    columns: Ragged,
+    values: np.ndarray,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    parameters: np.ndarray,
+) -> np.ndarray:
+    """The risk on clean texts, then the gradients of the risks on toxic and on clean ones.
+
+    ``positive`` and ``unlabelled`` are each row's share of that sample, so terms add up over rows.
+    """
+    as_toxic = prior * positive
+    as_clean = unlabelled - as_toxic
+    margins = _margins(columns, values, parameters[:-1], parameters[-1])
+    scores = _sigmoid(margins)
+    terms = [(as_clean * np.logaddexp(0, margins)).sum()]
+    for slopes in as_toxic * (scores - 1), as_clean * scores:
+        by_cell = np.repeat(slopes, columns.sizes) * values
+        terms += [np.bincount(columns.values, by_cell, len(parameters) - 1), slopes.sum()]
+    return np.hstack(terms)
+
+
+def _summed_risk_terms(
+    rows: DataFrame, sizes: dict[str, int], prior: float, parameters: np.ndarray
+) -> np.ndarray:
+    def in_task(batches: Batches) -> Batches:
+        terms = np.zeros(2 * len(parameters) + 1)
+        for columns, values, positive, unlabelled in map(_matrix, batches):
+            shares = positive / sizes["positive"], unlabelled / sizes["unlabelled"]
+            terms += _risk_terms(columns, values, *shares, prior, parameters)
+        yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
+
+    parts = map_batches(rows, in_task, "place long, term double")
+    sums = parts.groupBy("place").agg(F.sum("term").alias("term"))
+    return sums.toArrow().sort_by("place")["term"].to_numpy()
+
+
+def _matrix(rows: pa.RecordBatch) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
+    roles = (rows[role].to_numpy(zero_copy_only=False) for role in ("positive", "unlabelled"))
+    return Ragged.of_lists(rows["columns"]), Ragged.of_lists(rows["values"]).values, *roles
+
+
 def _examples(docs: DataFrame, toxic_ids: DataFrame, limit: int) -> tuple[DataFrame, dict]:
-    rows = docs.select("doc_id", whole_text().alias("text"))
-    rows = is_among(rows, sample_ids(toxic_ids, limit, seed=1), "positive")
-    rows = is_among(rows, sample_ids(docs, limit, seed=2), "unlabelled")
+    """The sampled texts. A text's hash is its id, so that copies take one place in a sample."""
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text().alias("text"))
+    hashes = materialize(rows.select("doc_id", F.xxhash64("text").alias("hash")))
+    confirmed = hashes.join(toxic_ids.select("doc_id"), "doc_id", "left_semi")
+    rows = rows.withColumn("doc_id", F.xxhash64("text"))
+    for role, members, seed in ("positive", confirmed, 1), ("unlabelled", hashes, 2):
+        distinct = members.select(F.col("hash").alias("doc_id")).distinct()
+        rows = is_among(rows, sample_ids(distinct, limit, seed), role)
     chosen = rows.where(F.col("positive") | F.col("unlabelled"))
     single = chosen.groupBy("doc_id", "positive", "unlabelled").agg(F.max("text").alias("text"))
     return materialize_and_measure(
@@ -131,8 +185,8 @@ def _examples(docs: DataFrame, toxic_ids: DataFrame, limit: int) -> tuple[DataFr
     )
 
 
-def _telling_stems(examples: DataFrame, sizes: dict[str, int], limit: int) -> np.ndarray:
-    """The stems that most clearly are in more of the positive texts than of the unlabelled."""
+def _telling_stems(examples: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """All stems that clearly are in more of the positive texts than of the unlabelled."""
     parts = map_batches(examples, _count_holders, "stem long, positive long, unlabelled long")
     holders = parts.groupBy("stem").agg(*(F.sum(role).alias(role) for role in sizes))
     pooled = (F.col("positive") + F.col("unlabelled")) / sum(sizes.values())
@@ -145,7 +199,7 @@ def _telling_stems(examples: DataFrame, sizes: dict[str, int], limit: int) -> np
         for role, size in sizes.items()
     )
     telling = holders.where((F.col("positive") > sizes["positive"] * pooled) & (g >= _MIN_G))
-    return np.sort(telling.orderBy(g.desc(), "stem").limit(limit).toArrow()["stem"].to_numpy())
+    return np.sort(telling.select("stem").toArrow()["stem"].to_numpy())
 
 
 def _count_holders(batches: Batches) -> Batches:
@@ -199,7 +253,7 @@ def _count_in_each_text(found: Iterable[Ragged]) -> tuple[np.ndarray, np.ndarray
 def _feature_lists(chosen: np.ndarray, texts: pa.Array) -> pa.Array:
     columns, values = _features(chosen, texts)
     return struct_of(
-        columns=columns.holding(columns.values.astype(np.int16)).to_arrow(),
+        columns=columns.holding(columns.values.astype(np.int32)).to_arrow(),
         values=columns.holding(values.astype(np.float32)).to_arrow(),
     )
 
