@@ -1,6 +1,7 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,35 @@ from tests.compare import assert_matches_sql
 from tests.llm import samples
 from tests.llm.samples import documents
 from tripstar.llm import queries
-from tripstar.llm.arrays import Ragged
 from tripstar.llm.language_model import score_documents
-from tripstar.llm.suffix_tree import END, SuffixTree
+from tripstar.llm.suffix_tree import END, SuffixTree, extend
+
+
+def plain_tree(sequences, min_divergence):
+    """The retained contexts and their distributions, from dense counts of every context."""
+    width = max(map(max, sequences)) + 2
+    counts = defaultdict(lambda: np.zeros(width))
+    for symbols in sequences:
+        for place, symbol in enumerate(symbols):
+            past = (END, *symbols[:place])[-4:]
+            for cut in range(len(past) + 1):
+                counts[past[cut:]][symbol] += 1
+    positions, strengths = counts[()].sum(), 2.0 ** np.arange(4, 21)[:, None]
+    smoothed, retained = {(): (counts[()] + 1) / (positions + width)}, {()}
+    for context in sorted(counts, key=len)[1:]:
+        times, of_suffix = counts[context], smoothed[context[1:]]
+        left_out = (times - 1 + strengths * of_suffix) / (times.sum() - 1 + strengths)
+        gains = np.log((left_out / of_suffix)[:, times > 0]) @ times[times > 0]
+        strength = strengths[gains.argmax()]
+        smoothed[context] = (times + strength * of_suffix) / (times.sum() + strength)
+        if gains.max() >= min_divergence * positions:
+            retained.update(context[cut:] for cut in range(len(context)))
+    return {context: smoothed[context] for context in retained}
+
+
+def scores(spark, tree, lists, **settings):
+    rows = spark.createDataFrame(pa.table({"number": range(len(lists)), "symbols": lists}))
+    return np.array([row.score for row in sorted(tree.score(rows, **settings).collect())])
 
 
 @pytest.fixture(scope="module")
@@ -32,32 +59,61 @@ def chain():
 @pytest.fixture(scope="module")
 def tree(spark, chain):
     sequences = spark.createDataFrame(pa.table({"symbols": chain}))
-    return SuffixTree.grow(sequences, alphabet_size=5, min_divergence=1e-3)
+    return SuffixTree.grow(sequences, min_divergence=1e-3)
 
 
-def test_only_after_a_2_does_the_symbol_before_it_matter(tree):
-    longer = {context for context in tree.contexts if len(context) > 1}
+def test_only_after_a_2_does_the_symbol_before_it_matter(spark, tree, chain):
+    contexts = plain_tree(chain.to_pylist(), 1e-3).keys() - {()}
+    keys = {(~reduce(extend, np.array([0, *context])[:, None]).item(),) for context in contexts}
+    assert samples.counted(tree.weights.where("key < 0"), "key") == Counter(keys)
+    longer = {context for context in contexts if len(context) > 1}
     assert longer == {(1, 2), (2, 2), (3, 2), (4, 2)}
-    assert tree.next_symbol[tree.contexts.index((1, 2)), 3] > 0.99
-    assert (tree.next_symbol > 0).all() and np.allclose(tree.next_symbol.sum(axis=1), 1)
 
+    # Each past alone, and then followed by each known symbol and an unseen one.
+    pasts = [(1, 2), (), *(contexts - {(END,)})]
+    lists = [[*past, *last] for past in pasts for last in [(), *zip(range(6))]]
+    logs = scores(spark, tree, lists).reshape(len(pasts), -1)
+    next_symbol = 10 ** (logs[:, 1:] - logs[:, :1])
+    assert next_symbol[0, 3] > 0.99
+    assert (next_symbol > 0).all() and np.allclose(next_symbol.sum(axis=1), 1)
 
-def test_each_symbol_is_scored_by_its_longest_suffix(tree, chain):
-    expected = []
+
+@pytest.mark.parametrize(("min_divergence", "broadcast_share"), [(1e-3, 0), (1e-6, 0.01)])
+def test_each_symbol_is_scored_by_its_longest_suffix(spark, chain, min_divergence, broadcast_share):
+    training = chain[25:]
+    contexts, expected = plain_tree(training.to_pylist(), min_divergence), []
+    lists = []
     for symbols in chain[:50].to_pylist():
+        total = 0
         for place, symbol in enumerate(symbols):
             past = (END, *symbols[:place])
-            longest = next(past[cut:] for cut in range(place + 2) if past[cut:] in tree.contexts)
-            expected.append(math.log10(tree.next_symbol[tree.contexts.index(longest), symbol]))
-    assert np.allclose(tree.log10_probabilities(Ragged.of_lists(chain[:50])), expected)
+            longest = next(past[cut:] for cut in range(place + 2) if past[cut:] in contexts)
+            total += math.log10(contexts[longest][symbol])
+            expected.append(total)
+            lists.append(symbols[: place + 1])
+    sequences = spark.createDataFrame(pa.table({"symbols": training}))
+    tree = SuffixTree.grow(sequences, min_divergence=min_divergence)
+    found = scores(spark, tree, lists, broadcast_share=broadcast_share)
+    assert np.allclose(found, expected, rtol=0)
+
+
+def test_a_rare_word_is_a_context_of_its_own(spark):
+    # The words of the two pairs share their ending, and each is under 1 in 10,000 tokens.
+    texts = [samples.prose(n, 1000, vocabulary=600) for n in range(100)]
+    texts += ["sing ring", "king wing"] * 5
+    docs = documents(spark, enumerate([*texts, "sing ring", "sing wing"]))
+    scored = score_documents(docs, F.col("doc_id") >= len(texts))
+    paired, crossed = scored.where("held_out").orderBy("doc_id").collect()
+    assert paired.base_score == pytest.approx(crossed.base_score)
+    assert paired.score > crossed.score + 3
 
 
 def test_probabilities_of_all_first_tokens_add_up_to_one(spark):
     training = ["the cat sat", "the dog sat the log", "the hat", "the fly"]
-    # Every known word, an unseen word for each of the two endings and for the rest, and no word.
-    asked = [*{word for text in training for word in text.split()}, "bat", "fog", "emu", ""]
+    # Every known word, one word for all the unseen ones, and no word.
+    asked = [*{word for text in training for word in text.split()}, "emu", ""]
     docs = documents(spark, enumerate(training + asked))
-    scored = score_documents(docs, F.col("doc_id") >= len(training), alphabet_size=6, max_depth=0)
+    scored = score_documents(docs, F.col("doc_id") >= len(training), max_depth=0)
     *words, end = (10**row.score for row in scored.where("held_out").orderBy("doc_id").collect())
     assert sum(words) / end + end == pytest.approx(1)
 

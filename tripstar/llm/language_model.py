@@ -1,166 +1,59 @@
 """Scoring texts with a probabilistic suffix tree learnt from the corpus.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. A
-token's probability has two factors. The tree predicts its *symbol*: the word itself if it is very
-common, or else its last two characters. The counts of the whole vocabulary then say which of the
-symbol's words it is. So every token has a context, however rare the words before it are, and the
-tree stays bounded while the vocabulary, a table, grows with the corpus.
+Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. Every
+word is a symbol of its own, known by a 64-bit hash, so any word can be a context and be predicted
+from one. The vocabulary and the tree are tables that grow with the corpus.
 """
 
 import math
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import Ragged, struct_of
+from tripstar.llm.arrays import Ragged
 from tripstar.llm.documents import whole_text
-from tripstar.llm.suffix_tree import SuffixTree
-from tripstar.llm.words import split_words
-from tripstar.llm.workers import Batches, apply_in_pieces, map_batches, pieces
-from tripstar.sources.scratch import materialize, materialize_and_measure
-
-# No word is empty, so the empty string can stand for the end of a text.
-_END_TOKEN = ""
-_ENDING_CHARS = 2
-_LONGEST_COMMON_WORD = 40
-
-
-@dataclass(frozen=True)
-class Alphabet:
-    """Symbols in this order: the end, other ``words``, ``endings``, and one for all the rest.
-
-    A symbol's mass is the sum of count + 1 over its words, with one unseen word for each ending.
-    """
-
-    words: list[str]
-    endings: list[str]
-    masses: np.ndarray
-
-    @classmethod
-    def choose(cls, vocabulary: DataFrame, size: int) -> "Alphabet":
-        """Half the symbols go to the commonest words, and half to the commonest other endings."""
-        word, mass = F.col("word"), F.col("count") + 1
-        short = vocabulary.where(F.length(word) <= _LONGEST_COMMON_WORD)
-        commonest = short.orderBy(word != _END_TOKEN, mass.desc(), word).limit(size // 2)
-        words = {_END_TOKEN: 1} | dict(commonest.select(word, mass).collect())
-
-        others = vocabulary.where(~word.isin(*words))
-        by_ending = others.groupBy(F.right(word, F.lit(_ENDING_CHARS)).alias("ending"))
-        endings, total = materialize_and_measure(
-            by_ending.agg(F.sum(mass).alias("mass")), mass=F.zeroifnull(F.sum("mass"))
-        )
-        endings = dict(endings.orderBy(F.desc("mass"), "ending").limit(size // 2 - 1).collect())
-        classes = np.array([*endings.values(), total["mass"] - sum(endings.values())]) + 1
-        return cls(list(words), list(endings), np.array([*words.values(), *classes]))
-
-    def symbols(self, words: pa.Array) -> np.ndarray:
-        endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARS)
-        by_word = pc.index_in(words, pa.array(self.words, words.type))
-        by_ending = pc.index_in(endings, pa.array(self.endings, words.type))
-        by_class = pc.add(by_ending.fill_null(len(self.endings)), len(self.words))
-        return pc.coalesce(by_word, by_class).to_numpy().astype(np.int16)
+from tripstar.llm.suffix_tree import END, SuffixTree
+from tripstar.llm.words import hash_words, split_words
+from tripstar.llm.workers import apply_in_pieces
 
 
 def score_documents(
-    docs: DataFrame,
-    held_out: Column,
-    alphabet_size: int = 512,
-    broadcast_share: float = 1e-6,
-    **tree_settings: float,
+    docs: DataFrame, held_out: Column, broadcast_share: float = 1e-6, **tree_settings: float
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row's whole text.
 
     The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens``, and two log10 probabilities of the text: ``base_score`` under add-one unigram
-    counts, and ``score`` under the tree. ``tree_settings`` go to ``SuffixTree.grow``.
+    counts, and ``score`` under the tree. ``tree_settings`` go to ``SuffixTree.grow``, and
+    ``broadcast_share``, which changes no result, to ``SuffixTree.score``.
 
     A null text is empty, so it has one token. A null ``held_out`` is false. Null ids are carried
     along, and repeated rows are each counted and scored. Without training rows no token is known,
     and the base score is 0.
-
-    Counts of words with at least ``broadcast_share`` of all tokens are sent to every task. There
-    are at most 1 / share of them. The other words are joined, and none of those is a hot key.
     """
-    context = docs.sparkSession.sparkContext
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    texts = docs.select("doc_id", held_out, whole_text().alias("text"))
-    vocabulary, size = _count_vocabulary(texts.where(~F.col("held_out")))
-    alphabet = Alphabet.choose(vocabulary, alphabet_size)
-
-    is_common = F.col("count") >= broadcast_share * size["tokens"]
-    is_common &= F.length("word") <= _LONGEST_COMMON_WORD
-    encode = partial(_encode, alphabet, context.broadcast(vocabulary.where(is_common).toArrow()))
-    parts = "symbols array<short>, known long, log_counts double, rare array<string>"
-    encoded = texts.withColumn("parts", apply_in_pieces(encode, F.col("text"), parts))
-    row = F.monotonically_increasing_id().alias("row")
-    encoded = materialize(encoded.select(row, "doc_id", "held_out", "parts.*"))
+    # Hashes take more room than the texts, so each pass makes them anew.
+    symbols = apply_in_pieces(_symbols, whole_text(), "array<long>").alias("symbols")
+    encoded = docs.select("doc_id", held_out, symbols)
+    tree = SuffixTree.grow(encoded.where(~F.col("held_out")), **tree_settings)
 
-    training = encoded.where(~F.col("held_out"))
-    tree = context.broadcast(SuffixTree.grow(training, len(alphabet.masses), **tree_settings))
-    by_tree = apply_in_pieces(partial(_symbol_scores, tree, alphabet), F.col("symbols"), "double")
-    n_tokens = F.size("symbols").cast("long")
-    scored = encoded.withColumns({"by_tree": by_tree, "n_tokens": n_tokens})
-
-    rare = encoded.select("row", F.explode("rare").alias("word"))
-    rare = rare.join(vocabulary.where(~is_common), "word").groupBy("row")
-    rare = rare.agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
-    log_total = math.log10(size["tokens"] + size["words"] + 1)
-    return scored.join(rare, "row", "left").select(
+    log_total = math.log10(tree.positions + tree.symbols + 1)
+    return tree.score(encoded, broadcast_share).select(
         "doc_id",
         "held_out",
-        "n_tokens",
-        (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
-        F.lit(size["tokens"]).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("by_tree")).alias("score"),
+        F.col("length").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        F.lit(tree.positions).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("length") * log_total).alias("base_score"),
+        "score",
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+def _symbols(texts: pa.Array) -> pa.Array:
     spellings, words = split_words(pc.ascii_lower(texts))
-    values = np.insert(words.values, words.bounds[1:], len(spellings))
-    spellings = pa.concat_arrays([spellings, pa.array([_END_TOKEN], spellings.type)])
-    return spellings, Ragged(values, words.bounds + np.arange(len(words.bounds)))
-
-
-def _count_vocabulary(texts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for piece in pieces(batch["text"]):
-                spellings, tokens = _tokens(batch["text"][piece])
-                yield pa.record_batch({"word": spellings, "count": np.bincount(tokens.values)})
-
-    parts = map_batches(texts.select("text"), count, "word string, count long")
-    vocabulary = parts.groupBy("word").agg(F.sum("count").alias("count"))
-    return materialize_and_measure(
-        vocabulary, tokens=F.zeroifnull(F.sum("count")), words=F.count("*")
-    )
-
-
-def _encode(alphabet: Alphabet, common: Broadcast, texts: pa.Array) -> pa.Array:
-    """Each text's symbols, the figures of its common words, and its other words."""
-    spellings, tokens = _tokens(texts)
-    places = pc.index_in(spellings, common.value["word"])
-    counts = common.value["count"].take(places).fill_null(0).to_numpy()
-    rare = tokens.where((counts == 0)[tokens.values])
-    return struct_of(
-        symbols=tokens.holding(alphabet.symbols(spellings)[tokens.values]).to_arrow(),
-        known=tokens.sizes - rare.sizes,
-        log_counts=tokens.holding(np.log10(counts + 1)[tokens.values]).sums(),
-        rare=pa.ListArray.from_arrays(rare.bounds, spellings.take(rare.values)),
-    )
-
-
-def _symbol_scores(tree: Broadcast, alphabet: Alphabet, lists: pa.Array) -> pa.Array:
-    symbols = Ragged.of_lists(lists)
-    logs = tree.value.log10_probabilities(symbols) - np.log10(alphabet.masses)[symbols.values]
-    return pa.array(symbols.holding(logs).sums())
+    hashes = hash_words(spellings).view(np.int64)[words.values]
+    ended = np.insert(hashes, words.bounds[1:], END)
+    return Ragged(ended, words.bounds + np.arange(len(words.bounds))).to_arrow()

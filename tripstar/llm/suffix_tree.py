@@ -1,134 +1,264 @@
-"""A probabilistic suffix tree over sequences of symbols.
+"""A probabilistic suffix tree over sequences of symbols, held in tables.
 
-After Ron, Singer and Tishby, "The Power of Amnesia" (1996). Only contexts with at least a given
-share of all positions are examined. That bounds the tree, whatever the size of the data.
+After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A *gram* is a run of symbols, known by
+a 63-bit hash. Without its last symbol it is a ``context``, and without its first it is ``shorter``.
+
+A context seen ``total`` times gives a symbol that followed it ``times`` times the probability
+(times + strength * p) / (total + strength), where p is that under the context's suffix. That is p
+times a factor of the context and, if the symbol ever followed, a factor of the gram. Suffixes of a
+retained context are retained, so the factors found at a position multiply up to the probability
+under its longest retained suffix.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial, reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import Ragged
-from tripstar.llm.workers import Batches, map_batches, pieces
-
-type Context = tuple[int, ...]
+from tripstar.llm.arrays import MULTIPLIER, Ragged, index_in, struct_of
+from tripstar.llm.workers import Batches, apply_in_pieces, map_batches, pieces
+from tripstar.sources.scratch import materialize, materialize_and_measure
 
 # Every sequence ends with this symbol. As a context it stands for the start of a sequence.
 END = 0
 
 # The numbers of imagined observations with which a context may lean on its suffix.
-_SMOOTHING_STRENGTHS = 2.0 ** np.arange(4, 21)
+_SMOOTHING_STRENGTHS = [2.0**power for power in range(4, 21)]
+# A Bloom filter of 2**21 longs keeps keys that can match nothing out of the shuffles.
+_FILTER_BITS = 21
+_PIECE_SYMBOLS = 2**19
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Contexts, oldest symbol first, each listed after its suffix and with its probabilities."""
+    """``weights`` has the log10 factor of each ``key``: a gram, or the complement of a context.
 
-    contexts: list[Context]
-    next_symbol: np.ndarray
+    A single symbol's factor is its count + 1, to be divided by ``root_total``.
+    """
+
+    weights: DataFrame
+    depth: int
+    positions: int
+    symbols: int
 
     @classmethod
     def grow(
-        cls,
-        sequences: DataFrame,
-        alphabet_size: int,
-        max_depth: int = 4,
-        min_share: float = 1e-4,
-        min_divergence: float = 1e-6,
+        cls, sequences: DataFrame, max_depth: int = 4, min_divergence: float = 1e-6
     ) -> "SuffixTree":
-        """Learn from all lists in the column ``symbols``, with one counting job for each depth.
+        """Learn from all lists in the column ``symbols``.
 
         A context is retained if its share of positions, times the Kullback-Leibler divergence of
         its next symbol from that of its suffix, is at least ``min_divergence``. So are its
-        suffixes.
+        suffixes. Every context that some symbol follows twice is tested; no other could pass.
+        """
+        times = F.col("times")
+        singles, size = materialize_and_measure(
+            _count_grams(sequences, 0), positions=F.zeroifnull(F.sum(times)), symbols=F.count("*")
+        )
+        root = cls(_weights(singles, F.col("gram"), times, times + 1, single=True), 0, **size)
+        singles = singles.withColumn("probability", (times + 1) / root.root_total)
+        levels = _retained(sequences, singles, max_depth, min_divergence * root.positions)
+
+        weights, grams = [root.weights], singles
+        total, strength = F.col("total"), F.col("strength")
+        for depth, contexts in enumerate(levels, 1):
+            followers = _count_grams(sequences, depth, context=_bloom_filter(contexts, "context"))
+            followers = _smoothed(_with_suffix(followers, grams), contexts)
+            factor = (1 + times / (strength * F.col("of_suffix"))).alias("factor")
+            grams = materialize(followers.select("gram", times, "probability", factor))
+            weights += [
+                _weights(contexts, F.bitwise_not("context"), total, strength / (total + strength)),
+                _weights(grams, F.col("gram"), times, F.col("factor")),
+            ]
+        return cls(reduce(DataFrame.union, weights), len(levels), **size)
+
+    @property
+    def root_total(self) -> int:
+        """The sum of count + 1 over the known symbols, the end, and one for all unseen symbols."""
+        return self.positions + max(self.symbols, 1) + 1
+
+    def score(self, sequences: DataFrame, broadcast_share: float = 1e-6) -> DataFrame:
+        """The rows with ``length``, ``known``, ``log_counts`` and ``score`` for their ``symbols``.
+
+        ``score`` is the list's log10 probability, and ``log_counts`` its sum of log10(count + 1).
+        Keys seen at ``broadcast_share`` of all positions or more are sent to every task: at most
+        1 / share grams and contexts of each length. All other keys are joined.
         """
-        counts = _count_followers(sequences, [()], 1, alphabet_size)
-        positions = counts.sum()
-        smoothed = {(): (counts[0] + 1) / (positions + alphabet_size)}
-        level, retained = [()], {()}
-        for _ in range(max_depth):
-            frequent = np.argwhere(counts >= max(min_share * positions, 2)).tolist()
-            level = [(*level[row], last) for row, last in frequent if last != END or not level[row]]
-            if not level:
-                break
-            counts = _count_followers(sequences, [*smoothed, *level], len(level), alphabet_size)
-            for context, followers in zip(level, counts, strict=True):
-                smoothed[context], gain = _smooth(followers, smoothed[context[1:]])
-                if gain >= min_divergence * positions:
-                    retained.update(context[start:] for start in range(len(context)))
-        contexts = [context for context in smoothed if context in retained]
-        return cls(contexts, np.array([smoothed[context] for context in contexts]))
-
-    @cached_property
-    def _longer(self) -> np.ndarray:
-        return _links(self.contexts, self.next_symbol.shape[1])
-
-    def log10_probabilities(self, sequences: Ragged) -> np.ndarray:
-        """For each symbol, under the longest retained context that ends just before it."""
-        return np.log10(self.next_symbol[_states(self._longer, sequences), sequences.values])
-
-
-def _smooth(followers: np.ndarray, of_suffix: np.ndarray) -> tuple[np.ndarray, float]:
-    """A context's smoothed distribution, and its occurrences times its divergence from the suffix.
+        is_hot = F.col("times") >= broadcast_share * self.positions
+        hot = self.weights.where(is_hot).drop("times").toArrow().sort_by("key")
+        hot = sequences.sparkSession.sparkContext.broadcast([c.to_numpy() for c in hot.columns])
+        add_up = partial(_add_hot_weights, self.depth, hot, _bloom_filter(self.weights, "key"))
+        schema = "known long, log_counts double, logs double, cold array<long>"
+        added = {
+            "row": F.monotonically_increasing_id(),
+            "length": F.size("symbols").cast("long"),
+            "parts": apply_in_pieces(add_up, F.col("symbols"), schema),
+        }
+        rows = materialize(sequences.withColumns(added).drop("symbols"))
+
+        cold = rows.select("row", F.explode("parts.cold").alias("key"))
+        cold = cold.join(self.weights.where(~is_hot), "key").groupBy("row")
+        cold = cold.agg(
+            F.count_if("single").alias("known"),
+            F.sum(F.when(F.col("single"), F.col("weight"))).alias("log_counts"),
+            F.sum("weight").alias("logs"),
+        )
+        sums = {name: F.col("parts")[name] + F.zeroifnull(name) for name in cold.columns[1:]}
+        rows = rows.join(cold, "row", "left").withColumns(sums)
+        score = F.col("logs") - F.col("length") * F.log10(F.lit(self.root_total))
+        return rows.withColumn("score", score).drop("row", "parts", "logs")
+
+
+def extend(grams: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The hash of each gram with a symbol appended. That of the empty gram is 0."""
+    mixed = (grams.view(np.uint64) + 1) * MULTIPLIER + symbols.view(np.uint64)
+    for _ in range(2):
+        mixed = (mixed ^ mixed >> 32) * MULTIPLIER
+    return (mixed >> 1).view(np.int64)
+
+
+def _retained(
+    sequences: DataFrame, singles: DataFrame, max_depth: int, min_gain: float
+) -> list[DataFrame]:
+    """The retained contexts of each depth that has any, with their ``total`` and ``strength``."""
+    repeated, tested = singles.where(F.col("times") > 1), []
+    for depth in range(1, max_depth + 1):
+        # A gram can occur twice only if both of its parts do.
+        parts = _bloom_filter(repeated, "gram")
+        longer = _count_grams(sequences, depth, context=parts, shorter=parts)
+        longer = materialize(_with_suffix(longer.where(F.col("times") > 1), repeated))
+        tested.append(materialize(_test_contexts(longer, repeated)))
+        if depth < max_depth:
+            repeated = _smoothed(longer, tested[-1])
+            repeated = materialize(repeated.select("gram", "shorter", "times", "probability"))
+
+    levels = []
+    for contexts in reversed(tested):
+        passes = F.col("gain") >= min_gain
+        kept = contexts.where(passes)
+        if levels:
+            suffixes = levels[0].select(F.col("suffix").alias("context")).distinct()
+            kept = kept.unionByName(contexts.where(~passes).join(suffixes, "context"))
+        kept, size = materialize_and_measure(kept, contexts=F.count("*"))
+        if size["contexts"]:
+            levels.insert(0, kept)
+    return levels
+
+
+def _test_contexts(followers: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each context's ``gain``: its occurrences times its divergence from its ``suffix``.
 
     Each occurrence is judged with itself left out, since the plain estimate finds every rare
-    context divergent. The smoothing is as strong as makes that figure highest.
+    context divergent. A follower seen once thus counts only in the ``total``. The ``strength`` of
+    the smoothing is that which makes the gain highest.
     """
-    seen, total = np.flatnonzero(followers), followers.sum()
-    strengths = _SMOOTHING_STRENGTHS[:, None]
-    left_out = (followers[seen] - 1 + strengths * of_suffix[seen]) / (total - 1 + strengths)
-    gains = np.log(left_out / of_suffix[seen]) @ followers[seen]
-    strength = _SMOOTHING_STRENGTHS[gains.argmax()]
-    return (followers + strength * of_suffix) / (total + strength), gains.max()
-
-
-def _links(contexts: list[Context], alphabet_size: int) -> np.ndarray:
-    """For each context and older symbol, the number of the longer context, or 0 for none."""
-    numbers = {context: number for number, context in enumerate(contexts)}
-    longer = np.zeros((len(contexts), alphabet_size), np.int32)
-    for context in contexts[1:]:
-        longer[numbers[context[1:]], context[0]] = numbers[context]
-    return longer
-
-
-def _states(longer: np.ndarray, sequences: Ragged) -> np.ndarray:
-    """Each position's longest context. One list's ``END`` starts the next, as in a ring."""
-    symbols = sequences.values
-    states = np.zeros(len(symbols), np.int64)
-    growing, depth = np.arange(len(symbols)), 1
-    while len(growing):
-        reached = longer[states[growing], symbols.take(growing - depth, mode="wrap")]
-        growing, depth = growing[reached > 0], depth + 1
-        states[growing] = reached[reached > 0]
-    return states
-
-
-def _count_followers(
-    sequences: DataFrame, contexts: list[Context], newest: int, alphabet_size: int
-) -> np.ndarray:
-    """How often each symbol follows each of the ``newest`` last contexts."""
-    count = partial(_count_in_task, contexts, newest, alphabet_size)
-    parts = map_batches(sequences.select("symbols"), count, "cell long, times long")
-    cells = parts.groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
-    counts = np.zeros(newest * alphabet_size, np.int64)
-    counts[cells["cell"].to_numpy()] = cells["times"].to_numpy()
-    return counts.reshape(newest, alphabet_size)
-
-
-def _count_in_task(
-    contexts: list[Context], newest: int, alphabet_size: int, batches: Batches
-) -> Batches:
-    longer = _links(contexts, alphabet_size)
-    counts = np.zeros(newest * alphabet_size, np.int64)
-    for batch in batches:
-        for piece in pieces(batch["symbols"]):
-            sequences = Ragged.of_lists(batch["symbols"][piece])
-            rows = _states(longer, sequences) - (len(contexts) - newest)
-            cells = (rows * alphabet_size + sequences.values)[rows >= 0]
-            counts += np.bincount(cells, minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": used, "times": counts[used]})
+    times, total = F.col("times"), F.col("total")
+    excess = (times - 1) / F.col("of_suffix")
+    sums = F.array(*(F.sum(times * F.log(1 + excess / s)) for s in _SMOOTHING_STRENGTHS))
+    contexts = followers.groupBy("context").agg(sums.alias("sums"))
+    totals = grams.select("gram", "shorter", times).toDF("context", "suffix", "total")
+    gains = [
+        F.col("sums")[place] - total * F.log1p((total - 1) / strength)
+        for place, strength in enumerate(_SMOOTHING_STRENGTHS)
+    ]
+    contexts = contexts.join(totals, "context").withColumn("gains", F.array(*gains))
+    gain = F.array_max("gains")
+    strength = F.lit(_SMOOTHING_STRENGTHS)[F.array_position("gains", gain) - 1]
+    return contexts.select(*totals.columns, strength.alias("strength"), gain.alias("gain"))
+
+
+def _with_suffix(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    return grams.join(shorter.select("gram", "probability").toDF("shorter", "of_suffix"), "shorter")
+
+
+def _smoothed(grams: DataFrame, contexts: DataFrame) -> DataFrame:
+    strength = F.col("strength")
+    probability = (F.col("times") + strength * F.col("of_suffix")) / (F.col("total") + strength)
+    grams = grams.join(contexts.select("context", "total", strength), "context")
+    return grams.withColumn("probability", probability)
+
+
+def _weights(
+    rows: DataFrame, key: Column, times: Column, factor: Column, single: bool = False
+) -> DataFrame:
+    weights = rows.select(key, times, F.lit(single), F.log10(factor))
+    return weights.toDF("key", "times", "single", "weight")
+
+
+def _bloom_filter(rows: DataFrame, key: str) -> Broadcast:
+    slot = F.shiftrightunsigned(key, 18) % 2**_FILTER_BITS
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(({key} >> {by}) & 63))" for by in (0, 6, 12)))
+    used = rows.groupBy(slot.cast("int")).agg(F.bit_or(mask)).toArrow()
+    bits = np.zeros(2**_FILTER_BITS, np.int64)
+    bits[used[0].to_numpy()] = used[1].to_numpy()
+    return rows.sparkSession.sparkContext.broadcast(bits)
+
+
+def _may_hold(bloom_filter: Broadcast, keys: np.ndarray) -> np.ndarray:
+    mask = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
+    return bloom_filter.value[keys >> 18 & 2**_FILTER_BITS - 1] & mask == mask
+
+
+def _grams(sequences: Ragged) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """For each depth from 0, which positions have a context so long, and the hashes at each."""
+    symbols, positions = sequences.values, sequences.positions()
+    start = extend(np.array([0]), np.array([END]))
+    context = shorter = np.zeros(len(symbols), np.int64)
+    for depth in count():
+        gram = extend(context, symbols)
+        yield positions >= depth - 1, {"gram": gram, "context": context, "shorter": shorter}
+        context, shorter = np.where(positions == 0, start, np.roll(gram, 1)), gram
+
+
+def _count_grams(sequences: DataFrame, depth: int, **filters: Broadcast) -> DataFrame:
+    """The ``times`` of each gram of ``depth`` + 1 symbols whose named parts pass their filters."""
+
+    def in_task(batches: Batches) -> Batches:
+        for batch in batches:
+            for piece in pieces(batch["symbols"], _PIECE_SYMBOLS):
+                lists = Ragged.of_lists(batch["symbols"][piece])
+                wanted, hashes = next(islice(_grams(lists), depth, None))
+                for part, bloom_filter in filters.items():
+                    wanted &= _may_hold(bloom_filter, hashes[part])
+                grams = pa.table({part: values[wanted] for part, values in hashes.items()})
+                counts = grams.group_by([*hashes], use_threads=False).aggregate([([], "count_all")])
+                yield from counts.rename_columns([*hashes, "times"]).to_batches()
+
+    schema = "gram long, context long, shorter long, times long"
+    parts = map_batches(sequences.select("symbols"), in_task, schema)
+    return parts.groupBy("gram", "context", "shorter").agg(F.sum("times").alias("times"))
+
+
+def _add_hot_weights(depth: int, hot: Broadcast, in_tree: Broadcast, lists: pa.Array) -> pa.Array:
+    """Each list's sums over its hot keys, and its other keys that the tree may have."""
+    hot_keys, single, weights = hot.value
+
+    def add_up(sequences: Ragged) -> pa.Array:
+        owners, size = sequences.owners(), len(sequences.sizes)
+        reached = followed = np.ones(len(owners), bool)
+        found = []
+        for level, (fits, hashes) in enumerate(islice(_grams(sequences), depth + 1)):
+            if level:
+                reached = reached & fits & _may_hold(in_tree, ~hashes["context"])
+                found.append((~hashes["context"][reached], owners[reached]))
+            followed = followed & reached & _may_hold(in_tree, hashes["gram"])
+            found.append((hashes["gram"][followed], owners[followed]))
+        keys = Ragged.of_parts(found, size)
+        places = index_in(keys.values, hot_keys)
+        held = keys.holding(places).where(places >= 0)
+        known = held.where(single[held.values])
+        return struct_of(
+            known=known.sizes,
+            log_counts=known.holding(weights[known.values]).sums(),
+            logs=held.holding(weights[held.values]).sums(),
+            cold=keys.where(places < 0).to_arrow(),
+        )
+
+    parts = pieces(lists, _PIECE_SYMBOLS // (depth + 1))
+    return pa.concat_arrays([add_up(Ragged.of_lists(lists[piece])) for piece in parts])
