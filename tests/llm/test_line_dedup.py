@@ -1,13 +1,14 @@
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import samples
 from tests.llm.samples import counted, documents, prose
 from tripstar.llm import patience, queries
-from tripstar.llm.line_dedup import remove_repeated_lines, repeated_blocks
+from tripstar.llm.line_dedup import RARE_HOLDERS, remove_repeated_lines, repeated_blocks
 
 A, B, C, D, E = (prose(name, 12) for name in "ABCDE")
 
@@ -98,7 +99,18 @@ def test_a_long_document_that_overlaps_thousands_of_short_ones(spark):
     assert shortened(spark, posts | {0: digest}) == emptied | {0: digest[4000:]}
 
 
-def test_equals_aligning_every_pair_while_all_lines_are_rare(spark, as_if_large):
+def test_a_block_goes_although_the_first_holders_of_its_lines_lack_it(spark):
+    menu, footer = [f"menu entry {number}" for number in range(4)], [A, "top"]
+    texts = {number: [prose(number, 12), line] for number, line in enumerate(menu + footer)}
+    pages = {n: [*menu, prose(n, 12)] if n % 2 else [prose(n, 12), *footer] for n in range(10, 40)}
+    expected = texts | pages | {number: [prose(number, 12)] for number in range(12, 40)}
+    # The first page with the footer loses only its long line, which an earlier text has.
+    expected[10] = [prose(10, 12), "top"]
+    assert shortened(spark, texts | pages) == expected
+
+
+@pytest.mark.parametrize("rare_holders", [RARE_HOLDERS, 40])
+def test_equals_aligning_every_pair(spark, as_if_large, rare_holders):
     def long_ones(later, blocks):
         return [b for b in blocks if len("".join(later[b.later_start :][: b.length])) >= 40]
 
@@ -115,7 +127,7 @@ def test_equals_aligning_every_pair_while_all_lines_are_rare(spark, as_if_large)
             deleted |= {at for at, line in enumerate(later) if len(line) >= 40 and line in earlier}
         expected[number] = [line for place, line in enumerate(later) if place not in deleted]
     assert expected != texts
-    assert shortened(spark, texts, rare_holders=len(texts)) == expected
+    assert shortened(spark, texts, rare_holders=rare_holders) == expected
 
 
 def test_odd_rows(spark):

@@ -1,8 +1,8 @@
 """Removing blocks of lines that an earlier document has too, by aligning pairs of documents.
 
-Documents that share a rare line are aligned by patience diff, and the later one loses the common
-blocks, including those that the alignment passes over because they have moved. Only hashes of lines
-are aligned; texts move once, to have their lines deleted.
+Documents that share a line or a run of lines are aligned by patience diff, and the later one loses
+the common blocks, including those that the alignment passes over because they have moved. Only
+hashes of lines are aligned; texts move once, to have their lines deleted.
 """
 
 from functools import partial
@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from tripstar.llm.arrays import Ragged
 from tripstar.llm.documents import DOCUMENT, identity
 from tripstar.llm.patience import Block, Lines, common_blocks, later_places, moved_blocks
 from tripstar.llm.workers import Batches, map_batches
@@ -37,7 +39,9 @@ def repeated_blocks(
 
     A line is rare if at most ``rare_holders`` documents have it, and each of them is aligned with
     the earlier ones. The holders of any other line are aligned with its first holder, so pairs grow
-    with the lines and a crowd of copies is still found. Blank lines pair no documents.
+    with the lines and a crowd of copies is still found. So are the holders of each shortest run of
+    lines that makes a block, since the first holders of its lines may all lack it. Blank lines
+    alone pair no documents.
 
     Rows with a null id or text take no part. Rows with equal ids are not aligned with each other,
     and repeated rows count once.
@@ -58,7 +62,7 @@ def repeated_blocks(
         return Lookup(outlines.select("doc_id", outline).toDF(f"{name}_id", name), [f"{name}_id"])
 
     # The shorter document of a pair goes to the longer, whose lines are indexed once per batch.
-    pairs = _in_batches(materialize(_overlapping_pairs(outlines, rare_holders)))
+    pairs = _in_batches(materialize(_overlapping_pairs(outlines, min_block_chars, rare_holders)))
     visitors = look_up(pairs, side("shorter"), row_id="longer_id").groupBy("longer_id", "batch")
     visitors = materialize(visitors.agg(F.collect_list("shorter").alias("shorter")))
     both = look_up(visitors, side("longer"), row_id="batch").select("longer", "shorter")
@@ -98,11 +102,15 @@ def remove_repeated_lines(
     return rows.select([column.alias(name) for name, column in columns.items()])
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
     """Each pair once: ``shorter_id``, ``longer_id``, and the ``lines`` of the shorter."""
     line = F.explode(F.array_distinct("hashes")).alias("line")
     held = outlines.select("doc_id", F.size("hashes").alias("lines"), line)
     held = held.where(F.col("line") != F.xxhash64(F.lit("")))
+    find_runs = partial(_shortest_runs, min_block_chars)
+    schema = f"doc_id {dict(held.dtypes)['doc_id']}, lines int, line long"
+    runs = map_batches(outlines.drop(DOCUMENT), find_runs, schema)
+    held = held.withColumn("is_run", F.lit(False)).union(runs.withColumn("is_run", F.lit(True)))
     shared = held.groupBy("line").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("first_id"),
@@ -111,7 +119,8 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     shared = Lookup(materialize(shared.where(F.col("holders") > 1)), ["line"])
     held = materialize(look_up(held, shared, row_id="doc_id").where(F.col("holders") > 1))
 
-    is_rare, holder = F.col("holders") <= rare_holders, F.array("lines", "doc_id")
+    is_rare = ~F.col("is_run") & (F.col("holders") <= rare_holders)
+    holder = F.array("lines", "doc_id")
     rare = held.where(is_rare).groupBy("line").agg(F.collect_set(holder).alias("all"))
     rare = rare.select(F.explode("all").alias("one"), "all").select("one", F.explode("all"))
     common = held.where(~is_rare).select(holder, F.array("first_lines", "first_id"))
@@ -121,6 +130,32 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     return pairs.distinct()
 
 
+def _shortest_runs(min_block_chars: int, batches: Batches) -> Batches:
+    """Hashes of the shortest blocks of several lines that start or end at each line.
+
+    Between them, these and the long lines cover every line of any longer block.
+    """
+    for batch in batches:
+        hashes, sizes = (Ragged.of_lists(batch[name]) for name in ("hashes", "sizes"))
+        owners, places = sizes.owners(), np.arange(len(sizes.values))
+        chars = np.append(0, np.cumsum(sizes.values, dtype=np.int64))
+        ahead = np.searchsorted(chars, chars[:-1] + min_block_chars)
+        behind = np.searchsorted(chars, chars[1:] - min_block_chars, "right") - 1
+        is_new = ahead[behind.clip(0, places)] != places + 1
+        backwards = np.stack([owners, behind, places + 1])[:, is_new]
+        owners, starts, stops = runs = np.hstack([np.stack([owners, places, ahead]), backwards])
+        inside = (starts >= sizes.bounds[owners]) & (stops <= sizes.bounds[owners + 1])
+        owners, starts, stops = runs[:, inside & (stops - starts > 1)]
+        digests = (xxh3_64_intdigest(hashes.values[a:b]) for a, b in zip(starts, stops))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "lines": sizes.sizes[owners].astype(np.int32),
+                "line": np.fromiter(digests, np.uint64, len(owners)).view(np.int64),
+            }
+        )
+
+
 def _in_batches(pairs: DataFrame) -> DataFrame:
     """Split each longer document's partners into batches of about ``_BATCH_LINES`` lines."""
     needs = pairs.groupBy("longer_id").agg(F.ceil(F.sum("lines") / _BATCH_LINES).alias("batches"))
