@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tests.llm import samples
 from tests.llm.samples import documents
-from tripstar.llm import queries
+from tripstar.llm import positions, queries
 from tripstar.llm.language_model import score_documents
 from tripstar.llm.suffix_tree import END, SuffixTree, extend
 
@@ -97,6 +97,37 @@ def test_each_symbol_is_scored_by_its_longest_suffix(spark, chain, min_divergenc
     assert np.allclose(found, expected, rtol=0)
 
 
+def test_common_grams_are_spread_over_buckets_and_scored_exactly(spark, monkeypatch):
+    # A third of the positions have one gram, and most symbols are too rare to be a context.
+    draw = random.Random(0)
+    phrases = [[int(draw.paretovariate(0.4)) % 500 + 1 for _ in range(4)] for _ in range(600)]
+    phrases[:2] = [8, 1, 2, 3, 5], [9, 1, 2, 3, 6]
+    often = [1 / rank for rank in range(1, 601)]
+    lists = [[*sum(draw.choices(phrases, often, k=10), []), END] for _ in range(300)]
+    lists += [[*[7] * 200, END]] * 30
+
+    def logs(symbols):
+        for place, symbol in enumerate(symbols):
+            past = (END, *symbols[:place])[-4:]
+            longest = next(past[cut:] for cut in range(5) if past[cut:] in contexts)
+            yield math.log10(contexts[longest][symbol])
+
+    # The dense tree takes symbols to be numbered without gaps, and the next to be any unseen one.
+    known = sorted({symbol for number, own in enumerate(lists) if number % 7 for symbol in own})
+    dense = [[known.index(s) if s in known else len(known) for s in own] for own in lists]
+    contexts = plain_tree([own for number, own in enumerate(dense) if number % 7], 2e-3)
+    assert max(map(len, contexts)) == 4
+
+    monkeypatch.setattr(positions, "_BUCKET_POSITIONS", 2000)
+    rows = spark.createDataFrame(pa.table({"number": range(len(lists)), "symbols": lists}))
+    held_out = F.col("number") % 7 == 0
+    tree = SuffixTree.grow(rows.repartition(3), min_divergence=2e-3, held_out=held_out)
+    found = [row.score for row in sorted(tree.score().collect())]
+    assert np.allclose(found, [sum(logs(symbols)) for symbols in dense], rtol=0)
+    sizes = tree.dealt.packed.glom().map(lambda parts: sum(p.size or 0 for p in parts)).collect()
+    assert sum(sizes) == sum(map(len, lists)) and max(sizes) < 3000
+
+
 def test_a_rare_word_is_a_context_of_its_own(spark):
     # The words of the two pairs share their ending, and each is under 1 in 10,000 tokens.
     texts = [samples.prose(n, 1000, vocabulary=600) for n in range(100)]

@@ -2,7 +2,7 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. Every
 word is a symbol of its own, known by a 64-bit hash, so any word can be a context and be predicted
-from one. The vocabulary and the tree are tables that grow with the corpus.
+from one. The vocabulary and the counts grow with the corpus, and stay on the executors.
 """
 
 import math
@@ -17,7 +17,6 @@ from tripstar.llm.arrays import Ragged
 from tripstar.llm.documents import whole_text
 from tripstar.llm.suffix_tree import END, SuffixTree
 from tripstar.llm.words import hash_words, split_words
-from tripstar.llm.workers import apply_in_pieces
 
 
 def score_documents(
@@ -27,8 +26,8 @@ def score_documents(
 
     The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens``, and two log10 probabilities of the text: ``base_score`` under add-one unigram
-    counts, and ``score`` under the tree. ``tree_settings`` go to ``SuffixTree.grow``, and
-    ``broadcast_share``, which changes no result, to ``SuffixTree.score``.
+    counts, and ``score`` under the tree. ``tree_settings`` go to ``SuffixTree.grow``, as does
+    ``broadcast_share``, which changes no result.
 
     A null text is empty, so it has one token. A null ``held_out`` is false. Null ids are carried
     along, and repeated rows are each counted and scored. Without training rows no token is known,
@@ -36,12 +35,16 @@ def score_documents(
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     # Hashes take more room than the texts, so each pass makes them anew.
-    symbols = apply_in_pieces(_symbols, whole_text(), "array<long>").alias("symbols")
-    encoded = docs.select("doc_id", held_out, symbols)
-    tree = SuffixTree.grow(encoded.where(~F.col("held_out")), **tree_settings)
+    tree = SuffixTree.grow(
+        docs.select("doc_id", held_out, whole_text().alias("symbols")),
+        held_out=F.col("held_out"),
+        broadcast_share=broadcast_share,
+        encode=_symbols,
+        **tree_settings,
+    )
 
     log_total = math.log10(tree.positions + tree.symbols + 1)
-    return tree.score(encoded, broadcast_share).select(
+    return tree.score().select(
         "doc_id",
         "held_out",
         F.col("length").alias("n_tokens"),

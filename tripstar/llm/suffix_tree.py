@@ -1,19 +1,22 @@
-"""A probabilistic suffix tree over sequences of symbols, held in tables.
+"""A probabilistic suffix tree over sequences of symbols, whose counts stay on the executors.
 
 After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A *gram* is a run of symbols, known by
-a 63-bit hash. Without its last symbol it is a ``context``, and without its first it is ``shorter``.
+a 63-bit hash. Without its last symbol it is a ``context``, and that without its first a ``suffix``.
 
 A context seen ``total`` times gives a symbol that followed it ``times`` times the probability
 (times + strength * p) / (total + strength), where p is that under the context's suffix. That is p
 times a factor of the context and, if the symbol ever followed, a factor of the gram. Suffixes of a
 retained context are retained, so the factors found at a position multiply up to the probability
 under its longest retained suffix.
+
+Only symbols and contexts that are common enough to pass the divergence test are broadcast. Of n
+positions, those are fewer than ln(n) / ``min_divergence`` for each depth.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count, islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,244 +24,319 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import MULTIPLIER, Ragged, index_in, struct_of
-from tripstar.llm.workers import Batches, apply_in_pieces, map_batches, pieces
-from tripstar.sources.scratch import materialize, materialize_and_measure
-
-# Every sequence ends with this symbol. As a context it stands for the start of a sequence.
-END = 0
+from tripstar.llm.arrays import Ragged
+from tripstar.llm.positions import (
+    END,
+    LEARNT,
+    ROW,
+    Bucket,
+    Counts,
+    Encoder,
+    Grams,
+    Positions,
+    blocks,
+    distinct,
+    extend,
+    find,
+    finish_parts,
+    pack_by_part,
+)
+from tripstar.llm.workers import Batches, apply_in_pieces, map_batches
+from tripstar.sources.scratch import materialize_and_measure, own_scratch
 
 # The numbers of imagined observations with which a context may lean on its suffix.
 _SMOOTHING_STRENGTHS = [2.0**power for power in range(4, 21)]
-# A Bloom filter of 2**21 longs keeps keys that can match nothing out of the shuffles.
-_FILTER_BITS = 21
-_PIECE_SYMBOLS = 2**19
+_MIN_VOCABULARY_PARTS = 128
+
+
+def _record(**fields: type) -> np.dtype:
+    return np.dtype(list(fields.items()))
+
+
+_SINGLE = _record(symbol=int, times=int, seen=int)
+# Either a part of a context's total, with its suffix, or a part of the count of one follower.
+_EVIDENCE = _record(context=int, suffix=int, total=int, times=int, excess=float)
+_CONTEXT = _record(context=int, suffix=int, total=int, strength=float, passes=bool, open=bool)
+_SUMS = _record(**{ROW: int}, known=int, log_counts=float, score=float)
+_WEIGHT = _record(key=int, times=int, single=bool, weight=float)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``weights`` has the log10 factor of each ``key``: a gram, or the complement of a context.
-
-    A single symbol's factor is its count + 1, to be divided by ``root_total``.
-    """
+    """``levels`` has the retained contexts of each depth, and ``dealt`` all that followed them."""
 
-    weights: DataFrame
-    depth: int
+    training: DataFrame
+    encode: Encoder
+    dealt: Positions
+    levels: list[Broadcast]
     positions: int
     symbols: int
 
     @classmethod
     def grow(
-        cls, sequences: DataFrame, max_depth: int = 4, min_divergence: float = 1e-6
+        cls,
+        sequences: DataFrame,
+        max_depth: int = 4,
+        min_divergence: float = 1e-6,
+        held_out: Column | None = None,
+        broadcast_share: float = 1e-6,
+        encode: Encoder = None,
     ) -> "SuffixTree":
-        """Learn from all lists in the column ``symbols``.
+        """Learn from all lists in the column ``symbols`` that are not ``held_out``.
 
         A context is retained if its share of positions, times the Kullback-Leibler divergence of
         its next symbol from that of its suffix, is at least ``min_divergence``. So are its
-        suffixes. Every context that some symbol follows twice is tested; no other could pass.
+        suffixes. Every context is tested unless an upper bound shows that it could not pass.
+
+        The counts of grams that a sample shows at ``broadcast_share`` of all positions or more are
+        sent to every task, so that their positions need not meet in one. That changes no result.
+
+        With ``encode`` the column holds what the lists are made from, here and in ``score``.
         """
+        context = sequences.sparkSession.sparkContext
+        learnt = F.lit(True) if held_out is None else ~F.coalesce(held_out, F.lit(False))
+        sequences = sequences.withColumn(LEARNT, learnt)
         times = F.col("times")
-        singles, size = materialize_and_measure(
-            _count_grams(sequences, 0), positions=F.zeroifnull(F.sum(times)), symbols=F.count("*")
-        )
-        root = cls(_weights(singles, F.col("gram"), times, times + 1, single=True), 0, **size)
-        singles = singles.withColumn("probability", (times + 1) / root.root_total)
-        levels = _retained(sequences, singles, max_depth, min_divergence * root.positions)
-
-        weights, grams = [root.weights], singles
-        total, strength = F.col("total"), F.col("strength")
-        for depth, contexts in enumerate(levels, 1):
-            followers = _count_grams(sequences, depth, context=_bloom_filter(contexts, "context"))
-            followers = _smoothed(_with_suffix(followers, grams), contexts)
-            factor = (1 + times / (strength * F.col("of_suffix"))).alias("factor")
-            grams = materialize(followers.select("gram", times, "probability", factor))
-            weights += [
-                _weights(contexts, F.bitwise_not("context"), total, strength / (total + strength)),
-                _weights(grams, F.col("gram"), times, F.col("factor")),
-            ]
-        return cls(reduce(DataFrame.union, weights), len(levels), **size)
+        with own_scratch(sequences.sparkSession):
+            singles, size = materialize_and_measure(
+                _count_symbols(sequences, encode),
+                seen=F.zeroifnull(F.sum("seen")),
+                positions=F.zeroifnull(F.sum(times)),
+                symbols=F.count_if(times > 0),
+            )
+            positions, symbols = size["positions"], size["symbols"]
+            root_total, min_gain = _root_total(positions, symbols), min_divergence * positions
+            min_total = max(2, math.ceil(min_gain / _most_gain(1, root_total)))
+            alphabet = context.broadcast(_alphabet(singles.where(times >= min_total)))
+        dealt = Positions.of(sequences, encode, size["seen"], max_depth, alphabet, broadcast_share)
+
+        tested, opened = [], []
+        for depth in range(1, max_depth + 1):
+            evidence = partial(_evidence, list(opened), root_total, min_total)
+            test = partial(_test_contexts, alphabet if depth == 1 else None, min_gain)
+            contexts = dealt.regrouped(evidence, _EVIDENCE, test, _CONTEXT).toArrow()
+            tested.append(_records(_CONTEXT, *(column.to_numpy() for column in contexts.columns)))
+            if depth == max_depth or not tested[-1]["open"].any():
+                break
+            opened.append(context.broadcast(tested[-1][tested[-1]["open"]]))
+        levels = [context.broadcast(contexts) for contexts in _retained(tested)]
+        training = sequences.where(F.col(LEARNT)).select("symbols", LEARNT)
+        return cls(training, encode, dealt, levels, positions, symbols)
+
+    @property
+    def depth(self) -> int:
+        return len(self.levels)
 
     @property
     def root_total(self) -> int:
-        """The sum of count + 1 over the known symbols, the end, and one for all unseen symbols."""
-        return self.positions + max(self.symbols, 1) + 1
+        return _root_total(self.positions, self.symbols)
+
+    @property
+    def weights(self) -> DataFrame:
+        """The log10 factor of each ``key``: a gram, or the complement of a context.
+
+        A single symbol's factor is its count + 1, to be divided by ``root_total``.
+        """
+        weights = self.dealt.table(partial(_weights, self.levels, self.root_total), _WEIGHT)
+        return weights.dropDuplicates(["key"])
 
-    def score(self, sequences: DataFrame, broadcast_share: float = 1e-6) -> DataFrame:
+    def score(self, sequences: DataFrame | None = None, broadcast_share: float = 1e-6) -> DataFrame:
         """The rows with ``length``, ``known``, ``log_counts`` and ``score`` for their ``symbols``.
 
         ``score`` is the list's log10 probability, and ``log_counts`` its sum of log10(count + 1).
-        Keys seen at ``broadcast_share`` of all positions or more are sent to every task: at most
-        1 / share grams and contexts of each length. All other keys are joined.
+        By default the rows are those given to ``grow``, held-out ones included, which lie with
+        their counts already. Others are shuffled with the training rows, as ``grow`` describes.
         """
-        is_hot = F.col("times") >= broadcast_share * self.positions
-        hot = self.weights.where(is_hot).drop("times").toArrow().sort_by("key")
-        hot = sequences.sparkSession.sparkContext.broadcast([c.to_numpy() for c in hot.columns])
-        add_up = partial(_add_hot_weights, self.depth, hot, _bloom_filter(self.weights, "key"))
-        schema = "known long, log_counts double, logs double, cold array<long>"
-        added = {
-            "row": F.monotonically_increasing_id(),
-            "length": F.size("symbols").cast("long"),
-            "parts": apply_in_pieces(add_up, F.col("symbols"), schema),
-        }
-        rows = materialize(sequences.withColumns(added).drop("symbols"))
-
-        cold = rows.select("row", F.explode("parts.cold").alias("key"))
-        cold = cold.join(self.weights.where(~is_hot), "key").groupBy("row")
-        cold = cold.agg(
-            F.count_if("single").alias("known"),
-            F.sum(F.when(F.col("single"), F.col("weight"))).alias("log_counts"),
-            F.sum("weight").alias("logs"),
-        )
-        sums = {name: F.col("parts")[name] + F.zeroifnull(name) for name in cold.columns[1:]}
-        rows = rows.join(cold, "row", "left").withColumns(sums)
-        score = F.col("logs") - F.col("length") * F.log10(F.lit(self.root_total))
-        return rows.withColumn("score", score).drop("row", "parts", "logs")
-
-
-def extend(grams: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The hash of each gram with a symbol appended. That of the empty gram is 0."""
-    mixed = (grams.view(np.uint64) + 1) * MULTIPLIER + symbols.view(np.uint64)
-    for _ in range(2):
-        mixed = (mixed ^ mixed >> 32) * MULTIPLIER
-    return (mixed >> 1).view(np.int64)
-
-
-def _retained(
-    sequences: DataFrame, singles: DataFrame, max_depth: int, min_gain: float
-) -> list[DataFrame]:
-    """The retained contexts of each depth that has any, with their ``total`` and ``strength``."""
-    repeated, tested = singles.where(F.col("times") > 1), []
-    for depth in range(1, max_depth + 1):
-        # A gram can occur twice only if both of its parts do.
-        parts = _bloom_filter(repeated, "gram")
-        longer = _count_grams(sequences, depth, context=parts, shorter=parts)
-        longer = materialize(_with_suffix(longer.where(F.col("times") > 1), repeated))
-        tested.append(materialize(_test_contexts(longer, repeated)))
-        if depth < max_depth:
-            repeated = _smoothed(longer, tested[-1])
-            repeated = materialize(repeated.select("gram", "shorter", "times", "probability"))
+        dealt, rows = self.dealt, self.dealt.rows
+        if sequences is not None:
+            lists = F.col("symbols")
+            if self.encode:
+                lists = apply_in_pieces(self.encode, lists, "array<long>")
+            size = self.positions + (sequences.agg(F.sum(F.size(lists))).first()[0] or 0)
+            both = sequences.withColumn(LEARNT, F.lit(False))
+            both = both.unionByName(self.training, allowMissingColumns=True)
+            alphabet = dealt.alphabet
+            dealt = Positions.of(both, self.encode, size, self.depth, alphabet, broadcast_share)
+            rows = dealt.rows.where(~F.col(LEARNT))
+
+        names = _SUMS.names[1:]
+        parts = dealt.table(partial(_sums, self.levels, self.root_total), _SUMS)
+        sums = parts.groupBy(ROW).agg(*(F.sum(name).alias(name) for name in names))
+        rows = rows.join(sums, ROW, "left").drop(ROW, LEARNT)
+        return rows.withColumns({name: F.zeroifnull(name) for name in names})
+
+
+def _root_total(positions: int, symbols: int) -> int:
+    """The sum of count + 1 over the known symbols, the end, and one for all unseen symbols."""
+    return positions + max(symbols, 1) + 1
+
+
+def _most_gain(occurrences: int | np.ndarray, divisor: int | np.ndarray) -> np.ndarray:
+    """A bound on a context's gain, if its suffix gives each follower times / ``divisor`` or more.
+
+    A smoothed probability lies between a plain frequency and the probability under the suffix. So
+    the root's total, and any context's total + strength, is such a divisor for all contexts below.
+    """
+    return occurrences * np.log1p(divisor / _SMOOTHING_STRENGTHS[0])
+
 
+def _count_symbols(sequences: DataFrame, encode: Encoder) -> DataFrame:
+    """How often each symbol is ``seen``, and how many ``times`` in the rows that are learnt."""
+    partitions = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(partitions, _MIN_VOCABULARY_PARTS)
+
+    def in_task(batches: Batches) -> Batches:
+        for block in blocks(batches, encode):
+            lists = Ragged.of_lists(block["symbols"])
+            symbols, owners = distinct(lists.values)
+            learnt = block[LEARNT].to_numpy(zero_copy_only=False).repeat(lists.sizes)
+            times = np.bincount(owners[learnt], minlength=len(symbols))
+            counts = _records(_SINGLE, symbols, times, np.bincount(owners))
+            packed = dict(pack_by_part(counts, parts))
+            numbers, records = pa.array([*packed], "int32"), pa.array([*packed.values()], "binary")
+            yield pa.record_batch({"part": numbers, "records": records})
+
+    def add_up(counts: np.ndarray) -> np.ndarray:
+        symbols, owners = distinct(counts["symbol"])
+        sums = (np.bincount(owners, counts[name]) for name in ("times", "seen"))
+        return _records(_SINGLE, symbols, *sums)
+
+    packed = map_batches(sequences.select("symbols", LEARNT), in_task, "part int, records binary")
+    return finish_parts(packed, _SINGLE, add_up, _SINGLE)
+
+
+def _alphabet(singles: DataFrame) -> Counts:
+    counts = singles.select("symbol", "times").toArrow().sort_by([("times", "descending")])
+    return Counts(np.append(END, counts["symbol"]), np.append(0, counts["times"]))
+
+
+def _records(kind: np.dtype, *columns: np.ndarray | float) -> np.ndarray:
+    records = np.empty(len(columns[0]), kind)
+    for name, column in zip(kind.names, columns, strict=True):
+        records[name] = column
+    return records
+
+
+def _smoothed(
+    bucket: Bucket, grams: Grams, of_suffix: np.ndarray, contexts: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``wanted`` gram's place in ``contexts`` and probability, or else -1 and its suffix's."""
+    places, probability = np.full(len(wanted), -1), of_suffix.copy()
+    hashes = bucket.hashes(grams.examples[wanted], grams.depth, 1)
+    places[wanted] = find(hashes, contexts["context"])
+    held = np.flatnonzero(places >= 0)
+    total, strength = (contexts[name][places[held]] for name in ("total", "strength"))
+    probability[held] = (grams.times[held] + strength * of_suffix[held]) / (total + strength)
+    return places, probability
+
+
+def _evidence(
+    opened: list[Broadcast], root_total: int, min_total: int, bucket: Bucket
+) -> np.ndarray:
+    """What a bucket knows of the contexts that are one symbol longer than the ``opened`` ones."""
+    grams = bucket.singles(only_learnt=True)
+    probability, is_open = (grams.times + 1) / root_total, grams.times > 1
+    for contexts in opened:
+        # A gram's count is also the total of a context, so common ones are followed in any case.
+        grams = bucket.longer(grams, is_open | (grams.times >= min_total))
+        wanted, of_suffix = is_open[grams.parents] & (grams.times > 1), probability[grams.parents]
+        places, probability = _smoothed(bucket, grams, of_suffix, contexts.value, wanted)
+        is_open = places >= 0
+
+    followers = bucket.longer(grams, is_open)
+    twice = np.flatnonzero(followers.times > 1)
+    hashes = bucket.hashes(followers.examples[twice], followers.depth, 1)
+    excess = (followers.times[twice] - 1) / probability[followers.parents[twice]]
+    evidence = _records(_EVIDENCE, hashes, 0, 0, followers.times_here[twice], excess)
+    if not opened:
+        return evidence
+
+    common = np.flatnonzero(grams.times >= min_total)
+    hashes = (bucket.hashes(grams.examples[common], grams.depth - cut, 0) for cut in (0, 1))
+    totals = _records(_EVIDENCE, *hashes, grams.times_here[common], 0, 0)
+    return np.append(evidence, totals[find(totals["suffix"], opened[-1].value["context"]) >= 0])
+
+
+def _test_contexts(alphabet: Broadcast | None, min_gain: float, evidence: np.ndarray) -> np.ndarray:
+    """The contexts that pass, and those that are ``open`` because a longer one may.
+
+    A context's gain is its occurrences times its divergence from its suffix. Each occurrence is
+    judged with itself left out, since the plain estimate finds every rare context divergent. A
+    follower seen once thus counts only in the ``total``, which for a single symbol is in the
+    ``alphabet``. The ``strength`` of the smoothing is that which makes the gain highest.
+    """
+    contexts, owners = distinct(evidence["context"])
+    suffix, total = np.zeros((2, len(contexts)), np.int64)
+    np.maximum.at(suffix, owners, evidence["suffix"])
+    np.add.at(total, owners, evidence["total"])
+    if alphabet:
+        symbols, counts = (values[1:] for values in alphabet.value)
+        total = counts[find(contexts, extend(np.zeros_like(symbols), symbols))]
+
+    times, excess = evidence["times"].astype(float), evidence["excess"].copy()
+    gain, strength = np.full((2, len(contexts)), -np.inf)
+    for tried in _SMOOTHING_STRENGTHS:
+        sums = np.bincount(owners, times * np.log1p(excess / tried))
+        gains = sums - total * np.log1p((total - 1) / tried)
+        strength[gains > gain] = tried
+        gain = np.maximum(gain, gains)
+    repeated = np.bincount(owners, times)
+    passes, is_open = gain >= min_gain, _most_gain(repeated, total + strength) >= min_gain
+    tested = _records(_CONTEXT, contexts, suffix, total, strength, passes, is_open)
+    # No total is sent for a context that is too rare to pass.
+    return tested[(passes | is_open) & (total > 0) & (repeated > 0)]
+
+
+def _retained(tested: list[np.ndarray]) -> list[np.ndarray]:
+    """For each depth that has any, the contexts that pass or are the suffix of a retained one."""
     levels = []
     for contexts in reversed(tested):
-        passes = F.col("gain") >= min_gain
-        kept = contexts.where(passes)
-        if levels:
-            suffixes = levels[0].select(F.col("suffix").alias("context")).distinct()
-            kept = kept.unionByName(contexts.where(~passes).join(suffixes, "context"))
-        kept, size = materialize_and_measure(kept, contexts=F.count("*"))
-        if size["contexts"]:
+        suffixes = levels[0]["suffix"] if levels else []
+        kept = contexts[contexts["passes"] | np.isin(contexts["context"], suffixes)]
+        if len(kept):
             levels.insert(0, kept)
     return levels
 
 
-def _test_contexts(followers: DataFrame, grams: DataFrame) -> DataFrame:
-    """Each context's ``gain``: its occurrences times its divergence from its ``suffix``.
-
-    Each occurrence is judged with itself left out, since the plain estimate finds every rare
-    context divergent. A follower seen once thus counts only in the ``total``. The ``strength`` of
-    the smoothing is that which makes the gain highest.
-    """
-    times, total = F.col("times"), F.col("total")
-    excess = (times - 1) / F.col("of_suffix")
-    sums = F.array(*(F.sum(times * F.log(1 + excess / s)) for s in _SMOOTHING_STRENGTHS))
-    contexts = followers.groupBy("context").agg(sums.alias("sums"))
-    totals = grams.select("gram", "shorter", times).toDF("context", "suffix", "total")
-    gains = [
-        F.col("sums")[place] - total * F.log1p((total - 1) / strength)
-        for place, strength in enumerate(_SMOOTHING_STRENGTHS)
-    ]
-    contexts = contexts.join(totals, "context").withColumn("gains", F.array(*gains))
-    gain = F.array_max("gains")
-    strength = F.lit(_SMOOTHING_STRENGTHS)[F.array_position("gains", gain) - 1]
-    return contexts.select(*totals.columns, strength.alias("strength"), gain.alias("gain"))
-
-
-def _with_suffix(grams: DataFrame, shorter: DataFrame) -> DataFrame:
-    return grams.join(shorter.select("gram", "probability").toDF("shorter", "of_suffix"), "shorter")
-
-
-def _smoothed(grams: DataFrame, contexts: DataFrame) -> DataFrame:
-    strength = F.col("strength")
-    probability = (F.col("times") + strength * F.col("of_suffix")) / (F.col("total") + strength)
-    grams = grams.join(contexts.select("context", "total", strength), "context")
-    return grams.withColumn("probability", probability)
-
-
-def _weights(
-    rows: DataFrame, key: Column, times: Column, factor: Column, single: bool = False
-) -> DataFrame:
-    weights = rows.select(key, times, F.lit(single), F.log10(factor))
-    return weights.toDF("key", "times", "single", "weight")
-
-
-def _bloom_filter(rows: DataFrame, key: str) -> Broadcast:
-    slot = F.shiftrightunsigned(key, 18) % 2**_FILTER_BITS
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(({key} >> {by}) & 63))" for by in (0, 6, 12)))
-    used = rows.groupBy(slot.cast("int")).agg(F.bit_or(mask)).toArrow()
-    bits = np.zeros(2**_FILTER_BITS, np.int64)
-    bits[used[0].to_numpy()] = used[1].to_numpy()
-    return rows.sparkSession.sparkContext.broadcast(bits)
-
-
-def _may_hold(bloom_filter: Broadcast, keys: np.ndarray) -> np.ndarray:
-    mask = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
-    return bloom_filter.value[keys >> 18 & 2**_FILTER_BITS - 1] & mask == mask
-
-
-def _grams(sequences: Ragged) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """For each depth from 0, which positions have a context so long, and the hashes at each."""
-    symbols, positions = sequences.values, sequences.positions()
-    start = extend(np.array([0]), np.array([END]))
-    context = shorter = np.zeros(len(symbols), np.int64)
-    for depth in count():
-        gram = extend(context, symbols)
-        yield positions >= depth - 1, {"gram": gram, "context": context, "shorter": shorter}
-        context, shorter = np.where(positions == 0, start, np.roll(gram, 1)), gram
-
-
-def _count_grams(sequences: DataFrame, depth: int, **filters: Broadcast) -> DataFrame:
-    """The ``times`` of each gram of ``depth`` + 1 symbols whose named parts pass their filters."""
-
-    def in_task(batches: Batches) -> Batches:
-        for batch in batches:
-            for piece in pieces(batch["symbols"], _PIECE_SYMBOLS):
-                lists = Ragged.of_lists(batch["symbols"][piece])
-                wanted, hashes = next(islice(_grams(lists), depth, None))
-                for part, bloom_filter in filters.items():
-                    wanted &= _may_hold(bloom_filter, hashes[part])
-                grams = pa.table({part: values[wanted] for part, values in hashes.items()})
-                counts = grams.group_by([*hashes], use_threads=False).aggregate([([], "count_all")])
-                yield from counts.rename_columns([*hashes, "times"]).to_batches()
-
-    schema = "gram long, context long, shorter long, times long"
-    parts = map_batches(sequences.select("symbols"), in_task, schema)
-    return parts.groupBy("gram", "context", "shorter").agg(F.sum("times").alias("times"))
-
-
-def _add_hot_weights(depth: int, hot: Broadcast, in_tree: Broadcast, lists: pa.Array) -> pa.Array:
-    """Each list's sums over its hot keys, and its other keys that the tree may have."""
-    hot_keys, single, weights = hot.value
-
-    def add_up(sequences: Ragged) -> pa.Array:
-        owners, size = sequences.owners(), len(sequences.sizes)
-        reached = followed = np.ones(len(owners), bool)
-        found = []
-        for level, (fits, hashes) in enumerate(islice(_grams(sequences), depth + 1)):
-            if level:
-                reached = reached & fits & _may_hold(in_tree, ~hashes["context"])
-                found.append((~hashes["context"][reached], owners[reached]))
-            followed = followed & reached & _may_hold(in_tree, hashes["gram"])
-            found.append((hashes["gram"][followed], owners[followed]))
-        keys = Ragged.of_parts(found, size)
-        places = index_in(keys.values, hot_keys)
-        held = keys.holding(places).where(places >= 0)
-        known = held.where(single[held.values])
-        return struct_of(
-            known=known.sizes,
-            log_counts=known.holding(weights[known.values]).sums(),
-            logs=held.holding(weights[held.values]).sums(),
-            cold=keys.where(places < 0).to_arrow(),
-        )
-
-    parts = pieces(lists, _PIECE_SYMBOLS // (depth + 1))
-    return pa.concat_arrays([add_up(Ragged.of_lists(lists[piece])) for piece in parts])
+def _walk(
+    bucket: Bucket, grams: Grams, levels: list[Broadcast], root_total: int
+) -> Iterator[tuple[Grams, np.ndarray, np.ndarray, np.ndarray]]:
+    """Below single symbols, each depth's grams, their suffixes' probabilities and ``_smoothed``."""
+    probability, held = (grams.times + 1) / root_total, np.ones(len(grams.times), bool)
+    for contexts in levels:
+        grams = bucket.longer(grams, held)
+        wanted, of_suffix = held[grams.parents], probability[grams.parents]
+        places, probability = _smoothed(bucket, grams, of_suffix, contexts.value, wanted)
+        held = places >= 0
+        yield grams, of_suffix, places, probability
+
+
+def _sums(levels: list[Broadcast], root_total: int, bucket: Bucket) -> np.ndarray:
+    """What a bucket's positions add to the figures of their rows."""
+    singles = bucket.singles(only_learnt=False)
+    counts = np.empty_like(bucket.rows)
+    counts[singles.places] = singles.times[singles.owners] + 1
+    at_position = counts / root_total
+    for grams, *_, probability in _walk(bucket, singles, levels, root_total):
+        at_position[grams.places] = probability[grams.owners]
+    starts = np.flatnonzero(np.diff(bucket.rows, prepend=-1))
+    figures = counts > 1, np.log10(counts), np.log10(at_position)
+    return _records(_SUMS, bucket.rows[starts], *(np.add.reduceat(own, starts) for own in figures))
+
+
+def _weights(levels: list[Broadcast], root_total: int, bucket: Bucket) -> np.ndarray:
+    singles = bucket.singles(only_learnt=True)
+    keys = bucket.hashes(singles.examples, 0, 0)
+    weights = [_records(_WEIGHT, keys, singles.times, True, np.log10(singles.times + 1))]
+    for grams, of_suffix, places, _ in _walk(bucket, singles, levels, root_total):
+        held = places >= 0
+        contexts = levels[grams.depth - 1].value[places[held]]
+        times, total, strength = grams.times[held], contexts["total"], contexts["strength"]
+        keys = bucket.hashes(grams.examples[held], grams.depth, 0)
+        of_context = np.log10(strength / (total + strength))
+        of_gram = np.log10(1 + times / (strength * of_suffix[held]))
+        weights += [
+            _records(_WEIGHT, ~contexts["context"], total, False, of_context),
+            _records(_WEIGHT, keys, times, False, of_gram),
+        ]
+    return np.concatenate(weights)
