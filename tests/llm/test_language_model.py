@@ -43,6 +43,19 @@ def scores(spark, tree, lists, **settings):
     return np.array([row.score for row in sorted(tree.score(rows, **settings).collect())])
 
 
+def rows_made(plan):
+    """How many rows each step of an executed plan made."""
+    for name in ("numOutputRows", "pythonNumRowsReceived"):
+        if plan.metrics().contains(name):
+            yield plan.metrics().apply(name).value()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from rows_made(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from rows_made(plan.plan())
+    for child in range(plan.children().size()):
+        yield from rows_made(plan.children().apply(child))
+
+
 @pytest.fixture(scope="module")
 def chain():
     """Sequences in which 1 and then 2 is followed by 3. All else is left to chance."""
@@ -128,6 +141,33 @@ def test_common_grams_are_spread_over_buckets_and_scored_exactly(spark, monkeypa
     assert sum(sizes) == sum(map(len, lists)) and max(sizes) < 3000
 
 
+def test_more_buckets_make_no_more_rows_and_the_same_scores(spark, tree, chain, monkeypatch):
+    monkeypatch.setattr(positions, "_BUCKET_POSITIONS", len(chain.flatten()) // 40)
+    sequences = spark.createDataFrame(pa.table({"symbols": chain}))
+    scored = SuffixTree.grow(sequences, min_divergence=1e-3).score()
+    found, expected = (np.sort(rows.collect(), axis=0) for rows in (scored, tree.score()))
+    assert np.allclose(found, expected, rtol=0)
+    assert max(rows_made(scored._jdf.queryExecution().executedPlan())) == len(chain)
+
+
+@pytest.mark.parametrize(("room", "sent"), [(100, 100), (70, 70 + 30 * 20), (0, 100 * 20)])
+def test_running_sums_send_a_key_once_and_lose_none_for_lack_of_room(room, sent):
+    kind, draw = np.dtype([("key", int), ("times", int), ("half", float)]), random.Random(0)
+    keys = [key for _ in range(20) for key in draw.sample(range(100), 100)]
+    batches = np.split(np.array([(key << 33, 1, key / 2) for key in keys], kind).repeat(2), 100)
+    records = np.concatenate(list(positions.running_sums(batches, kind, room)))
+    assert len(records) == sent
+    expected = [(key << 33, 40, 20.0 * key) for key in range(100)]
+    assert sorted(positions.add_up(records).tolist()) == expected
+
+
+def test_rows_that_a_task_has_no_room_for_get_the_same_scores(spark, tree, chain, monkeypatch):
+    expected = scores(spark, tree, chain)
+    monkeypatch.setattr(positions, "_BUCKET_POSITIONS", len(chain.flatten()) // 20)
+    monkeypatch.setattr(positions, "_RUNNING_ROWS", 300)
+    assert np.allclose(scores(spark, tree, chain), expected, rtol=0)
+
+
 def test_a_rare_word_is_a_context_of_its_own(spark):
     # The words of the two pairs share their ending, and each is under 1 in 10,000 tokens.
     texts = [samples.prose(n, 1000, vocabulary=600) for n in range(100)]

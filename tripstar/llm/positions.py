@@ -8,6 +8,7 @@ bucket knows the whole count of each gram in it, and a common gram is spread ove
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import MULTIPLIER, Ragged
+from tripstar.llm.arrays import MULTIPLIER, Ragged, index_in
 from tripstar.llm.workers import Batches, map_batches, pieces
 from tripstar.sources.scratch import materialize
 
@@ -33,6 +34,10 @@ LEARNT, ROW = "_learnt", "_row"
 _BLOCK_POSITIONS = 3 * 2**19
 _BUCKET_POSITIONS = 2**20
 _PIECE_POSITIONS = 2**17
+# Buckets share the cost of starting a task, as far as that leaves every core some tasks.
+_TASK_BUCKETS = 8
+# A task keeps running sums for this many rows, which affects how much is shuffled and never a sum.
+_RUNNING_ROWS = 2**22
 # Common grams are found in a sample, which affects how even the buckets are and never a count.
 _SAMPLED_POSITIONS, _MIN_SAMPLED_SHARE, _MIN_SAMPLED_TIMES = 2**16, 2**-12, 16
 _CODEC = pa.Codec("zstd")
@@ -88,7 +93,11 @@ class Bucket:
         codes = self.numbers[0][places].astype(np.int64)
         rare = np.flatnonzero(codes == 0)
         codes[rare] = len(self._alphabet.keys) + distinct(self.symbols[places[rare]])[1]
-        _, places, owners, examples, times_here = self._grouped(places, codes)
+        # These codes are small, so a table with an entry for each groups them without a sort.
+        by_code = np.full(codes.max(initial=0) + 1, -1)
+        by_code[codes] = places
+        owners, examples = (np.cumsum(by_code >= 0) - 1)[codes], by_code[by_code >= 0]
+        times_here = np.bincount(owners[self.learnt[places]], minlength=len(examples))
         numbers = self.numbers[0][examples]
         times = np.where(numbers, self._alphabet.times[numbers], times_here)
         return Grams(0, places, owners, self.symbols[examples], examples, None, times, times_here)
@@ -166,8 +175,8 @@ class Positions:
         packed = map_batches(sequences, lambda batches: map(deal, blocks(batches, encode)), schema)
         packed = packed.repartitionById(size // _BUCKET_POSITIONS + 1, "bucket").rdd
 
-        notes = packed.filter(lambda part: part.rows).map(lambda part: part[-2:])
-        notes = materialize(_in_few_tasks(notes.toDF("rows binary, common_times binary")))
+        notes = _in_few_tasks(packed).filter(lambda part: part.rows).map(lambda part: part[-2:])
+        notes = materialize(notes.toDF("rows binary, common_times binary"))
         counts = notes.select("common_times").rdd.map(lambda note: unpack(note[0], np.int64))
         common = Counts(keys, counts.fold(np.zeros(len(keys), np.int64), np.add))
         others = sequences.drop("symbols", "length").withColumn("length", F.lit(0).cast("long"))
@@ -183,7 +192,23 @@ class Positions:
                 yield pa.record_batch({name: records[name] for name in kind.names})
 
         packed = self._each_bucket(lambda bucket: [(0, work(bucket).tobytes())])
-        return map_batches(_in_few_tasks(packed), as_rows, _schema(kind))
+        return map_batches(packed, as_rows, _schema(kind))
+
+    def summed(self, work: Callable[[Bucket], np.ndarray], kind: np.dtype) -> DataFrame:
+        """For each ``ROW``, the sum of the records beginning with it that ``work`` makes.
+
+        A sequence is spread over more buckets the more there are. So a task takes many buckets in
+        turn, and adds up their records before it sends any.
+        """
+        read, room = self._reader(), _RUNNING_ROWS
+        parts = self.packed.getNumPartitions() // 4 + 1
+
+        def in_task(packed: Iterable[Row]) -> Iterator[tuple[int, bytes]]:
+            for sums in running_sums(map(work, read(packed)), kind, room):
+                yield from pack_by_part(sums, parts)
+
+        packed = _in_few_tasks(self.packed).mapPartitions(in_task).toDF("part int, records binary")
+        return finish_parts(packed.repartitionById(parts, "part"), kind, add_up, kind)
 
     def regrouped(
         self,
@@ -198,14 +223,20 @@ class Positions:
         return finish_parts(packed.repartitionById(parts, "part"), kind, finish, result)
 
     def _each_bucket(self, work: Callable[[Bucket], Iterable[tuple[int, bytes]]]) -> DataFrame:
+        tasks = self.packed.getNumPartitions() // _TASK_BUCKETS
+        buckets = _in_few_tasks(self.packed, at_least=tasks).mapPartitions(self._reader())
+        return buckets.flatMap(work).toDF("part int, records binary")
+
+    def _reader(self) -> Callable[[Iterable[Row]], Iterator[Bucket]]:
+        """A function for tasks, which unpacks partitions of ``packed`` one bucket at a time."""
         depth, alphabet, common = self.depth, self.alphabet, self.common
 
-        def in_task(parts: Iterable[Row]) -> Iterator[tuple[int, bytes]]:
-            if filled := [part for part in parts if part.size]:
-                yield from work(Bucket(filled, depth, alphabet.value, common.value))
-            pa.default_memory_pool().release_unused()
+        def read(parts: Iterable[Row]) -> Iterator[Bucket]:
+            for _, own in groupby((part for part in parts if part.size), lambda part: part.bucket):
+                yield Bucket(list(own), depth, alphabet.value, common.value)
+                pa.default_memory_pool().release_unused()
 
-        return self.packed.mapPartitions(in_task).toDF("part int, records binary")
+        return read
 
 
 def extend(grams: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -229,6 +260,35 @@ def find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(wanted), pa.array(among)).fill_null(-1).to_numpy()
 
 
+def add_up(records: np.ndarray) -> np.ndarray:
+    """One record for each value of the first field, with the sums of the others."""
+    key, *names = records.dtype.names
+    keys, owners = distinct(records[key])
+    sums = np.empty(len(keys), records.dtype)
+    sums[key] = keys
+    for name in names:
+        sums[name] = np.bincount(owners, records[name])
+    return sums
+
+
+def running_sums(batches: Iterable[np.ndarray], kind: np.dtype, room: int) -> Iterator[np.ndarray]:
+    """``add_up`` over all batches for the first ``room`` keys, and batch by batch for others."""
+    key, *names = kind.names
+    sums = np.empty(0, kind)
+    for records in batches:
+        places = index_in(records[key], sums[key])
+        held, new = np.flatnonzero(places >= 0), records.compress(places < 0)
+        for name in names:
+            np.add.at(sums[name], places[held], records[name][held])
+        taken, others = np.split(add_up(new), [room - len(sums)])
+        if len(taken):
+            sums = np.append(sums, taken)
+            sums = sums.take(np.argsort(sums[key], kind="stable"))
+        if len(others):
+            yield others
+    yield sums
+
+
 def pack(values: np.ndarray) -> bytes:
     return values.nbytes.to_bytes(8) + _CODEC.compress(values.tobytes(), asbytes=True)
 
@@ -375,8 +435,8 @@ def _places_by_part(owners: np.ndarray, parts: int) -> Iterator[tuple[int, np.nd
     return ((part, places) for part, places in enumerate(by_part) if len(places))
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def _in_few_tasks(packed: RDD, at_least: int = 1) -> RDD:
+    return packed.coalesce(max(2 * packed.context.defaultParallelism, at_least))
 
 
 def _unpack_rows(batches: Batches) -> Batches:

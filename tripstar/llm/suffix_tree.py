@@ -34,6 +34,7 @@ from tripstar.llm.positions import (
     Encoder,
     Grams,
     Positions,
+    add_up,
     blocks,
     distinct,
     extend,
@@ -159,11 +160,9 @@ class SuffixTree:
             dealt = Positions.of(both, self.encode, size, self.depth, alphabet, broadcast_share)
             rows = dealt.rows.where(~F.col(LEARNT))
 
-        names = _SUMS.names[1:]
-        parts = dealt.table(partial(_sums, self.levels, self.root_total), _SUMS)
-        sums = parts.groupBy(ROW).agg(*(F.sum(name).alias(name) for name in names))
+        sums = dealt.summed(partial(_sums, self.levels, self.root_total), _SUMS)
         rows = rows.join(sums, ROW, "left").drop(ROW, LEARNT)
-        return rows.withColumns({name: F.zeroifnull(name) for name in names})
+        return rows.withColumns({name: F.zeroifnull(name) for name in _SUMS.names[1:]})
 
 
 def _root_total(positions: int, symbols: int) -> int:
@@ -196,11 +195,6 @@ def _count_symbols(sequences: DataFrame, encode: Encoder) -> DataFrame:
             numbers, records = pa.array([*packed], "int32"), pa.array([*packed.values()], "binary")
             yield pa.record_batch({"part": numbers, "records": records})
 
-    def add_up(counts: np.ndarray) -> np.ndarray:
-        symbols, owners = distinct(counts["symbol"])
-        sums = (np.bincount(owners, counts[name]) for name in ("times", "seen"))
-        return _records(_SINGLE, symbols, *sums)
-
     packed = map_batches(sequences.select("symbols", LEARNT), in_task, "part int, records binary")
     return finish_parts(packed, _SINGLE, add_up, _SINGLE)
 
