@@ -14,6 +14,7 @@ from tests.llm.samples import documents
 from tripstar.llm import positions, queries
 from tripstar.llm.language_model import score_documents
 from tripstar.llm.suffix_tree import END, SuffixTree, extend
+from tripstar.llm.words import hash_each_word
 
 
 def plain_tree(sequences, min_divergence):
@@ -150,6 +151,45 @@ def test_more_buckets_make_no_more_rows_and_the_same_scores(spark, tree, chain,
     assert max(rows_made(scored._jdf.queryExecution().executedPlan())) == len(chain)
 
 
+@pytest.mark.parametrize("max_depth", [1, 4])
+def test_positions_are_unpacked_once_to_learn_whatever_the_depth(spark, monkeypatch, max_depth):
+    unpacked = spark.sparkContext.accumulator(0)
+
+    class CountedBucket(positions.Bucket):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            unpacked.add(len(self.rows))
+
+    monkeypatch.setattr(positions, "Bucket", CountedBucket)
+    lists = [[8, 1, 2, 3, 5, END], [9, 1, 2, 3, 6, END]] * 50
+    tree = SuffixTree.grow(spark.createDataFrame(pa.table({"symbols": lists})), max_depth)
+    assert tree.depth == max_depth
+    assert unpacked.value == sum(map(len, lists))
+
+
+def test_words_share_a_hash_only_if_they_are_equal():
+    # Made up for the test: words of every length that differ in one character, or only in length.
+    words = [letter * size for letter in "a\0" for size in range(1, 43)]
+    odd = "b\0\x08\x0e\x1f!\x85\xa0\u3000"
+    words += ["a" * at + own + "a" * (n - at) for n in range(42) for at in range(n) for own in odd]
+    draw, spaces = random.Random(0), [*" \t\n\v\f\r", " \r\n"]
+    texts = ["".join(word + draw.choice(spaces) for word in words), "", *words, " \t", " a", ""]
+    expected = [text.encode().split() for text in texts]
+
+    hashes = hash_each_word(pa.array(["left out", *texts])[1:])
+    assert hashes.sizes.tolist() == [len(own) for own in expected]
+    pairs = set(zip((word for own in expected for word in own), hashes.values.tolist()))
+    assert len(pairs) == len(set(words)) == len(set(hashes.values.tolist()) - {END})
+    assert hash_each_word(pa.array(["", " "])).sizes.tolist() == [0, 0]
+
+
+@pytest.mark.parametrize("among", [[], [0], [2**63 - 1], [5, 6, 7, 2**40, 2**62, 2**63 - 2]])
+def test_hashes_are_found_at_both_ends_and_in_a_crowd(among):
+    wanted = [0, 4, 5, 7, 8, 2**40, 2**62 - 1, 2**62, 2**63 - 2, 2**63 - 1]
+    found = positions.find_hashes(np.array(wanted), np.array(among, np.int64))
+    assert found.tolist() == [among.index(own) if own in among else -1 for own in wanted]
+
+
 @pytest.mark.parametrize(("room", "sent"), [(100, 100), (70, 70 + 30 * 20), (0, 100 * 20)])
 def test_running_sums_send_a_key_once_and_lose_none_for_lack_of_room(room, sent):
     kind, draw = np.dtype([("key", int), ("times", int), ("half", float)]), random.Random(0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripstar.llm.arrays import Ragged
 from tripstar.llm.documents import whole_text
 from tripstar.llm.suffix_tree import END, SuffixTree
-from tripstar.llm.words import hash_words, split_words
+from tripstar.llm.words import hash_each_word
 
 
 def score_documents(
@@ -56,7 +56,6 @@ def score_documents(
 
 
 def _symbols(texts: pa.Array) -> pa.Array:
-    spellings, words = split_words(pc.ascii_lower(texts))
-    hashes = hash_words(spellings).view(np.int64)[words.values]
-    ended = np.insert(hashes, words.bounds[1:], END)
+    words = hash_each_word(pc.ascii_lower(texts))
+    ended = np.insert(words.values.view(np.int64), words.bounds[1:], END)
     return Ragged(ended, words.bounds + np.arange(len(words.bounds))).to_arrow()

@@ -58,11 +58,12 @@ class Grams(NamedTuple):
 
     For each gram, ``examples`` has a position, ``parents`` the gram without its first symbol,
     ``times`` its count, and ``times_here`` the part of that count which lies in this bucket.
+    ``Repeats`` has no positions, so there each gram is its own example.
     """
 
     depth: int
-    places: np.ndarray
-    owners: np.ndarray
+    places: np.ndarray | None
+    owners: np.ndarray | None
     keys: np.ndarray
     examples: np.ndarray
     parents: np.ndarray | None
@@ -110,8 +111,7 @@ class Bucket:
         codes, places, owners, examples, times_here = self._grouped(grams.places[going], codes)
         parents = codes // width
         keys = extend(grams.keys[parents], codes - parents * width)
-        times, found = times_here.copy(), find(keys, self._common.keys)
-        times[found >= 0] = self._common.times[found[found >= 0]]
+        times = _whole_counts(keys, times_here, self._common)
         return Grams(grams.depth + 1, places, owners, keys, examples, parents, times, times_here)
 
     def hashes(self, places: np.ndarray, first: int, last: int) -> np.ndarray:
@@ -122,6 +122,24 @@ class Bucket:
         )
         return reduce(extend, symbols, np.zeros(len(places), np.int64))
 
+    def repeats(self) -> list[bytes]:
+        """The grams that are learnt more than once, packed for ``Repeats``."""
+        grams, levels, rare = self.singles(only_learnt=True), [], b""
+        for _ in self.numbers[1:]:
+            longer = self.longer(grams, grams.times > 1)
+            twice = np.flatnonzero(longer.times > 1)
+            if not levels:
+                # Single symbols are needed only as the ends of longer grams.
+                kept = np.bincount(longer.parents[twice], minlength=len(grams.keys)) > 0
+                numbers = self.numbers[0][grams.examples[kept]]
+                rare = grams.keys[kept][numbers == 0].tobytes()
+                levels.append(_pack_columns(numbers, grams.times_here[kept]))
+            steps = np.diff((np.cumsum(kept) - 1)[longer.parents[twice]], prepend=0)
+            numbers = self.numbers[longer.depth][longer.examples[twice]]
+            levels.append(_pack_columns(numbers, longer.times_here[twice], steps))
+            grams, kept = longer, longer.times > 1
+        return [rare, *levels]
+
     def _grouped(self, places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The distinct codes of grams, with places, owners, examples and times as in ``Grams``."""
         bits = len(self.rows).bit_length()
@@ -138,15 +156,52 @@ class Bucket:
         return codes[firsts], places, owners, places[firsts], times
 
 
+class Repeats:
+    """The grams of a bucket that are learnt more than once: far fewer than its positions."""
+
+    def __init__(self, packed: list[bytes], alphabet: Counts, common: Counts):
+        self._alphabet, self._common = alphabet, common
+        self._rare, singles, *longer = packed
+        self._levels = [(*_unpack_columns(singles, 2), None)]
+        for level in longer:
+            numbers, times_here, steps = _unpack_columns(level, 3)
+            self._levels.append((numbers, times_here, steps.cumsum()))
+
+    def singles(self) -> Grams:
+        numbers, times_here, _ = self._levels[0]
+        keys = self._alphabet.keys[numbers]
+        keys[numbers == 0] = np.frombuffer(self._rare, np.int64)
+        times = np.where(numbers, self._alphabet.times[numbers], times_here)
+        return Grams(0, None, None, keys, np.arange(len(keys)), None, times, times_here)
+
+    def longer(self, grams: Grams) -> Grams:
+        """The grams that have one more symbol."""
+        numbers, times_here, parents = self._levels[grams.depth + 1]
+        keys, examples = extend(grams.keys[parents], numbers), np.arange(len(numbers))
+        times = _whole_counts(keys, times_here, self._common)
+        return Grams(grams.depth + 1, None, None, keys, examples, parents, times, times_here)
+
+    def hashes(self, grams: np.ndarray, first: int, last: int) -> np.ndarray:
+        """Like ``Bucket.hashes``, for grams of depth ``first`` and symbols of the alphabet."""
+        hashes = np.zeros(len(grams), np.int64)
+        for numbers, _, parents in reversed(self._levels[last : first + 1]):
+            hashes = extend(hashes, self._alphabet.keys[numbers[grams]])
+            if parents is not None:
+                grams = parents[grams]
+        return hashes
+
+
 @dataclass(frozen=True)
 class Positions:
     """``packed`` has a partition per bucket. As an RDD it is shuffled once for all passes over it.
 
-    ``rows`` has the sequences' other columns, with their ``ROW`` and ``length``.
+    ``rows`` has the sequences' other columns, with their ``ROW`` and ``length``. ``repeats`` has
+    each bucket's packed ``Repeats``, if they were asked for.
     """
 
     packed: RDD
     rows: DataFrame
+    repeats: DataFrame
     depth: int
     alphabet: Broadcast
     common: Broadcast
@@ -160,6 +215,7 @@ class Positions:
         depth: int,
         alphabet: Broadcast,
         common_share: float,
+        with_repeats: bool = False,
     ) -> Self:
         """Deal the ``size`` positions of ``symbols``, in rows that also have ``LEARNT``.
 
@@ -175,13 +231,24 @@ class Positions:
         packed = map_batches(sequences, lambda batches: map(deal, blocks(batches, encode)), schema)
         packed = packed.repartitionById(size // _BUCKET_POSITIONS + 1, "bucket").rdd
 
-        notes = _in_few_tasks(packed).filter(lambda part: part.rows).map(lambda part: part[-2:])
-        notes = materialize(notes.toDF("rows binary, common_times binary"))
-        counts = notes.select("common_times").rdd.map(lambda note: unpack(note[0], np.int64))
+        # Common grams are not added up yet, so each is taken to repeat.
+        read = _reader(depth, alphabet, context.broadcast(Counts(keys, np.full(len(keys), 2))))
+
+        def take_notes(parts: Iterable[Row]) -> Iterator[tuple]:
+            for _, own in groupby(parts, lambda part: part.bucket):
+                own = list(own)
+                yield from ((part.rows, part.common_times, None) for part in own if part.rows)
+                if with_repeats:
+                    yield from ((None, None, bucket.repeats()) for bucket in read(own))
+
+        notes = _in_short_tasks(packed).mapPartitions(take_notes)
+        notes = materialize(notes.toDF("rows binary, common_times binary, repeats array<binary>"))
+        rows, counts, repeats = (notes.select(name).dropna() for name in notes.columns)
+        counts = counts.rdd.map(lambda note: unpack(note[0], np.int64))
         common = Counts(keys, counts.fold(np.zeros(len(keys), np.int64), np.add))
         others = sequences.drop("symbols", "length").withColumn("length", F.lit(0).cast("long"))
-        rows = notes.select("rows").mapInArrow(_unpack_rows, others.schema)
-        return cls(packed, rows, depth, alphabet, context.broadcast(common))
+        rows = rows.mapInArrow(_unpack_rows, others.schema)
+        return cls(packed, rows, repeats, depth, alphabet, context.broadcast(common))
 
     def table(self, work: Callable[[Bucket], np.ndarray], kind: np.dtype) -> DataFrame:
         """The records that ``work`` makes of all buckets. A task has those of many to combine."""
@@ -191,7 +258,9 @@ class Positions:
                 records = np.frombuffer(packed.as_py(), kind)
                 yield pa.record_batch({name: records[name] for name in kind.names})
 
-        packed = self._each_bucket(lambda bucket: [(0, work(bucket).tobytes())])
+        read = _reader(self.depth, self.alphabet, self.common)
+        buckets = _in_short_tasks(self.packed).mapPartitions(read)
+        packed = buckets.map(lambda bucket: (work(bucket).tobytes(),)).toDF("records binary")
         return map_batches(packed, as_rows, _schema(kind))
 
     def summed(self, work: Callable[[Bucket], np.ndarray], kind: np.dtype) -> DataFrame:
@@ -200,7 +269,7 @@ class Positions:
         A sequence is spread over more buckets the more there are. So a task takes many buckets in
         turn, and adds up their records before it sends any.
         """
-        read, room = self._reader(), _RUNNING_ROWS
+        read, room = _reader(self.depth, self.alphabet, self.common), _RUNNING_ROWS
         parts = self.packed.getNumPartitions() // 4 + 1
 
         def in_task(packed: Iterable[Row]) -> Iterator[tuple[int, bytes]]:
@@ -212,31 +281,22 @@ class Positions:
 
     def regrouped(
         self,
-        work: Callable[[Bucket], np.ndarray],
+        work: Callable[[Repeats], np.ndarray],
         kind: np.dtype,
         finish: Callable[[np.ndarray], np.ndarray],
         result: np.dtype,
     ) -> DataFrame:
         """Shuffle the records of ``work`` by the hash they begin with; ``finish`` each part."""
+        alphabet, common = self.alphabet, self.common
         parts = self.packed.getNumPartitions() // 4 + 1
-        packed = self._each_bucket(lambda bucket: pack_by_part(work(bucket), parts))
-        return finish_parts(packed.repartitionById(parts, "part"), kind, finish, result)
-
-    def _each_bucket(self, work: Callable[[Bucket], Iterable[tuple[int, bytes]]]) -> DataFrame:
-        tasks = self.packed.getNumPartitions() // _TASK_BUCKETS
-        buckets = _in_few_tasks(self.packed, at_least=tasks).mapPartitions(self._reader())
-        return buckets.flatMap(work).toDF("part int, records binary")
 
-    def _reader(self) -> Callable[[Iterable[Row]], Iterator[Bucket]]:
-        """A function for tasks, which unpacks partitions of ``packed`` one bucket at a time."""
-        depth, alphabet, common = self.depth, self.alphabet, self.common
+        def in_task(batches: Batches) -> Batches:
+            for packed in (packed for batch in batches for packed in batch["repeats"]):
+                repeats = Repeats(packed.as_py(), alphabet.value, common.value)
+                yield batch_by_part(work(repeats), parts)
 
-        def read(parts: Iterable[Row]) -> Iterator[Bucket]:
-            for _, own in groupby((part for part in parts if part.size), lambda part: part.bucket):
-                yield Bucket(list(own), depth, alphabet.value, common.value)
-                pa.default_memory_pool().release_unused()
-
-        return read
+        packed = map_batches(self.repeats, in_task, "part int, records binary")
+        return finish_parts(packed.repartitionById(parts, "part"), kind, finish, result)
 
 
 def extend(grams: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -260,6 +320,19 @@ def find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(wanted), pa.array(among)).fill_null(-1).to_numpy()
 
 
+def find_hashes(wanted: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """``find`` among sorted hashes from ``extend``, whose first bits tell where to look."""
+    bits = len(ordered).bit_length() + 1
+    firsts = np.bincount((ordered >> 63 - bits) + 1, minlength=2**bits).cumsum(dtype=np.int32)
+    places, ended = firsts[wanted >> 63 - bits].astype(np.int64), np.append(ordered, 2**63 - 1)
+    searching = np.flatnonzero(ended[places] < wanted)
+    while len(searching):
+        places[searching] += 1
+        searching = searching[ended[places[searching]] < wanted[searching]]
+    ended[-1] = -1
+    return np.where(ended[places] == wanted, places, -1)
+
+
 def add_up(records: np.ndarray) -> np.ndarray:
     """One record for each value of the first field, with the sums of the others."""
     key, *names = records.dtype.names
@@ -306,6 +379,13 @@ def pack_by_part(records: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]
         yield part, pack(records.take(order[places]))
 
 
+def batch_by_part(records: np.ndarray, parts: int) -> pa.RecordBatch:
+    """``pack_by_part`` as rows for ``finish_parts``."""
+    packed = dict(pack_by_part(records, parts))
+    numbers, contents = pa.array([*packed], "int32"), pa.array([*packed.values()], "binary")
+    return pa.record_batch({"part": numbers, "records": contents})
+
+
 def finish_parts(
     packed: DataFrame, kind: np.dtype, finish: Callable[[np.ndarray], np.ndarray], result: np.dtype
 ) -> DataFrame:
@@ -339,6 +419,35 @@ def blocks(batches: Batches, encode: Encoder) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
+def _reader(
+    depth: int, alphabet: Broadcast, common: Broadcast
+) -> Callable[[Iterable[Row]], Iterator[Bucket]]:
+    """A function for tasks, which unpacks partitions of positions one bucket at a time."""
+
+    def read(parts: Iterable[Row]) -> Iterator[Bucket]:
+        for _, own in groupby((part for part in parts if part.size), lambda part: part.bucket):
+            yield Bucket(list(own), depth, alphabet.value, common.value)
+            pa.default_memory_pool().release_unused()
+
+    return read
+
+
+def _whole_counts(keys: np.ndarray, times_here: np.ndarray, common: Counts) -> np.ndarray:
+    times, found = times_here.copy(), find(keys, common.keys)
+    times[found >= 0] = common.times[found[found >= 0]]
+    return times
+
+
+def _pack_columns(*columns: np.ndarray) -> bytes:
+    """Numbers of up to 32 bits, byte by byte, so that their higher bytes compress well."""
+    return pack(np.concatenate(columns).astype("<u4").view(np.uint8).reshape(-1, 4).T.copy())
+
+
+def _unpack_columns(packed: bytes, columns: int) -> np.ndarray:
+    digits = np.stack(unpack(packed, np.uint8).reshape(4, -1), axis=1)
+    return digits.view("<u4").reshape(columns, -1).astype(np.int64)
+
+
 def _numbers(lists: Ragged, depth: int, alphabet: Counts) -> np.ndarray:
     """Each position's symbol and those before it, back to the first that the alphabet lacks."""
     numbers = np.zeros((depth + 1, len(lists.values)), "<i4")
@@ -439,6 +548,10 @@ def _in_few_tasks(packed: RDD, at_least: int = 1) -> RDD:
     return packed.coalesce(max(2 * packed.context.defaultParallelism, at_least))
 
 
+def _in_short_tasks(packed: RDD) -> RDD:
+    return _in_few_tasks(packed, at_least=packed.getNumPartitions() // _TASK_BUCKETS)
+
+
 def _unpack_rows(batches: Batches) -> Batches:
     for batch in batches:
         for packed in batch["rows"].to_pylist():

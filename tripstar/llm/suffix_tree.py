@@ -34,13 +34,15 @@ from tripstar.llm.positions import (
     Encoder,
     Grams,
     Positions,
+    Repeats,
     add_up,
+    batch_by_part,
     blocks,
     distinct,
     extend,
     find,
+    find_hashes,
     finish_parts,
-    pack_by_part,
 )
 from tripstar.llm.workers import Batches, apply_in_pieces, map_batches
 from tripstar.sources.scratch import materialize_and_measure, own_scratch
@@ -109,13 +111,16 @@ class SuffixTree:
             root_total, min_gain = _root_total(positions, symbols), min_divergence * positions
             min_total = max(2, math.ceil(min_gain / _most_gain(1, root_total)))
             alphabet = context.broadcast(_alphabet(singles.where(times >= min_total)))
-        dealt = Positions.of(sequences, encode, size["seen"], max_depth, alphabet, broadcast_share)
+        dealt = Positions.of(
+            sequences, encode, size["seen"], max_depth, alphabet, broadcast_share, with_repeats=True
+        )
 
         tested, opened = [], []
         for depth in range(1, max_depth + 1):
             evidence = partial(_evidence, list(opened), root_total, min_total)
             test = partial(_test_contexts, alphabet if depth == 1 else None, min_gain)
             contexts = dealt.regrouped(evidence, _EVIDENCE, test, _CONTEXT).toArrow()
+            contexts = contexts.sort_by("context")
             tested.append(_records(_CONTEXT, *(column.to_numpy() for column in contexts.columns)))
             if depth == max_depth or not tested[-1]["open"].any():
                 break
@@ -190,10 +195,7 @@ def _count_symbols(sequences: DataFrame, encode: Encoder) -> DataFrame:
             symbols, owners = distinct(lists.values)
             learnt = block[LEARNT].to_numpy(zero_copy_only=False).repeat(lists.sizes)
             times = np.bincount(owners[learnt], minlength=len(symbols))
-            counts = _records(_SINGLE, symbols, times, np.bincount(owners))
-            packed = dict(pack_by_part(counts, parts))
-            numbers, records = pa.array([*packed], "int32"), pa.array([*packed.values()], "binary")
-            yield pa.record_batch({"part": numbers, "records": records})
+            yield batch_by_part(_records(_SINGLE, symbols, times, np.bincount(owners)), parts)
 
     packed = map_batches(sequences.select("symbols", LEARNT), in_task, "part int, records binary")
     return finish_parts(packed, _SINGLE, add_up, _SINGLE)
@@ -212,12 +214,16 @@ def _records(kind: np.dtype, *columns: np.ndarray | float) -> np.ndarray:
 
 
 def _smoothed(
-    bucket: Bucket, grams: Grams, of_suffix: np.ndarray, contexts: np.ndarray, wanted: np.ndarray
+    bucket: Bucket | Repeats,
+    grams: Grams,
+    of_suffix: np.ndarray,
+    contexts: np.ndarray,
+    wanted: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each ``wanted`` gram's place in ``contexts`` and probability, or else -1 and its suffix's."""
     places, probability = np.full(len(wanted), -1), of_suffix.copy()
     hashes = bucket.hashes(grams.examples[wanted], grams.depth, 1)
-    places[wanted] = find(hashes, contexts["context"])
+    places[wanted] = find_hashes(hashes, contexts["context"])
     held = np.flatnonzero(places >= 0)
     total, strength = (contexts[name][places[held]] for name in ("total", "strength"))
     probability[held] = (grams.times[held] + strength * of_suffix[held]) / (total + strength)
@@ -225,30 +231,31 @@ def _smoothed(
 
 
 def _evidence(
-    opened: list[Broadcast], root_total: int, min_total: int, bucket: Bucket
+    opened: list[Broadcast], root_total: int, min_total: int, bucket: Repeats
 ) -> np.ndarray:
     """What a bucket knows of the contexts that are one symbol longer than the ``opened`` ones."""
-    grams = bucket.singles(only_learnt=True)
+    grams = bucket.singles()
     probability, is_open = (grams.times + 1) / root_total, grams.times > 1
     for contexts in opened:
-        # A gram's count is also the total of a context, so common ones are followed in any case.
-        grams = bucket.longer(grams, is_open | (grams.times >= min_total))
+        grams = bucket.longer(grams)
         wanted, of_suffix = is_open[grams.parents] & (grams.times > 1), probability[grams.parents]
         places, probability = _smoothed(bucket, grams, of_suffix, contexts.value, wanted)
         is_open = places >= 0
 
-    followers = bucket.longer(grams, is_open)
-    twice = np.flatnonzero(followers.times > 1)
+    followers = bucket.longer(grams)
+    twice = np.flatnonzero(is_open[followers.parents] & (followers.times > 1))
     hashes = bucket.hashes(followers.examples[twice], followers.depth, 1)
     excess = (followers.times[twice] - 1) / probability[followers.parents[twice]]
     evidence = _records(_EVIDENCE, hashes, 0, 0, followers.times_here[twice], excess)
     if not opened:
         return evidence
 
+    # A gram's count is also the total of a context.
     common = np.flatnonzero(grams.times >= min_total)
-    hashes = (bucket.hashes(grams.examples[common], grams.depth - cut, 0) for cut in (0, 1))
-    totals = _records(_EVIDENCE, *hashes, grams.times_here[common], 0, 0)
-    return np.append(evidence, totals[find(totals["suffix"], opened[-1].value["context"]) >= 0])
+    hashes = bucket.hashes(common, grams.depth, 0)
+    suffixes = bucket.hashes(grams.parents[common], grams.depth - 1, 0)
+    totals = _records(_EVIDENCE, hashes, suffixes, grams.times_here[common], 0, 0)
+    return np.append(evidence, totals[find_hashes(suffixes, opened[-1].value["context"]) >= 0])
 
 
 def _test_contexts(alphabet: Broadcast | None, min_gain: float, evidence: np.ndarray) -> np.ndarray:

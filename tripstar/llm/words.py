@@ -12,6 +12,11 @@ from tripstar.llm.arrays import MULTIPLIER, Ragged
 # The bytes in which a white-space character can end. The last such character is U+3000.
 _ENDS_SPACE = np.isin(range(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()])
 
+# Words of up to this many bytes are hashed together, eight bytes a step, and longer ones singly.
+_SHORT_WORD = 32
+_EIGHT_SPACES = np.full(8, ord(" "), np.uint8)
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words between ASCII white space, and each text as numbers of those words."""
@@ -42,6 +47,32 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(words))
 
 
+def hash_each_word(texts: pa.Array) -> Ragged:
+    """Each text as 64-bit hashes of its words between ASCII white space, read where they lie.
+
+    These are other hashes than those of ``hash_words``, and need no string for each word.
+    """
+    spaced = Ragged.of_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
+    letters = np.append(spaced.values, _EIGHT_SPACES)
+    is_space = (letters == ord(" ")) | (letters >= ord("\t")) & (letters <= ord("\r"))
+    edges = np.flatnonzero(np.diff(is_space, prepend=True))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
+
+    def eight_from(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        # No word has a space, so only what lies beyond its end becomes zero.
+        return (eights[places] ^ _EIGHT_SPACES.view("<u8")) & _FIRST_BYTES.take(left, mode="clip")
+
+    hashes, going = _mixed(eight_from(starts, sizes)), np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        left = sizes[going] - done
+        hashes[going] = _mixed(hashes[going] ^ eight_from(starts[going] + done, left))
+        going = going[left > 8]
+    if len(going):
+        hashes[going] = hash_words(Ragged(letters, edges).to_texts().take(2 * going))
+    return Ragged(hashes, starts.searchsorted(spaced.bounds))
+
+
 def hash_windows(hashes: Ragged, width: int) -> Ragged:
     """A polynomial hash of every run of ``width`` values within a list, in order."""
     windows = hashes.values * MULTIPLIER
@@ -74,3 +105,12 @@ class WordCache:
         kept = kept[: self._capacity // 2] if len(kept) > self._capacity else kept
         self._words, self._results = words.take(kept), results.take(kept)
         return results.take(places)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The last step of SplitMix64, in place. Different values stay different."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
